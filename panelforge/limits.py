@@ -39,5 +39,6 @@ SHOP_MONTHS = Limit("spark.panelforge.shopMonths", 36_000)
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
-    """Partitions for that many rows: enough to use every core and to keep each task small."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS.of(spark)))
+    """Partitions for that many rows: enough full waves over all cores to keep each task small."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / (cores * TASK_ROWS.of(spark))))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.columns import ITEM, MONTH, TARGET
+from panelforge.columns import MONTH, TARGET
 from panelforge.functions.numeric import ratio_of_moments
-from panelforge.operators.grains import ALL_KEYS, COARSE_GRAINS, GRAINS, keys_among
-from panelforge.operators.means import block_means, has_few_blocks, item_means, with_item_city_means
-from panelforge.operators.monthly import in_history
+from panelforge.operators.grains import GRAINS
+from panelforge.operators.grid import PART
+from panelforge.operators.means import attach_means
 from panelforge.operators.panel import Panel
-from panelforge.operators.target import add_target, by_month
+from panelforge.operators.target import add_target
 
 LAG = "lag_months"
 
@@ -22,7 +22,7 @@ def screen_lags(panel: Panel, max_lag: int = 12) -> DataFrame:
     A missing value counts as 0, as it would in the feature table. It then adds nothing to any sum,
     so only the lags at which a pair has a row are visited, and no candidate column is ever stored.
     """
-    sums = {"target": _sums(TARGET), **{name: _sums(f"`{name}`") for name in GRAINS}}
+    sums = {"target": _sums(TARGET), **{name: _sums(g.column) for name, g in GRAINS.items()}}
     per_lag = (
         _candidates(panel, max_lag)
         .groupBy(LAG)
@@ -30,11 +30,12 @@ def screen_lags(panel: Panel, max_lag: int = 12) -> DataFrame:
     )
     lags = panel.cells.sparkSession.range(0, max_lag + 1, 1, 1).selectExpr(f"int(id) AS {LAG}")
     all_rows = F.first(F.when(F.col(LAG) == 0, F.col("target")), ignorenulls=True)
+    by_grain = F.map_from_arrays(F.lit(list(GRAINS)), F.array(*GRAINS))
     scored = (
         lags.join(per_lag, LAG, "left")
         .withColumn("y", all_rows.over(Window.partitionBy()))
         .where(F.col(LAG) > 0)
-        .unpivot([LAG, "y"], list(GRAINS), "grain", "x")
+        .select(LAG, "y", F.explode(by_grain).alias("grain", "x"))
     )
 
     n, x, y = F.col("y.n"), F.col("x.total"), F.col("y.total")
@@ -59,41 +60,14 @@ def _sums(value: str) -> str:
 
 def _candidates(panel: Panel, max_lag: int) -> DataFrame:
     """A row per training row and lag at which its pair has a row, 0 included, with all the means."""
-    config, item, item_city = panel.config, GRAINS["item"], GRAINS["item_city"]
-    keys = keys_among(ALL_KEYS, COARSE_GRAINS)
-    few_blocks = has_few_blocks(panel, COARSE_GRAINS, len(COARSE_GRAINS))
-    block_history = (
-        block_means(panel, COARSE_GRAINS, few_blocks)
-        .withColumn("means", F.struct(*[F.col(g.column).alias(g.name) for g in COARSE_GRAINS]))
-        .groupBy(*keys)
-        .agg(by_month("means").alias("block_means"))
-        .hint("broadcast" if few_blocks else "merge")
-    )
-    entries = F.collect_list(F.when(in_history(config), F.struct(MONTH, item.column)))
-    item_history = F.map_from_entries(entries.over(Window.partitionBy(ITEM)))
-    earlier_rows = panel.earlier_rows()
-    lags = [F.when(earlier_rows.contains(k), k) for k in range(1, max_lag + 1)]
+    config, earlier_rows = panel.config, panel.earlier_rows()
+    lags = F.array(F.lit(0), *[F.when(earlier_rows.contains(k), k) for k in range(1, max_lag + 1)])
     rows = (
-        with_item_city_means(add_target(panel))
-        .with_axis(ITEM, item_means(panel).withColumn(item.column, item_history))
-        .with_features({name: F.col(name) for name in (item.column, item_city.column)})
-        .with_lookup(block_history, keys)
-        .with_features({"block_means": F.col("block_means"), "lags": F.array(F.lit(0), *lags)})
+        add_target(panel)
+        .with_features({PART: F.col(PART), LAG: F.explode(lags)})
         .rows()
         .where(F.col(MONTH).between(config.warmup_months, config.valid_month - 1))
-    )
-
-    then = F.col(MONTH) - F.col(LAG)
-    city_mean = F.when(item_city.has_group(), F.coalesce(F.col(item_city.column)[then], F.lit(0.0)))
-    return (
-        rows.withColumn(LAG, F.explode("lags"))
         .dropna(subset=LAG)
-        .select(
-            LAG,
-            TARGET,
-            F.col("block_means")[then].alias("coarse"),
-            F.col(item.column)[then].alias(item.name),
-            city_mean.alias(item_city.name),
-        )
-        .select(LAG, TARGET, item.name, item_city.name, "coarse.*")
+        .withColumn(MONTH, F.col(MONTH) - F.col(LAG))
     )
+    return attach_means(rows, panel)

@@ -56,9 +56,10 @@ GRAINS = {
     )
 }
 
-# The groups of the first grow with the catalogue, and those of the second do not.
-ITEM_GRAINS = tuple(grain for grain in GRAINS.values() if ITEM in grain.keys)
-COARSE_GRAINS = tuple(grain for grain in GRAINS.values() if ITEM not in grain.keys)
+# The grains that depend on the shop alone, on the item itself, and on the item's category.
+SHOP_GRAINS = tuple(GRAINS[name] for name in ("all", "shop", "city"))
+ITEM_GRAINS = (GRAINS["item"], GRAINS["item_city"])
+CATEGORY_GRAINS = tuple(g for g in GRAINS.values() if g not in SHOP_GRAINS + ITEM_GRAINS)
 
 
 def keys_among(candidates: Sequence[str], grains: Sequence[Grain]) -> list[str]:

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge import limits
-from panelforge.columns import CELL, CODES, MONTH
+from panelforge.columns import CELL, CODES, ITEM, MONTH, SHOP
+from panelforge.operators.joins import salted_join
+from panelforge.sources.scratch import materialize
+
+# The partition that holds an item. Windows, groupings and joins name it along with the item, which
+# tells Spark that their rows are already in place.
+PART = "item_part"
+ITEM_KEY = (PART, ITEM)
 
 
 @dataclass(frozen=True)
@@ -35,6 +42,19 @@ class Grid:
             partitions=limits.task_count(spark, math.ceil(shops * item_months)),
         )
 
+    def by_item(self, table: DataFrame) -> DataFrame:
+        """Add ``PART``, and with few shops move each row to that partition.
+
+        Partitioning by id, unlike by hash, spares a later join on more keys a shuffle of its own.
+        With many shops a single item could have too many cells, so they stay where they are.
+        """
+        parted = table.withColumn(PART, F.pmod(F.hash(ITEM), F.lit(self.partitions)))
+        return parted.repartitionById(self.partitions, PART) if self.few_shops else parted
+
+    def item_side(self, table: DataFrame) -> DataFrame:
+        """Mark a ``by_item`` table for a hash join if its partitions are known to be small."""
+        return table.hint("shuffle_hash" if self.few_shops else "merge")
+
     def shop_side(self, table: DataFrame) -> DataFrame:
         """Mark a table with at most one row per month and shop for the join that suits its size."""
         return table.hint("broadcast" if self.few_shops else "merge")
@@ -60,6 +80,26 @@ class Grid:
         )
         return item_tiles.join(shop_tiles.hint("merge"), tile).drop("_item_tile", "_shop_tile")
 
+    def expand_with_list(
+        self, items: DataFrame, shops: DataFrame, listed: DataFrame, listed_month: int
+    ) -> DataFrame:
+        """Like ``expand``, but in one month give only the ``listed`` (month, shop, item) rows."""
+        in_full = F.col(MONTH) != listed_month
+        if self.few_shops:
+            # One join serves both: a listed row meets its own shop, any other all of its month's.
+            wanted = F.when(in_full, 0).otherwise(F.col(SHOP))
+            items = items.join(self.item_side(self.by_item(listed)), [MONTH, *ITEM_KEY], "left")
+            items = items.withColumn("_wanted", wanted).drop(SHOP)
+            shops = F.broadcast(shops.withColumn("_wanted", wanted))
+            return items.join(shops, [MONTH, "_wanted"]).drop("_wanted")
+
+        items, shops = materialize(items, "item-axis"), materialize(shops, "shop-axis")
+        rows = listed
+        for entity, axis in ((SHOP, shops), (ITEM, items)):
+            rows = salted_join(rows, axis.where(~in_full), [MONTH, entity], "inner", listed)
+        full_months = self.expand(items.where(in_full), shops.where(in_full))
+        return full_months.unionByName(rows, allowMissingColumns=True)
+
 
 def _own_tile(rows: DataFrame, tiles: int) -> Column:
     keys = [name for name in rows.columns if name in (*CELL, *CODES)]

@@ -1,37 +1,40 @@
 """Mean monthly sales per group of panel rows, and their lags.
 
 A mean covers unsold rows too, yet needs none of them: a group's total comes from the cells that
-sold, and its number of rows is its active shops times its active items.
+sold, and its number of rows is its active shops times its active items. The tables here hold
+*blocks*, the finest groups that several grains share, each with its ``total`` and ``cell_count``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge import limits
 from panelforge.columns import CATEGORY, CITY, ITEM, MONTH, SHOP, SUBTYPE, TARGET, TYPE
 from panelforge.config import DEFAULT, Config
 from panelforge.operators.grains import (
-    ALL_KEYS,
-    COARSE_GRAINS,
+    CATEGORY_GRAINS,
     GRAINS,
     ITEM_GRAINS,
     ITEM_KEYS,
+    SHOP_GRAINS,
     SHOP_KEYS,
     Grain,
     keys_among,
     roll_up,
 )
+from panelforge.operators.grid import ITEM_KEY
 from panelforge.operators.joins import row_bytes
 from panelforge.operators.lags import calendar_lags, lag_name
 from panelforge.operators.monthly import in_history
-from panelforge.operators.panel import Panel
-from panelforge.operators.target import by_month, months_ago
+from panelforge.operators.panel import Lookup, Panel, attach
 from panelforge.sources.scratch import materialize
 
+ITEM_MEAN, ITEM_CITY_MEAN = ITEM_GRAINS
+
 
 def mean_lag_columns(config: Config = DEFAULT) -> list[str]:
     """Names of the feature table's lagged means, in order."""
@@ -43,39 +46,57 @@ def add_mean_lags(panel: Panel, names: Sequence[str] = tuple(GRAINS)) -> Panel:
 
     A value is null if the pair itself has no row in the earlier month, even if its group has a mean.
     """
-    grains = [GRAINS[name] for name in names]
-    if coarse := [grain for grain in grains if grain in COARSE_GRAINS]:
-        panel = _with_lagged_block_means(panel, coarse)
-    if "item" in names:
-        lags = {GRAINS["item"].column: GRAINS["item"].lags(panel.config)}
-        panel = panel.with_axis(ITEM, calendar_lags(item_means(panel), lags, [ITEM]))
-    if "item_city" in names:
-        panel = with_item_city_means(panel)
+    grains, config = [GRAINS[name] for name in names], panel.config
+    if by_shop := [grain for grain in grains if grain in SHOP_GRAINS]:
+        lags = {grain.column: grain.lags(config) for grain in by_shop}
+        panel = panel.with_axis(SHOP, calendar_lags(_shop_means(panel, by_shop), lags, [SHOP]))
+    if ITEM_MEAN in grains:
+        lags = {ITEM_MEAN.column: ITEM_MEAN.lags(config)}
+        panel = panel.with_axis(ITEM, calendar_lags(_item_means(panel), lags, ITEM_KEY))
+    if ITEM_CITY_MEAN in grains:
+        panel = panel.with_lookups(_item_city_means(panel).lagged(1, [ITEM_CITY_MEAN.column]))
+    if by_category := [grain for grain in grains if grain in CATEGORY_GRAINS]:
+        columns = [grain.column for grain in by_category]
+        panel = panel.with_lookups(_category_means(panel, by_category).lagged(1, columns))
 
     earlier_rows = panel.earlier_rows()
+    had_row = {k: earlier_rows.contains(k) for k in {1, *config.lags}}
     features = {}
     for grain in grains:
-        for k in grain.lags(panel.config):
+        for k in grain.lags(config):
             name = lag_name(grain.column, k)
-            mean = F.col(name)
-            if grain.column in panel.overlays:
-                mean = F.when(grain.has_group(), months_ago(grain.column, k))
-            features[name] = F.when(earlier_rows.contains(k), mean)
+            mean = _zero_if_unsold(name) if grain == ITEM_CITY_MEAN else F.col(name)
+            features[name] = F.when(had_row[k], mean)
     return panel.with_features(features)
 
 
+def attach_means(rows: DataFrame, panel: Panel) -> DataFrame:
+    """Give panel rows of history their own month's mean at every grain."""
+    shop_means = _shop_means(panel, SHOP_GRAINS).select(
+        MONTH, SHOP, *[grain.column for grain in SHOP_GRAINS]
+    )
+    lookups = [
+        panel.item_lookup(_item_means(panel), [MONTH], ITEM_MEAN.column),
+        _item_city_means(panel),
+        Lookup(panel.grid.shop_side(shop_means), [MONTH, SHOP]),
+        _category_means(panel, CATEGORY_GRAINS),
+    ]
+    sparse = ITEM_CITY_MEAN.column
+    return attach(rows, lookups).withColumn(sparse, _zero_if_unsold(sparse))
+
+
 def list_group_means(panel: Panel) -> DataFrame:
     """One row per grain, month of history and group, with the group's keys joined into one text."""
     cell_count = F.sum("cell_count")
     coarse, per_item = (
         roll_up(
-            _block_parts(panel, grains).where(in_history(panel.config)),
+            _block_parts(panel, keys_among(SHOP_KEYS, grains), keys_among(ITEM_KEYS, grains)),
             grains,
             [MONTH],
             cell_count.alias("cell_count"),
             (F.sum("total") / cell_count).alias("mean_target"),
         )
-        for grains in (COARSE_GRAINS, ITEM_GRAINS)
+        for grains in (SHOP_GRAINS + CATEGORY_GRAINS, ITEM_GRAINS)
     )
     # Keys outside a row's grain are null, and concat_ws skips those.
     group_key = F.concat_ws(":", ITEM, SHOP, CITY, CATEGORY, TYPE, SUBTYPE)
@@ -85,98 +106,93 @@ def list_group_means(panel: Panel) -> DataFrame:
 
 
 def group_sizes(panel: Panel, entity: str, keys: Sequence[str], name: str) -> DataFrame:
-    """How many shops, or items, each group has in each of the panel's months."""
-    members = panel.totals[entity].where(F.col(MONTH).between(0, panel.config.score_month))
+    """How many shops, or items, each group has in each month of history."""
+    members = panel.totals[entity].where(in_history(panel.config))
     return members.groupBy(MONTH, *keys).agg(F.count("*").alias(name))
 
 
-def _block_parts(panel: Panel, grains: Sequence[Grain]) -> DataFrame:
-    """Rows whose ``cell_count`` and ``total`` add up to those of any group of these grains.
+def _axis_blocks(panel: Panel, entity: str, other: str) -> DataFrame:
+    """An axis as blocks: each of its rows stands for one panel row per member of the other axis."""
+    per_month = F.broadcast(group_sizes(panel, other, [], "cell_count"))
+    return panel.axes[entity].join(per_month, MONTH, "left").withColumn("total", F.col(TARGET))
 
-    A block is a group at the grains' finest common level, such as a shop and a category.
-    """
-    shop_keys, item_keys = keys_among(SHOP_KEYS, grains), keys_among(ITEM_KEYS, grains)
+
+def _shop_means(panel: Panel, grains: Sequence[Grain]) -> DataFrame:
+    blocks = _axis_blocks(panel, SHOP, ITEM)
+    return _add_group_means(blocks, (SHOP,), grains, panel.grid.few_shops)
+
+
+def _item_means(panel: Panel) -> DataFrame:
+    return _add_group_means(_axis_blocks(panel, ITEM, SHOP), (ITEM,), [ITEM_MEAN], True)
+
+
+def _item_city_means(panel: Panel) -> Lookup:
+    """Sparse: there is a row only where the item sold in the city."""
+    shops_per_city = panel.grid.shop_side(group_sizes(panel, SHOP, [CITY], "cell_count"))
+    means = (
+        panel.grid.by_item(panel.sold_cells())
+        .groupBy(*ITEM_KEY, CITY, MONTH)
+        .agg(F.sum(TARGET).alias("total"))
+        .join(shops_per_city, [MONTH, CITY])
+        .withColumn(ITEM_CITY_MEAN.column, F.col("total") / F.col("cell_count"))
+    )
+    return panel.item_lookup(means, [CITY, MONTH], ITEM_CITY_MEAN.column)
+
+
+def _zero_if_unsold(item_city_mean: str) -> Column:
+    return F.when(ITEM_CITY_MEAN.has_group(), F.coalesce(item_city_mean, F.lit(0.0)))
+
+
+def _category_means(panel: Panel, grains: Sequence[Grain]) -> Lookup:
+    """All these grains in one table of blocks, so that a row finds them in a single lookup."""
+    shop_keys = keys_among(SHOP_KEYS, grains)
+    keys = (*shop_keys, CATEGORY)
+    blocks = (
+        _block_parts(panel, shop_keys, [CATEGORY, TYPE, SUBTYPE])
+        .groupBy(MONTH, *keys, TYPE, SUBTYPE)
+        .agg(F.sum("total").alias("total"), F.sum("cell_count").alias("cell_count"))
+    )
+    columns = [MONTH, *keys, *[grain.column for grain in grains]]
+    categories = panel.totals[ITEM].select(CATEGORY).distinct().count()
+    most_blocks = categories * (panel.grid.shop_months if shop_keys else panel.config.score_month)
+    spark = blocks.sparkSession
+    few = most_blocks * row_bytes(len(columns)) <= limits.BROADCAST_BYTES.of(spark)
+    if few:
+        blocks = blocks.repartition(spark.sparkContext.defaultParallelism, MONTH)
+    means = _add_group_means(blocks, keys, grains, few).select(*columns)
+    return Lookup(means.hint("broadcast" if few else "merge"), [MONTH, *keys])
+
+
+def _block_parts(panel: Panel, shop_keys: Sequence[str], item_keys: Sequence[str]) -> DataFrame:
+    """Rows whose ``cell_count`` and ``total`` add up to those of the blocks with these keys."""
     keys = [MONTH, *shop_keys, *item_keys]
     blocks = panel.grid.expand(
         group_sizes(panel, ITEM, item_keys, "items"), group_sizes(panel, SHOP, shop_keys, "shops")
     )
     sizes = blocks.selectExpr(*keys, "items * shops AS cell_count", "0D AS total")
-    if shop_keys and item_keys:
-        sales = panel.sold_cells()
-    else:
-        sales = panel.totals[ITEM if item_keys else SHOP].where(in_history(panel.config))
+    sales = panel.sold_cells() if shop_keys else panel.totals[ITEM].where(in_history(panel.config))
     return sizes.unionByName(sales.selectExpr(*keys, "0L AS cell_count", f"{TARGET} AS total"))
 
 
-def block_means(panel: Panel, grains: Sequence[Grain], few_blocks: bool) -> DataFrame:
-    """One row per month and block, with the mean of its group at each of the coarse grains.
+def _add_group_means(
+    blocks: DataFrame, block_keys: tuple[str, ...], grains: Sequence[Grain], few_blocks: bool
+) -> DataFrame:
+    """Give each block the mean of its group at each grain, in place of its total and count.
 
-    Windows are quickest, but put all of a month's blocks in one task; many blocks take joins.
+    Windows are quickest, but put a whole group of blocks in one task; many blocks take joins.
     """
     total, cell_count = F.sum("total"), F.sum("cell_count")
-    blocks = (
-        _block_parts(panel, grains)
-        .groupBy(MONTH, *keys_among(ALL_KEYS, grains))
-        .agg(total.alias("total"), cell_count.alias("cell_count"))
-    )
-    if few_blocks:
-        windows = {grain: Window.partitionBy(MONTH, *grain.keys) for grain in grains}
-        cores = blocks.sparkSession.sparkContext.defaultParallelism
-        return blocks.repartition(cores, MONTH).withColumns(
-            {
-                grain.column: F.when(grain.has_group(), total.over(group) / cell_count.over(group))
-                for grain, group in windows.items()
-            }
-        )
-    means = blocks = materialize(blocks, "blocks")
+    means = blocks = blocks if few_blocks else materialize(blocks, "blocks")
+    columns = {}
     for grain in grains:
-        groups = blocks.groupBy(MONTH, *grain.keys).agg((total / cell_count).alias(grain.column))
-        means = means.join(materialize(groups, "block-means"), [MONTH, *grain.keys], "left")
-    return means
-
-
-def has_few_blocks(panel: Panel, grains: Sequence[Grain], values: int) -> bool:
-    """Whether that many values for every possible month and block are small enough to broadcast."""
-    item_keys = keys_among(ITEM_KEYS, grains)
-    item_groups = panel.totals[ITEM].select(*item_keys).distinct().count() if item_keys else 1
-    columns = 1 + len(keys_among(ALL_KEYS, grains)) + values
-    most_bytes = panel.grid.shop_months * item_groups * row_bytes(columns)
-    return most_bytes <= limits.BROADCAST_BYTES.of(panel.cells.sparkSession)
-
-
-def item_means(panel: Panel) -> DataFrame:
-    """The item axis with each item's mean over the month's active shops."""
-    shops_per_month = F.broadcast(group_sizes(panel, SHOP, [], "shops"))
-    return (
-        panel.axes[ITEM]
-        .join(shops_per_month, MONTH, "left")
-        .withColumn(GRAINS["item"].column, F.col(TARGET) / F.col("shops"))
-        .drop("shops")
-    )
-
-
-def with_item_city_means(panel: Panel) -> Panel:
-    """Let features read the item's mean in the row's city, by each month in which it sold there."""
-    column = GRAINS["item_city"].column
-    shops_per_city = panel.grid.shop_side(group_sizes(panel, SHOP, [CITY], "shops"))
-    means = (
-        panel.by_item(panel.sold_cells())
-        .groupBy(ITEM, CITY, MONTH)
-        .agg(F.sum(TARGET).alias("total"))
-        .join(shops_per_city, [MONTH, CITY])
-        .withColumn("mean", F.col("total") / F.col("shops"))
-        .groupBy(ITEM, CITY)
-        .agg(by_month("mean").alias(column))
-    )
-    return panel.with_overlay(column, means, CITY)
-
-
-def _with_lagged_block_means(panel: Panel, grains: Sequence[Grain]) -> Panel:
-    """Lag all coarse grains in one table of blocks, so that a row finds them in one lookup."""
-    keys = keys_among(ALL_KEYS, grains)
-    lags = {grain.column: grain.lags(panel.config) for grain in grains}
-    columns = [lag_name(name, k) for name in lags for k in lags[name]]
-    few_blocks = has_few_blocks(panel, grains, len(columns))
-    lagged = calendar_lags(block_means(panel, grains, few_blocks), lags, keys)
-    table = lagged.select(MONTH, *keys, *columns).hint("broadcast" if few_blocks else "merge")
-    return panel.with_lookup(table, [MONTH, *keys])
+        group = [MONTH, *grain.keys]
+        if grain.keys == block_keys:
+            columns[grain.column] = F.col("total") / F.col("cell_count")
+        elif few_blocks:
+            window = Window.partitionBy(*group)
+            mean = total.over(window) / cell_count.over(window)
+            columns[grain.column] = F.when(grain.has_group(), mean)
+        else:
+            groups = blocks.groupBy(*group).agg((total / cell_count).alias(grain.column))
+            means = means.join(materialize(groups, "group-means"), group, "left")
+    return means.withColumns(columns).drop("total", "cell_count")

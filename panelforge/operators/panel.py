@@ -11,29 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelforge import limits
-from panelforge.columns import (
-    CELL,
-    CODES,
-    CODES_OF,
-    ITEM,
-    MONTH,
-    NET_UNITS,
-    ROW_KEY,
-    SCORE_ID,
-    SHOP,
-    TARGET,
-)
+from panelforge.columns import CELL, CODES, CODES_OF, ITEM, MONTH, NET_UNITS, SCORE_ID, SHOP, TARGET
 from panelforge.config import DEFAULT, Config
 from panelforge.functions.month_sets import MonthSet, collect_lags
 from panelforge.operators.cleaning import clean, merge_shops
 from panelforge.operators.dimensions import attach_codes
-from panelforge.operators.grid import Grid
+from panelforge.operators.grid import ITEM_KEY, Grid
 from panelforge.operators.joins import salted_join
+from panelforge.operators.lags import lag_name
 from panelforge.operators.monthly import UNIT_MEASURES, in_history, monthly_totals, target_of
 from panelforge.sources.scratch import materialize
 
@@ -44,13 +35,29 @@ HISTORY_ID = -1
 FIRST_SCORE_ID = "first_score_id"
 LISTINGS = "listings"
 
+# With more features than this, copying the rows from join to join is what takes the time.
+WIDE_ROW_FEATURES = 16
 
-@dataclass(frozen=True)
-class Overlay:
-    """A sparse column: one value for some of the combinations of an item and a shop or city."""
+
+class Lookup(NamedTuple):
+    """A table with one row per key, to be left-joined to the panel's rows."""
 
     table: DataFrame
-    shop_key: str
+    keys: Sequence[str]
+
+    def lagged(self, lag: int, columns: Sequence[str]) -> Lookup:
+        """The lookup that gives a row these columns' values of ``lag`` months earlier."""
+        renamed = [f"{column} AS {lag_name(column, lag)}" for column in columns]
+        others = [key for key in self.keys if key != MONTH]
+        shifted = self.table.selectExpr(f"{MONTH} + {lag} AS {MONTH}", *others, *renamed)
+        return Lookup(shifted, self.keys)
+
+
+def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """The rows with each table's other columns, which are null where it has no such key."""
+    for table, keys in lookups:
+        rows = rows.join(table, list(keys), "left")
+    return rows
 
 
 @dataclass(frozen=True)
@@ -61,9 +68,8 @@ class Panel:
         cells: the combinations with a sale or a place on the scoring list.
         totals: for shops and for items, the cells summed per month and entity.
         axes: ``totals`` with the columns that features have added.
-        overlays: sparse columns by name.
-        lookups: tables, with their keys, that are joined to the expanded rows.
-        features: the output columns, as expressions over all of the above.
+        lookups: sparse or small tables whose values depend on both the shop and the item.
+        features: the output columns, as expressions over both axes and the lookups.
     """
 
     config: Config
@@ -73,34 +79,30 @@ class Panel:
     has_hot_listing: bool
     totals: Mapping[str, DataFrame]
     axes: Mapping[str, DataFrame]
-    overlays: Mapping[str, Overlay] = field(default_factory=dict)
-    lookups: tuple[tuple[DataFrame, tuple[str, ...]], ...] = ()
+    lookups: tuple[Lookup, ...] = ()
     features: Mapping[str, Column] = field(default_factory=dict)
 
     def sold_cells(self) -> DataFrame:
         """The cells of history whose target is above 0."""
         return self.cells.where(in_history(self.config) & (F.col(NET_UNITS) > 0))
 
-    def by_item(self, table: DataFrame) -> DataFrame:
-        """Partition a table of cells like the item axis, provided an item has few of them."""
-        return table.repartition(self.grid.partitions, ITEM) if self.grid.few_shops else table
-
     def with_axis(self, entity: str, axis: DataFrame) -> Panel:
         """Replace an axis by one with the same rows and further columns."""
         return replace(self, axes={**self.axes, entity: axis})
 
-    def with_overlay(self, column: str, table: DataFrame, shop_key: str = SHOP) -> Panel:
-        """Let features read a column of a table keyed by item and ``shop_key``; null if absent."""
-        return replace(self, overlays={**self.overlays, column: Overlay(table, shop_key)})
-
-    def with_lookup(self, table: DataFrame, keys: Sequence[str]) -> Panel:
-        """Let features read the columns of a table with one row per key; null keys match too."""
-        return replace(self, lookups=(*self.lookups, (table, tuple(keys))))
+    def with_lookups(self, *lookups: Lookup) -> Panel:
+        """Let features read the columns of these tables."""
+        return replace(self, lookups=(*self.lookups, *lookups))
 
     def with_features(self, features: Mapping[str, Column]) -> Panel:
         """Add output columns."""
         return replace(self, features={**self.features, **features})
 
+    def item_lookup(self, table: DataFrame, keys: Sequence[str], *columns: str) -> Lookup:
+        """A lookup by item and further keys, of a table made from ``grid.by_item`` rows."""
+        keys = [*ITEM_KEY, *keys]
+        return Lookup(self.grid.item_side(table.select(*keys, *columns)), keys)
+
     def earlier_rows(self) -> MonthSet:
         """For use in a feature: the lags at which the row's own pair has a row."""
         shop, item = (MonthSet.of(f"{entity}_lags", self._all_lags) for entity in (SHOP, ITEM))
@@ -108,80 +110,52 @@ class Panel:
 
     def rows(self) -> DataFrame:
         """Expand to one row per panel row: its key, the codes and the features."""
-        expand = self._expand_by_item if self.grid.few_shops else self._expand_by_tile
-        rows = expand(self._finished_axis(SHOP), self._finished_axis(ITEM))
-        if self.lookups:
-            # Ends the code-generation stage without moving a row. All the joins and features in one
-            # generated method would make it too long for the JVM to optimise.
-            rows = rows.coalesce(self.grid.partitions)
-        for table, keys in self.lookups:
-            table = table.withColumnsRenamed({key: f"_{key}" for key in keys})
-            matches = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-            rows = rows.join(table, matches, "left").drop(*[f"_{key}" for key in keys])
+        if self.has_hot_listing:
+            # Each listed pair is expanded once, and only then copied to its many score ids.
+            once = self._expand(self.cells.dropna(subset=LISTINGS).select(*CELL))
+            history = in_history(self.config)
+            listed = salted_join(self.score_rows, once.where(~history), CELL, "inner")
+            rows = once.where(history).unionByName(listed, allowMissingColumns=True)
+        else:
+            rows = self._expand(self.score_rows)
+        score_id = F.coalesce(SCORE_ID, F.lit(HISTORY_ID))
         codes = [name for name in CODES if name in self.cells.columns]
         features = [value.alias(name) for name, value in self.features.items()]
-        return rows.select(*ROW_KEY, *codes, *features)
+        return rows.select(*CELL, score_id.alias(SCORE_ID), *codes, *features)
 
     @property
     def _all_lags(self) -> range:
         return range(1, self.config.score_month + 1)
 
+    def _expand(self, listed: DataFrame | None) -> DataFrame:
+        shops, items = self._finished_axis(SHOP), self._finished_axis(ITEM)
+        if len(self.features) <= WIDE_ROW_FEATURES or not self.grid.few_shops:
+            return attach(self._combine(shops, items, listed), self.lookups)
+
+        # Only the keys go through the sparse lookups, and the axes' many columns are added after.
+        shop_keys = [name for name in (MONTH, SHOP, *CODES) if name in shops.columns]
+        rows = self._combine(shops.select(shop_keys), items.select(MONTH, *ITEM_KEY), listed)
+        lookups = [
+            *[lookup for lookup in self.lookups if ITEM in lookup.keys],
+            Lookup(self.grid.item_side(items), [MONTH, *ITEM_KEY]),
+            Lookup(self.grid.shop_side(shops.drop(*CODES)), [MONTH, SHOP]),
+            *[lookup for lookup in self.lookups if ITEM not in lookup.keys],
+        ]
+        # This moves no row, but ends the code-generation stage: joins and features together would
+        # make one method too long for the JVM to optimise.
+        return attach(rows, lookups).coalesce(self.grid.partitions)
+
+    def _combine(self, shops: DataFrame, items: DataFrame, listed: DataFrame | None) -> DataFrame:
+        if listed is None:
+            return self.grid.expand(items, shops).withColumn(SCORE_ID, F.lit(None).cast("long"))
+        return self.grid.expand_with_list(items, shops, listed, self.config.score_month)
+
     def _finished_axis(self, entity: str) -> DataFrame:
         history = in_history(self.config)
         lags = collect_lags(F.col(MONTH), history, series_of(entity), self._all_lags)
         sums = [name for name in self.cells.columns if name not in (*CELL, *CODES)]
         axis = self.axes[entity].withColumn(f"{entity}_lags", lags)
-        return axis.where(history | F.col(FIRST_SCORE_ID).isNotNull()).drop(*sums)
-
-    def _expand_by_item(self, shops: DataFrame, items: DataFrame) -> DataFrame:
-        """With few shops: each item carries its overlays, as maps by shop, into a broadcast join."""
-        for column, overlay in self.overlays.items():
-            entries = F.collect_list(F.struct(overlay.shop_key, column))
-            packed = overlay.table.groupBy(ITEM).agg(F.map_from_entries(entries).alias(column))
-            items = items.join(packed.hint("merge"), ITEM, "left")
-
-        if self.score_rows is None:
-            rows = self.grid.expand(items, shops).withColumn(SCORE_ID, _history_id())
-        else:
-            # A row of history meets all of its month's shops, and a scoring row only its own.
-            own_shop = F.when(in_history(self.config), 0).otherwise(F.col(SHOP))
-            items = self._with_listings(items).withColumns(
-                {SCORE_ID: F.coalesce(SCORE_ID, _history_id()), "_own_shop": own_shop}
-            )
-            shops = shops.withColumn("_own_shop", own_shop)
-            rows = items.drop(SHOP).join(F.broadcast(shops), [MONTH, "_own_shop"])
-
-        unpacked = {
-            column: F.col(column)[F.col(overlay.shop_key)]
-            for column, overlay in self.overlays.items()
-        }
-        return rows.withColumns(unpacked)
-
-    def _with_listings(self, items: DataFrame) -> DataFrame:
-        key = [MONTH, ITEM]
-        if not self.has_hot_listing:
-            return items.join(self.by_item(self.score_rows).hint("merge"), key, "left")
-        listed = salted_join(self.score_rows, items, key, "right")
-        return listed.where(in_history(self.config) | F.col(SCORE_ID).isNotNull())
-
-    def _expand_by_tile(self, shops: DataFrame, items: DataFrame) -> DataFrame:
-        """With many shops: nothing is broadcast or packed, at the price of shuffling the rows."""
-        shops, items = materialize(shops, "shop-axis"), materialize(items, "item-axis")
-        history = in_history(self.config)
-        rows = self.grid.expand(items.where(history), shops.where(history))
-        rows = rows.withColumn(SCORE_ID, _history_id())
-        if self.score_rows is not None:
-            listed = self.score_rows
-            for entity, axis in ((SHOP, shops), (ITEM, items)):
-                listed = salted_join(
-                    listed, axis.where(~history), [MONTH, entity], "inner", self.score_rows
-                )
-            rows = rows.unionByName(listed, allowMissingColumns=True)
-        for overlay in self.overlays.values():
-            # Once stored, the table needs a shuffle of its own, which lets Spark split a skewed key.
-            table = materialize(overlay.table, "overlay")
-            rows = rows.join(table.hint("merge"), [overlay.shop_key, ITEM], "left")
-        return rows
+        return axis.where(history | F.col(LISTINGS).isNotNull()).drop(*sums)
 
 
 def build_panel(
@@ -194,32 +168,56 @@ def build_panel(
     measures: Sequence[str] = UNIT_MEASURES,
     config: Config = DEFAULT,
 ) -> Panel:
-    """Clean and sum raw sales, which are read this once; add the pairs to score and the codes.
+    """The panel of raw sales, which are read this once. ``measures`` names the sums to keep."""
+    totals = monthly_totals(clean(sales, config), measures)
+    return panel_of_totals(totals, score_pairs, shops, items, categories, config=config)
+
 
-    ``measures`` names the sums that the features will need. Pairs that coincide once shops are
-    merged each keep their row.
+def panel_of_totals(
+    totals: DataFrame,
+    score_pairs: DataFrame | None = None,
+    shops: DataFrame | None = None,
+    items: DataFrame | None = None,
+    categories: DataFrame | None = None,
+    *,
+    config: Config = DEFAULT,
+) -> Panel:
+    """The panel spanned by sums per month, shop and item, with the pairs to score and the codes.
+
+    Pairs that coincide once shops are merged each keep their row. The cells and both axes are stored.
     """
-    cells, score_rows = monthly_totals(clean(sales, config), measures), None
-    if score_pairs is not None:
+    if score_pairs is None:
+        score_rows, unlisted = None, F.lit(None).cast("long")
+        cells = totals.withColumns({FIRST_SCORE_ID: unlisted, LISTINGS: unlisted})
+    else:
         score_rows = scoring_rows(score_pairs, config)
         listed = score_rows.groupBy(*CELL).agg(
             F.min(SCORE_ID).alias(FIRST_SCORE_ID), F.count("*").alias(LISTINGS)
         )
-        cells = cells.unionByName(listed, allowMissingColumns=True)
-    return panel_of_cells(attach_codes(cells, shops, items, categories, config), score_rows, config)
-
-
-def panel_of_cells(
-    cells: DataFrame, score_rows: DataFrame | None = None, config: Config = DEFAULT
-) -> Panel:
-    """The panel spanned by sums per month, shop and item. The cells and both axes are stored."""
-    cells = materialize(cells, "cells")
-    if score_rows is None:
-        unlisted = F.lit(None).cast("long")
-        cells = cells.withColumns({FIRST_SCORE_ID: unlisted, LISTINGS: unlisted})
+        cells = totals.unionByName(listed, allowMissingColumns=True)
+    cells = materialize(attach_codes(cells, shops, items, categories, config), "cells")
     if NET_UNITS in cells.columns:
         cells = cells.withColumn(TARGET, target_of(F.col(NET_UNITS), config))
 
+    spark = cells.sparkSession
+    axes, size = _store_axes(cells)
+    grid = Grid.of(spark, size["shop_months"], size["item_months"], size["months"])
+    return Panel(
+        config=config,
+        grid=grid,
+        cells=cells,
+        score_rows=score_rows,
+        has_hot_listing=(size["item_listings"] or 0) > limits.TASK_ROWS.of(spark),
+        totals=axes,
+        axes={
+            SHOP: axes[SHOP].coalesce(1) if grid.few_shops else axes[SHOP],
+            ITEM: grid.by_item(axes[ITEM]),
+        },
+    )
+
+
+def _store_axes(cells: DataFrame) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Sum the cells per shop and per item in one pass, measuring the result as it is written."""
     keys = {
         entity: [entity, *[name for name in codes if name in cells.columns]]
         for entity, codes in CODES_OF.items()
@@ -232,34 +230,20 @@ def panel_of_cells(
         F.min(FIRST_SCORE_ID).alias(FIRST_SCORE_ID),
         *[F.sum(name).alias(name) for name in sums],
     )
-    observation = Observation()
+    size = Observation()
     both_axes = both_axes.observe(
-        observation,
+        size,
         F.count(SHOP).alias("shop_months"),
         F.count(ITEM).alias("item_months"),
         F.approx_count_distinct(MONTH, 0.2).alias("months"),
         F.max(F.when(F.col(ITEM).isNotNull(), F.col(LISTINGS))).alias("item_listings"),
     )
     stored = materialize(both_axes, "axes", partition_by=["axis"])
-    totals = {
+    axes = {
         entity: stored.where(F.col("axis") == entity).select(MONTH, *names, FIRST_SCORE_ID, *sums)
         for entity, names in keys.items()
     }
-
-    spark, size = cells.sparkSession, observation.get
-    grid = Grid.of(spark, size["shop_months"], size["item_months"], size["months"])
-    return Panel(
-        config=config,
-        grid=grid,
-        cells=cells,
-        score_rows=score_rows,
-        has_hot_listing=(size["item_listings"] or 0) > limits.TASK_ROWS.of(spark),
-        totals=totals,
-        axes={
-            SHOP: totals[SHOP].coalesce(1) if grid.few_shops else totals[SHOP],
-            ITEM: totals[ITEM].repartition(grid.partitions, ITEM),
-        },
-    )
+    return axes, size.get
 
 
 def scoring_rows(score_pairs: DataFrame, config: Config = DEFAULT) -> DataFrame:
@@ -269,10 +253,11 @@ def scoring_rows(score_pairs: DataFrame, config: Config = DEFAULT) -> DataFrame:
     )
 
 
-def series_of(entity: str) -> WindowSpec:
-    """One shop's, or one item's, rows of an axis in calendar order."""
-    return Window.partitionBy(entity).orderBy(MONTH)
+def months_of(entity: str) -> WindowSpec:
+    """All of one shop's, or one item's, rows of an axis."""
+    return Window.partitionBy(*(ITEM_KEY if entity == ITEM else [entity]))
 
 
-def _history_id() -> Column:
-    return F.lit(HISTORY_ID).cast("long")
+def series_of(entity: str) -> WindowSpec:
+    """The same rows in calendar order."""
+    return months_of(entity).orderBy(MONTH)

@@ -8,7 +8,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelforge.columns import ITEM, MONTH, SCORE_ID, SHOP
-from panelforge.operators.means import group_sizes
 from panelforge.operators.ordering import number_rows
 from panelforge.operators.panel import Panel
 
@@ -22,16 +21,19 @@ def add_positions(panel: Panel) -> Panel:
     and the rows themselves are never sorted.
     """
     earlier = Window.orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
-    month_start = F.coalesce(F.sum(F.col("shops") * F.col("items")).over(earlier), F.lit(0))
-    months = (
-        group_sizes(panel, SHOP, [], "shops")
-        .join(group_sizes(panel, ITEM, [], "items"), MONTH)
-        .select(MONTH, F.col("items").alias("month_items"), month_start.alias("month_start"))
+    month_start = F.coalesce(F.sum(F.col(SHOP) * F.col(ITEM)).over(earlier), F.lit(0))
+    in_panel = F.col(MONTH).between(0, panel.config.score_month)
+    shop_counts, item_counts = (
+        panel.totals[entity].where(in_panel).groupBy(MONTH).agg(F.count("*").alias(entity))
+        for entity in (SHOP, ITEM)
+    )
+    months = shop_counts.join(item_counts, MONTH).select(
+        MONTH, F.col(ITEM).alias("month_items"), month_start.alias("month_start")
     )
     shops = number_rows(panel.axes[SHOP], "shop_rank", [SHOP], by=[MONTH])
     items = number_rows(panel.axes[ITEM], "item_rank", [ITEM], by=[MONTH])
     panel = panel.with_axis(SHOP, shops.join(F.broadcast(months), MONTH, "left"))
-    panel = panel.with_axis(ITEM, items.repartition(panel.grid.partitions, ITEM))
+    panel = panel.with_axis(ITEM, panel.grid.by_item(items))
 
     within_month = F.col("shop_rank") * F.col("month_items") + F.col("item_rank")
     if panel.score_rows is not None:

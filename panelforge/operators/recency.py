@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from panelforge.columns import ITEM, MONTH, SCORE_ID, SHOP, TARGET
 from panelforge.functions.month_sets import MonthSet, collect_months
+from panelforge.operators.grid import ITEM_KEY
 from panelforge.operators.monthly import in_history
-from panelforge.operators.panel import FIRST_SCORE_ID, LISTINGS, Panel, series_of
-from panelforge.operators.target import PAIR_SALES, with_pair_sales
+from panelforge.operators.panel import FIRST_SCORE_ID, Lookup, Panel, series_of
 
 # Stands for "there is no such earlier month".
 NEVER = -1
@@ -26,15 +26,13 @@ def add_pair_gap(panel: Panel) -> Panel:
     That row need not have sold, and for a pair listed twice to score it is the first listing.
     ``add_sale_recency`` counts from real sales instead.
     """
-    repeated = panel.by_item(panel.cells.where(F.col(LISTINGS) > 1))
-    first_listings = repeated.select(ITEM, SHOP, F.col(FIRST_SCORE_ID).alias("first_listing"))
+    pairs = _per_pair(
+        panel, first_sale=F.min(_sold_month(panel)), first_listing=F.min(FIRST_SCORE_ID)
+    )
     listed_again = ~in_history(panel.config) & (F.col(SCORE_ID) > F.col("first_listing"))
     gap = F.when(listed_again, 0).otherwise(panel.earlier_rows().least())
-    has_sold = F.array_min(F.map_keys(PAIR_SALES)) < F.col(MONTH)
-    return (
-        with_pair_sales(panel)
-        .with_overlay("first_listing", first_listings)
-        .with_features({"item_shop_last_sale": F.when(has_sold, gap).otherwise(NEVER)})
+    return panel.with_lookups(pairs).with_features(
+        {"item_shop_last_sale": F.when(F.col("first_sale") < F.col(MONTH), gap).otherwise(NEVER)}
     )
 
 
@@ -79,8 +77,7 @@ def add_sale_recency(panel: Panel) -> Panel:
     Only strictly earlier months count, so the values never reveal the row's own target.
     """
     months = range(panel.config.score_month)
-    pairs = panel.by_item(panel.sold_cells()).groupBy(ITEM, SHOP)
-    sold_months = pairs.agg(collect_months(F.col(MONTH), months).alias("sold_months"))
+    pairs = _per_pair(panel, sold_months=collect_months(_sold_month(panel), months))
     pair_sales = MonthSet.of("sold_months", months).below(F.col(MONTH))
 
     item_sale, earlier = _sold_month(panel), _earlier_item_months()
@@ -89,7 +86,7 @@ def add_sale_recency(panel: Panel) -> Panel:
         "item_since_first": months_since(F.min(item_sale).over(earlier)),
     }
     return (
-        panel.with_overlay("sold_months", sold_months)
+        panel.with_lookups(pairs)
         .with_axis(ITEM, panel.axes[ITEM].withColumns(item_recency))
         .with_features(
             {
@@ -101,6 +98,12 @@ def add_sale_recency(panel: Panel) -> Panel:
     )
 
 
+def _per_pair(panel: Panel, **aggregates: Column) -> Lookup:
+    pairs = panel.grid.by_item(panel.cells).groupBy(*ITEM_KEY, SHOP)
+    table = pairs.agg(*[value.alias(name) for name, value in aggregates.items()])
+    return panel.item_lookup(table, [SHOP], *aggregates)
+
+
 def _earlier_item_months() -> WindowSpec:
     return series_of(ITEM).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -7,40 +7,33 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelforge.columns import ITEM, MONTH, SHOP, TARGET
+from panelforge.columns import MONTH, SHOP, TARGET
+from panelforge.operators.grid import ITEM_KEY
 from panelforge.operators.lags import lag_name
 from panelforge.operators.panel import Panel
 
-PAIR_SALES = "pair_sales"
-
-
-def by_month(value: str) -> Column:
-    """Aggregate: a map from month to value, for a group with one row per month of history."""
-    return F.map_from_entries(F.collect_list(F.struct(MONTH, value)))
-
-
-def months_ago(values: str, lag: int) -> Column:
-    """Read a ``by_month`` map that many months before the row's own; an absent month gives 0."""
-    return F.coalesce(F.col(values)[F.col(MONTH) - lag], F.lit(0.0))
 
+def add_target(panel: Panel) -> Panel:
+    """Add the target, which is 0 for unsold combinations and throughout the scoring month."""
+    sales = panel.item_lookup(panel.grid.by_item(panel.sold_cells()), [SHOP, MONTH], TARGET)
+    return panel.with_lookups(sales).with_features({TARGET: F.coalesce(TARGET, F.lit(0.0))})
 
-def with_pair_sales(panel: Panel) -> Panel:
-    """Let features read ``PAIR_SALES``, the pair's target in each month in which it sold."""
-    pairs = panel.by_item(panel.sold_cells()).groupBy(ITEM, SHOP)
-    return panel.with_overlay(PAIR_SALES, pairs.agg(by_month(TARGET).alias(PAIR_SALES)))
 
+def add_target_with_lags(panel: Panel, lags: Iterable[int] | None = None) -> Panel:
+    """Add the target and its value k months earlier: 0 if that row is unsold, null if it is absent.
 
-def add_target(panel: Panel) -> Panel:
-    """Add the target, which is 0 for unsold combinations and throughout the scoring month."""
-    return with_pair_sales(panel).with_features({TARGET: months_ago(PAIR_SALES, 0)})
+    A pair's sales are gathered into one map by month, so any number of lags takes a single join.
+    """
+    by_month = F.map_from_entries(F.collect_list(F.struct(MONTH, TARGET))).alias("pair_sales")
+    pairs = panel.grid.by_item(panel.sold_cells()).groupBy(*ITEM_KEY, SHOP).agg(by_month)
 
+    def target_at(lag: int) -> Column:
+        return F.coalesce(F.col("pair_sales")[F.col(MONTH) - lag], F.lit(0.0))
 
-def add_target_lags(panel: Panel, lags: Iterable[int] | None = None) -> Panel:
-    """Add the pair's target k months earlier: 0 if that row is unsold, null if there is no row."""
     earlier_rows = panel.earlier_rows()
-    return with_pair_sales(panel).with_features(
-        {
-            lag_name(TARGET, k): F.when(earlier_rows.contains(k), months_ago(PAIR_SALES, k))
-            for k in lags or panel.config.lags
-        }
-    )
+    lagged = {
+        lag_name(TARGET, k): F.when(earlier_rows.contains(k), target_at(k))
+        for k in lags or panel.config.lags
+    }
+    panel = panel.with_lookups(panel.item_lookup(pairs, [SHOP], "pair_sales"))
+    return panel.with_features({TARGET: target_at(0), **lagged})

@@ -11,7 +11,7 @@ from panelforge.columns import ITEM, MONTH, PRICE_SUM, REVENUE_SUM, SALES_ROWS,
 from panelforge.config import DEFAULT, Config
 from panelforge.functions.numeric import relative_delta, settled_sum
 from panelforge.operators.monthly import PRICE_MEASURES, REVENUE_MEASURES, monthly_totals
-from panelforge.operators.panel import Panel, series_of
+from panelforge.operators.panel import Panel, months_of, series_of
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def add_trend(panel: Panel, trend: Trend) -> Panel:
     history, later months included, so this feature looks ahead; ``add_past_trend`` does not.
     """
     change, change_lag = f"{trend.name}_change", f"{trend.name}_change_lag"
-    delta = trend.delta_against(Window.partitionBy(trend.entity), panel.config)
+    delta = trend.delta_against(months_of(trend.entity), panel.config)
     recent = series_of(trend.entity).rangeBetween(-panel.config.trend_months, -1)
     month, changed = F.col(MONTH), F.col(change) != 0
     axis = (

@@ -9,8 +9,7 @@ from panelforge.columns import CELL, ITEM, MONTH, NET_UNITS, SHOP, TARGET
 from panelforge.config import DEFAULT, Config
 from panelforge.operators.cleaning import clean
 from panelforge.operators.monthly import UNIT_MEASURES, in_history, monthly_totals, target_of
-from panelforge.operators.panel import panel_of_cells
-from panelforge.operators.target import by_month
+from panelforge.operators.panel import panel_of_totals
 from panelforge.sources.partitioned import PartitionedTable
 from panelforge.sources.schemas import DOUBLE, INT, LONG, STRING, schema_of
 
@@ -73,23 +72,17 @@ def _merged_months(stored: DataFrame, delivered: DataFrame, config: Config) -> D
         .groupBy(*CELL)
         .agg(F.sum(NET_UNITS).alias(NET_UNITS), F.sum("before").alias("before"))
     )
-    panel = panel_of_cells(cells, config=config)
+    panel = panel_of_totals(cells, config=config)
     for entity in (SHOP, ITEM):
         axis = panel.axes[entity].withColumn(f"new_{entity}", F.isnull("before"))
         panel = panel.with_axis(entity, axis)
-    sums = (
-        panel.by_item(panel.cells)
-        .withColumn("sums", F.struct(NET_UNITS, "before"))
-        .groupBy(ITEM, SHOP)
-        .agg(by_month("sums").alias("sums"))
-    )
+    sums = panel.item_lookup(panel.grid.by_item(panel.cells), [SHOP, MONTH], NET_UNITS, "before")
 
-    cell = F.col("sums")[F.col(MONTH)]
-    target = target_of(cell[NET_UNITS], config)
+    target = target_of(F.col(NET_UNITS), config)
     kind = (
         F.when(F.col(f"new_{SHOP}") | F.col(f"new_{ITEM}"), "inserted")
-        .when(target != target_of(cell["before"], config), "updated")
+        .when(target != target_of(F.col("before"), config), "updated")
         .otherwise("unchanged")
     )
-    features = {TARGET: target, NET_UNITS: cell[NET_UNITS], CHANGE_KIND: kind}
-    return panel.with_overlay("sums", sums).with_features(features).rows()
+    features = {TARGET: target, NET_UNITS: F.col(NET_UNITS), CHANGE_KIND: kind}
+    return panel.with_lookups(sums).with_features(features).rows()

@@ -8,32 +8,52 @@ from pyspark.sql.types import StructType
 
 from panelforge.columns import MONTH
 from panelforge.config import DEFAULT, Config
-from panelforge.operators.features import build_features, feature_schema
+from panelforge.operators.cleaning import clean
+from panelforge.operators.features import feature_rows, feature_schema
+from panelforge.operators.monthly import ALL_MEASURES, monthly_totals
+from panelforge.operators.panel import panel_of_totals
+from panelforge.sources import files
 from panelforge.sources.inputs import Inputs
 from panelforge.sources.partitioned import PartitionedTable
 from panelforge.sources.schemas import LONG, schema_of
+from panelforge.sources.tables import write_parquet
+
+TABLE = "table"
+SALES_TOTALS = "sales_totals"
 
 
 def monthly_feature_table(
-    spark: SparkSession, path: str, config: Config = DEFAULT
+    spark: SparkSession, folder: str, config: Config = DEFAULT
 ) -> PartitionedTable:
     """The stored features, one partition per month, each row with its ``score_id``."""
     schema = StructType([*schema_of(score_id=LONG), *feature_schema(config)])
-    return PartitionedTable(spark, path, schema, MONTH)
+    return PartitionedTable(spark, files.join(folder, TABLE), schema, MONTH)
+
 
+def store_features(inputs: Inputs, folder: str, config: Config = DEFAULT) -> None:
+    """Store the whole feature table by month, in place of an earlier one.
 
-def store_features(inputs: Inputs, path: str, config: Config = DEFAULT) -> None:
-    """Store the whole feature table by month, in place of an earlier one."""
-    table = monthly_feature_table(inputs.sales.sparkSession, path, config)
-    table.replace_all(build_features(inputs, config))
+    The monthly sums of the sales are kept beside it, those of the warm-up months included.
+    """
+    totals = monthly_totals(clean(inputs.sales, config), ALL_MEASURES)
+    stored_totals = write_parquet(totals, files.join(folder, SALES_TOTALS))
+    table = monthly_feature_table(totals.sparkSession, folder, config)
+    table.replace_all(_features(stored_totals, inputs, config))
 
 
-def refresh_scoring_month(inputs: Inputs, path: str, config: Config = DEFAULT) -> DataFrame:
+def refresh_scoring_month(inputs: Inputs, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Replace the scoring month with the features of the given pairs, and return it as read back.
 
-    Sales are summed again, as the features reach back into warm-up months that are not stored. No
-    row of history is expanded, read or written.
+    The features come from the stored sums, so they agree with the stored history and the raw sales
+    are not scanned again. No panel row of history is expanded, read or written.
     """
-    table = monthly_feature_table(inputs.sales.sparkSession, path, config)
-    table.replace_partition(config.score_month, build_features(inputs, config))
+    spark = inputs.score_pairs.sparkSession
+    stored_totals = spark.read.parquet(files.join(folder, SALES_TOTALS))
+    table = monthly_feature_table(spark, folder, config)
+    table.replace_partition(config.score_month, _features(stored_totals, inputs, config))
     return table.read().where(F.col(MONTH) == config.score_month)
+
+
+def _features(totals: DataFrame, inputs: Inputs, config: Config) -> DataFrame:
+    others = (inputs.score_pairs, inputs.shops, inputs.items, inputs.categories)
+    return feature_rows(panel_of_totals(totals, *others, config=config))

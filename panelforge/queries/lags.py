@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.columns import CODES
 from panelforge.operators.means import add_mean_lags, list_group_means
-from panelforge.operators.target import add_target, add_target_lags
+from panelforge.operators.target import add_target_with_lags
 from panelforge.queries.loading import load_panel
 from panelforge.queries.shared_sql import (
     ENRICHED,
@@ -76,7 +76,7 @@ CITY_MEAN_LAGS_SQL = _lagged_means(city=(1,), item_city=(1,))
 
 def target_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row with its pair's own target now and 1, 2, 3, 6 and 12 months earlier."""
-    return add_target_lags(add_target(load_panel(spark, data_dir, "score_pairs"))).rows()
+    return add_target_with_lags(load_panel(spark, data_dir, "score_pairs")).rows()
 
 
 TARGET_LAGS_SQL = f"""
