@@ -46,8 +46,8 @@ class PartitionedTable:
         own_rows = rows.where(F.col(self.partition_column) == value).select(*self.schema.names)
         own_rows.drop(self.partition_column).write.parquet(folder, mode="overwrite")
 
-    def merge(self, change_id: str, changes: DataFrame, combine: Combine) -> None:
-        """Apply a set of changes exactly once, however often it is called or interrupted.
+    def merge(self, change_id: str, changes: DataFrame, combine: Combine) -> bool:
+        """Apply a set of changes exactly once; false if an earlier call has already done so.
 
         The touched partitions' new rows are staged in full before any stored file is replaced. A run
         that stopped earlier has changed nothing; one that stopped later is completed from the staged
@@ -57,7 +57,7 @@ class PartitionedTable:
             self._publish(interrupted)
         marker = "_change-" + quote(change_id, safe="")
         if self._is_applied(marker):
-            return
+            return False
 
         changes = changes.persist()
         try:
@@ -69,6 +69,7 @@ class PartitionedTable:
             changes.unpersist()
         files.touch(self.spark, files.join(self._staged, marker))
         self._publish(marker)
+        return True
 
     @property
     def _staged(self) -> str:

@@ -18,6 +18,9 @@ from panelforge.sources import files, schemas
 # RFC 4180 doubles a quote inside a field, where Spark's default is a backslash.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
+# An empty field is null in any case. With Spark's default mark, a quoted empty text would be too.
+UNUSED_NULL_MARK = "\0"
+
 TABLE_SUFFIXES = (".parquet", ".csv", ".csv.gz", "")
 CSV_PATH = re.compile(r"\.csv(\.\w+)?/?$", re.IGNORECASE)
 
@@ -61,7 +64,12 @@ def read_table(
         # Only text can hold line breaks, and allowing them keeps Spark from splitting a file.
         has_text = schema is None or any(field.dataType == StringType() for field in schema)
         stored = spark.read.csv(
-            path, inferSchema=schema is None, multiLine=has_text, enforceSchema=False, **CSV_DIALECT
+            path,
+            inferSchema=schema is None,
+            multiLine=has_text,
+            enforceSchema=False,
+            nullValue=UNUSED_NULL_MARK,
+            **CSV_DIALECT,
         )
     else:
         stored = spark.read.parquet(path)

@@ -63,6 +63,8 @@ def drain_into(
     """Merge each pending batch into a table exactly once; ``prepare`` turns a batch into changes."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(f"batch-{batch_id}", prepare(batch), combine)
+        if not table.merge(f"batch-{batch_id}", prepare(batch), combine):
+            # Spark commits a stream's state only for a batch that is read to the end.
+            batch.write.format("noop").mode("append").save()
 
     drain(stream, folder, merge, mode)

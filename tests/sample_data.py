@@ -91,7 +91,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (4, " Мирвадь"),
             (5, "мирвадь 2"),
             (11, "Яврень Центр"),
-            (32, "Зарвень Ярмарка дня"),
+            (32, "Зарвень\u00a0Ярмарка дня"),
             (57, "Яврень"),
             (58, "!Яврень"),
         ],
@@ -99,7 +99,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "item_categories": [
             (0, "Games - PS4"),
             (1, "Film - Blu-Ray"),
-            (2, " Games\t- Blu "),
+            (2, "\u00a0Games\t-\u2003Blu "),
             (3, "Games -"),
             (4, None),
             (5, "Tickets – Cinema"),
