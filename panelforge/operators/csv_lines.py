@@ -36,14 +36,10 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Collection[str])
     """
     names = F.col("names")
     named_once = [F.size(names) - F.size(F.array_remove(names, name)) == 1 for name in schema.names]
-    layouts = (
-        _headers(lines)
-        .where(reduce(and_, named_once))
-        .select(
-            FILE,
-            F.size(names).alias("width"),
-            *[(F.array_position(names, name) - 1).cast("int").alias(name) for name in schema.names],
-        )
+    layouts = _headers(lines).select(
+        FILE,
+        F.when(reduce(and_, named_once), F.size(names)).alias("width"),
+        *[(F.array_position(names, name) - 1).cast("int").alias(name) for name in schema.names],
     )
     texts = (
         lookup(_data_lines(lines), layouts, [FILE])
@@ -78,10 +74,11 @@ def infer_types(lines: DataFrame) -> DataFrame:
     text = F.col("text")
     missing = text.isin(*MISSING_MARKS)
     place = [FILE, "width", "position"]
+    # A plain explode would have Spark infer a filter that splits every line a second time.
     columns = (
         _data_lines(lines)
         .select(FILE, split_record(F.col(LINE_TEXT)).alias("fields"))
-        .select(FILE, F.size("fields"), F.posexplode("fields"))
+        .select(FILE, F.size("fields"), F.posexplode_outer("fields"))
         .toDF(*place, "text")
         .withColumn("text", unquote(text))
         .groupBy(*place)
@@ -92,10 +89,11 @@ def infer_types(lines: DataFrame) -> DataFrame:
             F.every(missing | text.rlike(DECIMAL)).alias("decimals"),
         )
     )
-    headers = _headers(lines).select(FILE, F.size("names"), F.posexplode("names"))
+    headers = _headers(lines).select(FILE, F.size("names"), F.posexplode_outer("names"))
     kind = F.when(F.col("integers"), "bigint").when(F.col("decimals"), "double").otherwise("string")
     return (
         headers.toDF(*place, "column_name")
+        .dropna(subset="position")
         .join(columns, place, "left")
         .select(
             FILE,

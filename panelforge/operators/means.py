@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge import limits
-from panelforge.columns import CATEGORY, CITY, ITEM, MONTH, SHOP, SUBTYPE, TARGET, TYPE
+from panelforge.columns import CATEGORY, CITY, CODES_OF, ITEM, MONTH, SHOP, SUBTYPE, TARGET, TYPE
 from panelforge.config import DEFAULT, Config
 from panelforge.operators.grains import (
     CATEGORY_GRAINS,
     GRAINS,
     ITEM_GRAINS,
-    ITEM_KEYS,
     SHOP_GRAINS,
     SHOP_KEYS,
     Grain,
@@ -87,21 +86,34 @@ def attach_means(rows: DataFrame, panel: Panel) -> DataFrame:
 
 def list_group_means(panel: Panel) -> DataFrame:
     """One row per grain, month of history and group, with the group's keys joined into one text."""
-    cell_count = F.sum("cell_count")
-    coarse, per_item = (
-        roll_up(
-            _block_parts(panel, keys_among(SHOP_KEYS, grains), keys_among(ITEM_KEYS, grains)),
-            grains,
-            [MONTH],
-            cell_count.alias("cell_count"),
-            (F.sum("total") / cell_count).alias("mean_target"),
-        )
-        for grains in (SHOP_GRAINS + CATEGORY_GRAINS, ITEM_GRAINS)
+    coarse = roll_up(
+        _blocks(panel, SHOP_KEYS),
+        SHOP_GRAINS + CATEGORY_GRAINS,
+        [MONTH],
+        F.sum("total").alias("total"),
+        F.sum("cell_count").alias("cell_count"),
     )
-    # Keys outside a row's grain are null, and concat_ws skips those.
-    group_key = F.concat_ws(":", ITEM, SHOP, CITY, CATEGORY, TYPE, SUBTYPE)
-    return coarse.unionByName(per_item, allowMissingColumns=True).select(
-        "grain", MONTH, group_key.alias("group_key"), "cell_count", "mean_target"
+    items = _axis_blocks(panel, ITEM, SHOP).where(in_history(panel.config))
+    cities = group_sizes(panel, SHOP, [CITY], "cell_count").dropna(subset=CITY)
+    item_cities = attach(
+        panel.grid.expand(items.select(MONTH, *ITEM_KEY), cities),
+        [panel.item_lookup(_item_city_totals(panel), [CITY, MONTH], "total")],
+    )
+
+    def listed(groups: DataFrame, grain: Column, *keys: str) -> DataFrame:
+        return groups.select(
+            grain.alias("grain"),
+            MONTH,
+            F.concat_ws(":", *keys).alias("group_key"),
+            "cell_count",
+            (F.coalesce("total", F.lit(0.0)) / F.col("cell_count")).alias("mean_target"),
+        )
+
+    # The keys outside a coarse row's grain are null, and concat_ws skips those.
+    return (
+        listed(coarse, F.col("grain"), SHOP, CITY, CATEGORY, TYPE, SUBTYPE)
+        .union(listed(items, F.lit(ITEM_MEAN.name), ITEM))
+        .union(listed(item_cities, F.lit(ITEM_CITY_MEAN.name), ITEM, CITY))
     )
 
 
@@ -126,13 +138,16 @@ def _item_means(panel: Panel) -> DataFrame:
     return _add_group_means(_axis_blocks(panel, ITEM, SHOP), (ITEM,), [ITEM_MEAN], True)
 
 
-def _item_city_means(panel: Panel) -> Lookup:
+def _item_city_totals(panel: Panel) -> DataFrame:
     """Sparse: there is a row only where the item sold in the city."""
+    cities = panel.grid.by_item(panel.sold_cells()).groupBy(*ITEM_KEY, CITY, MONTH)
+    return cities.agg(F.sum(TARGET).alias("total"))
+
+
+def _item_city_means(panel: Panel) -> Lookup:
     shops_per_city = panel.grid.shop_side(group_sizes(panel, SHOP, [CITY], "cell_count"))
     means = (
-        panel.grid.by_item(panel.sold_cells())
-        .groupBy(*ITEM_KEY, CITY, MONTH)
-        .agg(F.sum(TARGET).alias("total"))
+        _item_city_totals(panel)
         .join(shops_per_city, [MONTH, CITY])
         .withColumn(ITEM_CITY_MEAN.column, F.col("total") / F.col("cell_count"))
     )
@@ -147,11 +162,7 @@ def _category_means(panel: Panel, grains: Sequence[Grain]) -> Lookup:
     """All these grains in one table of blocks, so that a row finds them in a single lookup."""
     shop_keys = keys_among(SHOP_KEYS, grains)
     keys = (*shop_keys, CATEGORY)
-    blocks = (
-        _block_parts(panel, shop_keys, [CATEGORY, TYPE, SUBTYPE])
-        .groupBy(MONTH, *keys, TYPE, SUBTYPE)
-        .agg(F.sum("total").alias("total"), F.sum("cell_count").alias("cell_count"))
-    )
+    blocks = _blocks(panel, shop_keys)
     columns = [MONTH, *keys, *[grain.column for grain in grains]]
     categories = panel.totals[ITEM].select(CATEGORY).distinct().count()
     most_blocks = categories * (panel.grid.shop_months if shop_keys else panel.config.score_month)
@@ -163,15 +174,20 @@ def _category_means(panel: Panel, grains: Sequence[Grain]) -> Lookup:
     return Lookup(means.hint("broadcast" if few else "merge"), [MONTH, *keys])
 
 
-def _block_parts(panel: Panel, shop_keys: Sequence[str], item_keys: Sequence[str]) -> DataFrame:
-    """Rows whose ``cell_count`` and ``total`` add up to those of the blocks with these keys."""
-    keys = [MONTH, *shop_keys, *item_keys]
-    blocks = panel.grid.expand(
-        group_sizes(panel, ITEM, item_keys, "items"), group_sizes(panel, SHOP, shop_keys, "shops")
+def _blocks(panel: Panel, shop_keys: Sequence[str]) -> DataFrame:
+    """Each month's categories by these shop keys, the blocks that sold nothing included."""
+    keys = [MONTH, *shop_keys, *CODES_OF[ITEM]]
+    sizes = panel.grid.expand(
+        group_sizes(panel, ITEM, CODES_OF[ITEM], "items"),
+        group_sizes(panel, SHOP, shop_keys, "shops"),
     )
-    sizes = blocks.selectExpr(*keys, "items * shops AS cell_count", "0D AS total")
     sales = panel.sold_cells() if shop_keys else panel.totals[ITEM].where(in_history(panel.config))
-    return sizes.unionByName(sales.selectExpr(*keys, "0L AS cell_count", f"{TARGET} AS total"))
+    return (
+        sizes.selectExpr(*keys, "0D AS total", "items * shops AS cell_count")
+        .union(sales.selectExpr(*keys, TARGET, "0L"))
+        .groupBy(*keys)
+        .agg(F.sum("total").alias("total"), F.sum("cell_count").alias("cell_count"))
+    )
 
 
 def _add_group_means(

@@ -166,11 +166,13 @@ def build_panel(
     categories: DataFrame | None = None,
     *,
     measures: Sequence[str] = UNIT_MEASURES,
+    store_cells: bool = True,
     config: Config = DEFAULT,
 ) -> Panel:
     """The panel of raw sales, which are read this once. ``measures`` names the sums to keep."""
     totals = monthly_totals(clean(sales, config), measures)
-    return panel_of_totals(totals, score_pairs, shops, items, categories, config=config)
+    others = (score_pairs, shops, items, categories)
+    return panel_of_totals(totals, *others, store_cells=store_cells, config=config)
 
 
 def panel_of_totals(
@@ -180,11 +182,13 @@ def panel_of_totals(
     items: DataFrame | None = None,
     categories: DataFrame | None = None,
     *,
+    store_cells: bool = True,
     config: Config = DEFAULT,
 ) -> Panel:
     """The panel spanned by sums per month, shop and item, with the pairs to score and the codes.
 
-    Pairs that coincide once shops are merged each keep their row. The cells and both axes are stored.
+    Pairs that coincide once shops are merged each keep their row. Both axes are stored, and so are
+    the cells unless ``store_cells`` is off, which saves a write when features use the axes alone.
     """
     if score_pairs is None:
         score_rows, unlisted = None, F.lit(None).cast("long")
@@ -195,7 +199,9 @@ def panel_of_totals(
             F.min(SCORE_ID).alias(FIRST_SCORE_ID), F.count("*").alias(LISTINGS)
         )
         cells = totals.unionByName(listed, allowMissingColumns=True)
-    cells = materialize(attach_codes(cells, shops, items, categories, config), "cells")
+    cells = attach_codes(cells, shops, items, categories, config)
+    if store_cells:
+        cells = materialize(cells, "cells")
     if NET_UNITS in cells.columns:
         cells = cells.withColumn(TARGET, target_of(F.col(NET_UNITS), config))
 

@@ -1,20 +1,24 @@
-"""One-pass estimates for sales too large to count exactly. Only fixed-size sketches are shuffled."""
+"""One-pass estimates for sales too large to count exactly. Only small sketches are shuffled."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.columns import ITEM, MONTH, SALES_ROWS, SHOP
 from panelforge.config import DEFAULT, Config
-from panelforge.operators.distributions import NAME, PERCENTILES, VALUE, unpivot_values
+from panelforge.functions.numeric import finite
+from panelforge.operators.distributions import NAME, PERCENTILES, VALUE
 from panelforge.operators.monthly import in_history
 
-# Task sketches are first merged into this many per column, so no task has to read them all.
-MERGE_FAN_IN = 64
+# The tasks' sketches are merged in this many shares first, so that no task has to read them all.
+MERGE_SHARES = 32
+
+# 2 ** 14 registers give distinct counts a standard error of 0.8%.
+DISTINCT_PRECISION = 14
 
 
 def approximate_quantiles(
@@ -24,54 +28,43 @@ def approximate_quantiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Quantiles per month and overall (``scope`` is ``all``), each an actual value of the column."""
-    # Merging sketches adds error, so each is kept a good deal finer than the result has to be.
-    accuracy = math.ceil(5 / rank_error)
-    fractions = [pct / 100 for pct in percentiles]
-    sketched = (
-        unpivot_values(sales, columns, keep=[MONTH])
-        .dropna(subset=VALUE)
+    # A KLL sketch of size k stays within about 3 / k of the rank 99 times in 100. With a threefold
+    # margin on that, exceeding ``rank_error`` is practically impossible.
+    size = math.ceil(10 / rank_error)
+    merged = (
+        _sketch_columns(sales, columns, [MONTH], lambda value: F.kll_sketch_agg_double(value, size))
         .groupingSets([[NAME, MONTH], [NAME]], NAME, MONTH)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx(VALUE, fractions, accuracy).alias("quantiles"),
-        )
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
     )
-    by_pct = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "quantiles"))
-    return sketched.select("*", by_pct.alias("pct", "quantile_value")).select(
+    fractions = F.lit([pct / 100 for pct in percentiles])
+    quantiles = F.kll_sketch_get_quantile_double("sketch", fractions)
+    by_pct = F.explode(F.map_from_arrays(F.lit(list(percentiles)), quantiles))
+    return merged.select("*", by_pct.alias("pct", "quantile_value")).select(
         F.coalesce(F.col(MONTH).cast("string"), F.lit("all")).alias("scope"),
         NAME,
         "pct",
-        "value_count",
+        F.col("n").alias("value_count"),
         "quantile_value",
     )
 
 
-def approximate_grid(
-    clean_sales: DataFrame, relative_error: float = 0.01, config: Config = DEFAULT
-) -> DataFrame:
-    """Estimated distinct shops, items and pairs per month, and the panel size that follows.
+def approximate_grid(clean_sales: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """Estimated distinct shops, items and pairs per month, and the panel size that follows."""
+    keys = {"approx_shops": SHOP, "approx_items": ITEM, "approx_pairs": F.xxhash64(SHOP, ITEM)}
 
-    HyperLogLog++ depends only on the set of values, so repeats and row order change no estimate.
-    """
-    keys = {
-        "approx_shops": F.col(SHOP),
-        "approx_items": F.col(ITEM),
-        "approx_pairs": F.xxhash64(SHOP, ITEM),
-    }
-    # A sketch is over a thousand columns wide to Spark, so one aggregate serves all three keys.
-    estimates = (
-        clean_sales.where(in_history(config))
-        .withColumns(keys)
-        .unpivot(MONTH, list(keys), "subject", "key")
-        .groupBy(MONTH, "subject")
-        .agg(
-            F.count("*").alias(SALES_ROWS),
-            F.approx_count_distinct("key", relative_error).alias("estimate"),
-        )
-    )
+    def estimate(name: str) -> Column:
+        # A HyperLogLog sketch that was never merged gives an estimate that depends on the order of
+        # its values. Merged with itself, it depends on their set alone.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
+
+    sketches = [F.hll_sketch_agg(key, DISTINCT_PRECISION).alias(name) for name, key in keys.items()]
     return (
-        estimates.groupBy(MONTH, SALES_ROWS)
-        .agg(*[F.max(F.when(F.col("subject") == key, F.col("estimate"))).alias(key) for key in keys])
+        clean_sales.where(in_history(config))
+        .groupBy(MONTH, _share())
+        .agg(F.count("*").alias(SALES_ROWS), *sketches)
+        .groupBy(MONTH)
+        .agg(F.sum(SALES_ROWS).alias(SALES_ROWS), *map(estimate, keys))
         .withColumn("approx_grid_cells", F.col("approx_shops") * F.col("approx_items"))
     )
 
@@ -84,21 +77,36 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
     """
     margin = min_share / 10
     # The frequent-items sketch errs by at most 3.5 / (values tracked) of the total.
-    tracked, most_values = math.ceil(8 / margin), math.ceil(2 / min_share)
-    partial = (
-        unpivot_values(rows, columns)
-        .dropna(subset=VALUE)
-        .groupBy(NAME, (F.spark_partition_id() % MERGE_FAN_IN).alias("share"))
-        .agg(
-            F.count("*").alias("n"),
-            F.expr(f"approx_top_k_accumulate({VALUE} + 0D, {tracked})").alias("sketch"),
-        )
-    )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_values})")
+    tracked, most_values = F.lit(math.ceil(8 / margin)), F.lit(math.ceil(2 / min_share))
+
+    def sketch(value: Column) -> Column:
+        # Adding 0 turns -0.0 into 0.0, which the sketch would otherwise tell apart.
+        return F.call_function("approx_top_k_accumulate", value + 0.0, tracked)
+
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, most_values)
     return (
-        partial.groupBy(NAME)
+        _sketch_columns(rows, columns, [], sketch)
+        .groupBy(NAME)
         .agg(F.sum("n").alias("n"), top.alias("top"))
         .select(NAME, "n", F.inline("top").alias(VALUE, "approx_count"))
-        .where(F.col("approx_count") >= F.col("n") * (min_share - margin))
+        .where(F.isnotnull(VALUE) & (F.col("approx_count") >= F.col("n") * (min_share - margin)))
         .drop("n")
     )
+
+
+def _share() -> Column:
+    return (F.spark_partition_id() % MERGE_SHARES).alias("share")
+
+
+def _sketch_columns(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], sketch: Callable[[Column], Column]
+) -> DataFrame:
+    """Partial sketches of each column's finite values, with their number ``n``; none is empty."""
+    parts = []
+    for name in columns:
+        value = finite(F.col(name))
+        count, summary = F.count(value).alias("n"), sketch(value).alias("sketch")
+        parts.append(F.struct(F.lit(name).alias(NAME), count, summary))
+    sketched = rows.groupBy(*by, _share()).agg(F.array(*parts).alias("parts"))
+    return sketched.select(*by, F.inline("parts")).where(F.col("n") > 0)

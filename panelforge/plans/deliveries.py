@@ -12,6 +12,7 @@ from panelforge.operators.monthly import UNIT_MEASURES, in_history, monthly_tota
 from panelforge.operators.panel import panel_of_totals
 from panelforge.sources.partitioned import PartitionedTable
 from panelforge.sources.schemas import DOUBLE, INT, LONG, STRING, schema_of
+from panelforge.sources.scratch import scratch_scope
 
 CHANGE_KIND = "change_kind"
 DELIVERY = "delivery_id"
@@ -34,6 +35,7 @@ def panel_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, PANEL_SCHEMA, MONTH)
 
 
+@scratch_scope()
 def store_panel(sales: DataFrame, path: str, config: Config = DEFAULT) -> None:
     """Store the panel of these sales, in place of an earlier table and its record of deliveries."""
     cells = _cells(sales, config)
@@ -42,6 +44,7 @@ def store_panel(sales: DataFrame, path: str, config: Config = DEFAULT) -> None:
     panel_table(sales.sparkSession, path).replace_all(panel.withColumn(DELIVERY, no_delivery))
 
 
+@scratch_scope()
 def merge_delivery(
     sales: DataFrame, delivery_id: str, path: str, config: Config = DEFAULT
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from panelforge.columns import CELL, ITEM
 from panelforge.operators.csv_lines import FILE, LINE_NO, LINE_TEXT, OK, STATUS, parse_lines
 from panelforge.sources import files, schemas
+from panelforge.sources.scratch import scratch_scope
 from panelforge.sources.tables import write_parquet
 
 LOADED = "rows"
@@ -27,6 +28,7 @@ def ingest_items(lines: DataFrame, folder: str) -> DataFrame:
     return ingest(lines, schemas.ITEMS, [ITEM], folder)
 
 
+@scratch_scope()
 def ingest(lines: DataFrame, schema: StructType, required: Collection[str], folder: str) -> DataFrame:
     """Write the readable lines to ``<folder>/rows`` and the others to ``<folder>/quarantine``.
 

@@ -16,6 +16,7 @@ from panelforge.sources import files
 from panelforge.sources.inputs import Inputs
 from panelforge.sources.partitioned import PartitionedTable
 from panelforge.sources.schemas import LONG, schema_of
+from panelforge.sources.scratch import scratch_scope
 from panelforge.sources.tables import write_parquet
 
 TABLE = "table"
@@ -30,6 +31,7 @@ def monthly_feature_table(
     return PartitionedTable(spark, files.join(folder, TABLE), schema, MONTH)
 
 
+@scratch_scope()
 def store_features(inputs: Inputs, folder: str, config: Config = DEFAULT) -> None:
     """Store the whole feature table by month, in place of an earlier one.
 
@@ -41,6 +43,7 @@ def store_features(inputs: Inputs, folder: str, config: Config = DEFAULT) -> Non
     table.replace_all(_features(stored_totals, inputs, config))
 
 
+@scratch_scope()
 def refresh_scoring_month(inputs: Inputs, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Replace the scoring month with the features of the given pairs, and return it as read back.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelforge.columns import CODES
 from panelforge.operators.means import add_mean_lags, list_group_means
 from panelforge.operators.target import add_target_with_lags
-from panelforge.queries.loading import load_panel
+from panelforge.queries.loading import load_axes, load_panel
 from panelforge.queries.shared_sql import (
     ENRICHED,
     GRAIN_KEYS,
@@ -33,7 +33,7 @@ def _lagged_means(**lags: tuple[int, ...]) -> str:
 
 def item_mean_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row with its item's mean across shops 1, 2, 3, 6 and 12 months earlier."""
-    return add_mean_lags(load_panel(spark, data_dir, "score_pairs"), ["item"]).rows()
+    return add_mean_lags(load_axes(spark, data_dir), ["item"]).rows()
 
 
 ITEM_MEAN_LAGS_SQL = _lagged_means(item=_LAGS)
@@ -41,7 +41,7 @@ ITEM_MEAN_LAGS_SQL = _lagged_means(item=_LAGS)
 
 def shop_mean_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row with the chain's mean of last month, and its shop's mean at five lags."""
-    return add_mean_lags(load_panel(spark, data_dir, "score_pairs"), ["all", "shop"]).rows()
+    return add_mean_lags(load_axes(spark, data_dir), ["all", "shop"]).rows()
 
 
 SHOP_MEAN_LAGS_SQL = _lagged_means(all=(1,), shop=_LAGS)
@@ -49,7 +49,7 @@ SHOP_MEAN_LAGS_SQL = _lagged_means(all=(1,), shop=_LAGS)
 
 def category_mean_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row with last month's mean of its category, type and subtype."""
-    panel = load_panel(spark, data_dir, "score_pairs", "items", "categories")
+    panel = load_axes(spark, data_dir, "items", "categories")
     return add_mean_lags(panel, ["cat", "type", "subtype"]).rows().drop(*CODES)
 
 

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.operators.features import build_features
-from panelforge.operators.monthly import UNIT_MEASURES
 from panelforge.operators.panel import Panel, build_panel
 from panelforge.sources.inputs import TABLE_NAMES, InputPaths
 from panelforge.sources.tables import load_tables
 
 
-def load_panel(
-    spark: SparkSession, data_dir: str, *inputs: str, measures: Sequence[str] = UNIT_MEASURES
-) -> Panel:
-    """The panel of the folder's sales and of the named other inputs, such as ``"shops"``."""
+def load_panel(spark: SparkSession, data_dir: str, *inputs: str, **options) -> Panel:
+    """``build_panel`` on the folder's sales and the named other inputs, such as ``"shops"``."""
     names = ("sales", *inputs)
     tables = load_tables(spark, data_dir, *[TABLE_NAMES[name] for name in names])
-    return build_panel(**dict(zip(names, tables)), measures=measures)
+    return build_panel(**dict(zip(names, tables)), **options)
+
+
+def load_axes(spark: SparkSession, data_dir: str, *inputs: str, **options) -> Panel:
+    """The panel with its scoring month, for features that need only the shop and item axes."""
+    return load_panel(spark, data_dir, "score_pairs", *inputs, store_cells=False, **options)
 
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:

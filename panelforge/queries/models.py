@@ -18,7 +18,7 @@ from panelforge.queries.loading import load_features, load_panel
 from panelforge.queries.shared_sql import GRAIN_KEYS, MEANS, earlier_rows
 from panelforge.sources import files
 from panelforge.sources.inputs import InputPaths
-from panelforge.sources.scratch import materialize, scratch_folder
+from panelforge.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _COLUMNS = feature_schema().names
 
@@ -51,6 +51,7 @@ def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.write_ranking(spark, files.join(folder, feature_table.TABLE), folder)
 
 
+@scratch_scope()
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation RMSE after each tree, until ten trees bring no improvement."""
     return fit_with_early_stopping(_stored_features(spark, data_dir)).curve()
@@ -82,23 +83,27 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.shuffled_errors(model, split_by_month(table).valid)
 
 
+@scratch_scope()
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model against the training mean, on each of the last three months of history."""
     return evaluation.backtest(_stored_features(spark, data_dir))
 
 
+@scratch_scope()
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits on 32, 16, 8 and 4 features; the table is written with the best of these sets."""
     table = _stored_features(spark, data_dir)
     return modelling.write_selection(table, scratch_folder(spark, "selection"))
 
 
+@scratch_scope()
 def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components that keep 95% of the variance; the reduced table is written."""
     table = _stored_features(spark, data_dir)
     return modelling.write_reduction(table, scratch_folder(spark, "reduction"))
 
 
+@scratch_scope()
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two columns of the feature table, over the training months."""
     train = split_by_month(load_features(spark, data_dir)).train

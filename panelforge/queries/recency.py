@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.operators.recency import add_ages, add_item_gap, add_pair_gap, add_sale_recency
-from panelforge.queries.loading import load_panel
+from panelforge.queries.loading import load_axes, load_panel
 from panelforge.queries.shared_sql import PANEL, ROW_KEY
 
 
@@ -27,7 +27,7 @@ WINDOW earlier AS (PARTITION BY shop_id, item_id ORDER BY date_block_num, score_
 
 def item_last_sale_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Once an item has sold, the months since its previous panel month, on its leading row."""
-    return add_item_gap(load_panel(spark, data_dir, "score_pairs")).rows()
+    return add_item_gap(load_axes(spark, data_dir)).rows()
 
 
 ITEM_LAST_SALE_GAP_SQL = f"""
@@ -43,7 +43,7 @@ WINDOW earlier AS (PARTITION BY item_id ORDER BY date_block_num, score_id, shop_
 
 def first_appearance_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row with the months since its pair, and its item, first had a row."""
-    return add_ages(load_panel(spark, data_dir, "score_pairs")).rows()
+    return add_ages(load_axes(spark, data_dir)).rows()
 
 
 FIRST_APPEARANCE_AGES_SQL = f"""

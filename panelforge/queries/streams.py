@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.queries.shared_sql import CLEAN, delta
@@ -12,14 +14,16 @@ from panelforge.streaming import intake, totals
 from panelforge.streaming.feed import replay
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(load_table(spark, data_dir, "daily_sales", schemas.DATED_SALES))
+def _run_on_replay(spark: SparkSession, data_dir: str, job: Callable, **inputs) -> DataFrame:
+    folder = scratch_folder(spark, "stream")
+    with replay(load_table(spark, data_dir, "daily_sales", schemas.DATED_SALES)) as feed:
+        return job(feed, folder=folder, **inputs)
 
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of clean sales with their categories, appended to batch by batch."""
     items = load_table(spark, data_dir, "catalog_items")
-    return intake.keep_clean_sales(_feed(spark, data_dir), items, scratch_folder(spark, "stream"))
+    return _run_on_replay(spark, data_dir, intake.keep_clean_sales, items=items)
 
 
 CATEGORISED_SALES_SQL = f"""
@@ -31,7 +35,7 @@ FROM clean LEFT JOIN catalog_items USING (item_id)
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of monthly units and targets, kept current as sales and late returns arrive."""
-    return totals.keep_monthly_sales(_feed(spark, data_dir), scratch_folder(spark, "stream"))
+    return _run_on_replay(spark, data_dir, totals.keep_monthly_sales)
 
 
 MONTHLY_TARGETS_SQL = f"""
@@ -44,7 +48,7 @@ FROM clean GROUP BY ALL
 
 def stream_price_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's latest monthly price against its overall price, kept current."""
-    return totals.keep_price_deltas(_feed(spark, data_dir), scratch_folder(spark, "stream"))
+    return _run_on_replay(spark, data_dir, totals.keep_price_deltas)
 
 
 LATEST_PRICE_DELTAS_SQL = f"""
@@ -62,7 +66,7 @@ SELECT *, {delta("latest_price", "overall_price")} AS price_delta FROM prices
 
 def stream_pair_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last month in which each shop sold each item, kept current."""
-    return totals.keep_pair_recency(_feed(spark, data_dir), scratch_folder(spark, "stream"))
+    return _run_on_replay(spark, data_dir, totals.keep_pair_recency)
 
 
 PAIR_RECENCY_SQL = f"""
@@ -79,7 +83,7 @@ FROM months GROUP BY ALL
 
 def stream_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, missing values, outliers and late rows of the feed, per day of arrival."""
-    return intake.keep_arrival_profile(_feed(spark, data_dir), scratch_folder(spark, "stream"))
+    return _run_on_replay(spark, data_dir, intake.keep_arrival_profile)
 
 
 ARRIVAL_PROFILE_SQL = """

@@ -13,7 +13,7 @@ from panelforge.operators.trends import (
     add_trend,
     monthly_deltas,
 )
-from panelforge.queries.loading import load_panel
+from panelforge.queries.loading import load_axes
 from panelforge.queries.shared_sql import CLEAN, PANEL, ROW_KEY, delta, earlier_rows
 from panelforge.sources.tables import load_table
 
@@ -69,7 +69,7 @@ SHOP_REVENUE_DELTAS_SQL = _deltas("shop_id", "revenue", "shop_avg_revenue", "rev
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row with the latest departure of its item's price from the usual."""
-    panel = load_panel(spark, data_dir, "score_pairs", measures=PRICE_TREND.measures)
+    panel = load_axes(spark, data_dir, measures=PRICE_TREND.measures)
     return add_trend(panel, PRICE_TREND).rows()
 
 
@@ -78,7 +78,7 @@ PRICE_TREND_SQL = _trend(ITEM_PRICE_DELTAS_SQL, "item_id", "price_delta", "delta
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row with the latest departure of its shop's mean revenue from the usual."""
-    panel = load_panel(spark, data_dir, "score_pairs", measures=REVENUE_TREND.measures)
+    panel = load_axes(spark, data_dir, measures=REVENUE_TREND.measures)
     return add_trend(panel, REVENUE_TREND).rows()
 
 
@@ -87,7 +87,7 @@ REVENUE_TREND_SQL = _trend(SHOP_REVENUE_DELTAS_SQL, "shop_id", "revenue_delta",
 
 def past_only_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row with price and revenue trends that never look ahead."""
-    panel = load_panel(spark, data_dir, "score_pairs", measures=MONEY_MEASURES)
+    panel = load_axes(spark, data_dir, measures=MONEY_MEASURES)
     return add_past_trend(add_past_trend(panel, PRICE_TREND), REVENUE_TREND).rows()
 
 

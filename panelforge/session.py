@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -35,6 +36,8 @@ def get_session(
 def in_parallel(spark: SparkSession, action: Callable, arguments: Sequence) -> list:
     """Run an action on each argument from a thread of its own, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(max_workers=max(len(arguments), 1)) as pool:
-        inherit = inheritable_thread_target
-        running = [pool.submit(inherit(spark)(action), argument) for argument in arguments]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), argument)
+            for argument in arguments
+        ]
         return [future.result() for future in running]

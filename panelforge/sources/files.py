@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -42,10 +44,19 @@ def touch(spark: SparkSession, path: str) -> None:
     store.create(location).close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that did not exist, and return the means to remove it again.
+
+    If that is never used, the folder is removed when the application ends.
+    """
     store, location = _resolve(spark, path)
     if store.exists(location):
         raise FileExistsError(path)
     store.mkdirs(location)
     store.deleteOnExit(location)
+
+    def remove() -> None:
+        store.delete(location, True)
+        store.cancelDeleteOnExit(location)
+
+    return remove

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge import limits
-from panelforge.columns import CELL, RECEIVED_AT
 from panelforge.sources import files, schemas
 from panelforge.sources.partitioned import Combine, PartitionedTable
-from panelforge.sources.scratch import scratch_folder
+from panelforge.sources.scratch import scratch_folder, scratch_scope
 
 TABLE = "table"
 CHECKPOINT = "checkpoint"
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw sales in a feed folder, as a stream with the declared schema."""
@@ -25,14 +27,25 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
     return reader.parquet(str(folder))
 
 
-def replay(sales: DataFrame, batches: int = 3) -> DataFrame:
-    """Stream a stored table of sales in several batches, as when backfilling a new job."""
-    spark = sales.sparkSession
-    folder = scratch_folder(spark, "feed")
-    files_per_batch = math.ceil(limits.task_count(spark, sales.count()) / batches)
-    deliveries = sales.repartitionByRange(files_per_batch * batches, RECEIVED_AT, *CELL)
-    deliveries.write.parquet(folder, mode="append")
-    return read_feed(spark, folder, files_per_batch)
+@contextmanager
+def replay(sales: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
+    """Stream a stored table of sales in several batches, as when backfilling a new job.
+
+    A stream's state keeps the number of partitions that it starts with, and adaptive execution cannot
+    change it, so that setting is fitted to the table for the duration.
+    """
+    spark, row_count = sales.sparkSession, sales.count()
+    tasks, usual_tasks = limits.task_count(spark, row_count), spark.conf.get(SHUFFLE_PARTITIONS)
+    with scratch_scope():
+        folder = scratch_folder(spark, "feed")
+        file_rows = max(1, math.ceil(row_count / (tasks * batches)))
+        sales.write.option("maxRecordsPerFile", file_rows).parquet(folder, mode="append")
+        file_count = len(files.matching(spark, folder, "part-*"))
+        spark.conf.set(SHUFFLE_PARTITIONS, tasks)
+        try:
+            yield read_feed(spark, folder, math.ceil(file_count / batches))
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual_tasks)
 
 
 def drain(
@@ -40,7 +53,7 @@ def drain(
 ) -> None:
     """Hand each pending batch and its number to ``write``, which must be safe to repeat."""
     query = (
-        stream.writeStream.foreachBatch(write)
+        stream.writeStream.foreachBatch(scratch_scope()(write))
         .outputMode(mode)
         .option("checkpointLocation", files.join(folder, CHECKPOINT))
         .trigger(availableNow=True)
