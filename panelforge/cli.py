@@ -14,7 +14,7 @@ from panelforge.plans import deliveries, ingest, modelling, scoring_month, stage
 from panelforge.plans.feature_table import read_feature_table
 from panelforge.queries.catalog import all_queries
 from panelforge.session import get_session
-from panelforge.sources import schemas
+from panelforge.sources import files, schemas
 from panelforge.sources.inputs import TABLE_NAMES, InputPaths
 from panelforge.sources.tables import read_table, write_parquet
 from panelforge.streaming import intake, totals
@@ -103,7 +103,8 @@ def query(spark: SparkSession, args: Arguments, config: Config) -> None:
     """Write the result of a ready-made query as Parquet. These use the default settings."""
     if config != DEFAULT:
         raise ValueError("Ready-made queries take no settings")
-    write_parquet(all_queries()[args.name](spark, args.data), args.out).show(truncate=False)
+    result = all_queries()[args.name](spark, args.data)
+    write_parquet(result, files.join(args.out, args.name)).show(truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -48,17 +48,18 @@ def feature_array(names: Sequence[str]) -> Column:
     return F.array(*as_numbers(names))
 
 
+def split_name(config: Config = DEFAULT) -> Column:
+    """Which of the three splits a row of the feature table belongs to."""
+    month = F.col(MONTH)
+    name = F.when(month < config.valid_month, "train").when(month == config.valid_month, "valid")
+    return name.otherwise("test").alias("split_name")
+
+
 def labelled_rows(table: DataFrame, config: Config = DEFAULT) -> DataFrame:
     """All three splits in one frame. The scoring month's placeholder target is no label."""
-    month = F.col(MONTH)
-    split_name = (
-        F.when(month < config.valid_month, "train")
-        .when(month == config.valid_month, "valid")
-        .otherwise("test")
-    )
     return table.select(
-        split_name.alias("split_name"),
+        split_name(config),
         *CELL,
-        F.when(month < config.score_month, F.col(TARGET)).alias("label"),
+        F.when(F.col(MONTH) < config.score_month, F.col(TARGET)).alias("label"),
         feature_array(feature_names(table)).alias("features"),
     )

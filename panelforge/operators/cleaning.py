@@ -10,7 +10,7 @@ from panelforge.config import DEFAULT, Config
 from panelforge.functions.numeric import is_missing, nan_to_null
 from panelforge.functions.text import replace_values
 from panelforge.operators.distributions import count_values, quantiles
-from panelforge.operators.joins import lookup
+from panelforge.operators.joins import fits_broadcast, lookup
 from panelforge.sources.scratch import materialize
 
 KEPT = "kept"
@@ -57,6 +57,29 @@ def audit(sales: DataFrame, config: Config = DEFAULT) -> DataFrame:
     return counted.withColumn("row_share", F.col("row_count") / month_rows)
 
 
+def audit_shop_merge(sales: DataFrame, config: Config = DEFAULT) -> DataFrame:
+    """For each merged shop and month, the clean rows and the items under its old and its new id.
+
+    ``shared_items`` were reported under both in that month, so their units add up in one panel row.
+    Many of them suggest two different shops, or sales that are reported twice.
+    """
+    old_ids = list(config.shop_aliases)
+    involved = sales.where(F.col(SHOP).isin([*old_ids, *config.shop_aliases.values()]))
+    old, new = F.col("old_id_rows"), F.col("new_id_rows")
+    return (
+        clean(involved.withColumn("old", F.col(SHOP).isin(old_ids)), config)
+        .groupBy(*CELL)
+        .agg(F.count_if("old").alias("old_id_rows"), F.count_if(~F.col("old")).alias("new_id_rows"))
+        .groupBy(SHOP, MONTH)
+        .agg(
+            F.sum(old).alias("old_id_rows"),
+            F.sum(new).alias("new_id_rows"),
+            F.count("*").alias("active_items"),
+            F.count_if((old > 0) & (new > 0)).alias("shared_items"),
+        )
+    )
+
+
 def trim_at_percentile(sales: DataFrame, pct: int = 95, config: Config = DEFAULT) -> DataFrame:
     """Drop outliers, taking the highest price from the data's own exact percentile."""
     cutoff = quantiles(count_values(sales, [PRICE]), [pct]).first()["quantile_value"]
@@ -90,18 +113,16 @@ def impute_by_cell(sales: DataFrame) -> DataFrame:
     """Replace each negative price with the mean positive price of its own month, shop and item.
 
     ``price_source`` is ``cell``, ``none`` where there was no such price, or ``given``. Only the few
-    rows in need of repair enter a join; all others pass straight through.
+    rows in need of repair are joined to their cell's price; all others pass straight through.
     """
     negative = F.col(PRICE) < 0
     broken = sales.where(negative)
     broken_cells = materialize(broken.select(*CELL).distinct(), "broken-cells")
     donors = sales.where(_has_valid_price())
-    donor_prices = (
-        lookup(donors, broken_cells.withColumn("_needed", F.lit(True)), CELL)
-        .where("_needed")
-        .groupBy(*CELL)
-        .agg(F.avg(PRICE).alias("_donor_price"))
-    )
+    if fits_broadcast(broken_cells):
+        donors = donors.join(F.broadcast(broken_cells), list(CELL), "left_semi")
+    cell_prices = donors.groupBy(*CELL).agg(F.avg(PRICE).alias("_donor_price"))
+    donor_prices = cell_prices.join(broken_cells, list(CELL), "left_semi")
     repaired = lookup(broken, materialize(donor_prices, "donor-prices"), CELL).withColumns(
         {
             PRICE: F.col("_donor_price"),

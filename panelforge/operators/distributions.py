@@ -6,7 +6,7 @@ shuffle, and leaves a table on which even exact quantiles are cheap.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -156,6 +156,18 @@ def top_values(counts: ValueCounts, k: int = 10) -> DataFrame:
     )
 
 
+def extreme_values(counts: ValueCounts, k: int = 5) -> DataFrame:
+    """Each column's k ``lowest`` and k ``highest`` distinct values, ranked from the outside in."""
+
+    def end(name: str, order: Callable[[str], Column]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(NAME).orderBy(order(VALUE), order(WHOLE)))
+        return counts.present.select(
+            NAME, F.lit(name).alias("extreme"), rank.alias("extreme_rank"), VALUE, COUNT
+        ).where(F.col("extreme_rank") <= k)
+
+    return end("lowest", F.asc).union(end("highest", F.desc))
+
+
 def histograms(counts: ValueCounts, bins: int = 10) -> DataFrame:
     """Counts in bins of equal width, empty ones included. A constant column has a single bin."""
     low, width = F.col("low"), F.col("high") - F.col("low")

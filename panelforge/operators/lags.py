@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,19 +16,25 @@ def lag_name(column: str, lag: int) -> str:
 
 
 def calendar_lags(
-    series: DataFrame, lags: Mapping[str, Iterable[int]], by: Sequence[str], period: str = MONTH
+    series: DataFrame, lags: Mapping[str, Sequence[int]], by: Sequence[str], period: str = MONTH
 ) -> DataFrame:
     """Add ``<column>_lag_<k>``: the same series' value exactly k periods earlier, or null.
 
-    ``lags`` maps each column to its lags. A range frame is used because ``lag`` counts rows, and
-    would let an older period stand in for a missing one. A series has one row per period, so the
-    calendar bounds each window.
+    ``lags`` maps each column to its lags. The earlier row is looked up by period, because ``lag``
+    counts rows and would let an older period stand in for a missing one. A series has one row per
+    period, so the calendar bounds what a window gathers, and one window serves all the lags.
     """
-    history = Window.partitionBy(*by).orderBy(period)
-    return series.withColumns(
+    in_order = Window.partitionBy(*by).orderBy(period)
+    whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = series.withColumns(
         {
-            lag_name(column, k): F.max(column).over(history.rangeBetween(-k, -k))
-            for column, column_lags in lags.items()
-            for k in column_lags
+            "_periods": F.collect_list(period).over(whole_series),
+            "_values": F.collect_list(F.struct(*lags)).over(whole_series),
         }
     )
+    earlier_row = {
+        k: F.get("_values", F.array_position("_periods", F.col(period) - k).cast("int") - 1)
+        for k in set().union(*lags.values())
+    }
+    lagged = {lag_name(name, k): earlier_row[k][name] for name in lags for k in lags[name]}
+    return gathered.withColumns(lagged).drop("_periods", "_values")

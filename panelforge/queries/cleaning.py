@@ -9,7 +9,7 @@ from panelforge.columns import ITEM, MONTH, SHOP
 from panelforge.operators import cleaning
 from panelforge.operators.dimensions import encode_categories, encode_shops
 from panelforge.operators.ordering import label_encode
-from panelforge.queries.shared_sql import CATEGORY_CODES, CLEAN, SHOP_CODES
+from panelforge.queries.shared_sql import CATEGORY_CODES, CLEAN, MERGED_SHOP, SHOP_CODES
 from panelforge.sources.tables import load_table
 
 # The month, shop and item whose prices stand in for the negative ones.
@@ -49,6 +49,21 @@ FROM sales GROUP BY date_block_num, outcome
 """
 
 
+def shop_merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each merged shop sold under its old and its new id, and where the two overlap."""
+    return cleaning.audit_shop_merge(load_table(spark, data_dir, "daily_sales"))
+
+
+SHOP_MERGE_AUDIT_SQL = f"""
+SELECT merged AS shop_id, date_block_num, count(*) FILTER (renamed) AS old_id_rows,
+       count(*) FILTER (NOT renamed) AS new_id_rows, count(DISTINCT item_id) AS active_items,
+       count(DISTINCT (item_id, renamed)) - count(DISTINCT item_id) AS shared_items
+FROM (SELECT *, {MERGED_SHOP} AS merged, shop_id IN (0, 1, 10) AS renamed FROM daily_sales)
+WHERE merged IN (11, 57, 58) AND item_price BETWEEN 0 AND 2690 AND item_cnt_day <= 10
+GROUP BY merged, date_block_num
+"""
+
+
 def impute_negative_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales with negative prices replaced by the mean price of one chosen cell."""
     donors = F.expr(f"{MONTH} = {DONOR_MONTH} AND {SHOP} = {DONOR_SHOP} AND {ITEM} = {DONOR_ITEM}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelforge.columns import ITEM, SHOP, TARGET
 from panelforge.model import evaluation, importance
 from panelforge.model.boosting import fit_with_early_stopping
+from panelforge.model.drift import mean_shifts
 from panelforge.model.matrices import as_numbers, labelled_rows, split_by_month
 from panelforge.model.screening import screen_lags
 from panelforge.model.trees import PREDICTION
@@ -21,6 +22,7 @@ from panelforge.sources.inputs import InputPaths
 from panelforge.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _COLUMNS = feature_schema().names
+_FEATURES = [name for name in _COLUMNS if name != TARGET]
 
 
 def _numbers(names: list[str]) -> str:
@@ -39,7 +41,7 @@ def split_model_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_MATRICES_SQL = f"""
 SELECT CASE date_block_num WHEN 34 THEN 'test' WHEN 33 THEN 'valid' ELSE 'train' END AS split_name,
        date_block_num, shop_id, item_id, if(date_block_num < 34, item_cnt_month, NULL) AS label,
-       {_numbers([name for name in _COLUMNS if name != TARGET])} AS features
+       {_numbers(_FEATURES)} AS features
 FROM ({FEATURE_TABLE_SQL})
 """
 
@@ -121,6 +123,29 @@ FROM pairs LEFT JOIN vectors ON true GROUP BY i, j
 """
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's mean in the held-out and the scoring month is from that in training."""
+    return mean_shifts(load_features(spark, data_dir))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT split_name, unnest({_FEATURES}) AS feature, unnest(features) AS x
+    FROM ({MODEL_MATRICES_SQL})
+),
+means AS (
+    SELECT feature, avg(x) FILTER (split_name = 'train') AS train_mean,
+           avg(x) FILTER (split_name = 'valid') AS valid_mean,
+           avg(x) FILTER (split_name = 'test') AS test_mean,
+           nullif(stddev_pop(x) FILTER (split_name = 'train'), 0) AS spread
+    FROM cells GROUP BY feature
+)
+SELECT * EXCLUDE (spread), (valid_mean - train_mean) / spread AS valid_shift,
+       (test_mean - train_mean) / spread AS test_shift
+FROM means
+"""
+
+
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly RMSE of four simple forecasts, which the model has to beat."""
     return evaluation.baseline_errors(load_panel(spark, data_dir))

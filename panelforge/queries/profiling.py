@@ -10,7 +10,7 @@ from panelforge.columns import PRICE, SALES_NUMBERS, UNITS
 from panelforge.operators import distributions, sketches
 from panelforge.operators.cleaning import clean
 from panelforge.operators.correlations import pairwise_correlations
-from panelforge.operators.overview import duplicate_rows, overview
+from panelforge.operators.overview import duplicate_rows, missing_patterns, overview
 from panelforge.plans.profile import write_profile
 from panelforge.session import in_parallel
 from panelforge.sources import schemas
@@ -112,6 +112,35 @@ FROM present GROUP BY column_name, x, id QUALIFY frequency_rank <= 10
 """
 
 
+def profile_extreme_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five lowest and five highest values of each raw sales column, where outliers show."""
+    return distributions.extreme_values(_value_counts(spark, data_dir))
+
+
+EXTREME_VALUES_SQL = f"WITH {_VALUES} " + " UNION ALL ".join(
+    f"""
+    SELECT column_name, '{extreme}' AS extreme,
+           row_number() OVER (PARTITION BY column_name ORDER BY x {order}, id {order})::INT
+               AS extreme_rank,
+           x AS column_value, count(*) AS row_count
+    FROM present GROUP BY column_name, x, id QUALIFY extreme_rank <= 5"""
+    for extreme, order in (("lowest", "ASC"), ("highest", "DESC"))
+)
+
+
+def profile_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the raw sales are missing together, and in how many rows."""
+    return missing_patterns(load_table(spark, data_dir, "daily_sales", schemas.DATED_SALES))
+
+
+MISSING_PATTERNS_SQL = f"""
+SELECT concat_ws(',', {", ".join(f"if({c} IS NULL, '{c}', NULL)" for c in schemas.DATED_SALES.names)})
+           AS missing_columns,
+       count(*) AS row_count
+FROM ({_SALES_WITHOUT_NANS}) GROUP BY ALL
+"""
+
+
 def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each raw sales column, counted in ten bins of equal width."""
     return distributions.histograms(_value_counts(spark, data_dir))

@@ -139,8 +139,8 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 
-def check_replaceable(spark: SparkSession, path: str, own_prefix: str = "part-") -> None:
+def check_replaceable(spark: SparkSession, path: str, own_prefixes: Sequence[str] = ("part-",)) -> None:
     """Keep a mistyped output path from wiping files that no earlier run wrote there."""
     for name in files.matching(spark, path, "[^_.]*"):
-        if not name.startswith(own_prefix):
+        if not name.startswith(tuple(own_prefixes)):
             raise FileExistsError(f"{path} is not an earlier output: it holds {name}")

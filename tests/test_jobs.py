@@ -154,4 +154,5 @@ def test_the_forecast_command_scores_every_listed_pair(spark, awkward_dir, tmp_p
 
 def test_the_query_command_writes_a_result(spark, awkward_dir, tmp_path):
     cli.main(["query", "shop_city_codes", "--data", awkward_dir, "--out", str(tmp_path)])
-    assert list(pd.read_parquet(tmp_path).columns) == ["shop_id", "city", "city_code"]
+    written = pd.read_parquet(tmp_path / "shop_city_codes")
+    assert list(written.columns) == ["shop_id", "city", "city_code"]

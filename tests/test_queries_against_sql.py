@@ -26,6 +26,7 @@ SQL_OF = {
     ingestion.score_pair_coverage: ingestion.SCORE_PAIR_COVERAGE_SQL,
     cleaning.clean_sales: cleaning.CLEAN_SALES_SQL,
     cleaning.cleaning_audit: cleaning.CLEANING_AUDIT_SQL,
+    cleaning.shop_merge_audit: cleaning.SHOP_MERGE_AUDIT_SQL,
     cleaning.impute_negative_prices: cleaning.IMPUTED_FROM_DONORS_SQL,
     cleaning.impute_prices_by_cell: cleaning.IMPUTED_BY_CELL_SQL,
     cleaning.trim_at_price_percentile: cleaning.TRIMMED_SALES_SQL,
@@ -62,11 +63,14 @@ SQL_OF = {
     profiling.profile_overview: profiling.INPUT_OVERVIEW_SQL,
     profiling.profile_quantiles: profiling.QUANTILES_SQL,
     profiling.profile_top_values: profiling.TOP_VALUES_SQL,
+    profiling.profile_extreme_values: profiling.EXTREME_VALUES_SQL,
+    profiling.profile_missing_patterns: profiling.MISSING_PATTERNS_SQL,
     profiling.profile_histograms: profiling.HISTOGRAMS_SQL,
     profiling.profile_correlations: profiling.SALES_CORRELATIONS_SQL,
     profiling.duplicate_sales_rows: profiling.DUPLICATE_SALES_SQL,
     models.split_model_matrices: models.MODEL_MATRICES_SQL,
     models.feature_correlations: models.FEATURE_CORRELATIONS_SQL,
+    models.feature_drift: models.FEATURE_DRIFT_SQL,
     models.baseline_rmse: models.BASELINE_ERRORS_SQL,
     models.screen_lag_candidates: models.LAG_CANDIDATES_SQL,
     streams.stream_clean_sales: streams.CATEGORISED_SALES_SQL,
