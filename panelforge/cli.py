@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from panelforge.config import DEFAULT, Config
+from panelforge.operators.csv_lines import number_lines
 from panelforge.plans import deliveries, ingest, modelling, scoring_month, stages
 from panelforge.plans.feature_table import read_feature_table
 from panelforge.queries.catalog import all_queries
@@ -83,8 +84,11 @@ def merge(spark: SparkSession, args: Arguments, config: Config) -> None:
 
 
 def load(spark: SparkSession, args: Arguments, config: Config) -> None:
-    """Load a table of raw CSV lines, and quarantine those that cannot be read."""
-    lines = read_table(spark, args.lines, schemas.CSV_LINES)
+    """Load raw CSV exports, and quarantine the lines that cannot be read."""
+    if args.files:
+        lines = number_lines(spark.read.text(args.files))
+    else:
+        lines = read_table(spark, args.lines, schemas.CSV_LINES)
     LOADERS[args.kind](lines, args.out).groupBy("status").count().show()
 
 
@@ -138,7 +142,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     own = command(load)
     own.add_argument("kind", choices=LOADERS)
-    own.add_argument("--lines", required=True, help="table of file_name, line_no and line_text")
+    source = own.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="folder of headed CSV files")
+    source.add_argument("--lines", help="table of file_name, line_no and line_text")
 
     for action in (stream, stream_clean):
         own = command(action)

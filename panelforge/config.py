@@ -18,9 +18,10 @@ CITY_FIXES = {"!Яврень": "Яврень"}
 class Boosting:
     """Settings of the boosted regression trees.
 
-    ``opening_rounds`` trees are grown in one go before early stopping is first considered. It affects
-    speed rather than the stopping rule, and is best set near the number of trees that a fit ends
-    with. ``trial_rounds`` is the size of the models that backtests and feature selection compare.
+    ``opening_rounds`` trees are grown in one go before early stopping is first considered. It
+    affects speed rather than the stopping rule, and is best set near the number of trees that a fit
+    ends with. ``trial_rounds`` is the size of the models that backtests and feature selection
+    compare.
     """
 
     max_depth: int = 8

@@ -17,7 +17,7 @@ LAG = "lag_months"
 
 
 def screen_lags(panel: Panel, max_lag: int = 12) -> DataFrame:
-    """Per grain and lag: the training rows that lack the value, and its correlation with the target.
+    """Per grain and lag: the training rows lacking it, and its correlation with the target.
 
     A missing value counts as 0, as it would in the feature table. It then adds nothing to any sum,
     so only the lags at which a pair has a row are visited, and no candidate column is ever stored.
@@ -59,7 +59,7 @@ def _sums(value: str) -> str:
 
 
 def _candidates(panel: Panel, max_lag: int) -> DataFrame:
-    """A row per training row and lag at which its pair has a row, 0 included, with all the means."""
+    """A row per training row and lag at which its pair has a row, 0 included, with all means."""
     config, earlier_rows = panel.config, panel.earlier_rows()
     lags = F.array(F.lit(0), *[F.when(earlier_rows.contains(k), k) for k in range(1, max_lag + 1)])
     rows = (

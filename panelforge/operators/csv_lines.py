@@ -22,17 +22,31 @@ from panelforge.functions.csv_fields import (
     unquote,
 )
 from panelforge.operators.joins import lookup
+from panelforge.operators.ordering import number_rows
+from panelforge.sources.scratch import materialize
 
 FILE, LINE_NO, LINE_TEXT, STATUS = "file_name", "line_no", "line_text", "status"
 OK = "ok"
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """The table of numbered lines for files opened with ``spark.read.text``, of any size."""
+    placed = text.select(
+        F.col("_metadata.file_path").alias(FILE),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias(LINE_TEXT),
+    )
+    numbered = number_rows(materialize(placed, "lines"), LINE_NO, ["block", "place"], by=[FILE])
+    return numbered.select(FILE, (F.col(LINE_NO) + 1).alias(LINE_NO), LINE_TEXT)
+
+
 def parse_lines(lines: DataFrame, schema: StructType, required: Collection[str]) -> DataFrame:
     """Bind each non-empty data line to the schema by header name, and give it a ``status``.
 
     The status is ``bad_header`` if the file's header does not name each column exactly once,
-    ``bad_shape`` for wrong quoting or field count, ``bad_value`` for a field that is not of its type
-    or is ``required`` but missing, and else ``ok``. Only ``ok`` lines have values.
+    ``bad_shape`` for wrong quoting or field count, ``bad_value`` for a field that is not of its
+    type or is ``required`` but missing, and else ``ok``. Only ``ok`` lines have values.
     """
     names = F.col("names")
     named_once = [F.size(names) - F.size(F.array_remove(names, name)) == 1 for name in schema.names]

@@ -19,10 +19,10 @@ def customer_months(
 ) -> DataFrame:
     """One row per customer and active month, from the customer's first order on.
 
-    A month is active if anyone ordered in it. Each row has the month's number of orders, that number
-    at the configured lags (null where there is no such row), and the months since the last earlier
-    and the first order. Orders are counted per month first, so a window holds a row per month at
-    most, and the months without orders are filled in last, with no further shuffle.
+    A month is active if anyone ordered in it. Each row has the month's number of orders, that
+    number at the configured lags (null where there is no such row), and the months since the last
+    earlier and the first order. Orders are counted per month first, so a window holds a row per
+    month at most, and the months without orders are filled in last, with no further shuffle.
     """
     month = F.col(MONTH_INDEX)
     dated = orders.dropna(subset=[customer, ordered_at]).select(

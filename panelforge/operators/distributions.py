@@ -39,7 +39,7 @@ class ValueCounts:
         return self.table.where(F.col(VALUE).isNotNull())
 
     def extents(self) -> DataFrame:
-        """One row per column that has values: their number ``n``, ``low``, ``high`` and ``mean``."""
+        """For each column with values: their number ``n``, ``low``, ``high`` and ``mean``."""
         return F.broadcast(
             self.present.groupBy(NAME).agg(
                 F.sum(COUNT).alias("n"),
@@ -64,7 +64,8 @@ def unpivot_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 def count_values(rows: DataFrame, columns: Sequence[str]) -> ValueCounts:
     """Count the values of several numeric columns in one pass, and store the counts."""
-    counts = unpivot_values(rows, columns).groupBy(NAME, VALUE, WHOLE).agg(F.count("*").alias(COUNT))
+    values = unpivot_values(rows, columns)
+    counts = values.groupBy(NAME, VALUE, WHOLE).agg(F.count("*").alias(COUNT))
     return ValueCounts(materialize(counts, "value-counts"), tuple(columns))
 
 
@@ -114,7 +115,7 @@ def summarize(counts: ValueCounts) -> DataFrame:
 
 
 def quantiles(counts: ValueCounts, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Exact quantiles, interpolated linearly between neighbours; null for a column without values."""
+    """Exact quantiles, interpolated between neighbours; null for a column without values."""
     ranked = totals_before(counts.present, {"start": F.col(COUNT)}, [VALUE, WHOLE], [NAME])
     # Positions are kept in whole hundredths, so that rounding cannot pick the wrong neighbour.
     hundredths = (F.col("n") - 1) * F.col("pct")

@@ -70,7 +70,7 @@ def keys_among(candidates: Sequence[str], grains: Sequence[Grain]) -> list[str]:
 def roll_up(
     rows: DataFrame, grains: Sequence[Grain], by: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Aggregate at several grains in one pass. ``grain`` names each row's; its other keys are null."""
+    """Aggregate at several grains in one pass. Keys outside a row's ``grain`` are null."""
     keys = keys_among(ALL_KEYS, grains)
 
     def grouping_id(grain: Grain) -> int:

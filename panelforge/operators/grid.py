@@ -30,8 +30,10 @@ class Grid:
     partitions: int
 
     @classmethod
-    def of(cls, spark: SparkSession, shop_months: int, item_months: int, months: int) -> Grid:
-        """Plan for the counted numbers of (shop, month) and (item, month) combinations."""
+    def of(
+        cls, spark: SparkSession, months: int, shop_months: int, item_months: int, filled_rows: int
+    ) -> Grid:
+        """Plan for the counted rows of both axes, and the panel rows that are sold or listed."""
         shops, items = shop_months / max(months, 1), item_months / max(months, 1)
         tile_side = math.sqrt(limits.TASK_ROWS.of(spark))
         return cls(
@@ -39,7 +41,7 @@ class Grid:
             few_shops=shop_months <= limits.SHOP_MONTHS.of(spark),
             shop_tiles=max(1, math.ceil(shops / tile_side)),
             item_tiles=max(1, math.ceil(items / tile_side)),
-            partitions=limits.task_count(spark, math.ceil(shops * item_months)),
+            partitions=limits.task_count(spark, max(filled_rows, math.ceil(shops * item_months))),
         )
 
     def by_item(self, table: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def mean_lag_columns(config: Config = DEFAULT) -> list[str]:
 def add_mean_lags(panel: Panel, names: Sequence[str] = tuple(GRAINS)) -> Panel:
     """Add the lagged means of the named grains; the panel must have the codes that they use.
 
-    A value is null if the pair itself has no row in the earlier month, even if its group has a mean.
+    A value is null if the pair has no row in the earlier month, even if its group has a mean.
     """
     grains, config = [GRAINS[name] for name in names], panel.config
     if by_shop := [grain for grain in grains if grain in SHOP_GRAINS]:
@@ -106,7 +106,7 @@ def list_group_means(panel: Panel) -> DataFrame:
             MONTH,
             F.concat_ws(":", *keys).alias("group_key"),
             "cell_count",
-            (F.coalesce("total", F.lit(0.0)) / F.col("cell_count")).alias("mean_target"),
+            F.coalesce(_own_mean(), F.lit(0.0)).alias("mean_target"),
         )
 
     # The keys outside a coarse row's grain are null, and concat_ws skips those.
@@ -123,6 +123,10 @@ def group_sizes(panel: Panel, entity: str, keys: Sequence[str], name: str) -> Da
     return members.groupBy(MONTH, *keys).agg(F.count("*").alias(name))
 
 
+def _own_mean() -> Column:
+    return F.col("total") / F.col("cell_count")
+
+
 def _axis_blocks(panel: Panel, entity: str, other: str) -> DataFrame:
     """An axis as blocks: each of its rows stands for one panel row per member of the other axis."""
     per_month = F.broadcast(group_sizes(panel, other, [], "cell_count"))
@@ -135,7 +139,8 @@ def _shop_means(panel: Panel, grains: Sequence[Grain]) -> DataFrame:
 
 
 def _item_means(panel: Panel) -> DataFrame:
-    return _add_group_means(_axis_blocks(panel, ITEM, SHOP), (ITEM,), [ITEM_MEAN], True)
+    blocks = _axis_blocks(panel, ITEM, SHOP)
+    return blocks.withColumn(ITEM_MEAN.column, _own_mean()).drop("total", "cell_count")
 
 
 def _item_city_totals(panel: Panel) -> DataFrame:
@@ -149,7 +154,7 @@ def _item_city_means(panel: Panel) -> Lookup:
     means = (
         _item_city_totals(panel)
         .join(shops_per_city, [MONTH, CITY])
-        .withColumn(ITEM_CITY_MEAN.column, F.col("total") / F.col("cell_count"))
+        .withColumn(ITEM_CITY_MEAN.column, _own_mean())
     )
     return panel.item_lookup(means, [CITY, MONTH], ITEM_CITY_MEAN.column)
 
@@ -203,7 +208,7 @@ def _add_group_means(
     for grain in grains:
         group = [MONTH, *grain.keys]
         if grain.keys == block_keys:
-            columns[grain.column] = F.col("total") / F.col("cell_count")
+            columns[grain.column] = _own_mean()
         elif few_blocks:
             window = Window.partitionBy(*group)
             mean = total.over(window) / cell_count.over(window)

@@ -66,6 +66,8 @@ class Panel:
 
     Attributes:
         cells: the combinations with a sale or a place on the scoring list.
+        score_rows: the scoring list, if any, with a row for each id.
+        has_hot_listing: whether one item has more scoring rows than a task should take.
         totals: for shops and for items, the cells summed per month and entity.
         axes: ``totals`` with the columns that features have added.
         lookups: sparse or small tables whose values depend on both the shop and the item.
@@ -207,13 +209,14 @@ def panel_of_totals(
 
     spark = cells.sparkSession
     axes, size = _store_axes(cells)
-    grid = Grid.of(spark, size["shop_months"], size["item_months"], size["months"])
+    most_listings = size.pop("most_listings")
+    grid = Grid.of(spark, **size)
     return Panel(
         config=config,
         grid=grid,
         cells=cells,
         score_rows=score_rows,
-        has_hot_listing=(size["item_listings"] or 0) > limits.TASK_ROWS.of(spark),
+        has_hot_listing=most_listings > limits.TASK_ROWS.of(spark),
         totals=axes,
         axes={
             SHOP: axes[SHOP].coalesce(1) if grid.few_shops else axes[SHOP],
@@ -233,23 +236,25 @@ def _store_axes(cells: DataFrame) -> tuple[dict[str, DataFrame], dict[str, int]]
         [[MONTH, *keys[SHOP]], [MONTH, *keys[ITEM]]], MONTH, *keys[SHOP], *keys[ITEM]
     ).agg(
         F.when(F.grouping(SHOP) == 0, SHOP).otherwise(ITEM).alias("axis"),
+        F.sum(F.coalesce(LISTINGS, F.lit(1))).alias("filled_rows"),
         F.min(FIRST_SCORE_ID).alias(FIRST_SCORE_ID),
         *[F.sum(name).alias(name) for name in sums],
     )
-    size = Observation()
+    size, is_item = Observation(), F.isnotnull(ITEM)
     both_axes = both_axes.observe(
         size,
         F.count(SHOP).alias("shop_months"),
         F.count(ITEM).alias("item_months"),
         F.approx_count_distinct(MONTH, 0.2).alias("months"),
-        F.max(F.when(F.col(ITEM).isNotNull(), F.col(LISTINGS))).alias("item_listings"),
+        F.sum(F.when(is_item, F.col("filled_rows"))).alias("filled_rows"),
+        F.max(F.when(is_item, F.col(LISTINGS))).alias("most_listings"),
     )
-    stored = materialize(both_axes, "axes", partition_by=["axis"])
+    stored = materialize(both_axes.drop("filled_rows"), "axes", partition_by=["axis"])
     axes = {
         entity: stored.where(F.col("axis") == entity).select(MONTH, *names, FIRST_SCORE_ID, *sums)
         for entity, names in keys.items()
     }
-    return axes, size.get
+    return axes, {name: value or 0 for name, value in size.get.items()}
 
 
 def scoring_rows(score_pairs: DataFrame, config: Config = DEFAULT) -> DataFrame:

@@ -17,8 +17,8 @@ POSITION = "row_position"
 def add_positions(panel: Panel) -> Panel:
     """Number the rows from 0: history by month, shop and item, then scoring rows by their id.
 
-    Each month is a full rectangle, so a row's place follows from the ranks of its shop and its item,
-    and the rows themselves are never sorted.
+    Each month is a full rectangle, so a row's place follows from the ranks of its shop and its
+    item, and the rows themselves are never sorted.
     """
     earlier = Window.orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
     month_start = F.coalesce(F.sum(F.col(SHOP) * F.col(ITEM)).over(earlier), F.lit(0))

@@ -27,7 +27,7 @@ def approximate_quantiles(
     percentiles: Sequence[int] = PERCENTILES,
     rank_error: float = 0.001,
 ) -> DataFrame:
-    """Quantiles per month and overall (``scope`` is ``all``), each an actual value of the column."""
+    """Quantiles per month and overall (``scope`` is ``all``), each a value of the column."""
     # A KLL sketch of size k stays within about 3 / k of the rank 99 times in 100. With a threefold
     # margin on that, exceeding ``rank_error`` is practically impossible.
     size = math.ceil(10 / rank_error)

@@ -39,7 +39,7 @@ def panel_table(spark: SparkSession, path: str) -> PartitionedTable:
 def store_panel(sales: DataFrame, path: str, config: Config = DEFAULT) -> None:
     """Store the panel of these sales, in place of an earlier table and its record of deliveries."""
     cells = _cells(sales, config)
-    panel = _merged_months(cells.limit(0), cells, config)
+    panel = _merged_months(cells.where(F.lit(False)), cells, config)
     no_delivery = F.lit(None).cast(STRING)
     panel_table(sales.sparkSession, path).replace_all(panel.withColumn(DELIVERY, no_delivery))
 
@@ -68,7 +68,7 @@ def _cells(sales: DataFrame, config: Config) -> DataFrame:
 
 
 def _merged_months(stored: DataFrame, delivered: DataFrame, config: Config) -> DataFrame:
-    """Rebuild whole months from their sold cells, as a late row can add a shop or an item to one."""
+    """Rebuild whole months from their sold cells, as a late row can add a shop or an item."""
     before = stored.dropna(subset=NET_UNITS).selectExpr(*CELL, NET_UNITS, f"{NET_UNITS} AS before")
     cells = (
         before.unionByName(delivered, allowMissingColumns=True)

@@ -29,7 +29,9 @@ def ingest_items(lines: DataFrame, folder: str) -> DataFrame:
 
 
 @scratch_scope()
-def ingest(lines: DataFrame, schema: StructType, required: Collection[str], folder: str) -> DataFrame:
+def ingest(
+    lines: DataFrame, schema: StructType, required: Collection[str], folder: str
+) -> DataFrame:
     """Write the readable lines to ``<folder>/rows`` and the others to ``<folder>/quarantine``.
 
     Both keep file and line number. Returns every data line's status and values, as read back.

@@ -135,7 +135,8 @@ problems AS (
     SELECT if(known_item IS NULL, 'unknown_item', 'item_without_category'), item_id, sale
     FROM used WHERE item_category_id IS NULL
     UNION ALL
-    SELECT if(known_category IS NULL, 'unknown_category', 'unnamed_category'), item_category_id, sale
+    SELECT if(known_category IS NULL, 'unknown_category', 'unnamed_category'),
+           item_category_id, sale
     FROM used WHERE item_category_id IS NOT NULL AND item_category_name IS NULL
 )
 SELECT problem, entity_id, count(*) FILTER (sale) AS sales_rows,

@@ -124,7 +124,7 @@ FROM pairs LEFT JOIN vectors ON true GROUP BY i, j
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature's mean in the held-out and the scoring month is from that in training."""
+    """How far each feature's mean has moved from training to the held-out and scoring months."""
     return mean_shifts(load_features(spark, data_dir))
 
 

@@ -107,7 +107,8 @@ def customer_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _ORDER_LAGS = ", ".join(
-    f"max(order_count) OVER (w RANGE BETWEEN {k} PRECEDING AND {k} PRECEDING) AS order_count_lag_{k}"
+    f"max(order_count) OVER (w RANGE BETWEEN {k} PRECEDING AND {k} PRECEDING)"
+    f" AS order_count_lag_{k}"
     for k in (1, 2, 3, 6, 12)
 )
 CUSTOMER_MONTH_FEATURES_SQL = f"""

@@ -133,10 +133,9 @@ def profile_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_patterns(load_table(spark, data_dir, "daily_sales", schemas.DATED_SALES))
 
 
+_ABSENT = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in schemas.DATED_SALES.names)
 MISSING_PATTERNS_SQL = f"""
-SELECT concat_ws(',', {", ".join(f"if({c} IS NULL, '{c}', NULL)" for c in schemas.DATED_SALES.names)})
-           AS missing_columns,
-       count(*) AS row_count
+SELECT concat_ws(',', {_ABSENT}) AS missing_columns, count(*) AS row_count
 FROM ({_SALES_WITHOUT_NANS}) GROUP BY ALL
 """
 

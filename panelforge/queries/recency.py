@@ -33,7 +33,8 @@ def item_last_sale_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_LAST_SALE_GAP_SQL = f"""
 WITH {PANEL}
 SELECT {ROW_KEY},
-       if(max(item_cnt_month) OVER earlier > 0 AND max(date_block_num) OVER earlier < date_block_num,
+       if(max(item_cnt_month) OVER earlier > 0
+          AND max(date_block_num) OVER earlier < date_block_num,
           date_block_num - max(date_block_num) OVER earlier, -1) AS item_last_sale
 FROM panel p
 WINDOW earlier AS (PARTITION BY item_id ORDER BY date_block_num, score_id, shop_id
@@ -57,7 +58,7 @@ FROM panel p
 
 
 def true_sale_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each panel row with the months since the last and first real sale of its pair and its item."""
+    """Each panel row with the months since the last and first real sale of its pair and item."""
     return add_sale_recency(load_panel(spark, data_dir, "score_pairs")).rows()
 
 

@@ -112,7 +112,7 @@ MEANS = f"{ENRICHED}, means AS (SELECT *, {', '.join(map(_mean, GRAIN_KEYS))} FR
 
 
 def earlier_rows(table: str, lags: Iterable[int]) -> str:
-    """A FROM clause: each row ``p`` of the table, with its pair's row k months before as ``lag_k``."""
+    """A FROM clause: each row ``p``, with its pair's row k months before as ``lag_k``."""
     joins = [
         f"""LEFT JOIN {table} lag_{k} ON lag_{k}.date_block_num = p.date_block_num - {k}
             AND lag_{k}.shop_id = p.shop_id AND lag_{k}.item_id = p.item_id"""

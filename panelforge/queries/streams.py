@@ -7,16 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.queries.shared_sql import CLEAN, delta
-from panelforge.sources import schemas
 from panelforge.sources.scratch import scratch_folder
-from panelforge.sources.tables import load_table
+from panelforge.sources.tables import load_table, locate_table
 from panelforge.streaming import intake, totals
 from panelforge.streaming.feed import replay
 
 
 def _run_on_replay(spark: SparkSession, data_dir: str, job: Callable, **inputs) -> DataFrame:
     folder = scratch_folder(spark, "stream")
-    with replay(load_table(spark, data_dir, "daily_sales", schemas.DATED_SALES)) as feed:
+    with replay(spark, locate_table(spark, data_dir, "daily_sales")) as feed:
         return job(feed, folder=folder, **inputs)
 
 

@@ -33,7 +33,7 @@ class Inputs:
 
 @dataclass(frozen=True)
 class InputPaths:
-    """Where the inputs lie: in ``folder`` under their usual names, unless given a path of their own."""
+    """Where the inputs lie: in ``folder`` under their usual names, unless given their own path."""
 
     folder: str | None = None
     sales: str | None = None

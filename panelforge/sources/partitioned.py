@@ -49,9 +49,9 @@ class PartitionedTable:
     def merge(self, change_id: str, changes: DataFrame, combine: Combine) -> bool:
         """Apply a set of changes exactly once; false if an earlier call has already done so.
 
-        The touched partitions' new rows are staged in full before any stored file is replaced. A run
-        that stopped earlier has changed nothing; one that stopped later is completed from the staged
-        copy by the next merge. A marker per ``change_id`` records what has been applied.
+        The touched partitions' new rows are staged in full before any stored file is replaced. A
+        run that stopped earlier has changed nothing; one that stopped later is completed from the
+        staged copy by the next merge. A marker per ``change_id`` records what has been applied.
         """
         for interrupted in files.matching(self.spark, self._staged, "_change-*"):
             self._publish(interrupted)

@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate tables in the shared checkpoint folder, where they outlive any executor."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared one, kept until the scope, or else the application, ends."""
+    """A new folder in the shared one, kept until the scope, or else the application, ends."""
     folder = files.join(shared_folder(spark), f"panelforge-{purpose}-{uuid.uuid4().hex}")
     remove = files.make_temporary_folder(spark, folder)
     if scope := _scope.get():

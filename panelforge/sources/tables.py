@@ -109,7 +109,7 @@ def _conform(stored: StructField, declared: StructField) -> Column:
 def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table that a job keeps; empty before the job's first write."""
     if not files.exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return small_table(spark, [], schema.toDDL())
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -139,7 +139,9 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 
-def check_replaceable(spark: SparkSession, path: str, own_prefixes: Sequence[str] = ("part-",)) -> None:
+def check_replaceable(
+    spark: SparkSession, path: str, own_prefixes: Sequence[str] = ("part-",)
+) -> None:
     """Keep a mistyped output path from wiping files that no earlier run wrote there."""
     for name in files.matching(spark, path, "[^_.]*"):
         if not name.startswith(tuple(own_prefixes)):

@@ -12,6 +12,7 @@ from panelforge import limits
 from panelforge.sources import files, schemas
 from panelforge.sources.partitioned import Combine, PartitionedTable
 from panelforge.sources.scratch import scratch_folder, scratch_scope
+from panelforge.sources.tables import read_table
 
 TABLE = "table"
 CHECKPOINT = "checkpoint"
@@ -28,26 +29,32 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
 
 
 @contextmanager
-def replay(sales: DataFrame, batches: int = 3) -> Iterator[DataFrame]:
-    """Stream a stored table of sales in several batches, as when backfilling a new job.
+def replay(spark: SparkSession, path: str, batches: int = 3) -> Iterator[DataFrame]:
+    """Stream a stored table of sales in several batches, as when trying a job on past data.
 
-    A stream's state keeps the number of partitions that it starts with, and adaptive execution cannot
-    change it, so that setting is fitted to the table for the duration.
+    A table with too few files for that is first copied, unchanged, into more. A stream's state
+    keeps the number of partitions that it starts with, so that setting is fitted to the table
+    meanwhile.
     """
-    spark, row_count = sales.sparkSession, sales.count()
+    sales = read_table(spark, path, schemas.DATED_SALES)
+    row_count = sales.count()
     tasks, usual_tasks = limits.task_count(spark, row_count), spark.conf.get(SHUFFLE_PARTITIONS)
     with scratch_scope():
-        folder = scratch_folder(spark, "feed")
-        file_rows = max(1, math.ceil(row_count / (tasks * batches)))
-        sales.write.option("maxRecordsPerFile", file_rows).parquet(folder, mode="append")
-        file_count = len(files.matching(spark, folder, "part-*"))
+        if _file_count(spark, path) < batches:
+            path = scratch_folder(spark, "feed")
+            file_rows = max(1, math.ceil(row_count / (tasks * batches)))
+            sales.write.option("maxRecordsPerFile", file_rows).parquet(path, mode="append")
         spark.conf.set(SHUFFLE_PARTITIONS, tasks)
         try:
-            yield read_feed(spark, folder, math.ceil(file_count / batches))
+            yield read_feed(spark, path, math.ceil(_file_count(spark, path) / batches))
         finally:
             spark.conf.set(SHUFFLE_PARTITIONS, usual_tasks)
 
 
+def _file_count(spark: SparkSession, folder: str) -> int:
+    return len(files.matching(spark, folder, "*.parquet"))
+
+
 def drain(
     stream: DataFrame, folder: str, write: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
@@ -73,7 +80,7 @@ def drain_into(
     combine: Combine,
     mode: str = "append",
 ) -> None:
-    """Merge each pending batch into a table exactly once; ``prepare`` turns a batch into changes."""
+    """Merge each pending batch into a table exactly once; ``prepare`` makes its changes."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not table.merge(f"batch-{batch_id}", prepare(batch), combine):

@@ -118,8 +118,8 @@ def keep_price_deltas(sales: DataFrame, folder: str, config: Config = DEFAULT) -
 def keep_pair_recency(sales: DataFrame, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Keep the first and last month in which each shop sold each item.
 
-    A late return can undo any month, so Spark's state holds each pair's net units for every month of
-    history: a row of fixed size. The pairs that a batch changes are upserted into the table.
+    A late return can undo any month, so Spark's state holds each pair's net units for every month
+    of history: a row of fixed size. The pairs that a batch changes are upserted into the table.
     """
     months = range(config.score_month)
     sold = ", ".join(f"if(sum(if({MONTH} = {m}, {UNITS}, 0)) > 0, {m}, NULL)" for m in months)

@@ -18,15 +18,15 @@ from tests.comparing import assert_same_rows
 
 @pytest.fixture(scope="module")
 def sales() -> pd.DataFrame:
-    """Made-up sales with far more distinct values than a sketch holds, a hot item and odd numbers."""
+    """Made-up sales with more distinct values than a sketch holds, a hot item and odd numbers."""
     draw, n = np.random.default_rng(5), 150_000
-    odd = [np.nan, math.inf, -math.inf, 0.0, -0.0]
+    odd = draw.choice([np.nan, math.inf, -math.inf, 0.0, -0.0], n)
     return pd.DataFrame(
         {
             "date_block_num": draw.choice([0, 1, 1, 33, 40], n).astype("int32"),
             "shop_id": draw.integers(12, 140, n),
             "item_id": np.where(draw.random(n) < 1 / 3, 7, draw.integers(0, 2**40, n)),
-            "item_price": np.where(draw.random(n) < 0.03, draw.choice(odd, n), draw.random(n) * 3e3),
+            "item_price": np.where(draw.random(n) < 0.03, odd, draw.random(n) * 3e3),
             "item_cnt_day": draw.geometric(0.3, n).astype("float64"),
         }
     )
@@ -69,7 +69,7 @@ def test_distinct_counts_are_within_five_percent(spark, sales, data_dir):
 
 
 def test_repeating_rows_changes_no_distinct_count(spark, data_dir):
-    once = clean(load_table(spark, data_dir, "daily_sales"))
+    once = clean(load_table(spark, data_dir, "daily_sales")).coalesce(1)
     twice = once.union(once).repartition(3)
     assert_same_rows(*[approximate_grid(rows).drop("sales_rows") for rows in (once, twice)])
 
@@ -87,7 +87,11 @@ def test_every_frequent_value_is_found_and_no_rare_one(spark, sales, data_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [profiling.approx_sales_quantiles, profiling.approx_grid_size, profiling.approx_frequent_values],
+    [
+        profiling.approx_sales_quantiles,
+        profiling.approx_grid_size,
+        profiling.approx_frequent_values,
+    ],
 )
 def test_no_sales_give_no_estimates(spark, query, empty_dir):
     assert query(spark, empty_dir).collect() == []

@@ -142,13 +142,26 @@ def test_loading_quarantines_unreadable_lines_with_their_text(spark, awkward_dir
     }
 
 
+def test_files_keep_their_line_numbers_when_split(spark, tmp_path, as_if_huge, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 512)
+    (tmp_path / "in").mkdir()
+    for name in ("a.csv", "b.csv"):
+        rows = [f"{line},{name},1" for line in range(2, 200)]
+        (tmp_path / "in" / name).write_text("\r\n".join([",".join(schemas.ITEMS.names), *rows]))
+    cli.main(["load", "items", "--files", str(tmp_path / "in"), "--out", str(tmp_path)])
+    loaded = pd.read_parquet(tmp_path / ingest.LOADED)
+    assert len(loaded) == 2 * 198
+    assert (loaded["line_no"] == loaded["item_id"]).all()
+
+
 def test_the_forecast_command_scores_every_listed_pair(spark, awkward_dir, tmp_path):
     settings = tmp_path / "settings.toml"
     settings.write_text(TINY_MODEL)
     cli.main(["forecast", "--data", awkward_dir, "--out", str(tmp_path), "--config", str(settings)])
     forecasts = pd.concat(map(pd.read_csv, (tmp_path / "forecast").glob("*.csv")))
     assert list(forecasts.columns) == ["id", "forecast"]
-    assert sorted(forecasts["id"]) == sorted(pd.read_parquet(f"{awkward_dir}/score_pairs.parquet").id)
+    listed = pd.read_parquet(f"{awkward_dir}/score_pairs.parquet")
+    assert sorted(forecasts["id"]) == sorted(listed["id"])
     assert forecasts["forecast"].between(0, 20).all()
 
 

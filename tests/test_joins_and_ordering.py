@@ -54,7 +54,8 @@ def test_labels_sort_by_code_point(spark, either_size):
 
 
 def test_an_older_period_never_stands_in_for_a_missing_one(spark):
-    series = small_table(spark, [(1, 0, 5), (1, 1, 6), (1, 4, 7), (2, 3, 8)], "key int, t int, x int")
+    rows = [(1, 0, 5), (1, 1, 6), (1, 4, 7), (2, 3, 8)]
+    series = small_table(spark, rows, "key int, t int, x int")
     lagged = calendar_lags(series, {"x": [1, 3]}, ["key"], "t").orderBy("key", "t")
     expected = [(None, None), (5, None), (None, 6), (None, None)]
     assert lagged.select("x_lag_1", "x_lag_3").collect() == expected

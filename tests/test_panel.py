@@ -1,4 +1,4 @@
-"""The panel and its features: cases worked by hand, general properties, and the shape of the plan."""
+"""The panel and its features: cases worked by hand, general properties, and the plan."""
 
 from __future__ import annotations
 

@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from panelforge.config import Config
-from panelforge.sources import schemas, scratch
+from panelforge.session import in_parallel
+from panelforge.sources import files, schemas, scratch
 from panelforge.sources.inputs import InputPaths
 from panelforge.sources.tables import (
     MissingColumnsError,
@@ -23,7 +24,8 @@ from tests.comparing import assert_same_rows
 def test_csv_binds_by_header_name(spark, tmp_path):
     path = tmp_path / "sales.csv"
     path.write_text(
-        "day.of.sale,item_cnt_day,item_price,ITEM_ID,shop_id,date_block_num\nx,NA,9.5,3,2,1\nx,1,,3,2,1\n"
+        "day.of.sale,item_cnt_day,item_price,ITEM_ID,shop_id,date_block_num\n"
+        "x,NA,9.5,3,2,1\nx,1,,3,2,1\n"
     )
     rows = read_table(spark, path, schemas.SALES)
     assert rows.schema == schemas.SALES
@@ -73,7 +75,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
     stored = scratch.materialize(spark.range(3), "test")
     assert stored.count() == 3
-    assert all(Path(name.removeprefix("file:")).is_relative_to(shared) for name in stored.inputFiles())
+    for name in stored.inputFiles():
+        assert Path(name.removeprefix("file:")).is_relative_to(shared)
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch.scratch_folder(spark, "test")
+    with scratch.scratch_scope():
+        inside = in_parallel(spark, lambda name: scratch.scratch_folder(spark, name), ["a", "b"])
+        assert all(files.exists(spark, folder) for folder in inside)
+    assert [files.exists(spark, folder) for folder in (outside, *inside)] == [True, False, False]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,4 +1,4 @@
-"""The streaming jobs give the batch result, whatever the order of arrival and wherever they stop."""
+"""The streaming jobs give the batch result, in any order of arrival and after any stop."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from panelforge.queries import streams
 from panelforge.sources import schemas
 from panelforge.sources.tables import load_table
 from panelforge.streaming import intake, totals
-from panelforge.streaming.feed import read_feed
+from panelforge.streaming.feed import SHUFFLE_PARTITIONS, read_feed, replay
 from tests.comparing import assert_same_rows, run_sql
 from tests.sample_data import awkward_sales, sale, write_rows
 
@@ -46,7 +46,8 @@ def run_with_a_crash(deliver, tmp_path, monkeypatch):
     def run(job):
         rows, folder = awkward_sales(), str(tmp_path / "out")
         random.Random(1).shuffle(rows)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        stops = pytest.raises(StreamingQueryException, match="made-up")
+        with monkeypatch.context() as patch, stops:
             patch.setattr(DataStreamWriter, "foreachBatch", crashing)
             job(deliver(rows[:1000]), folder)
         return job(deliver(rows[1000:]), folder)
@@ -77,6 +78,16 @@ def test_each_row_is_kept_or_quarantined_once(spark, run_with_a_crash, awkward_d
     assert (tmp_path / "out/table/date_block_num=33").is_dir()
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, deliver, tmp_path):
+    for month in range(4):
+        deliver([sale(month, 2, 1, 9.0, 1.0)])
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    with replay(spark, str(tmp_path / "feed"), batches=2) as feed:
+        assert intake.keep_arrival_profile(feed, str(tmp_path / "out")).count() == 4
+    assert str(tmp_path / "feed") in (tmp_path / "out/checkpoint/sources/0/1").read_text()
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == before
+
+
 def test_a_late_return_undoes_a_sold_month(deliver, tmp_path):
     folder = str(tmp_path / "out")
     first = deliver([sale(3, 2, 1, 9.0, 1.0), sale(30, 2, 1, 9.0, 2.0)])
