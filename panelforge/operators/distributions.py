@@ -40,15 +40,17 @@ class ValueCounts:
 
     def extents(self) -> DataFrame:
         """For each column with values: their number ``n``, ``low``, ``high`` and ``mean``."""
-        return F.broadcast(
-            self.present.groupBy(NAME).agg(
-                F.sum(COUNT).alias("n"),
-                F.min(VALUE).alias("low"),
-                F.max(VALUE).alias("high"),
-                (F.sum(F.col(VALUE) * F.col(COUNT)) / F.sum(COUNT)).alias("mean"),
-            )
+        return self.present.groupBy(NAME).agg(
+            F.sum(COUNT).alias("n"),
+            F.min(VALUE).alias("low"),
+            F.max(VALUE).alias("high"),
+            (F.sum(F.col(VALUE) * F.col(COUNT)) / F.sum(COUNT)).alias("mean"),
         )
 
+    def with_extents(self, rows: DataFrame) -> DataFrame:
+        """Give rows their column's extents, of which there are only as many as columns."""
+        return rows.join(F.broadcast(self.extents()), NAME, "left")
+
 
 def exact_key(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """The ``VALUE`` and ``WHOLE`` that identify a column's value."""
@@ -86,7 +88,7 @@ def summarize(counts: ValueCounts) -> DataFrame:
         "negative_count": F.when(value < 0, count),
     }
     sums = (
-        counts.table.join(counts.extents(), NAME, "left")
+        counts.with_extents(counts.table)
         .groupBy(NAME, "n", "low", "high", "mean")
         .agg(
             *[F.sum(tally).alias(name) for name, tally in tallies.items()],
@@ -126,7 +128,7 @@ def quantiles(counts: ValueCounts, percentiles: Sequence[int] = PERCENTILES) ->
 
     pct = F.explode(F.lit(list(percentiles)))
     neighbours = (
-        ranked.join(counts.extents(), NAME)
+        counts.with_extents(ranked)
         .withColumn("pct", pct)
         .where(holds(position) | holds(position + 1))
         .groupBy(NAME, "pct", (hundredths % 100 / 100).alias("fraction"))
@@ -150,7 +152,7 @@ def top_values(counts: ValueCounts, k: int = 10) -> DataFrame:
     return (
         counts.present.withColumn("frequency_rank", F.row_number().over(by_frequency))
         .where(F.col("frequency_rank") <= k)
-        .join(counts.extents(), NAME)
+        .transform(counts.with_extents)
         .select(
             NAME, "frequency_rank", VALUE, COUNT, (F.col(COUNT) / F.col("n")).alias("row_share")
         )
@@ -174,7 +176,7 @@ def histograms(counts: ValueCounts, bins: int = 10) -> DataFrame:
     low, width = F.col("low"), F.col("high") - F.col("low")
     last_bin = F.when(width > 0, bins - 1).otherwise(0)
     own_bin = F.least(F.floor(F.try_divide(bins * (F.col(VALUE) - low), width)), last_bin)
-    filled = counts.present.join(counts.extents(), NAME).withColumn("bin_no", own_bin.cast("int"))
+    filled = counts.with_extents(counts.present).withColumn("bin_no", own_bin.cast("int"))
     empty = counts.extents().withColumn("bin_no", F.explode(F.sequence(F.lit(0), last_bin)))
     return (
         filled.unionByName(empty.withColumn(COUNT, F.lit(0)), allowMissingColumns=True)

@@ -22,17 +22,28 @@ def totals_before(
 ) -> DataFrame:
     """Add, for each named weight, its sum over the rows that sort earlier in the same group.
 
-    ``order`` must be unique within a group. A large table is cut into slices by range; each slice
-    sums its own rows and adds the totals of the slices before it, so no task sees a whole group.
-    The slices are stored, because their bounds come from a sample and must not be drawn twice.
+    ``order`` must be unique within a group. Only a table counted to be small takes a plain window.
     """
-    spark = table.sparkSession
     row_count = table.count()
-    if row_count <= limits.SMALL_TABLE_ROWS.of(spark):
-        return table.withColumns(
-            {name: _sum_before(weight, by, order) for name, weight in weights.items()}
-        )
+    if row_count > limits.SMALL_TABLE_ROWS.of(table.sparkSession):
+        return _totals_by_slices(table, row_count, weights, order, by)
+    return table.withColumns(
+        {name: _sum_before(weight, by, order) for name, weight in weights.items()}
+    )
 
+
+def _totals_by_slices(
+    table: DataFrame,
+    row_count: int,
+    weights: Mapping[str, Column],
+    order: Sequence[str],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Cut the table into ranges; each sums its own rows and adds the totals of those before it.
+
+    The slices are stored, because their bounds come from a sample and must not be drawn twice.
+    """
+    spark = table.sparkSession
     ranged = table.repartitionByRange(limits.task_count(spark, row_count), *by, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
     slice_key = [*by, "_slice"]
@@ -60,6 +71,7 @@ def label_encode(table: DataFrame, source: str, code: str) -> DataFrame:
 
     Text sorts by code point. Null gets a null code and uses none up.
     """
-    values = materialize(table.select(source).dropna().distinct(), "labels")
-    codes = materialize(number_rows(values, code, [source]), "codes")
+    values = table.select(source).dropna().distinct()
+    numbered = _totals_by_slices(values, table.count(), {code: F.lit(1)}, [source])
+    codes = materialize(numbered, "codes")
     return lookup(table, codes, [source]).select(*table.columns, code)
