@@ -1 +1 @@
-"""Boosted trees on the feature table, and the analyses that judge the model and its features."""
+"""Boosted trees on the feature table, and the analyses that assess the model and its features."""

@@ -24,7 +24,7 @@ class Splits(NamedTuple):
 
 
 def split_by_month(table: DataFrame, config: Config = DEFAULT) -> Splits:
-    """Split by time, so that the model is always judged on a month later than any it has seen."""
+    """Split by time, so that the model is always scored on a month later than any it has seen."""
     month = F.col(MONTH)
     return Splits(
         table.where(month < config.valid_month),

@@ -39,7 +39,7 @@ def _loaded(table: str, types: dict[str, str], readable: str) -> str:
     return f"""
     WITH {_records(table)},
     typed AS (SELECT *, {", ".join(values)} FROM (SELECT *, {", ".join(texts)} FROM records)),
-    judged AS (
+    checked AS (
         SELECT *, CASE WHEN ({" AND ".join(named_once)}) IS NOT TRUE THEN 'bad_header'
                        WHEN len(fields) IS DISTINCT FROM len(names) THEN 'bad_shape'
                        WHEN NOT ({readable}) THEN 'bad_value' ELSE 'ok' END AS status
@@ -47,7 +47,7 @@ def _loaded(table: str, types: dict[str, str], readable: str) -> str:
     )
     SELECT file_name, line_no, status,
            {", ".join(f"if(status = 'ok', {name}, NULL) AS {name}" for name in types)}
-    FROM judged"""
+    FROM checked"""
 
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:

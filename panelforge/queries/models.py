@@ -1,4 +1,4 @@
-"""Fitting the boosted trees, and judging them and their features."""
+"""Fitting the boosted trees, and assessing them and their features."""
 
 from __future__ import annotations
 

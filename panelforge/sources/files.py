@@ -29,13 +29,21 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return store.getFileStatus(location).getModificationTime() if store.exists(location) else None
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Names of the folder's entries that match a glob pattern; none if the folder is absent."""
+def _entries(spark: SparkSession, folder: str, pattern: str):
     store, location = _resolve(spark, folder)
     if not store.exists(location):
         return []
-    accepted = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return sorted(entry.getPath().getName() for entry in store.listStatus(location, accepted))
+    return store.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Names of the folder's entries that match a glob pattern; none if the folder is absent."""
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder, pattern))
+
+
+def count_matching(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many such entries there are, without fetching each name from the JVM."""
+    return len(_entries(spark, folder, pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:

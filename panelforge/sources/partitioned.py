@@ -32,7 +32,7 @@ class PartitionedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Start the table afresh with these rows."""
-        check_replaceable(self.spark, self.path, [f"{self.partition_column}="])
+        check_replaceable(self.spark, self.path, f"{self.partition_column}=*")
         self._write(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:

@@ -90,7 +90,7 @@ def read_table(
 def _is_csv(spark: SparkSession, path: str) -> bool:
     if path.endswith(".parquet"):
         return False
-    return bool(CSV_PATH.search(path) or files.matching(spark, path, "*.csv*"))
+    return bool(CSV_PATH.search(path) or files.count_matching(spark, path, "*.csv*"))
 
 
 def _column(field: StructField) -> Column:
@@ -139,10 +139,7 @@ def write_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 
-def check_replaceable(
-    spark: SparkSession, path: str, own_prefixes: Sequence[str] = ("part-",)
-) -> None:
+def check_replaceable(spark: SparkSession, path: str, own_entries: str = "part-*") -> None:
     """Keep a mistyped output path from wiping files that no earlier run wrote there."""
-    for name in files.matching(spark, path, "[^_.]*"):
-        if not name.startswith(tuple(own_prefixes)):
-            raise FileExistsError(f"{path} is not an earlier output: it holds {name}")
+    if files.count_matching(spark, path, "[^_.]*") > files.count_matching(spark, path, own_entries):
+        raise FileExistsError(f"{path} is not an earlier output: it holds more than {own_entries}")

@@ -52,7 +52,7 @@ def replay(spark: SparkSession, path: str, batches: int = 3) -> Iterator[DataFra
 
 
 def _file_count(spark: SparkSession, folder: str) -> int:
-    return len(files.matching(spark, folder, "*.parquet"))
+    return files.count_matching(spark, folder, "*.parquet")
 
 
 def drain(

@@ -46,8 +46,8 @@ def keep_clean_sales(
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = lookup(clean(batch, config), items.select(ITEM, CATEGORY), [ITEM])
         append(kept.select(*CLEAN_SALES.names), TABLE, batch_id, MONTH)
-        judged = batch.withColumn("outcome", outcome(config))
-        append(judged.where(F.col("outcome") != KEPT), QUARANTINE, batch_id)
+        checked = batch.withColumn("outcome", outcome(config))
+        append(checked.where(F.col("outcome") != KEPT), QUARANTINE, batch_id)
 
     drain(sales, folder, write)
     return read_if_written(sales.sparkSession, files.join(folder, TABLE), CLEAN_SALES)
