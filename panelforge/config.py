@@ -62,8 +62,8 @@ class Config:
     def __post_init__(self) -> None:
         if not 0 <= self.warmup_months < self.score_month:
             raise ValueError("warmup_months must lie between 0 and score_month - 1")
-        if any(lag < 1 for lag in (*self.lags, self.trend_months)):
-            raise ValueError("lags and trend_months must be at least 1")
+        if min(self.lags, default=0) < 1 or self.trend_months < 1:
+            raise ValueError("There must be lags, and they and trend_months must be at least 1")
 
     @property
     def valid_month(self) -> int:

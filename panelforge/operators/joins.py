@@ -58,8 +58,7 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle-join, spreading each hot key of ``many`` over as many tasks as its rows call for.
 
-    Only the hot keys' rows of ``one`` are copied, once per salt; a join type that keeps unmatched
-    rows of ``one`` keeps such a copy too if no row drew its salt.
+    ``how`` is ``inner`` or ``left``. Only the hot keys' rows of ``one`` are copied, once per salt.
     """
     on = list(on)
     hot = _hot_keys(many if key_source is None else key_source, on)
