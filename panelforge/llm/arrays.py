@@ -49,7 +49,7 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row; 0 for an empty one."""
     filled = np.flatnonzero(np.diff(offsets))
     found = np.add.reduceat(values, offsets[filled])
-    sums = np.zeros(len(offsets) - 1, found.dtype)
+    sums = np.zeros((len(offsets) - 1, *values.shape[1:]), found.dtype)
     sums[filled] = found
     return sums
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +14,27 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
+def in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of a document's id, written out, leaves this remainder; false for null."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
 def ascii_lower(text: Column) -> Column:
     """Put A-Z, and no other letters, in lower case."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def exact_ratio(threshold: float) -> tuple[int, int]:
-    """A similarity as numerator and denominator, so that borderline pairs are not rounded away."""
-    if not 0 < threshold <= 1:
-        raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    return Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio()
-
-
 def carried(frame: DataFrame) -> list[Column]:
     """All of a caller's columns under neutral names, which cannot clash with working columns."""
     quoted = ["`" + name.replace("`", "``") + "`" for name in frame.columns]
     return [F.col(name).alias(f"carried_{place}") for place, name in enumerate(quoted)]
 
 
+def carried_column(frame: DataFrame, name: str) -> Column:
+    """The carried column that has this name, in any case, in the caller's frame."""
+    return F.col(f"carried_{[column.lower() for column in frame.columns].index(name.lower())}")
+
+
 def restored(frame: DataFrame, **results: Column) -> list[Column]:
     """The carried columns under their own names, then the results, which replace namesakes."""
     own = [

@@ -77,13 +77,6 @@ def group_count(spark: SparkSession, total: int | None, each: int) -> int:
     return tasks * max(1, math.ceil((total or 0) / (tasks * each)))
 
 
-def text_group_count(docs: DataFrame) -> int:
-    """``group_count`` for whole documents, from one pass over their texts."""
-    spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text").cast("long") + 32)).first()[0]
-    return group_count(spark, size, GROUP_BYTES.of(spark))
-
-
 def group_of(groups: int, *keys: Column | str) -> Column:
     """A group number that depends on the keys alone."""
     return F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int")
@@ -99,6 +92,14 @@ def grouped(frame: DataFrame, group: str) -> GroupedData:
     return deal(frame, group).groupBy(group)
 
 
+def deal_texts(docs: DataFrame) -> tuple[GroupedData, int]:
+    """The documents grouped by ``block``, about ``GROUP_BYTES`` to each, and the blocks' number."""
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text").cast("long") + 32)).first()[0]
+    blocks = group_count(spark, size, GROUP_BYTES.of(spark))
+    return grouped(docs.withColumn("block", group_of(blocks, "doc_id", "text")), "block"), blocks
+
+
 def text_portions(
     batch: pa.RecordBatch, column: str = "text", limit: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
