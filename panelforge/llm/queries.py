@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm.decontamination import find_contamination
+from panelforge.llm.embedding_dedup import link_embeddings
+from panelforge.llm.frames import in_fold
+from panelforge.llm.jaccard_join import jaccard_join
+from panelforge.llm.language_model import score_documents
+from panelforge.llm.line_dedup import drop_similar_lines
 from panelforge.llm.packing import cut_into_pieces, place_pieces
+from panelforge.llm.quality import fit_quality, grade_documents
 from panelforge.llm.sharding import shuffle_into_shards
 from panelforge.llm.tables import corpus_table
 from panelforge.llm.token_counts import length_histogram
+from panelforge.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier line of the corpus."""
+    return drop_similar_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +30,21 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected quality rating, and its probability of being rated 1 or better.
+
+    The ratings of a quarter of the documents are ``held_out``, to judge the model by.
+    """
+    docs, held_out = corpus_table(spark, data_dir, "documents"), in_fold(2, of=4)
+    model = fit_quality(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    return grade_documents(docs, model, min_grade=1).withColumn("held_out", held_out)
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models trained on nine tenths of the corpus."""
+    return score_documents(corpus_table(spark, data_dir, "documents"), in_fold(0, of=10))
+
+
 def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a uniform shuffle into 24 shards with equal numbers of rows.
 
@@ -82,6 +109,26 @@ FROM texts LEFT JOIN found USING (id) WHERE side = 'doc'
 """
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt without the labels of one quarter."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), in_fold(2, of=4)
+    model = fit_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents by length in tokens, with totals, quantiles and what each limit would keep."""
     return length_histogram(corpus_table(spark, data_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of vectors of one label that are linked by a cosine of 0.93 or more."""
+    return link_embeddings(corpus_table(spark, data_dir, "embeddings"))
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing three quarters of their 5-word shingles."""
+    return jaccard_join(corpus_table(spark, data_dir, "documents"))
