@@ -14,7 +14,7 @@ from panelforge.llm.arrays import offsets_of, owners, portions, ranges, run_star
 
 # A subsequence skips at most this many bytes, which keeps the cost linear in a word's length.
 MAX_SKIPPED = 2
-DECAY = 0.6
+DECAY = 0.75
 
 # The cosine is raised to a power, so that the many faint likenesses in a sentence do not add up.
 DEGREE = 3

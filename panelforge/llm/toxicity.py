@@ -14,8 +14,10 @@ from __future__ import annotations
 import random
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,9 @@ STEM_LENGTHS = (4, 5, 6, 7, 32)
 # The G statistic that a landmark's link with the label must reach (p of about 0.001).
 MIN_EVIDENCE = 10.0
 
+# With this much, the stem alone counts as a toxic sentence, even if it is never a text's worst.
+CERTAIN_EVIDENCE = 30.0
+
 # Disguised copies of each toxic sentence that are added to the training rows.
 DISGUISES = 3
 
@@ -99,17 +104,25 @@ def fit_toxicity(
         if not stems:
             share = np.clip(share, 1e-9, 1 - 1e-9)
             return ToxicityModel([], np.zeros(0), shift=np.log(share / (1 - share)))
+        return _alternate(partial(_worst_sentences, sample), stems, landmarks, rounds, cost)
+
 
-        model, clean = ToxicityModel(list(stems), np.sqrt(list(stems.values()))), set()
-        for _ in range(rounds):
-            is_toxic, _, worst = _worst_sentences(sample, model)
-            clean.update(sentence for sentence, flag in zip(worst, is_toxic) if not flag)
-            witnesses = [sentence for sentence, flag in zip(worst, is_toxic) if flag]
-            decoys = _decoys(model, sorted(clean), (landmarks - len(stems)) // rounds)
-            witnesses += _disguised(DISGUISES * witnesses)
-            model = fit_machine(witnesses, sorted(clean), model.landmarks + decoys, cost)
-        is_toxic, margins, _ = _worst_sentences(sample, model)
-    slope, shift = _calibration(margins, is_toxic)
+def _alternate(
+    find_worst: Callable, stems: dict[str, float], landmarks: int, rounds: int, cost: float
+) -> ToxicityModel:
+    """Pick each text's worst sentence and fit the machine on those, in turns; then calibrate."""
+    model, clean = ToxicityModel(list(stems), np.sqrt(list(stems.values()))), set()
+    certain = [(stem,) for stem, evidence in stems.items() if evidence >= CERTAIN_EVIDENCE]
+    for _ in range(rounds):
+        is_toxic, _, worst = find_worst(model)
+        clean.update(compress(worst, ~is_toxic))
+        toxic = [*compress(worst, is_toxic), *certain * DISGUISES]
+        toxic += list(_disguised(model, toxic))
+        decoys = _decoys(model, sorted(clean), (landmarks - len(stems)) // rounds)
+        model = fit_machine(toxic, sorted(clean), model.landmarks + decoys, cost)
+    is_toxic, margins, _ = find_worst(model)
+    # Beyond the machine's margin of 1, more insults make a text no more certainly toxic.
+    slope, shift = _calibration(np.minimum(margins, 1), is_toxic)
     return replace(model, slope=slope, shift=shift)
 
 
@@ -188,15 +201,15 @@ def _unrelated_stems(evidence: dict[str, float], count: int) -> dict[str, float]
     return chosen
 
 
-def _disguised(sentences: list[tuple]) -> list[tuple]:
-    """The sentences with a letter inserted into each word, to teach the machine that disguise."""
-    choose = random.Random(0)
-
-    def with_letter(word: str) -> str:
-        place = choose.randint(len(BEGIN), len(word) - len(END))
-        return word[:place] + choose.choice(string.ascii_lowercase) + word[place:]
-
-    return [tuple(map(with_letter, sentence)) for sentence in sentences]
+def _disguised(model: ToxicityModel, sentences: list[tuple]) -> Iterator[tuple]:
+    """Copies of the sentences with a letter inserted into the worst word, to teach that disguise."""
+    choose, kernel = random.Random(0), LandmarkKernel(model.landmarks)
+    for words in filter(None, sentences):
+        at = kernel.weighted_sums(pa.array(words), model.weights).argmax()
+        for _ in range(DISGUISES):
+            cut = choose.randint(len(BEGIN), len(words[at]) - len(END))
+            word = words[at][:cut] + choose.choice(string.ascii_lowercase) + words[at][cut:]
+            yield *words[:at], word, *words[at + 1 :]
 
 
 def _worst_of_texts(model: ToxicityModel, texts: pa.Array) -> dict:
