@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +44,16 @@ def lookup(
     The table is evaluated twice, so pass a stored one if it is costly. Hot keys are looked for in
     ``rows``, or in ``key_source`` if the same keys can be read more cheaply from there.
     """
+    return lookup_in(table, on, key_source)(rows)
+
+
+def lookup_in(
+    table: DataFrame, on: Sequence[str], key_source: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """``lookup`` for any number of frames, with the table measured only once."""
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), "left")
-    return salted_join(rows, table, on, "left", key_source)
+        return lambda rows: rows.join(F.broadcast(table), list(on), "left")
+    return lambda rows: salted_join(rows, table, on, "left", key_source)
 
 
 def salted_join(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -52,6 +52,13 @@ def touch(spark: SparkSession, path: str) -> None:
     store.create(location).close()
 
 
+def write_temporary_table(rows: DataFrame, path: str) -> Callable[[], None]:
+    """Write a Parquet folder that outlives a failure, and return the means to remove it again."""
+    rows.write.parquet(path, mode="overwrite")
+    store, location = _resolve(rows.sparkSession, path)
+    return lambda: store.delete(location, True)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a folder that did not exist, and return the means to remove it again.
 

@@ -51,7 +51,8 @@ class PartitionedTable:
 
         The touched partitions' new rows are staged in full before any stored file is replaced. A
         run that stopped earlier has changed nothing; one that stopped later is completed from the
-        staged copy by the next merge. A marker per ``change_id`` records what has been applied.
+        staged copy by the next merge. A marker per ``change_id`` records what has been applied, and
+        a merge that gets that far removes the copy that it staged.
         """
         for interrupted in files.matching(self.spark, self._staged, "_change-*"):
             self._publish(interrupted)
@@ -64,11 +65,12 @@ class PartitionedTable:
             touched = [row[0] for row in changes.select(self.partition_column).distinct().collect()]
             stored = self.read().where(F.col(self.partition_column).isin(touched))
             merged = combine(stored, changes).select(*self.schema.names)
-            merged.write.parquet(self._staged, mode="overwrite")
+            remove_staged = files.write_temporary_table(merged, self._staged)
         finally:
             changes.unpersist()
         files.touch(self.spark, files.join(self._staged, marker))
         self._publish(marker)
+        remove_staged()
         return True
 
     @property

@@ -5,45 +5,70 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelforge import limits
 from panelforge.sources import files, schemas
-from panelforge.sources.partitioned import Combine, PartitionedTable
 from panelforge.sources.scratch import scratch_folder, scratch_scope
-from panelforge.sources.tables import read_table
 
 TABLE = "table"
 CHECKPOINT = "checkpoint"
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Values that no sale has. The Parquet reader is told to fill them in for a column that a file
+# lacks, where it would otherwise give nulls that pass for missing values.
+ABSENT = {
+    "bigint": "-9123456789012345678L",
+    "double": "-1.23456789E-300D",
+    "date": "DATE '9876-05-04'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw sales in a feed folder, as a stream with the declared schema."""
-    reader = spark.readStream.schema(schemas.DATED_SALES)
+    """The raw sales in a feed folder, as a stream with the declared schema.
+
+    Whole numbers may have any width. A file that lacks a column which the job reads, or holds it in
+    an unfit type, stops the job with an error that names the file. Its batch is not recorded, so
+    its rows count once the file is mended.
+    """
+    stored, checked = StructType(), []
+    for field in schemas.DATED_SALES:
+        widest = schemas.LONG if field.dataType == schemas.INT else field.dataType
+        absent = ABSENT[widest.simpleString()]
+        stored.add(field.name, widest, metadata={"EXISTS_DEFAULT": absent})
+        problem = F.concat("_metadata.file_path", F.lit(f" lacks the column {field.name}"))
+        value = F.when(F.col(field.name) == F.expr(absent), F.raise_error(problem))
+        checked.append(value.otherwise(F.col(field.name)).cast(field.dataType).alias(field.name))
+    reader = spark.readStream.schema(stored)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return reader.parquet(str(folder)).select(*checked)
 
 
 @contextmanager
 def replay(spark: SparkSession, path: str, batches: int = 3) -> Iterator[DataFrame]:
-    """Stream a stored table of sales in several batches, as when trying a job on past data.
+    """Stream a Parquet table of sales in several batches, as when trying a job on past data.
 
-    A table with too few files for that is first copied, unchanged, into more. A stream's state
-    keeps the number of partitions that it starts with, so that setting is fitted to the table
-    meanwhile.
+    Too few files for that are first cut into more, with their columns and types as they are, so
+    ``read_feed`` applies the same rules to any table. A stream's state keeps the number of
+    partitions that it starts with, so that setting is fitted to the table meanwhile.
     """
-    sales = read_table(spark, path, schemas.DATED_SALES)
+    sales = spark.read.parquet(path)
     row_count = sales.count()
     tasks, usual_tasks = limits.task_count(spark, row_count), spark.conf.get(SHUFFLE_PARTITIONS)
     with scratch_scope():
         if _file_count(spark, path) < batches:
             path = scratch_folder(spark, "feed")
             file_rows = max(1, math.ceil(row_count / (tasks * batches)))
-            sales.write.option("maxRecordsPerFile", file_rows).parquet(path, mode="append")
+            for file in sales.inputFiles():
+                rows = spark.read.parquet(unquote(file))
+                rows.write.option("maxRecordsPerFile", file_rows).parquet(path, mode="append")
         spark.conf.set(SHUFFLE_PARTITIONS, tasks)
         try:
             yield read_feed(spark, path, math.ceil(_file_count(spark, path) / batches))
@@ -72,19 +97,14 @@ def drain(
         query.stop()
 
 
-def drain_into(
-    stream: DataFrame,
-    folder: str,
-    table: PartitionedTable,
-    prepare: Callable[[DataFrame], DataFrame],
-    combine: Combine,
-    mode: str = "append",
+def drain_once(
+    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], bool], mode: str = "append"
 ) -> None:
-    """Merge each pending batch into a table exactly once; ``prepare`` makes its changes."""
+    """``drain`` for an ``apply`` that skips a batch it has seen, and then returns false."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if not table.merge(f"batch-{batch_id}", prepare(batch), combine):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not apply(batch, batch_id):
             # Spark commits a stream's state only for a batch that is read to the end.
             batch.write.format("noop").mode("append").save()
 
-    drain(stream, folder, merge, mode)
+    drain(stream, folder, write, mode)

@@ -10,7 +10,7 @@ from panelforge.columns import CATEGORY, ITEM, MONTH, PRICE, RECEIVED_AT, SALE_D
 from panelforge.config import DEFAULT, Config
 from panelforge.functions.numeric import is_missing
 from panelforge.operators.cleaning import KEPT, clean, outcome, within_limits
-from panelforge.operators.joins import lookup
+from panelforge.operators.joins import lookup_in
 from panelforge.sources import files
 from panelforge.sources.schemas import DOUBLE, LONG, SALES, schema_of
 from panelforge.sources.tables import read_if_written, write_parquet
@@ -36,6 +36,7 @@ def keep_clean_sales(
 
     Each batch writes sub-partitions of its own, so a repeated batch replaces itself.
     """
+    with_category = lookup_in(items.select(ITEM, CATEGORY), [ITEM])
 
     def append(rows: DataFrame, name: str, batch_id: int, *partition_by: str) -> None:
         writer = rows.withColumn("batch_id", F.lit(batch_id)).write
@@ -44,7 +45,7 @@ def keep_clean_sales(
         )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = lookup(clean(batch, config), items.select(ITEM, CATEGORY), [ITEM])
+        kept = with_category(clean(batch, config))
         append(kept.select(*CLEAN_SALES.names), TABLE, batch_id, MONTH)
         checked = batch.withColumn("outcome", outcome(config))
         append(checked.where(F.col("outcome") != KEPT), QUARANTINE, batch_id)

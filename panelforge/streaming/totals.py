@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelforge.columns import (
     CELL,
@@ -24,12 +23,9 @@ from panelforge.operators.monthly import PRICE_MEASURES, in_history, monthly_tot
 from panelforge.operators.recency import NEVER
 from panelforge.sources import files
 from panelforge.sources.partitioned import PartitionedTable
+from panelforge.sources.runs import RunTable
 from panelforge.sources.schemas import DOUBLE, INT, LONG, schema_of
-from panelforge.streaming.feed import TABLE, drain_into
-
-# Tables without a month are partitioned by a hash of the item, so a small batch rewrites only part.
-BUCKET = "item_bucket"
-ITEM_BUCKETS = 16
+from panelforge.streaming.feed import TABLE, drain_once
 
 MONTHLY_SALES = schema_of(
     date_block_num=INT,
@@ -39,17 +35,14 @@ MONTHLY_SALES = schema_of(
     net_units=DOUBLE,
     item_cnt_month=DOUBLE,
 )
-PRICE_SUMS = schema_of(latest_rows=LONG, latest_sum=DOUBLE, sales_rows=LONG, price_sum=DOUBLE)
-PRICE_DELTAS = schema_of(
-    item_id=LONG, latest_month=INT, latest_price=DOUBLE, overall_price=DOUBLE, price_delta=DOUBLE
-)
-PAIR_RECENCY = schema_of(
+PRICE_SUMS = schema_of(item_id=LONG, date_block_num=INT, sales_rows=LONG, price_sum=DOUBLE)
+PAIR_MONTHS = schema_of(
     shop_id=LONG,
     item_id=LONG,
     sold_months=INT,
     first_sold_month=INT,
     last_sold_month=INT,
-    months_since_last_sale=INT,
+    batch_id=LONG,
 )
 
 
@@ -71,55 +64,45 @@ def keep_monthly_sales(sales: DataFrame, folder: str, config: Config = DEFAULT)
         )
 
     table = PartitionedTable(sales.sparkSession, files.join(folder, TABLE), MONTHLY_SALES, MONTH)
-    drain_into(
-        clean(sales, config), folder, table, lambda batch: monthly_totals(batch, measures), add_up
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> bool:
+        return table.merge(f"batch-{batch_id}", monthly_totals(batch, measures), add_up)
+
+    drain_once(clean(sales, config), folder, merge)
     return table.read()
 
 
 def keep_price_deltas(sales: DataFrame, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Keep each item's mean price in its latest month, overall, and their relative difference.
 
-    The table stores the sums behind both means, which is all that a later batch needs.
+    Each batch appends its sums per item and month, from which both means follow.
     """
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        return monthly_totals(batch, PRICE_MEASURES, [ITEM]).withColumns(
-            {
-                BUCKET: _bucket(),
-                "latest_month": F.col(MONTH),
-                "latest_rows": F.col(SALES_ROWS),
-                "latest_sum": F.col(PRICE_SUM),
-            }
-        )
+    def add_up(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(ITEM, MONTH).agg(*[F.sum(name).alias(name) for name in PRICE_MEASURES])
 
-    def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        latest = F.col("latest_sum") / F.col("latest_rows")
-        overall = F.col(PRICE_SUM) / F.col(SALES_ROWS)
-        delta = relative_delta(latest, overall, config.trend_tolerance)
-        return (
-            stored.unionByName(arrived, allowMissingColumns=True)
-            .groupBy(BUCKET, ITEM, "latest_month")
-            .agg(*[F.sum(name).alias(name) for name in PRICE_SUMS.names])
-            .groupBy(BUCKET, ITEM)
-            .agg(
-                F.max("latest_month").alias("latest_month"),
-                *[F.max_by(n, "latest_month").alias(n) for n in ("latest_rows", "latest_sum")],
-                *[F.sum(name).alias(name) for name in PRICE_MEASURES],
-            )
-            .withColumns({"latest_price": latest, "overall_price": overall, "price_delta": delta})
-        )
+    table = RunTable(sales.sparkSession, files.join(folder, TABLE), PRICE_SUMS, add_up)
+
+    def append(batch: DataFrame, batch_id: int) -> bool:
+        return table.append(batch_id, monthly_totals(batch, PRICE_MEASURES, [ITEM]))
 
-    table = _bucketed_table(sales, folder, PRICE_DELTAS, PRICE_SUMS)
-    drain_into(clean(sales, config), folder, table, summarize, add_up)
-    return table.read().select(*PRICE_DELTAS.names)
+    drain_once(clean(sales, config), folder, append)
+    latest = F.max_by(F.col(PRICE_SUM) / F.col(SALES_ROWS), MONTH)
+    overall = F.sum(PRICE_SUM) / F.sum(SALES_ROWS)
+    items = table.read().groupBy(ITEM)
+    return items.agg(
+        F.max(MONTH).alias("latest_month"),
+        latest.alias("latest_price"),
+        overall.alias("overall_price"),
+        relative_delta(latest, overall, config.trend_tolerance).alias("price_delta"),
+    )
 
 
 def keep_pair_recency(sales: DataFrame, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Keep the first and last month in which each shop sold each item.
 
     A late return can undo any month, so Spark's state holds each pair's net units for every month
-    of history: a row of fixed size. The pairs that a batch changes are upserted into the table.
+    of history: a row of fixed size. A batch appends new versions of just the pairs it changes.
     """
     months = range(config.score_month)
     sold = ", ".join(f"if(sum(if({MONTH} = {m}, {UNITS}, 0)) > 0, {m}, NULL)" for m in months)
@@ -130,30 +113,21 @@ def keep_pair_recency(sales: DataFrame, folder: str, config: Config = DEFAULT) -
         .agg(F.expr(f"array({sold})").alias("sold"))
     )
 
-    def describe(changed: DataFrame) -> DataFrame:
-        last = F.array_max("sold")
-        return changed.select(
-            SHOP,
-            ITEM,
-            F.size(F.array_compact("sold")).alias("sold_months"),
-            F.array_min("sold").alias("first_sold_month"),
-            last.alias("last_sold_month"),
-            F.coalesce(config.score_month - last, F.lit(NEVER)).alias("months_since_last_sale"),
-            _bucket().alias(BUCKET),
-        )
-
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, [SHOP, ITEM], "left_anti").unionByName(changed)
-
-    table = _bucketed_table(sales, folder, PAIR_RECENCY)
-    drain_into(pairs, folder, table, describe, upsert, mode="update")
-    return table.read().drop(BUCKET)
-
+    def newest(versions: DataFrame) -> DataFrame:
+        values = [F.max_by(name, "batch_id").alias(name) for name in PAIR_MONTHS.names[2:]]
+        return versions.groupBy(SHOP, ITEM).agg(*values)
 
-def _bucket() -> Column:
-    return F.pmod(F.hash(ITEM), F.lit(ITEM_BUCKETS))
+    table = RunTable(sales.sparkSession, files.join(folder, TABLE), PAIR_MONTHS, newest)
 
+    def append(changed: DataFrame, batch_id: int) -> bool:
+        described = {
+            "sold_months": F.size(F.array_compact("sold")),
+            "first_sold_month": F.array_min("sold"),
+            "last_sold_month": F.array_max("sold"),
+            "batch_id": F.lit(batch_id).cast("long"),
+        }
+        return table.append(batch_id, changed.withColumns(described))
 
-def _bucketed_table(sales: DataFrame, folder: str, *parts: StructType) -> PartitionedTable:
-    schema = StructType([field for part in parts for field in part]).add(BUCKET, INT)
-    return PartitionedTable(sales.sparkSession, files.join(folder, TABLE), schema, BUCKET)
+    drain_once(pairs, folder, append, mode="update")
+    since = F.coalesce(config.score_month - F.col("last_sold_month"), F.lit(NEVER))
+    return table.read().drop("batch_id").withColumn("months_since_last_sale", since)

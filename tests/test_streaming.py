@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructField, StructType
 
+from panelforge.columns import MONTH
 from panelforge.queries import streams
 from panelforge.sources import schemas
+from panelforge.sources.runs import RunTable
 from panelforge.sources.tables import load_table
 from panelforge.streaming import intake, totals
 from panelforge.streaming.feed import SHUFFLE_PARTITIONS, read_feed, replay
@@ -94,3 +99,62 @@ def test_a_late_return_undoes_a_sold_month(deliver, tmp_path):
     assert totals.keep_pair_recency(first, folder).collect() == [(2, 1, 2, 3, 30, 4)]
     returned = deliver([sale(30, 2, 1, 9.0, -2.0, days_late=100)])
     assert totals.keep_pair_recency(returned, folder).collect() == [(2, 1, 1, 3, 3, 31)]
+
+
+def write_feed(folder: Path, files: int) -> list[Path]:
+    """The awkward sales as so many files, with the month as a 64-bit number."""
+    folder.mkdir()
+    wide = StructType([StructField(MONTH, schemas.LONG), *schemas.DATED_SALES[1:]])
+    paths = [folder / f"day {number}.parquet" for number in range(files)]
+    for number, path in enumerate(paths):
+        write_rows(path, awkward_sales()[number::files], wide)
+    return paths
+
+
+@pytest.mark.parametrize("files", [1, 2, 3, 10])
+def test_the_number_of_files_does_not_matter(spark, awkward_dir, tmp_path, files):
+    write_feed(tmp_path / "feed", files)
+    with replay(spark, str(tmp_path / "feed")) as feed:
+        deltas = totals.keep_price_deltas(feed, str(tmp_path / "out"))
+    assert_same_rows(deltas, run_sql(streams.LATEST_PRICE_DELTAS_SQL, awkward_dir))
+
+
+def test_a_file_without_a_column_is_named_and_counts_once_mended(spark, awkward_dir, tmp_path):
+    damaged = write_feed(tmp_path / "feed", 3)[1]
+    whole = pq.read_table(damaged)
+    pq.write_table(whole.rename_columns({"item_price": "price"}), damaged)
+
+    def run():
+        return totals.keep_monthly_sales(read_feed(spark, damaged.parent, 1), str(tmp_path / "out"))
+
+    with pytest.raises(StreamingQueryException, match="1.parquet lacks the column item_price"):
+        run()
+    pq.write_table(whole, damaged)
+    assert_same_rows(run(), run_sql(streams.MONTHLY_TARGETS_SQL, awkward_dir))
+    assert not list((tmp_path / "out/table/_merges").rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("job", [totals.keep_pair_recency, totals.keep_price_deltas])
+def test_a_small_batch_writes_only_its_own_rows(deliver, tmp_path, job):
+    table = tmp_path / "out/table"
+    job(deliver([sale(3, 2, item, 9.0, 1.0) for item in range(5000)]), str(table.parent))
+    before = set(table.rglob("*.parquet"))
+    current = job(deliver([sale(4, 2, item, 8.0, 1.0) for item in range(20)]), str(table.parent))
+    after = set(table.rglob("*.parquet"))
+    assert before < after and current.count() == 5000
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) == 20
+
+
+def test_runs_are_merged_and_an_unfinished_one_is_ignored(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").sum("n").toDF("id", "n")
+
+    schema = schemas.schema_of(id=schemas.LONG, n=schemas.LONG)
+    table = RunTable(spark, str(tmp_path), schema, add_up)
+    spark.range(1).selectExpr("id", "99L AS n").write.parquet(str(tmp_path / "run-1"))
+    for batch in range(7):
+        changes = spark.range(9 * batch, 9 * batch + 10).selectExpr("id", "1L AS n")
+        assert table.append(batch, changes)
+    assert not table.append(6, table.read())
+    assert table.read().selectExpr("count(*)", "sum(n)").first() == (64, 70)
+    assert len(table.runs()) <= 2 and len(list(tmp_path.iterdir())) <= 3
