@@ -2,72 +2,140 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator, Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.columns import MONTH, TARGET
+from panelforge.columns import CATEGORY, CITY, CODES_OF, ITEM, MONTH, SHOP, TARGET
+from panelforge.config import Config
 from panelforge.functions.numeric import ratio_of_moments
 from panelforge.operators.grains import GRAINS
-from panelforge.operators.grid import PART
-from panelforge.operators.means import attach_means
-from panelforge.operators.panel import Panel
-from panelforge.operators.target import add_target
+from panelforge.operators.grid import ITEM_KEY
+from panelforge.operators.means import ITEM_MEAN, mean_lookups
+from panelforge.operators.monthly import in_history
+from panelforge.operators.panel import Panel, attach, months_of
+from panelforge.sources.tables import small_table
 
 LAG = "lag_months"
 
+# How the figures of several parts of the panel are merged.
+MERGES = {
+    "present": F.sum,
+    "positive": F.sum,
+    "low": F.min,
+    "high": F.max,
+    "total": F.sum,
+    "squares": F.sum,
+    "products": F.sum,
+}
+
 
 def screen_lags(panel: Panel, max_lag: int = 12) -> DataFrame:
     """Per grain and lag: the training rows lacking it, and its correlation with the target.
 
-    A missing value counts as 0, as it would in the feature table. It then adds nothing to any sum,
-    so only the lags at which a pair has a row are visited, and no candidate column is ever stored.
+    A missing value counts as 0, as it would in the feature table. The panel's rows are never made.
+    Products with the target need only the cells that sold; and a group's mean goes to as many rows
+    as the group has shops times items that are active in both months.
     """
-    sums = {"target": _sums(TARGET), **{name: _sums(g.column) for name, g in GRAINS.items()}}
-    per_lag = (
-        _candidates(panel, max_lag)
-        .groupBy(LAG)
-        .agg(*[F.expr(sql).alias(name) for name, sql in sums.items()])
+    keys = [(name, lag) for name in (*GRAINS, TARGET) for lag in range(max_lag + 1)]
+    every_key = small_table(panel.cells.sparkSession, keys, f"grain string, {LAG} int")
+    parts = reduce(
+        lambda done, part: done.unionByName(part, allowMissingColumns=True),
+        _figures_by_part(panel, max_lag),
+        every_key,
     )
-    lags = panel.cells.sparkSession.range(0, max_lag + 1, 1, 1).selectExpr(f"int(id) AS {LAG}")
-    all_rows = F.first(F.when(F.col(LAG) == 0, F.col("target")), ignorenulls=True)
-    by_grain = F.map_from_arrays(F.lit(list(GRAINS)), F.array(*GRAINS))
+    merged = [F.coalesce(merge(name), F.lit(0)).alias(name) for name, merge in MERGES.items()]
+    of_target = F.when((F.col("grain") == TARGET) & (F.col(LAG) == 0), F.col("x"))
     scored = (
-        lags.join(per_lag, LAG, "left")
-        .withColumn("y", all_rows.over(Window.partitionBy()))
-        .where(F.col(LAG) > 0)
-        .select(LAG, "y", F.explode(by_grain).alias("grain", "x"))
+        parts.groupBy("grain", LAG)
+        .agg(F.struct(*merged).alias("x"))
+        .withColumn("y", F.first(of_target, ignorenulls=True).over(Window.partitionBy()))
+        .where((F.col("grain") != TARGET) & (F.col(LAG) > 0))
     )
 
-    n, x, y = F.col("y.n"), F.col("x.total"), F.col("y.total")
-    missing = F.coalesce(n, F.lit(0)) - F.coalesce("x.n", F.lit(0))
-    lowest = F.when(missing > 0, 0.0).otherwise(F.col("x.low"))
-    varies = (lowest < F.col("x.high")) & (F.col("y.low") < F.col("y.high"))
+    x, y, n = F.col("x"), F.col("y"), F.col("y.present")
+
+    def varies(side: Column) -> Column:
+        return F.when(side.positive < n, 0.0).otherwise(side.low) < side.high
+
     pearson = ratio_of_moments(
-        F.col("x.products") - x * y / n,
-        F.col("x.squares") - x * x / n,
-        F.col("y.squares") - y * y / n,
+        x.products - x.total * y.total / n,
+        x.squares - x.total * x.total / n,
+        y.squares - y.total * y.total / n,
     )
     return scored.select(
-        "grain", LAG, missing.alias("missing_rows"), F.when(varies, pearson).alias("pearson")
+        "grain",
+        LAG,
+        (n - x.present).alias("missing_rows"),
+        F.when(varies(x) & varies(y), pearson).alias("pearson"),
     )
 
 
-def _sums(value: str) -> str:
-    return f"""struct(
-        count({value}) AS n, min({value}) AS low, max({value}) AS high, sum({value}) AS total,
-        sum({value} * {value}) AS squares, sum({value} * {TARGET}) AS products)"""
+def _figures_by_part(panel: Panel, max_lag: int) -> Iterator[DataFrame]:
+    """In each part, the month is the earlier one and a row stands for ``count`` panel rows."""
+    means, when, shop_side = mean_lookups(panel), [MONTH, LAG], panel.grid.shop_side
+    shops, items = (_recurring(panel, entity, max_lag) for entity in (SHOP, ITEM))
+    columns = {name: F.col(grain.column) for name, grain in GRAINS.items()}
+
+    # The blocks count the rows of every grain; what varies within a block is added up further down.
+    categories = items.groupBy(*when, CATEGORY).count().repartition(panel.grid.partitions)
+    blocks = attach(categories.join(shop_side(shops), when), [means.shop, means.category])
+    zero = F.lit(0.0)
+    finer = {"item": zero, "item_city": F.when(F.isnotnull(CITY), zero), TARGET: zero}
+    yield _figures(blocks, columns | finer, counts_rows=True)
+
+    by_item = attach(items, [means.item]).join(F.broadcast(shops.groupBy(*when).count()), when)
+    yield _figures(by_item, {"item": columns["item"]})
+
+    cities = shop_side(shops.groupBy(*when, CITY).count())
+    by_city = items.join(means.item_city.table, [*ITEM_KEY, MONTH]).join(cities, [*when, CITY])
+    yield _figures(by_city, {"item_city": columns["item_city"]})
+
+    sold = panel.sold_cells().where(_in_training(panel.config))
+    yield _figures(sold.withColumns({LAG: F.lit(0), "count": F.lit(1)}), {TARGET: F.col(TARGET)})
 
+    lagged = panel.grid.by_item(sold).withColumn(LAG, F.explode(F.lit(list(range(1, max_lag + 1)))))
+    lagged = attach(lagged.withColumn(MONTH, F.col(MONTH) - F.col(LAG)), means)
+    had_row = lagged.dropna(subset=[ITEM_MEAN.column, GRAINS["shop"].column])
+    products = {name: [F.sum(x * F.col(TARGET)).alias("products")] for name, x in columns.items()}
+    yield _per_grain(had_row, products)
 
-def _candidates(panel: Panel, max_lag: int) -> DataFrame:
-    """A row per training row and lag at which its pair has a row, 0 included, with all means."""
-    config, earlier_rows = panel.config, panel.earlier_rows()
-    lags = F.array(F.lit(0), *[F.when(earlier_rows.contains(k), k) for k in range(1, max_lag + 1)])
-    rows = (
-        add_target(panel)
-        .with_features({PART: F.col(PART), LAG: F.explode(lags)})
-        .rows()
-        .where(F.col(MONTH).between(config.warmup_months, config.valid_month - 1))
-        .dropna(subset=LAG)
-        .withColumn(MONTH, F.col(MONTH) - F.col(LAG))
+
+def _in_training(config: Config) -> Column:
+    return F.col(MONTH).between(config.warmup_months, config.valid_month - 1)
+
+
+def _recurring(panel: Panel, entity: str, max_lag: int) -> DataFrame:
+    """An axis's rows, once for each lag after which the entity is active in a training month."""
+    month, keys = F.col(MONTH), ITEM_KEY if entity == ITEM else (SHOP,)
+    active = F.collect_list(F.when(_in_training(panel.config), month)).over(months_of(entity))
+    return (
+        panel.axes[entity]
+        .where(in_history(panel.config))
+        .withColumn("active", active)
+        .withColumn("later", F.explode("active"))
+        .select(MONTH, (F.col("later") - month).alias(LAG), *keys, CODES_OF[entity][0])
+        .where(F.col(LAG).between(0, max_lag))
     )
-    return attach_means(rows, panel)
+
+
+def _figures(rows: DataFrame, values: Mapping[str, Column], counts_rows: bool = False) -> DataFrame:
+    def of(x: Column) -> list[Column]:
+        weight = F.col("count")
+        return [
+            F.sum(F.when(F.lit(counts_rows) & x.isNotNull(), weight)).alias("present"),
+            F.sum(F.when(x > 0, weight)).alias("positive"),
+            F.min(F.when(x > 0, x)).alias("low"),
+            F.max(x).alias("high"),
+            F.sum(weight * x).alias("total"),
+            F.sum(weight * x * x).alias("squares"),
+        ]
+
+    return _per_grain(rows, {name: of(value) for name, value in values.items()})
+
+
+def _per_grain(rows: DataFrame, aggregates: Mapping[str, list[Column]]) -> DataFrame:
+    named = [F.struct(F.lit(name).alias("grain"), *own) for name, own in aggregates.items()]
+    return rows.groupBy(LAG).agg(F.array(*named).alias("grains")).select(LAG, F.inline("grains"))

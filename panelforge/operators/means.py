@@ -8,6 +8,7 @@ sold, and its number of rows is its active shops times its active items. The tab
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,19 +70,26 @@ def add_mean_lags(panel: Panel, names: Sequence[str] = tuple(GRAINS)) -> Panel:
     return panel.with_features(features)
 
 
-def attach_means(rows: DataFrame, panel: Panel) -> DataFrame:
-    """Give panel rows of history their own month's mean at every grain."""
+class MeanLookups(NamedTuple):
+    """The monthly means of all grains. An item has a mean in a city only where it sold there."""
+
+    item: Lookup
+    item_city: Lookup
+    shop: Lookup
+    category: Lookup
+
+
+def mean_lookups(panel: Panel) -> MeanLookups:
+    """The lookups that give panel rows of history their own month's means."""
     shop_means = _shop_means(panel, SHOP_GRAINS).select(
         MONTH, SHOP, *[grain.column for grain in SHOP_GRAINS]
     )
-    lookups = [
+    return MeanLookups(
         panel.item_lookup(_item_means(panel), [MONTH], ITEM_MEAN.column),
         _item_city_means(panel),
         Lookup(panel.grid.shop_side(shop_means), [MONTH, SHOP]),
         _category_means(panel, CATEGORY_GRAINS),
-    ]
-    sparse = ITEM_CITY_MEAN.column
-    return attach(rows, lookups).withColumn(sparse, _zero_if_unsold(sparse))
+    )
 
 
 def list_group_means(panel: Panel) -> DataFrame:
