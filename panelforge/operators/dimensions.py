@@ -11,6 +11,7 @@ from panelforge import limits
 from panelforge.columns import CATEGORY, CITY, ITEM, SHOP, SUBTYPE, TYPE
 from panelforge.config import DEFAULT, Config
 from panelforge.functions.text import category_subtype, category_type, shop_city
+from panelforge.operators.joins import lookup
 from panelforge.operators.ordering import label_encode
 
 
@@ -53,15 +54,14 @@ def attach_codes(
 ) -> DataFrame:
     """Add the codes that the given lookup tables yield. A lookup without a match gives null.
 
-    The joins carry no hint: Spark knows these tables' sizes from their files and broadcasts them
-    while they are small. Beyond that, each join has a shuffle of its own in which adaptive
-    execution splits a skewed key; ``cells`` is aggregated, so a best seller is not one.
+    Shops and categories are few keys with many cells each, so they are looked up by broadcast or
+    with salt. The items need no such care: ``cells`` is aggregated, so a best seller is no hot key.
     """
     if shops is not None:
-        cells = cells.join(encode_shops(shops, config).select(SHOP, CITY), SHOP, "left")
+        cells = lookup(cells, encode_shops(shops, config).select(SHOP, CITY), [SHOP])
     if items is not None:
         cells = cells.join(items.select(ITEM, CATEGORY), ITEM, "left")
     if categories is not None:
         codes = encode_categories(categories).select(CATEGORY, TYPE, SUBTYPE)
-        cells = cells.join(codes, CATEGORY, "left")
+        cells = lookup(cells, codes, [CATEGORY])
     return cells

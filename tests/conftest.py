@@ -59,6 +59,8 @@ def either_size(request):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.001 and sf0.01")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
