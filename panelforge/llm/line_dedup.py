@@ -2,8 +2,8 @@
 
 ``line_index`` merges repeated lines and applies the prefix, positional and length filters. The
 pairs that remain are verified here on the words themselves. A line needs only one earlier match to
-go, so each first tries the earliest line of its lists; that settles a large group of near copies
-with one comparison per line, and only the unsettled lines meet all their candidates.
+go, so each first tries one of the earliest lines of its lists; that settles a large group of near
+copies with one comparison per line, and only the unsettled lines meet all their candidates.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 LINE = ["doc_id", "line"]
 EARLIER = ["earlier_doc_id", "earlier_line"]
 
-# With fewer lines of one size in a list, comparing them all is no dearer than trying the earliest.
-LARGE_GROUP = 8
-
 
 def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Remove each line whose set of words has this Jaccard similarity with any earlier line's.
@@ -89,9 +86,9 @@ def _kept_lines(docs: DataFrame, ratio: tuple[int, int]) -> DataFrame:
     lines = store(distinct_lines(spread(docs), ratio), "lines")
     entries = store(screened_entries(lines, ratio), "entries")
     texts = store(_line_texts(docs, entries), "line-texts")
-    settled = store(_verified(_earliest_partners(entries), texts, ratio), "settled")
-    probes = entries.join(settled, LINE, "left_anti")
-    matched = settled.union(_verified(_all_partners(probes, entries, ratio), texts, ratio))
+    settled = store(_verified(_likeliest_partners(entries, ratio), texts, ratio), "settled")
+    others = _partners(entries.join(settled, LINE, "left_anti"), entries, ratio).distinct()
+    matched = settled.union(_verified(others, texts, ratio))
 
     def by_document(table: DataFrame, name: str) -> DataFrame:
         return table.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("line").alias(name))
@@ -111,17 +108,16 @@ def _line_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_partners(entries: DataFrame) -> DataFrame:
-    """Each line of a large group of one word and size, with the earliest line of that group."""
-    group = ["word", "size"]
-    large = entries.groupBy(*group).count().where(F.col("count") >= LARGE_GROUP)
-    members = entries.select(*group, *LINE).join(large, group, "left_semi")
-    earliest = members.groupBy(*group).agg(F.min(F.struct(*LINE)).alias("earliest"))
-    later = members.join(earliest, group).where(F.struct(*LINE) > F.col("earliest"))
-    return later.select(*LINE, "earliest.*").toDF(*LINE, *EARLIER)
+def _likeliest_partners(entries: DataFrame, ratio: tuple[int, int]) -> DataFrame:
+    """Each line with the closest, by bitmap, of the earliest lines of each size in its lists."""
+    first = F.min(F.struct(*LINE, "reach", *BITMAP)).alias("first")
+    earliest = entries.groupBy("word", "size").agg(first).select("word", "size", "first.*")
+    closest = F.min(F.struct("distance", *EARLIER)).alias("closest")
+    chosen = _partners(entries, earliest, ratio).groupBy(*LINE).agg(closest)
+    return chosen.select(*LINE, "closest.*")
 
 
-def _all_partners(probes: DataFrame, entries: DataFrame, ratio: tuple[int, int]) -> DataFrame:
+def _partners(probes: DataFrame, entries: DataFrame, ratio: tuple[int, int]) -> DataFrame:
     """Each probe's line with the earlier lines of its list that pass the filters."""
     earlier = entries.toDF(*[f"earlier_{name}" for name in entries.columns])
     size, earlier_size = F.col("size").cast("long"), F.col("earlier_size")
@@ -132,14 +128,14 @@ def _all_partners(probes: DataFrame, entries: DataFrame, ratio: tuple[int, int])
         (size <= F.col("earlier_reach")) & (earlier_size <= F.col("reach")),
         differing * sum(ratio) <= (ratio[1] - ratio[0]) * (size + earlier_size),
     ]
-    return probes.join(earlier, passes).select(*LINE, *EARLIER)
+    distance = (differing / (size + earlier_size)).alias("distance")
+    return probes.join(earlier, passes).select(*LINE, *EARLIER, distance)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, ratio: tuple[int, int]) -> DataFrame:
     """The later line of each pair that truly matches."""
     compared = (
-        pairs.distinct()
-        .join(texts.toDF(*EARLIER, "earlier_text"), EARLIER)
+        pairs.join(texts.toDF(*EARLIER, "earlier_text"), EARLIER)
         .join(texts, LINE)
         .select(*LINE, F.inline(F.array(F.struct(_word_set("text"), _word_set("earlier_text")))))
     )
