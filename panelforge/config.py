@@ -5,6 +5,7 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 # Shops that are listed twice: old id -> current id.
 SHOP_ALIASES = {0: 57, 1: 58, 10: 11}
@@ -16,13 +17,7 @@ CITY_FIXES = {"!Яврень": "Яврень"}
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted regression trees.
-
-    ``opening_rounds`` trees are grown in one go before early stopping is first considered. It
-    affects speed rather than the stopping rule, and is best set near the number of trees that a fit
-    ends with. ``trial_rounds`` is the size of the models that backtests and feature selection
-    compare.
-    """
+    """Settings of the boosted regression trees. Rows and columns are drawn anew for each tree."""
 
     max_depth: int = 8
     min_leaf_rows: int = 300
@@ -31,9 +26,7 @@ class Boosting:
     learning_rate: float = 0.3
     max_rounds: int = 1000
     patience: int = 10
-    opening_rounds: int = 32
-    trial_rounds: int = 15
-    max_bins: int = 32
+    max_bins: int = 256
     seed: int = 42
 
 
@@ -41,8 +34,9 @@ class Boosting:
 class Config:
     """How sales are cleaned, which months play which part, and how far features look back.
 
-    Months are numbered from 0. Those before ``score_month`` are history, the last of them is held
-    out for validation, and the first ``warmup_months`` only feed the features of later months.
+    Months are numbered from 0, which is that of ``first_month``. Those before ``score_month`` are
+    history, the last of them is held out for validation, and the first ``warmup_months`` only feed
+    the features of later months.
     """
 
     min_price: float = 0.0
@@ -52,6 +46,7 @@ class Config:
     shop_aliases: Mapping[int, int] = field(default_factory=SHOP_ALIASES.copy)
     shop_name_fixes: Mapping[str, str] = field(default_factory=SHOP_NAME_FIXES.copy)
     city_fixes: Mapping[str, str] = field(default_factory=CITY_FIXES.copy)
+    first_month: date = date(2021, 1, 1)
     score_month: int = 34
     warmup_months: int = 12
     lags: tuple[int, ...] = (1, 2, 3, 6, 12)
