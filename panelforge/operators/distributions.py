@@ -64,10 +64,16 @@ def unpivot_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return keys.unpivot(list(keep), list(columns), NAME, "key").select(*keep, NAME, "key.*")
 
 
-def count_values(rows: DataFrame, columns: Sequence[str]) -> ValueCounts:
-    """Count the values of several numeric columns in one pass, and store the counts."""
-    values = unpivot_values(rows, columns)
-    counts = values.groupBy(NAME, VALUE, WHOLE).agg(F.count("*").alias(COUNT))
+def count_values(rows: DataFrame, columns: Sequence[str], paired: bool = False) -> ValueCounts:
+    """Count the values of several numeric columns in one pass, and store the counts.
+
+    If ``paired``, each value also gets ``rows_<column>``: its rows with a value in that column.
+    """
+    partners = columns if paired else ()
+    has = {f"has_{name}": finite(F.col(name)).isNotNull() for name in partners}
+    with_partner = [F.count_if(f"has_{name}").alias(f"rows_{name}") for name in partners]
+    values = unpivot_values(rows.withColumns(has), columns, keep=list(has))
+    counts = values.groupBy(NAME, VALUE, WHOLE).agg(F.count("*").alias(COUNT), *with_partner)
     return ValueCounts(materialize(counts, "value-counts"), tuple(columns))
 
 

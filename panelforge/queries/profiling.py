@@ -11,7 +11,7 @@ from panelforge.operators import distributions, sketches
 from panelforge.operators.cleaning import clean
 from panelforge.operators.correlations import pairwise_correlations
 from panelforge.operators.overview import duplicate_rows, missing_patterns, overview
-from panelforge.plans.profile import write_profile
+from panelforge.plans.profile import write_date_profile, write_profile
 from panelforge.session import in_parallel
 from panelforge.sources import schemas
 from panelforge.sources.inputs import TABLE_NAMES
@@ -59,6 +59,31 @@ FROM names LEFT JOIN present USING (column_name) GROUP BY column_name
 """
 
 
+def profile_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range, gaps and busiest days of the raw sales' dates, and rows in the wrong month."""
+    sales_path = locate_table(spark, data_dir, "daily_sales")
+    return write_date_profile(spark, sales_path, scratch_folder(spark, "profile"))
+
+
+DATE_PROFILE_SQL = " UNION ALL ".join(
+    f"""(
+    WITH busiest AS (
+        SELECT {name}::DATE AS day, count(*) AS n FROM daily_sales WHERE {name} IS NOT NULL
+        GROUP BY ALL ORDER BY n DESC, day LIMIT 10
+    )
+    SELECT '{name}' AS column_name, count(x) AS value_count, count(*) - count(x) AS missing_count,
+           count(DISTINCT x) AS distinct_count, min(x) AS min_value, max(x) AS max_value,
+           coalesce(max(x)::DATE - min(x)::DATE + 1, 0) - count(DISTINCT x::DATE) AS empty_days,
+           (SELECT coalesce(list(day::VARCHAR ORDER BY n DESC, day), []) FROM busiest) AS top_days,
+           (SELECT coalesce(list(n ORDER BY n DESC), []) FROM busiest) AS top_day_rows,
+           count(*) FILTER (date_trunc('month', x) <> DATE '2021-01-01' + to_months(date_block_num))
+               AS other_month_rows
+    FROM (SELECT date_block_num, {name}::TIMESTAMP AS x FROM daily_sales)
+    )"""
+    for name in schemas.SALES_DATES.names
+)
+
+
 def profile_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, missing cells and duplicate rows of each of the five raw inputs."""
     names = list(TABLE_NAMES.values())
@@ -161,7 +186,9 @@ FROM bins LEFT JOIN binned USING (column_name, bin_no) GROUP BY ALL
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson and Spearman correlation of each pair of raw sales columns."""
-    return pairwise_correlations(load_table(spark, data_dir, "daily_sales"), SALES_NUMBERS)
+    sales = load_table(spark, data_dir, "daily_sales")
+    counts = distributions.count_values(sales, SALES_NUMBERS, paired=True)
+    return pairwise_correlations(sales, counts)
 
 
 SALES_CORRELATIONS_SQL = " UNION ALL ".join(
