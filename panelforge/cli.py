@@ -10,9 +10,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from panelforge.config import DEFAULT, Config
+from panelforge.model.trees import TreeModel
 from panelforge.operators.csv_lines import number_lines
 from panelforge.plans import deliveries, ingest, modelling, scoring_month, stages
-from panelforge.plans.feature_table import read_feature_table
+from panelforge.plans.feature_table import read_feature_table, write_from_csv_files
 from panelforge.queries.catalog import all_queries
 from panelforge.session import get_session
 from panelforge.sources import files, schemas
@@ -25,7 +26,6 @@ Arguments = argparse.Namespace
 
 SHOWN_ROWS = 100
 
-LOADERS = {"sales": ingest.ingest_sales, "items": ingest.ingest_items}
 STREAMS = {
     "monthly-sales": totals.keep_monthly_sales,
     "price-deltas": totals.keep_price_deltas,
@@ -35,7 +35,8 @@ STREAMS = {
 
 
 def _paths(args: Arguments) -> InputPaths:
-    return InputPaths(args.data, **{name: getattr(args, name) for name in TABLE_NAMES})
+    own_paths = {name: getattr(args, name) for name in TABLE_NAMES}
+    return InputPaths(args.data, **own_paths, multi_line=getattr(args, "multi_line", False))
 
 
 def run(spark: SparkSession, args: Arguments, config: Config) -> None:
@@ -44,12 +45,23 @@ def run(spark: SparkSession, args: Arguments, config: Config) -> None:
     stages.run_stages(spark, _paths(args), args.out, chosen, force=args.force, config=config).show()
 
 
+def features_from_csv(spark: SparkSession, args: Arguments, config: Config) -> None:
+    """Build the feature table from raw CSV exports, and quarantine the unreadable lines."""
+    write_from_csv_files(spark, _paths(args), args.out, config)
+
+
 def rank(spark: SparkSession, args: Arguments, config: Config) -> None:
-    """Fit on a written feature table and rank its features by their splits."""
+    """Fit and save a model on a written feature table, and rank its features by their splits."""
     ranking = modelling.write_ranking(spark, args.table, args.out, config)
     ranking.orderBy("importance_rank").show(SHOWN_ROWS, truncate=False)
 
 
+def explain(spark: SparkSession, args: Arguments, config: Config) -> None:
+    """Write a saved model's nodes, gain and permutation importance, and errors by segment."""
+    table = read_feature_table(spark, args.table, config)
+    modelling.write_explanations(TreeModel.load(spark, args.model), table, args.out, config)
+
+
 def select(spark: SparkSession, args: Arguments, config: Config) -> None:
     """Narrow a written feature table to its best set of features."""
     table = read_feature_table(spark, args.table, config)
@@ -63,8 +75,8 @@ def reduce(spark: SparkSession, args: Arguments, config: Config) -> None:
 
 
 def forecast(spark: SparkSession, args: Arguments, config: Config) -> None:
-    """Fit and save a model, and write a forecast for every listed pair."""
-    modelling.write_forecast(_paths(args).read(spark), args.out, config)
+    """Write a forecast for every listed pair, with a saved model or a newly fitted one."""
+    modelling.write_forecast(_paths(args).read(spark), args.out, config, args.model)
 
 
 def store_features(spark: SparkSession, args: Arguments, config: Config) -> None:
@@ -89,7 +101,7 @@ def load(spark: SparkSession, args: Arguments, config: Config) -> None:
         lines = number_lines(spark.read.text(args.files))
     else:
         lines = read_table(spark, args.lines, schemas.CSV_LINES)
-    LOADERS[args.kind](lines, args.out).groupBy("status").count().show()
+    ingest.ingest(lines, args.kind, args.out).groupBy("status").count().show()
 
 
 def stream(spark: SparkSession, args: Arguments, config: Config) -> None:
@@ -124,24 +136,31 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(action=action)
         return own
 
-    for action in (run, forecast, store_features, refresh):
+    for action in (run, features_from_csv, forecast, store_features, refresh):
         own = command(action)
         own.add_argument("--data", help="folder that holds the five inputs under their usual names")
         for name, table in TABLE_NAMES.items():
             own.add_argument(f"--{name.replace('_', '-')}", help=f"path to use for {table}")
+        if action is not features_from_csv:
+            own.add_argument("--multi-line", action="store_true", help="CSV names may span lines")
         if action is run:
             own.add_argument("--stage", action="append", choices=stages.STAGES, help="default: all")
             own.add_argument("--force", action="store_true", help="redo finished stages")
+        if action is forecast:
+            own.add_argument("--model", help="folder of a saved model; default: fit a new one")
 
-    for action in (rank, select, reduce):
-        command(action).add_argument("--table", required=True, help="feature table, as headed CSV")
+    for action in (rank, explain, select, reduce):
+        own = command(action)
+        own.add_argument("--table", required=True, help="feature table, as headed CSV")
+        if action is explain:
+            own.add_argument("--model", required=True, help="folder of a saved model")
 
     own = command(merge)
     own.add_argument("--sales", required=True, help="the delivered sales")
     own.add_argument("--delivery-id", required=True, help="a delivery is merged once per id")
 
     own = command(load)
-    own.add_argument("kind", choices=LOADERS)
+    own.add_argument("kind", choices=TABLE_NAMES)
     source = own.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", help="folder of headed CSV files")
     source.add_argument("--lines", help="table of file_name, line_no and line_text")

@@ -2,55 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from panelforge.columns import CELL, ITEM
 from panelforge.operators.csv_lines import FILE, LINE_NO, LINE_TEXT, OK, STATUS, parse_lines
+from panelforge.session import in_parallel
 from panelforge.sources import files, schemas
-from panelforge.sources.scratch import scratch_scope
-from panelforge.sources.tables import write_parquet
+from panelforge.sources.inputs import TABLE_NAMES, Inputs
+from panelforge.sources.scratch import materialize, scratch_scope
+from panelforge.sources.tables import check_replaceable, read_if_written
 
-LOADED = "rows"
-QUARANTINE = "quarantine"
+LINES = "lines"
+LOADED = f"{LINES}/part=rows"
+QUARANTINE = f"{LINES}/part=quarantine"
 
 
-def ingest_sales(lines: DataFrame, folder: str) -> DataFrame:
-    """Load till exports. Month, shop and item are required; price and count may be missing."""
-    return ingest(lines, schemas.SALES, CELL, folder)
-
+@scratch_scope()
+def ingest(lines: DataFrame, name: str, folder: str) -> DataFrame:
+    """Load the lines of an input, such as ``"sales"``, in place of an earlier load.
 
-def ingest_items(lines: DataFrame, folder: str) -> DataFrame:
-    """Load catalogue files. Only the item id is required, and names are kept exactly."""
-    return ingest(lines, schemas.ITEMS, [ITEM], folder)
+    Its keys are required, other values may be missing, and names are kept exactly. One write puts
+    the readable lines under ``LOADED`` and the others, with their text, under ``QUARANTINE``; both
+    keep input, file and line number. Returns every data line's status and values, as read back.
+    """
+    spark, schema = lines.sparkSession, schemas.BY_TABLE[TABLE_NAMES[name]]
+    ok, path = F.col(STATUS) == OK, files.join(folder, LINES)
+    parsed = parse_lines(lines, schema, schemas.keys_of(schema)).withColumns(
+        {
+            LINE_TEXT: F.when(~ok, F.col(LINE_TEXT)),
+            "input": F.lit(name),
+            "part": F.when(ok, "rows").otherwise("quarantine"),
+        }
+    )
+    check_replaceable(spark, path, "part=*")
+    writer = parsed.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy="part")
+    return read_if_written(spark, path, parsed.schema).select(FILE, LINE_NO, STATUS, *schema.names)
 
 
-@scratch_scope()
-def ingest(
-    lines: DataFrame, schema: StructType, required: Collection[str], folder: str
-) -> DataFrame:
-    """Write the readable lines to ``<folder>/rows`` and the others to ``<folder>/quarantine``.
+def ingest_inputs(lines: Mapping[str, DataFrame], folder: str) -> Inputs:
+    """Load all five inputs, each into a folder of its name, and return their readable lines.
 
-    Both keep file and line number. Returns every data line's status and values, as read back.
+    Every sales line counts. In the other inputs a later line revises an earlier one with the same
+    key, and files are delivered in the order of their names.
     """
-    ok = F.col(STATUS) == OK
-    parsed = parse_lines(lines, schema, required)
-    parsed = parsed.withColumn(LINE_TEXT, F.when(~ok, F.col(LINE_TEXT))).persist()
-    try:
-        loaded = write_parquet(
-            parsed.where(ok).select(FILE, LINE_NO, *schema.names), files.join(folder, LOADED)
-        )
-        rejected = write_parquet(
-            parsed.where(~ok).select(FILE, LINE_NO, LINE_TEXT, STATUS),
-            files.join(folder, QUARANTINE),
-        )
-    finally:
-        parsed.unpersist()
-    return (
-        loaded.withColumn(STATUS, F.lit(OK))
-        .unionByName(rejected, allowMissingColumns=True)
-        .select(FILE, LINE_NO, STATUS, *schema.names)
-    )
+
+    def load(name: str) -> DataFrame:
+        key, *others = schemas.BY_TABLE[TABLE_NAMES[name]].names
+        rows = ingest(lines[name], name, files.join(folder, name)).where(F.col(STATUS) == OK)
+        if name == "sales":
+            return rows.select(key, *others)
+        last = F.max_by(F.struct(*others), F.struct(FILE, LINE_NO)).alias("last")
+        return materialize(rows.groupBy(key).agg(last).select(key, "last.*"), name)
+
+    return Inputs(*in_parallel(lines["sales"].sparkSession, load, list(TABLE_NAMES)))

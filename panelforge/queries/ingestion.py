@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.operators import validation
 from panelforge.operators.csv_lines import infer_types
-from panelforge.plans.ingest import ingest_items, ingest_sales
+from panelforge.plans.ingest import ingest
 from panelforge.queries.shared_sql import CLEAN, LISTED
 from panelforge.sources.inputs import InputPaths
 from panelforge.sources.scratch import scratch_folder
@@ -53,7 +53,7 @@ def _loaded(table: str, types: dict[str, str], readable: str) -> str:
 def ingest_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load till exports by header name; each data line's status and, if readable, its values."""
     lines = load_table(spark, data_dir, "sales_csv_lines")
-    return ingest_sales(lines, scratch_folder(spark, "sales"))
+    return ingest(lines, "sales", scratch_folder(spark, "sales"))
 
 
 LOADED_SALES_SQL = _loaded(
@@ -74,7 +74,7 @@ LOADED_SALES_SQL = _loaded(
 def ingest_item_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load catalogue files, keeping quotes, commas and non-Latin text in names intact."""
     lines = load_table(spark, data_dir, "item_csv_lines")
-    return ingest_items(lines, scratch_folder(spark, "items"))
+    return ingest(lines, "items", scratch_folder(spark, "items"))
 
 
 LOADED_ITEMS_SQL = _loaded(
@@ -84,6 +84,34 @@ LOADED_ITEMS_SQL = _loaded(
 )
 
 
+def _revised(loaded: str, key: str) -> str:
+    return f"""FROM ({loaded}) WHERE status = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY file_name DESC, line_no DESC) = 1"""
+
+
+def _names(table: str, key: str, name: str) -> str:
+    return _revised(_loaded(table, {key: "BIGINT", name: "VARCHAR"}, f"{key} IS NOT NULL"), key)
+
+
+_LOADED_PAIRS = _loaded(
+    "pair_csv_lines",
+    dict.fromkeys(["id", "shop_id", "item_id"], "BIGINT"),
+    "id IS NOT NULL AND shop_id IS NOT NULL AND item_id IS NOT NULL",
+)
+
+# The five inputs as common table expressions over the readable lines.
+LOADED_INPUTS = f"""
+daily_sales AS MATERIALIZED (
+    SELECT *, NULL AS received_at FROM ({LOADED_SALES_SQL}) WHERE status = 'ok'
+),
+score_pairs AS MATERIALIZED ({_revised(_LOADED_PAIRS, "id")}),
+shops AS MATERIALIZED ({_names("shop_csv_lines", "shop_id", "shop_name")}),
+catalog_items AS MATERIALIZED ({_revised(LOADED_ITEMS_SQL, "item_id")}),
+item_categories AS MATERIALIZED (
+    {_names("category_csv_lines", "item_category_id", "item_category_name")}
+)"""
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each till export, which shows the files that drift."""
     return infer_types(load_table(spark, data_dir, "sales_csv_lines"))

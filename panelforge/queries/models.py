@@ -9,6 +9,7 @@ from panelforge.model import evaluation, importance
 from panelforge.model.boosting import fit_with_early_stopping
 from panelforge.model.drift import mean_shifts
 from panelforge.model.matrices import as_numbers, labelled_rows, split_by_month
+from panelforge.model.repurchase import repurchase_propensities
 from panelforge.model.screening import screen_lags
 from panelforge.model.trees import PREDICTION
 from panelforge.operators.correlations import correlation_table
@@ -20,6 +21,7 @@ from panelforge.queries.shared_sql import GRAIN_KEYS, MEANS, earlier_rows
 from panelforge.sources import files
 from panelforge.sources.inputs import InputPaths
 from panelforge.sources.scratch import materialize, scratch_folder, scratch_scope
+from panelforge.sources.tables import load_table
 
 _COLUMNS = feature_schema().names
 _FEATURES = [name for name in _COLUMNS if name != TARGET]
@@ -49,7 +51,7 @@ FROM ({FEATURE_TABLE_SQL})
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table, fit on it as read back, and rank the features by their splits."""
     folder = scratch_folder(spark, "ranking")
-    feature_table.write_feature_table(spark, InputPaths(data_dir), folder)
+    feature_table.write_feature_table(InputPaths(data_dir).read(spark), folder)
     return modelling.write_ranking(spark, files.join(folder, feature_table.TABLE), folder)
 
 
@@ -66,6 +68,24 @@ def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(split_by_month(table).valid).select(SHOP, ITEM, TARGET, PREDICTION)
 
 
+def validation_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out error per shop, category and age of the item, which shows what features lack."""
+    return evaluation.errors_by_segment(_stored_features(spark, data_dir))
+
+
+def export_model_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted trees as a table of nodes, enough to recompute predictions and ranking."""
+    table = _stored_features(spark, data_dir)
+    model = fit_with_early_stopping(table).full_model()
+    return modelling.write_nodes(model, table, scratch_folder(spark, "model"))
+
+
+def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's probability of ordering again, in every month after their first order."""
+    orders = load_table(spark, data_dir, "orders")
+    return repurchase_propensities(orders, "o_custkey", "o_orderdate")
+
+
 def forecast_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's units for every listed pair, from a model that is saved and loaded again."""
     inputs = InputPaths(data_dir).read(spark)

@@ -33,7 +33,10 @@ class Inputs:
 
 @dataclass(frozen=True)
 class InputPaths:
-    """Where the inputs lie: in ``folder`` under their usual names, unless given their own path."""
+    """Where the inputs lie: in ``folder`` under their usual names, unless given their own path.
+
+    ``multi_line`` allows line breaks in the names of the three lookup tables, if they are CSV.
+    """
 
     folder: str | None = None
     sales: str | None = None
@@ -41,6 +44,7 @@ class InputPaths:
     shops: str | None = None
     items: str | None = None
     categories: str | None = None
+    multi_line: bool = False
 
     def locate(self, spark: SparkSession, name: str) -> str:
         """The path of one input, such as ``"sales"``."""
@@ -54,6 +58,8 @@ class InputPaths:
         """Open all five with their declared schemas; a missing column stops the job here."""
 
         def read_input(name: str) -> DataFrame:
-            return read_table(spark, self.locate(spark, name), schemas.BY_TABLE[TABLE_NAMES[name]])
+            schema = schemas.BY_TABLE[TABLE_NAMES[name]]
+            multi_line = self.multi_line and name not in ("sales", "score_pairs")
+            return read_table(spark, self.locate(spark, name), schema, multi_line=multi_line)
 
         return Inputs(*in_parallel(spark, read_input, list(TABLE_NAMES)))

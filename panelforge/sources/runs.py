@@ -1,4 +1,4 @@
-"""A keyed table that takes in a batch of changes at a cost that follows the batch, not the table."""
+"""A keyed table that takes in changes at a cost that follows the batch, not the table."""
 
 from __future__ import annotations
 
@@ -81,5 +81,6 @@ class RunTable:
         return files.join(self.path, f"run-{number}")
 
     def _combined(self, rows: DataFrame, runs: list[Run]) -> DataFrame:
-        stored = [read_if_written(self.spark, self._folder(run.number), self.schema) for run in runs]
+        folders = [self._folder(run.number) for run in runs]
+        stored = [read_if_written(self.spark, folder, self.schema) for folder in folders]
         return self.combine(reduce(DataFrame.union, stored, rows)).select(*self.schema.names)

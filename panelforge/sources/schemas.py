@@ -17,6 +17,10 @@ from pyspark.sql.types import (
 INT, LONG, DOUBLE, STRING = IntegerType(), LongType(), DoubleType(), StringType()
 
 
+class MissingColumnsError(ValueError):
+    """An input lacks columns that the job needs."""
+
+
 def schema_of(**types: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
@@ -45,5 +49,15 @@ BY_TABLE = {
     "item_categories": CATEGORIES,
     "sales_csv_lines": CSV_LINES,
     "item_csv_lines": CSV_LINES,
+    "pair_csv_lines": CSV_LINES,
+    "shop_csv_lines": CSV_LINES,
+    "category_csv_lines": CSV_LINES,
     "orders": ORDERS,
 }
+
+
+def keys_of(schema: StructType) -> list[str]:
+    """The columns of an input that every row must have a value in."""
+    if schema in (SHOPS, ITEMS, CATEGORIES):
+        return schema.names[:1]
+    return schema.names[:3] if schema in (SALES, DATED_SALES, SCORE_PAIRS) else []

@@ -14,21 +14,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from panelforge.functions.csv_fields import MISSING_MARKS
 from panelforge.session import in_parallel
 from panelforge.sources import files, schemas
+from panelforge.sources.csv_files import read_csv
+from panelforge.sources.schemas import MissingColumnsError
 
 # RFC 4180 doubles a quote inside a field, where Spark's default is a backslash.
 CSV_DIALECT = {"header": True, "escape": '"'}
 
-# An empty field is null in any case. With Spark's default mark, a quoted empty text would be too.
-UNUSED_NULL_MARK = "\0"
-
 TABLE_SUFFIXES = (".parquet", ".csv", ".csv.gz", "")
 CSV_PATH = re.compile(r"\.csv(\.\w+)?/?$", re.IGNORECASE)
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that the job needs."""
-
-
 def locate_table(spark: SparkSession, folder: str, name: str) -> str:
     """The path of the named table in a data folder, whichever format it has."""
     for suffix in TABLE_SUFFIXES:
@@ -51,28 +46,27 @@ def load_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, keep_others: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    keep_others: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read Parquet or headed CSV, from a file or a folder.
 
     Columns are found by name, whatever their order or case, and cast to the declared types. The
-    undeclared ones are dropped unless ``keep_others`` is set. Without a schema, all columns are
-    kept and CSV types are inferred, which costs a pass over the files.
+    undeclared ones are dropped unless ``keep_others`` is set. CSV is read by the strict rules of
+    ``read_csv``. Without a schema, all columns are kept and CSV types are inferred, which costs a
+    pass over the files.
     """
     path = str(path)
     if _is_csv(spark, path):
-        # Only text can hold line breaks, and allowing them keeps Spark from splitting a file.
-        has_text = schema is None or any(field.dataType == StringType() for field in schema)
-        stored = spark.read.csv(
-            path,
-            inferSchema=schema is None,
-            multiLine=has_text,
-            enforceSchema=False,
-            nullValue=UNUSED_NULL_MARK,
-            **CSV_DIALECT,
+        if schema is not None:
+            return read_csv(spark, path, schema, schemas.keys_of(schema), keep_others, multi_line)
+        return spark.read.csv(
+            path, inferSchema=True, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT
         )
-    else:
-        stored = spark.read.parquet(path)
+    stored = spark.read.parquet(path)
     if schema is None:
         return stored
 

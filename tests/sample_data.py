@@ -136,6 +136,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
                     '1,2.5,"' + 'a "", ' * 20_000 + '",3,4,5',
                     "1,,,3,4,6",
                 ],
+                "recent.csv": [
+                    sales_header,
+                    *[f"{30 + n % 4},{n % 3},{n % 5},{n}.5,{n % 7}" for n in [*range(40), 1]],
+                ],
                 "named_twice.csv": [sales_header + ",shop_id", "1,2,3,4,5,2"],
                 "misquoted.csv": ['"' + sales_header, "1,2,3,4,5"],
                 "unreadable.csv": [None, "1,2,3,4,5"],
@@ -159,6 +163,21 @@ def awkward_tables() -> dict[str, list[tuple]]:
                 "misspelt.csv": ["item_name,Item_ID,item_category_id", "x,1,2"],
             }
         ),
+        "pair_csv_lines": _numbered(
+            {
+                "1.csv": ["id,shop_id,item_id", "1,0,1", "2,2,2", "3,,1", "4,2,9", "4,2,3"],
+                "2.csv": ["item_id,remark,id,shop_id", "4,revised,02,1", "NA,unreadable,1,2"],
+            }
+        ),
+        "shop_csv_lines": _numbered(
+            {
+                "Z.csv": ["shop_id,shop_name", "2,Аврень 1", "57,Яврень", "58,Мирвадь"],
+                "a.csv": ["shop_name,shop_id", '"Зарвень, 2",2', ",58", "Яврень,57,surplus"],
+            }
+        ),
+        "category_csv_lines": _numbered(
+            {"1.csv": ["item_category_id,item_category_name", "2,Games", "4,Film", "2,Toys - Big"]}
+        ),
         "orders": [
             *[(1, datetime(2020, 1, 5))] * 30,
             *[

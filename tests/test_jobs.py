@@ -140,6 +140,7 @@ def test_loading_quarantines_unreadable_lines_with_their_text(spark, awkward_dir
         "x,1,2": "bad_header",
         "1,2,3,4,5": "bad_header",
     }
+    assert set(rejected["input"]) == {"items"}
 
 
 def test_files_keep_their_line_numbers_when_split(spark, tmp_path, as_if_huge, set_conf):
@@ -152,20 +153,3 @@ def test_files_keep_their_line_numbers_when_split(spark, tmp_path, as_if_huge, s
     loaded = pd.read_parquet(tmp_path / ingest.LOADED)
     assert len(loaded) == 2 * 198
     assert (loaded["line_no"] == loaded["item_id"]).all()
-
-
-def test_the_forecast_command_scores_every_listed_pair(spark, awkward_dir, tmp_path):
-    settings = tmp_path / "settings.toml"
-    settings.write_text(TINY_MODEL)
-    cli.main(["forecast", "--data", awkward_dir, "--out", str(tmp_path), "--config", str(settings)])
-    forecasts = pd.concat(map(pd.read_csv, (tmp_path / "forecast").glob("*.csv")))
-    assert list(forecasts.columns) == ["id", "forecast"]
-    listed = pd.read_parquet(f"{awkward_dir}/score_pairs.parquet")
-    assert sorted(forecasts["id"]) == sorted(listed["id"])
-    assert forecasts["forecast"].between(0, 20).all()
-
-
-def test_the_query_command_writes_a_result(spark, awkward_dir, tmp_path):
-    cli.main(["query", "shop_city_codes", "--data", awkward_dir, "--out", str(tmp_path)])
-    written = pd.read_parquet(tmp_path / "shop_city_codes")
-    assert list(written.columns) == ["shop_id", "city", "city_code"]

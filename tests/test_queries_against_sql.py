@@ -57,9 +57,11 @@ SQL_OF = {
     recency.first_appearance_ages: recency.FIRST_APPEARANCE_AGES_SQL,
     recency.true_sale_recency: recency.TRUE_SALE_RECENCY_SQL,
     features.build_feature_table: features.FEATURE_TABLE_SQL,
+    features.feature_table_from_csv: features.CSV_FEATURE_TABLE_SQL,
     features.refresh_scoring_features: features.SCORING_FEATURES_SQL,
     features.run_all_stages: features.STAGE_REPORT_SQL,
     profiling.profile_sales_report: profiling.COLUMN_SUMMARY_SQL,
+    profiling.profile_date_columns: profiling.DATE_PROFILE_SQL,
     profiling.profile_overview: profiling.INPUT_OVERVIEW_SQL,
     profiling.profile_quantiles: profiling.QUANTILES_SQL,
     profiling.profile_top_values: profiling.TOP_VALUES_SQL,
@@ -108,13 +110,17 @@ def test_sample_tables(spark, query, small_dir):
 
 
 @each_of(
+    ingestion.ingest_item_csv,
     cleaning.trim_at_price_percentile,
+    profiling.profile_date_columns,
     profiling.profile_overview,
     profiling.profile_quantiles,
     profiling.profile_sales_report,
     panels.merge_late_sales,
     features.build_feature_table,
+    models.screen_lag_candidates,
     streams.stream_clean_sales,
+    streams.stream_price_deltas,
 )
 def test_empty_tables(spark, query, empty_dir):
     check(spark, query, empty_dir)

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from panelforge.config import Config
 from panelforge.session import in_parallel
@@ -44,7 +45,33 @@ def test_text_survives_a_csv_round_trip(spark, tmp_path):
     names = ['ТД "Ольмера", 2', " padded ", "two\nlines", "back\\slash", "NA", "", None]
     shops = small_table(spark, list(enumerate(names)), "shop_id long, shop_name string")
     write_csv(shops, tmp_path / "shops")
-    assert_same_rows(read_table(spark, tmp_path / "shops", schemas.SHOPS), shops)
+    assert_same_rows(read_table(spark, tmp_path / "shops", schemas.SHOPS, multi_line=True), shops)
+
+
+def test_each_csv_file_is_bound_by_its_own_header_and_split(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 1024)
+    lines = "".join(f'{number},"shop, {number}"\r\n' for number in range(500))
+    (tmp_path / "a.csv").write_text("shop_id,shop_name\r\n" + lines)
+    (tmp_path / "b.csv").write_text('area,shop_name,shop_id\n7,"shop, 500",500')
+    shops = read_table(spark, tmp_path, schemas.SHOPS)
+    assert sorted(shops.collect()) == [(number, f"shop, {number}") for number in range(501)]
+    assert shops.rdd.getNumPartitions() > 5
+
+
+# Made-up damaged lines: a decimal comma, a line cut short, an empty key and a word for a number.
+@pytest.mark.parametrize(
+    "line, problem",
+    [
+        ("1,2,3,4,5,1", "number of fields"),
+        ("1,2,3,4", "number of fields"),
+        ("1,,3,4.5,1", "no shop_id"),
+        ("1,2,3,cheap,1", "unreadable item_price"),
+    ],
+)
+def test_a_damaged_csv_line_stops_the_job_and_is_named(spark, tmp_path, line, problem):
+    (tmp_path / "sales.csv").write_text(f"{','.join(schemas.SALES.names)}\n{line}\n")
+    with pytest.raises(SparkRuntimeException, match=f"sales.csv .*{problem}: {line}"):
+        read_table(spark, tmp_path / "sales.csv", schemas.SALES).collect()
 
 
 def test_a_missing_column_is_named(spark, small_dir, tmp_path):
