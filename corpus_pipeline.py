@@ -30,7 +30,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that nearly repeat an earlier one, and documents that thereby lose all their words.
+    """Drop lines that nearly repeat an earlier one, and documents that so lose all their words.
 
     A column ``n_chars`` is brought up to date where the text changes.
     """
