@@ -43,7 +43,7 @@ def link_embeddings(
     chunk_rows: int = 8192,
     seed: int = 0,
 ) -> DataFrame:
-    """Link all vectors (``vec_id``, ``embedding``, ``label``) of one label with this cosine or more.
+    """Link the vectors (``vec_id``, ``embedding``) of one ``label`` with this cosine or more.
 
     A row per vector gives ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
     (the least id that links lead to) and ``kept`` (its id is the component's). Cosines are taken in
@@ -82,7 +82,7 @@ def link_embeddings(
 
 
 def _identified(embeddings: DataFrame) -> DataFrame:
-    """The vectors with the ``space`` in which they are compared; no fingerprint if they cannot be."""
+    """The vectors with the ``space`` they are compared in; no fingerprint if they cannot be."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     has_direction = finite & F.exists(vector, lambda value: value != 0)

@@ -2,7 +2,7 @@
 
 The vocabulary is open. The most frequent words are symbols of the network, and every other word
 belongs to the symbol of its ending, whose probability it shares in proportion to its count. Those
-counts cover all words and are brought to the documents by ``key_counts``, so only the network, whose
+counts cover all words and reach the documents through ``key_counts``, so only the network, whose
 size is set here, is ever broadcast.
 """
 
@@ -157,7 +157,7 @@ def _encoded(docs: DataFrame, settings: ModelSettings) -> DataFrame:
 
 
 class BlockTokens:
-    """A block's tokens as ``places`` in its sorted distinct ``keys``, with the texts' ``offsets``."""
+    """A block's tokens as ``places`` in its sorted distinct ``keys``, and the texts' offsets."""
 
     def __init__(self, texts: pa.Array):
         words, offsets = split_words(pc.ascii_lower(texts))

@@ -85,7 +85,7 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def distinct_lines(docs: DataFrame, ratio: tuple[int, int]) -> DataFrame:
-    """The first (``doc_id``, ``line``) of each bag of words, with ``size``, ``bitmap``, ``prefix``."""
+    """The first (``doc_id``, ``line``) of each bag of words, with size, bitmap and prefix."""
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
 
     def describe(batch):

@@ -1,6 +1,6 @@
 """Packing documents into training sequences without cutting those that fit into one.
 
-Pieces of equal length are interchangeable. So the whole corpus is planned at once from the histogram
+Pieces of equal length are interchangeable. So the corpus is planned as a whole from the histogram
 of lengths, whose size is fixed by the capacity, and each piece finds its place in the plan by its
 rank among the pieces of its length.
 """
@@ -126,7 +126,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

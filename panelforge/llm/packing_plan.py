@@ -1,4 +1,4 @@
-"""Bin packing on a histogram of lengths, whose cost depends on the capacity and not on the counts."""
+"""Bin packing on a histogram of lengths, at a cost set by the capacity and not by the counts."""
 
 from __future__ import annotations
 

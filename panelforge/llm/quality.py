@@ -185,5 +185,6 @@ def fit_cumulative_link(
 
     lower = np.cumsum(counts)[:-1]
     base = np.log(lower / (counts.sum() - lower))
-    best = minimise(objective, np.concatenate([np.zeros(size), base[:1], np.log(np.diff(base))]), 80)
+    start = np.concatenate([np.zeros(size), base[:1], np.log(np.diff(base))])
+    best = minimise(objective, start, steps=80)
     return QualityModel(best[:size], grades, thresholds_of(best[size:]))

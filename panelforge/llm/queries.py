@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,20 @@ from panelforge.llm.token_counts import length_histogram
 from panelforge.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+# From ``links`` (id, other), given in both directions: each linked id's figures.
+_LINKED = """
+reached(id, other) AS (
+    SELECT id, id FROM links
+    UNION SELECT reached.id, links.other FROM reached JOIN links ON links.id = reached.other
+),
+linked AS (
+    FROM (SELECT id, count(*) AS n_links FROM links GROUP BY id)
+    JOIN (SELECT id, min(other) AS root FROM reached GROUP BY id) USING (id)
+)"""
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that nearly repeat an earlier line of the corpus."""
     return drop_similar_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -49,7 +65,7 @@ def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a uniform shuffle into 24 shards with equal numbers of rows.
 
     A record's size is its text's bytes and an 8-byte header. The shards are balanced by rows and do
-    not follow from the id, so there is no ``grown_shard`` to say where one more shard would move it.
+    not follow from the id, so there is no ``grown_shard`` to say where one more would move it.
     """
     sharded = shuffle_into_shards(corpus_table(spark, data_dir, "documents"), shards=24)
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -80,22 +96,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-CONTAMINATION_SQL = r"""
+CONTAMINATION_SQL = rf"""
 WITH texts AS (
-    SELECT side, id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    SELECT side, id, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT 'doc' AS side, doc_id AS id, text FROM documents
           UNION ALL SELECT 'item', item_id, text FROM benchmark)
 ), widths AS (
     SELECT DISTINCT least(len(words), 13) AS width FROM texts WHERE side = 'item' AND len(words) > 0
 ), windows AS (
     SELECT side, id, width, unnest([
-        {'start': at_word, 'passage': array_to_string(words[at_word:at_word + width - 1], ' ')}
+        {{'start': at_word, 'passage': array_to_string(words[at_word:at_word + width - 1], ' ')}}
         FOR at_word IN range(1, len(words) - width + 2)], recursive := true)
     FROM texts, widths WHERE side = 'doc' OR width = least(len(words), 13)
 ), hits AS (
-    SELECT doc.id, item.id::VARCHAR AS item, unnest(range(doc.start, doc.start + doc.width)) AS place
+    SELECT doc.id, item.id::VARCHAR AS item,
+        unnest(range(doc.start, doc.start + doc.width)) AS place
     FROM windows doc JOIN windows item USING (passage) WHERE doc.side = 'doc' AND item.side = 'item'
 ), found AS (
     SELECT id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item)) AS items
@@ -129,6 +144,41 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(corpus_table(spark, data_dir, "embeddings"))
 
 
+EMBEDDING_GROUPS_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        AND len([x FOR x IN embedding IF x <> 0]) > 0
+), links AS (
+    SELECT a.vec_id AS id, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id <> b.vec_id
+        AND if(len(a.v) = len(b.v), list_cosine_similarity(a.v, b.v), 0) >= 0.93
+), {_LINKED}
+SELECT vec_id, coalesce(n_links, 0) AS n_links, coalesce(root, vec_id) AS component_id,
+    component_id = vec_id AS kept
+FROM embeddings LEFT JOIN linked ON id = vec_id
+"""
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents that are linked by sharing three quarters of their 5-word shingles."""
+    """The groups of documents linked by sharing three quarters of their 5-word shingles."""
     return jaccard_join(corpus_table(spark, data_dir, "documents"))
+
+
+JACCARD_GROUPS_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct([array_to_string(words[at_word:at_word + 4], ' ')
+        FOR at_word IN range(1, greatest(len(words) - 4, sign(len(words))) + 1)]) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words
+          FROM documents)
+), entries AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id AS id, b.doc_id AS other FROM entries a JOIN entries b USING (shingle)
+    WHERE a.doc_id <> b.doc_id GROUP BY id, other, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+), {_LINKED}
+SELECT doc_id, len(shingles) AS n_shingles, coalesce(root, doc_id) AS component_id,
+    coalesce(n_links, 0) AS n_links, component_id = doc_id AS kept
+FROM sets LEFT JOIN linked ON id = doc_id
+"""

@@ -23,7 +23,7 @@ PORTION_BYTES = 16 * 1024
 
 
 def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' sparse unit vectors: the word, the 24-bit subsequence and the weight of each entry."""
+    """The words' sparse unit vectors: each entry's word, 24-bit subsequence and weight."""
     data, offsets = unpack(words, np.uint8)
     data, word = data.astype(np.int64), owners(offsets)
     following = offsets[word + 1] - np.arange(len(data)) - 1

@@ -83,7 +83,7 @@ def group_of(groups: int, *keys: Column | str) -> Column:
 
 
 def deal(frame: DataFrame, group: str) -> DataFrame:
-    """Shuffle numbered groups to the tasks in turn; hashing the numbers would load them unevenly."""
+    """Shuffle numbered groups to the tasks in turn; hashing would load the tasks unevenly."""
     return frame.repartitionById(shuffle_partitions(frame.sparkSession), group)
 
 

@@ -98,7 +98,7 @@ class Encoder:
         return starts
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words joined into phrases, and tell their ids apart by the bytes they stand for."""
+        """Encode words joined into phrases, and tell their ids apart by their lengths in bytes."""
         data, offsets = unpack(words, np.uint8)
         joins = self._word_starts(data)[offsets] & (np.diff(offsets, append=len(data)) > 1)
         joins[::256] = False

@@ -55,7 +55,7 @@ DISGUISES = 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its words' kernel values with the ``landmarks``, by their
+    """A sentence's margin is ``bias`` plus its words' kernel values with the ``landmarks``, by
     ``weights``. A text's score is the sigmoid of ``slope`` times its worst margin, plus ``shift``.
     """
 
@@ -202,7 +202,7 @@ def _unrelated_stems(evidence: dict[str, float], count: int) -> dict[str, float]
 
 
 def _disguised(model: ToxicityModel, sentences: list[tuple]) -> Iterator[tuple]:
-    """Copies of the sentences with a letter inserted into the worst word, to teach that disguise."""
+    """Copies of the sentences with a letter inserted into the worst word, to learn that too."""
     choose, kernel = random.Random(0), LandmarkKernel(model.landmarks)
     for words in filter(None, sentences):
         at = kernel.weighted_sums(pa.array(words), model.weights).argmax()

@@ -7,6 +7,7 @@ import random
 import re
 import string
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from panelforge.sources.tables import small_table
 
@@ -22,8 +23,8 @@ ODD_TEXTS = [
     " \t\r\n ",
     "one",
     "ONE",
-    "Één twee  drie\x0bvier\n\nvijf   zes ",
-    "één twee drie vier vijf   zes",
+    "Één\u00a0twee  drie\x0bvier\n\nvijf \u2003 zes ",
+    "één\u00a0twee drie vier vijf \u2003 zes",
     "null\x00byte and 😀 emoji, it's <|endoftext|> here",
 ]
 
@@ -58,6 +59,18 @@ def documents(spark, rows: Iterable[tuple], partitions: int = 3):
     return small_table(spark, [(*row, *CLASHING) for row in rows], schema).repartition(partitions)
 
 
+def write_folder(spark, folder: Path, rows: list, labels: list, items: list) -> str:
+    """A data folder with these documents, toxicity labels and benchmark items."""
+    tables = {
+        "documents": documents(spark, rows),
+        "labels": small_table(spark, labels, "doc_id long, toxic int"),
+        "benchmark": small_table(spark, items, "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def components(ids: Sequence[int], links: Iterable[tuple[int, int]]) -> dict[int, tuple[int, int]]:
     """Each id's number of links and the least id of its component."""
     groups, counts = {one: {one} for one in ids}, dict.fromkeys(ids, 0)

@@ -52,7 +52,8 @@ def toxicity_model(spark):
     rows = [(n, paragraph(choose, choose.choice(INSULTS) if flag else None)) for n, flag in labels]
     rows += [(400, None), (401, "")]
     labels += [(400, 0), (401, 1), (0, 1), (1, None), (None, 1), (9999, 1)]
-    return fit_toxicity(documents(spark, rows), small_table(spark, labels, "doc_id long, toxic int"))
+    labels = small_table(spark, labels, "doc_id long, toxic int")
+    return fit_toxicity(documents(spark, rows), labels)
 
 
 def test_held_out_grades_are_close_and_the_tail_selects(spark, quality_model):
@@ -121,7 +122,8 @@ def test_the_kernel_equals_the_enumeration_of_subsequences():
         )
 
     words = ["snarfle", "snaarfle", "sxnxaxr", "aaaaaa", "nar"]
-    cosines = [[product(a, b) / (product(a, a) * product(b, b)) ** 0.5 for b in words] for a in words]
+    norms = {word: product(word, word) ** 0.5 for word in words}
+    cosines = [[product(a, b) / (norms[a] * norms[b]) for b in words] for a in words]
     found = string_kernel.LandmarkKernel(words).matrix(pa.array([*words, "ab"]))
     assert found[:-1] == pytest.approx(np.array(cosines) ** string_kernel.DEGREE, abs=1e-5)
     assert not found[-1].any()

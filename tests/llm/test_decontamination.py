@@ -5,11 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-import duckdb
 import pytest
 
 from panelforge import limits
-from panelforge.llm import queries
 from panelforge.llm.decontamination import drop_contaminated, find_contamination
 from panelforge.sources.tables import small_table
 from tests.llm.corpora import ASCII_LOWER, CLASHING, ODD_TEXTS, documents, edited, prose
@@ -20,7 +18,7 @@ ITEMS = "item_id long, text string"
 def corpus_and_items() -> tuple[list[tuple], list[tuple]]:
     choose = random.Random(5)
     items = [prose(choose, count) for count in (40, 40, 14, 13, 12, 5, 3)]
-    items += [items[0], "Rare-Pair", "één twee", "ha " * 20, "?!", "", None]
+    items += [items[0], "Rare-Pair", "één\u00a0twee", "ha " * 20, "?!", "", None]
     texts = [*ODD_TEXTS, "rare pair", "RARE", "ha " * 12, "ha " * 30, items[3].split(" ", 1)[1]]
     for item in items[:7] * 4:
         quoted = edited(choose, item, choose.randint(0, 1)).replace(" ", choose.choice([" ", ", "]))
@@ -57,7 +55,7 @@ def test_finds_every_occurrence_in_one_part_or_several(spark, set_conf, broadcas
 
 
 def test_the_filter_tells_rows_apart_that_have_no_id(spark):
-    rows = [(None, "clean"), (None, "clean"), (1, None), (None, "a quoted item"), (1, "quoted item")]
+    rows = [(None, "clean"), (None, "clean"), (1, None), (None, "quoted item"), (1, "quoted item")]
     items = small_table(spark, [(None, "Quoted item")], ITEMS)
     kept = drop_contaminated(documents(spark, rows), items).orderBy("doc_id")
     assert kept.collect() == [(*row, *CLASHING) for row in rows[:3]]
@@ -68,12 +66,3 @@ def test_empty_tables(spark):
     found = find_contamination(documents(spark, [(1, "a b")]), no_items)
     assert found.collect() == [(1, 2, 0, [], [], False)]
     assert find_contamination(documents(spark, []), items).collect() == []
-
-
-def test_the_query_equals_its_sql(spark, small_dir):
-    database = duckdb.connect()
-    for name in ("documents", "benchmark"):
-        database.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
-    expected = sorted(database.sql(queries.CONTAMINATION_SQL).fetchall())
-    assert any(row[-1] for row in expected)
-    assert sorted(queries.benchmark_contamination(spark, small_dir).collect()) == expected

@@ -45,7 +45,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
 def test_small_chunks_and_uneven_blocks_lose_no_link(spark, set_conf):
     set_conf(limits.SMALL_TABLE_ROWS.key, 0)
     rows = vectors(7)
-    found = link_embeddings(small_table(spark, rows, SCHEMA), 0.97, block_dimensions=3, chunk_rows=40)
+    table = small_table(spark, rows, SCHEMA)
+    found = link_embeddings(table, 0.97, block_dimensions=3, chunk_rows=40)
     assert sorted(found.collect()) == all_pairs(rows, 0.97)
 
 

@@ -32,7 +32,7 @@ def test_strings_hash_alike_only_if_equal_wherever_they_lie(strings):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("a \t\n\x0b\x0c\r\x1c\x85 ", max_size=12)))
+@given(st.lists(st.none() | st.text("a \t\n\x0b\x0c\r\x1c\x85\u00a0", max_size=12)))
 def test_words_end_at_ascii_white_space_only(texts):
     words, offsets = split_words(pa.array(texts, pa.string()))
     found = [words[start:stop].to_pylist() for start, stop in zip(offsets, offsets[1:])]

@@ -42,7 +42,8 @@ def test_counts_are_exact_and_context_helps_on_held_out_text(spark, set_conf, ta
     scored = score_documents(documents(spark, rows), F.col("doc_id") % 5 == 0, SMALL).collect()
 
     tokens = {doc_id: [*words_of(text), None] for doc_id, text in rows}
-    counts = Counter(t for doc_id, _ in rows if doc_id is None or doc_id % 5 for t in tokens[doc_id])
+    training = [doc_id for doc_id, _ in rows if doc_id is None or doc_id % 5]
+    counts = Counter(token for doc_id in training for token in tokens[doc_id])
     total = counts.total() + 0.1 * (len(counts) + 1)
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
     for row in scored:

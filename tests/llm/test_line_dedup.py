@@ -20,7 +20,8 @@ def corpus() -> list[tuple]:
     choose.shuffle(lines)
     long = prose(choose, 30_000)
     texts = ["\n".join(lines[start : start + 7]) for start in range(0, len(lines), 7)]
-    texts += [*ODD_TEXTS, "p q r s\np q r s t\nT s s r q P\np q r u", long, edited(choose, long, 50)]
+    texts += [*ODD_TEXTS, long, edited(choose, long, 50)]
+    texts.append("p q r s\np q r s t\nT s s r q P\np q r u")
     choose.shuffle(texts)
     return [(5 * place - 40, text) for place, text in enumerate(texts)]
 

@@ -1,4 +1,4 @@
-"""The pipeline on a made-up folder with one planted case for each stage, and the digest queries."""
+"""The pipeline on a made-up folder with one planted case for each stage."""
 
 from __future__ import annotations
 
@@ -8,27 +8,12 @@ import zlib
 from pathlib import Path
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from panelforge.llm import queries
 from panelforge.llm.tables import corpus_table
 from panelforge.llm.tokenizing import DEFAULT_TOKENIZER
-from panelforge.sources.tables import small_table
-from tests.llm.corpora import documents, edited, prose
-
-
-def write_folder(spark, folder: Path, rows: list, labels: list, items: list) -> str:
-    tables = {
-        "documents": documents(spark, rows),
-        "labels": small_table(spark, labels, "doc_id long, toxic int"),
-        "benchmark": small_table(spark, items, "item_id long, text string"),
-    }
-    for name, table in tables.items():
-        table.write.parquet(str(folder / f"{name}.parquet"))
-    return str(folder)
+from tests.llm.corpora import edited, prose, write_folder
 
 
 def test_each_stage_removes_its_case_and_clean_documents_arrive_whole(spark, tmp_path):
@@ -63,23 +48,3 @@ def test_every_stage_takes_empty_tables_and_keeps_the_columns(spark, tmp_path):
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert [result.count() for result in results] == [0] * 5
     assert [result.dtypes for result in results[:-1]] == [docs.dtypes] * 4
-
-
-def test_the_shard_manifest_describes_the_texts(spark, tmp_path):
-    folder = write_folder(spark, tmp_path, [(1, None), (2, "één")], [], [])
-    manifest = queries.uniform_shards(spark, folder).drop("shard").orderBy("doc_id").collect()
-    checksum = zlib.crc32("één".encode())
-    assert manifest == [(1, 8, 0, "rows", 0, None), (2, 13, checksum, "rows", 0, None)]
-
-
-@pytest.mark.parametrize(
-    "query, right",
-    [
-        (queries.quality_grades, "selected = (quality = 1)"),
-        (queries.toxicity_scores, "predicted = toxic"),
-    ],
-)
-def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir, query, right):
-    labels = corpus_table(spark, medium_dir, "labels")
-    held_out = query(spark, medium_dir).where("held_out").join(labels, "doc_id")
-    assert held_out.agg(F.avg(F.expr(right).cast("int"))).first()[0] > 0.92

@@ -22,7 +22,7 @@ from panelforge.llm.tokenizing import DEFAULT_TOKENIZER, Encoder
 from panelforge.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*" \n\t\x1c\x85  　a1é—<'.😀", " ", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\u00a0\u2003\u3000a1é—<'.😀", " ", "  ", "'s", "the", "<|endoftext|>"]
 
 
 def definition(name: str = DEFAULT_TOKENIZER) -> str:
