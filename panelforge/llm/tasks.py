@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,11 @@ GROUP_BYTES = limits.Limit("spark.panelforge.groupBytes", 8 * 1024 * 1024)
 # Bytes of text that are worked on at a time, few enough for the arrays to stay in the CPU's cache.
 PORTION_BYTES = 1024 * 1024
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored, its shuffle files are freed as it ends and its Arrow batches stay small.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 
 # Takes a batch and yields results, each a mapping from the names of a schema to arrays.
 Kernel = Callable[[pa.RecordBatch], Iterable[dict]]
@@ -49,12 +54,11 @@ def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 def _write(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as undo:
+        for key, value in STEP_SETTINGS.items():
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
         frame.write.parquet(folder, mode="append")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -115,6 +119,8 @@ def map_batches(frame: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     def run(batches):
         for batch in batches:
             yield from _batches(kernel(batch), layout)
+        # The worker outlives the task, and would hold on to its peak while the JVM needs the room.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
