@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelforge.llm.arrays import numbers, offsets_of, pack, ranges, unpack
+from panelforge.llm.arrays import numbers, offsets_of, owners, pack, ranges, run_starts, unpack
 from panelforge.llm.words import split_lines, split_words
 
 # Longer stretches without a full stop are cut into sentences of this many words.
@@ -21,7 +21,8 @@ class Sentences:
     ``text_offsets`` bound the texts among the sentences.
 
     Words are put in lower case and lose all but their letters and digits, and three or more single
-    characters in a row are read as one word.
+    characters in a row are read as one word. A sentence is the set of its words, so repeating a
+    harmless word adds nothing.
     """
 
     def __init__(self, texts: pa.Array):
@@ -31,7 +32,7 @@ class Sentences:
         spellings, token = tokens.dictionary.cast(pa.string()), numbers(tokens.indices)
         bare = pc.replace_substring_regex(pc.utf8_lower(spellings), r"[^\pL\pM\pN]+", "")
         words = pc.binary_join_element_wise(BEGIN, bare, END, "").dictionary_encode()
-        self.vocabulary, self.words = words.dictionary, numbers(words.indices)[token]
+        self.vocabulary = words.dictionary
 
         closes = numbers(pc.match_substring_regex(spellings, r"[.!?]$"))
         opens = np.append(True, closes[token])
@@ -39,8 +40,13 @@ class Sentences:
         bounds = np.flatnonzero(opens)
         cuts = (np.diff(bounds) - 1) // SENTENCE_WORDS
         opens[np.repeat(bounds[:-1], cuts) + SENTENCE_WORDS * ranges(1, cuts)] = True
-        self.offsets = np.flatnonzero(opens)
-        self.text_offsets = np.searchsorted(self.offsets, token_offsets[line_offsets])
+        bounds = np.flatnonzero(opens)
+        self.text_offsets = np.searchsorted(bounds, token_offsets[line_offsets])
+
+        pairs = np.sort(owners(bounds) << 32 | numbers(words.indices)[token])
+        pairs = pairs[run_starts(pairs)]
+        self.words = pairs.astype(np.int32)
+        self.offsets = np.searchsorted(pairs, np.arange(len(bounds)) << 32)
 
     def words_of(self, sentence: int) -> pa.Array:
         """The words of one sentence."""

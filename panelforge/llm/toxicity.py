@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from panelforge.llm.arrays import numbers, offsets_of, owners, portions, row_sums, run_starts
+from panelforge.llm.arrays import numbers, offsets_of, portions, row_sums
 from panelforge.llm.fitting import labelled_sample, minimise, sigmoid
 from panelforge.llm.frames import carried, restored
+from panelforge.llm.landmarks import STRONG_EVIDENCE, marked_stems
 from panelforge.llm.sentences import BEGIN, END, Sentences
 from panelforge.llm.string_kernel import LandmarkKernel
 from panelforge.llm.tasks import map_texts, spread
@@ -40,15 +41,6 @@ THRESHOLD = 0.3
 # Within this much text, the kernel is computed once for each distinct word.
 SHARED_BYTES = 12 * 1024 * 1024
 
-# Landmarks are chosen among the first so many characters of words; the last stands for whole words.
-STEM_LENGTHS = (4, 5, 6, 7, 32)
-
-# The G statistic that a landmark's link with the label must reach (p of about 0.001).
-MIN_EVIDENCE = 10.0
-
-# With this much, the stem alone counts as a toxic sentence, even if it is never a text's worst.
-CERTAIN_EVIDENCE = 30.0
-
 # Disguised copies of each toxic sentence that are added to the training rows.
 DISGUISES = 3
 
@@ -100,7 +92,7 @@ def fit_toxicity(
         toxic = (F.col("label") > 0).alias("toxic")
         sample = spread(sample).select("draw", toxic, F.make_valid_utf8("text").alias("text"))
         share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-        stems = _marked_stems(sample, share, landmarks // 2)
+        stems = marked_stems(sample, share, landmarks // 2)
         if not stems:
             share = np.clip(share, 1e-9, 1 - 1e-9)
             return ToxicityModel([], np.zeros(0), shift=np.log(share / (1 - share)))
@@ -112,7 +104,8 @@ def _alternate(
 ) -> ToxicityModel:
     """Pick each text's worst sentence and fit the machine on those, in turns; then calibrate."""
     model, clean = ToxicityModel(list(stems), np.sqrt(list(stems.values()))), set()
-    certain = [(stem,) for stem, evidence in stems.items() if evidence >= CERTAIN_EVIDENCE]
+    # A stem with strong evidence counts as a toxic sentence, even if it is no text's worst.
+    certain = [(stem,) for stem, evidence in stems.items() if evidence >= STRONG_EVIDENCE]
     for _ in range(rounds):
         is_toxic, _, worst = find_worst(model)
         clean.update(compress(worst, ~is_toxic))
@@ -150,57 +143,6 @@ def _with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return spread(docs).select(*carried(docs), score(text).alias("score"))
 
 
-def _stem_counts(texts: pa.Array, toxic: np.ndarray) -> Iterator[dict]:
-    """How many of the texts, and how many of the toxic ones, have a word with each stem."""
-    sentences = Sentences(texts)
-    text = owners(sentences.offsets[sentences.text_offsets])
-    length = numbers(pc.utf8_length(sentences.vocabulary)) - len(BEGIN)
-    for shorter, limit in zip((0, *STEM_LENGTHS), STEM_LENGTHS):
-        stems = pc.utf8_slice_codeunits(sentences.vocabulary, 0, len(BEGIN) + limit)
-        stems, new = stems.dictionary_encode(), (length > shorter)[sentences.words]
-        pairs = np.sort(text[new] << 32 | numbers(stems.indices)[sentences.words[new]])
-        holder, stem = np.divmod(pairs[run_starts(pairs)], 2**32)
-        held, in_toxic = np.bincount(stem), np.bincount(stem, toxic[holder])
-        seen = np.flatnonzero(held)
-        yield {"stem": stems.dictionary.take(seen), "all": held[seen], "toxic": in_toxic[seen]}
-
-
-def _marked_stems(sample: DataFrame, share: float, count: int) -> dict[str, float]:
-    """The stems that occur mostly in toxic texts, by their G statistic against the usual share."""
-    if not 0 < share < 1:
-        return {}
-    counts = map_texts(
-        sample,
-        lambda batch: _stem_counts(batch["text"], numbers(batch["toxic"])),
-        "stem string, all long, toxic double",
-        limit=SHARED_BYTES // 2,
-    )
-    held, toxic = F.sum("all"), F.sum("toxic")
-    evidence = 2 * sum(
-        F.coalesce(seen * F.log(seen / (held * usual)), F.lit(0.0))
-        for seen, usual in ((toxic, share), (held - toxic, 1 - share))
-    )
-    marked = (
-        counts.groupBy("stem")
-        .agg(evidence.alias("evidence"), (toxic / held).alias("share"))
-        .where((F.col("share") > (1 + share) / 2) & (F.col("evidence") >= MIN_EVIDENCE))
-        .orderBy(F.desc("evidence"), "stem")
-        .limit(count * len(STEM_LENGTHS))
-        .collect()
-    )
-    return _unrelated_stems({row.stem: row.evidence for row in marked}, count)
-
-
-def _unrelated_stems(evidence: dict[str, float], count: int) -> dict[str, float]:
-    """The best stems of which none begins with another; of equally good ones, the longest."""
-    chosen = {}
-    for stem in sorted(evidence, key=lambda stem: (-evidence[stem], -len(stem), stem)):
-        related = any(stem.startswith(other) or other.startswith(stem) for other in chosen)
-        if len(chosen) < count and not related:
-            chosen[stem] = evidence[stem]
-    return chosen
-
-
 def _disguised(model: ToxicityModel, sentences: list[tuple]) -> Iterator[tuple]:
     """Copies of the sentences with a letter inserted into the worst word, to learn that too."""
     choose, kernel = random.Random(0), LandmarkKernel(model.landmarks)

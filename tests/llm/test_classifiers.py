@@ -11,11 +11,12 @@ import pyarrow as pa
 import pytest
 
 from panelforge.llm import string_kernel
+from panelforge.llm.landmarks import count_stems, independent_stems
 from panelforge.llm.quality import fit_quality, grade_documents
 from panelforge.llm.sentences import Sentences
 from panelforge.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from panelforge.sources.tables import small_table
-from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose
+from tests.llm.corpora import CLASHING, ODD_TEXTS, VOCABULARY, documents, edited, prose
 
 # Insults and spam words made up for these tests.
 INSULTS = ["grumpwit", "dolthead", "snarfle"]
@@ -95,6 +96,18 @@ def test_held_out_insults_are_caught_also_in_disguise(spark, toxicity_model):
     assert sorted(kept.collect()) == [(*row, *CLASHING) for row in enumerate(clean)]
 
 
+def test_near_copies_of_a_toxic_text_do_not_mark_its_harmless_words():
+    choose = random.Random(3)
+    copied = " ".join(choose.sample(VOCABULARY, 80))
+    toxic = [f"{edited(choose, copied, 2)} grumpwit" for _ in range(30)]
+    toxic += [paragraph(choose, "grumpwit dolthead") for _ in range(12)]
+    texts = toxic + [paragraph(choose) for _ in range(378)]
+    draws = np.arange(len(texts))
+    counts = count_stems(pa.record_batch({"text": texts, "toxic": draws < 42, "draw": draws}))
+    rows = [tuple(row.values()) for part in counts for row in pa.table(part).to_pylist()]
+    assert list(independent_stems(rows, 0.1, 100)) == ["^^grumpwit$", "^^dolthead$"]
+
+
 def test_odd_rows_are_scored_as_harmless(spark, toxicity_model):
     docs = documents(spark, ODD_ROWS, partitions=12)
     scored = score_toxicity(docs, toxicity_model)
@@ -104,9 +117,9 @@ def test_odd_rows_are_scored_as_harmless(spark, toxicity_model):
 
 
 def test_sentences_end_at_stops_line_ends_and_the_length_limit():
-    sentences = Sentences(pa.array(["A b. C-d!\nx y z ok", "", "ab " * 33]))
+    sentences = Sentences(pa.array(["Ab ab b. C-d!\nx y z ok", "", " ".join(VOCABULARY[:33])]))
     found = [sentences.words_of(number).to_pylist() for number in range(5)]
-    assert found[:3] == [["^^a$", "^^b$"], ["^^cd$"], ["^^xyz$", "^^ok$"]]
+    assert found[:3] == [["^^ab$", "^^b$"], ["^^cd$"], ["^^xyz$", "^^ok$"]]
     assert [len(words) for words in found[3:]] == [32, 1]
     assert sentences.text_offsets.tolist() == [0, 3, 3, 5]
 
