@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -34,6 +36,16 @@ def table(data_dir) -> pd.DataFrame:
     return run_sql(FEATURE_TABLE_SQL, data_dir).to_pandas().fillna(-1)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def one_table_and_fit(spark, data_dir):
+    """Fits are repeatable, so the queries that start with the same one share it here."""
+    features = models._stored_features(spark, data_dir)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(models, "_stored_features", lambda *_: features)
+        patch.setattr(models, "fit_with_early_stopping", cache(models.fit_with_early_stopping))
+        yield
+
+
 def error_of_the_mean(table: pd.DataFrame, month: int = 33) -> float:
     guess = table[table[MONTH] < month][TARGET].mean()
     return np.sqrt(((table[table[MONTH] == month][TARGET] - guess) ** 2).mean())
@@ -66,6 +78,21 @@ def test_shuffling_an_items_past_sales_hurts_most(spark, data_dir, table):
     assert errors["rmse_increase"][MONTH] == pytest.approx(0, abs=1e-12)
 
 
+def test_segment_errors_are_those_of_the_validation_predictions(spark, data_dir):
+    predicted = models.validation_predictions(spark, data_dir).toPandas()
+    squares = (predicted[TARGET] - predicted["prediction"]) ** 2
+    segments = models.validation_errors_by_segment(spark, data_dir).toPandas()
+    totals = (segments["row_count"] * segments["rmse"] ** 2).groupby(segments["segment_kind"]).sum()
+    assert list(totals) == pytest.approx([squares.sum()] * 4)
+
+
+def test_each_exported_tree_has_all_rows_and_26_features(spark, data_dir, table):
+    roots = models.export_model_trees(spark, data_dir).where("node_no = 1").collect()
+    expected = {((table[MONTH] < 33).sum(), 26)}
+    assert {(root.train_rows, len(root.drawn_features)) for root in roots} == expected
+    assert sum(not root.in_best for root in roots) == 10
+
+
 def test_forecasts_keep_the_listed_shops_and_follow_popularity(spark, data_dir):
     forecasts = models.forecast_score_pairs(spark, data_dir).toPandas()
     listed = pd.read_parquet(f"{data_dir}/score_pairs.parquet")
