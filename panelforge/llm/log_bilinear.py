@@ -1,4 +1,4 @@
-"""A log-bilinear trigram model over a fixed set of symbols, trained by noise-contrastive estimation.
+"""A log-bilinear trigram model over fixed symbols, trained by noise-contrastive estimation.
 
 The two preceding symbols' vectors, each through the matrix of its position, add up to a predicted
 vector. A symbol's logit is that vector's product with its output vector, plus its bias (Mnih and
@@ -79,7 +79,7 @@ class LogBilinear:
         return replace(self, state=state)
 
     def log_normalisers(self) -> np.ndarray:
-        """For every context of two symbols, the logarithm of the sum of exp(logit) over all symbols.
+        """For every context of two symbols, the logarithm of the sum of all symbols' exp(logit).
 
         A logit is a sum of one term per position, so these sums form a product of two matrices.
         """
@@ -100,7 +100,7 @@ class LogBilinear:
         return table
 
     def log_lifts(self, trigrams: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each last symbol's normalised probability over its unigram one."""
+        """The logarithm of each last symbol's normalised probability over its unigram one."""
         own = self.parameters(self.state[0])
         far, near, symbol = trigrams.T
         context = own.inputs.take(trigrams[:, :2], axis=0).reshape(-1, 2 * self.dimensions)
@@ -129,8 +129,8 @@ def add_contrast_gradient(
     on_false = sigmoid(by_group @ false.mT + biases[noise][:, None])
     on_predicted = on_true * true + (on_false @ false).reshape(predicted.shape)
 
-    np.add.at(slopes.biases, symbol, on_true[:, 0])
-    np.add.at(slopes.biases, noise.ravel(), on_false.sum(axis=1).ravel())
+    _add_rows(slopes.biases[:, None], symbol, on_true)
+    _add_rows(slopes.biases[:, None], noise, on_false.sum(axis=1))
     _add_rows(slopes.outputs, symbol, on_true * predicted)
     _add_rows(slopes.outputs, noise, on_false.mT @ by_group)
     _add_rows(slopes.inputs, trigrams[:, :2], on_predicted @ own.positions.T)
@@ -138,6 +138,7 @@ def add_contrast_gradient(
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``np.add.at`` is many times faster on a flat array than on the rows of a matrix."""
+    """``np.add.at`` is fast only on flat arrays with NumPy's own dtype, not an unpickled copy."""
     cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    kind = table.dtype.type
+    np.add.at(table.reshape(-1).view(kind), cells.ravel(), values.ravel().view(kind))
