@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from panelforge import Boosting, Config
 from panelforge.columns import ITEM, MONTH, SHOP, TARGET
+from panelforge.model import evaluation
+from panelforge.plans import modelling
 from panelforge.queries import models
 from panelforge.queries.features import FEATURE_TABLE_SQL
 from tests.comparing import run_sql
@@ -46,6 +49,14 @@ def one_table_and_fit(spark, data_dir):
         yield
 
 
+@pytest.fixture
+def short_fits(monkeypatch):
+    """The queries that fit many models must meet their marks with few trees in each."""
+    config = Config(boosting=Boosting(max_rounds=6))
+    for module, name in ((evaluation, "backtest"), (modelling, "write_selection")):
+        monkeypatch.setattr(module, name, partial(getattr(module, name), config=config))
+
+
 def error_of_the_mean(table: pd.DataFrame, month: int = 33) -> float:
     guess = table[table[MONTH] < month][TARGET].mean()
     return np.sqrt(((table[table[MONTH] == month][TARGET] - guess) ** 2).mean())
@@ -100,7 +111,7 @@ def test_forecasts_keep_the_listed_shops_and_follow_popularity(spark, data_dir):
     assert forecasts["forecast"].corr(forecasts[ITEM].map(POPULARITY)) > 0.9
 
 
-def test_the_gain_holds_in_each_of_the_last_three_months(spark, data_dir, table):
+def test_the_gain_holds_in_each_of_the_last_three_months(spark, data_dir, table, short_fits):
     rows = sorted(models.rolling_backtest(spark, data_dir).collect())
     assert [row.valid_month for row in rows] == [31, 32, 33]
     for month, train_rows, valid_rows, baseline_rmse, model_rmse in rows:
@@ -110,7 +121,7 @@ def test_the_gain_holds_in_each_of_the_last_three_months(spark, data_dir, table)
         assert model_rmse < baseline_rmse
 
 
-def test_the_selected_features_beat_the_mean(spark, data_dir, table):
+def test_the_selected_features_beat_the_mean(spark, data_dir, table, short_fits):
     trials = models.select_features(spark, data_dir).toPandas()
     assert trials.groupby("feature_count").size().to_dict() == {4: 4, 8: 8, 16: 16, 32: 32}
     assert trials[trials["chosen"]]["valid_rmse"].max() < 0.95 * error_of_the_mean(table)
