@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from panelforge.llm.arrays import numbers, pack_rows, unpack_rows
 from panelforge.llm.components import TALLIES, Tally, label_items, merge_copies
 from panelforge.llm.tasks import map_batches, map_groups, shuffle_partitions, store, stored_result
+from panelforge.llm.tiles import tiled_join
 from panelforge.operators.ordering import number_rows
 
 # Rotated coordinates are rounded to whole multiples of 1 / SCALE. Block distances are then exact in
@@ -136,9 +137,9 @@ class SubspaceJoin:
         """The chunks of one space and block, ``left`` not after ``right``, that are in range."""
         same = [*SPACE, "blocks"]
         axes = [F.col("point")[axis] for axis in range(self.width)]
-        boxes = points.groupBy(*same, "chunk").agg(
-            F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
-        )
+        low, high = F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
+        boxes = points.groupBy(*same, "chunk").agg(low.alias("low"), high.alias("high"))
+        boxes = store(boxes, "boxes")
         left, right = (boxes.toDF(*same, s, f"{s}_low", f"{s}_high") for s in ("left", "right"))
         gaps = [
             F.greatest(
@@ -150,7 +151,8 @@ class SubspaceJoin:
         ]
         in_range = sum(gap * gap for gap in gaps) <= self.budget(F.col("blocks"))
         ordered = F.col("left") <= F.col("right")
-        return left.join(right, same).where(ordered & in_range).select(*SPACE, "left", "right")
+        pairs = tiled_join(left, right, same).where(ordered & in_range)
+        return pairs.select(*SPACE, "left", "right")
 
     def compare(self, tile: pa.RecordBatch) -> Iterator[dict]:
         """Range-join two chunks, or one with itself, in one block, and verify the candidates."""

@@ -3,7 +3,8 @@
 ``line_index`` merges repeated lines and applies the prefix, positional and length filters. The
 pairs that remain are verified here on the words themselves. A line needs only one earlier match to
 go, so each first tries one of the earliest lines of its lists; that settles a large group of near
-copies with one comparison per line, and only the unsettled lines meet all their candidates.
+copies with one comparison per line, and only the unsettled lines meet all their candidates. Long
+lists are joined in tiles, so that even a word in every prefix is shared out among the tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from panelforge.llm.frames import ascii_lower, carried, carried_column, id_and_t
 from panelforge.llm.line_index import BITMAP, distinct_lines, screened_entries
 from panelforge.llm.set_bounds import exact_ratio
 from panelforge.llm.tasks import spread, store, stored_result
+from panelforge.llm.tiles import tiled_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -119,17 +121,17 @@ def _likeliest_partners(entries: DataFrame, ratio: tuple[int, int]) -> DataFrame
 
 def _partners(probes: DataFrame, entries: DataFrame, ratio: tuple[int, int]) -> DataFrame:
     """Each probe's line with the earlier lines of its list that pass the filters."""
-    earlier = entries.toDF(*[f"earlier_{name}" for name in entries.columns])
+    earlier = entries.toDF(*[n if n == "word" else f"earlier_{n}" for n in entries.columns])
     size, earlier_size = F.col("size").cast("long"), F.col("earlier_size")
     differing = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"earlier_{b}"))) for b in BITMAP)
-    passes = [
-        F.col("word") == F.col("earlier_word"),
-        F.struct(*EARLIER) < F.struct(*LINE),
-        (size <= F.col("earlier_reach")) & (earlier_size <= F.col("reach")),
-        differing * sum(ratio) <= (ratio[1] - ratio[0]) * (size + earlier_size),
-    ]
+    passes = (
+        (size <= F.col("earlier_reach"))
+        & (earlier_size <= F.col("reach"))
+        & (differing * sum(ratio) <= (ratio[1] - ratio[0]) * (size + earlier_size))
+        & (F.struct(*EARLIER) < F.struct(*LINE))
+    )
     distance = (differing / (size + earlier_size)).alias("distance")
-    return probes.join(earlier, passes).select(*LINE, *EARLIER, distance)
+    return tiled_join(probes, earlier, ["word"]).where(passes).select(*LINE, *EARLIER, distance)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, ratio: tuple[int, int]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from panelforge import limits
 from panelforge.llm.tasks import GROUP_BYTES
+from panelforge.llm.tiles import TILE_ROWS
 
 
 @pytest.fixture
@@ -14,3 +15,4 @@ def tiny_tasks(set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf(limits.TASK_ROWS.key, 50)
     set_conf(GROUP_BYTES.key, 20_000)
+    set_conf(TILE_ROWS.key, 25)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelforge import limits
 from panelforge.llm.embedding_dedup import link_embeddings
+from panelforge.llm.tiles import TILE_ROWS
 from panelforge.sources.tables import small_table
 from tests.llm.corpora import CLASHING, components
 
@@ -44,6 +45,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
 
 def test_small_chunks_and_uneven_blocks_lose_no_link(spark, set_conf):
     set_conf(limits.SMALL_TABLE_ROWS.key, 0)
+    set_conf(TILE_ROWS.key, 3)
     rows = vectors(7)
     table = small_table(spark, rows, SCHEMA)
     found = link_embeddings(table, 0.97, block_dimensions=3, chunk_rows=40)
