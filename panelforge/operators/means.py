@@ -27,7 +27,7 @@ from panelforge.operators.grains import (
     roll_up,
 )
 from panelforge.operators.grid import ITEM_KEY
-from panelforge.operators.joins import row_bytes
+from panelforge.operators.joins import lookup_in, row_bytes
 from panelforge.operators.lags import calendar_lags, lag_name
 from panelforge.operators.monthly import in_history
 from panelforge.operators.panel import Lookup, Panel, attach
@@ -57,7 +57,8 @@ def add_mean_lags(panel: Panel, names: Sequence[str] = tuple(GRAINS)) -> Panel:
         panel = panel.with_lookups(_item_city_means(panel).lagged(1, [ITEM_CITY_MEAN.column]))
     if by_category := [grain for grain in grains if grain in CATEGORY_GRAINS]:
         columns = [grain.column for grain in by_category]
-        panel = panel.with_lookups(_category_means(panel, by_category).lagged(1, columns))
+        means = _category_means(panel, by_category).lagged(1, columns)
+        panel = _with_salted_lookup(panel, means) if means.skewed else panel.with_lookups(means)
 
     earlier_rows = panel.earlier_rows()
     had_row = {k: earlier_rows.contains(k) for k in {1, *config.lags}}
@@ -184,7 +185,33 @@ def _category_means(panel: Panel, grains: Sequence[Grain]) -> Lookup:
     if few:
         blocks = blocks.repartition(spark.sparkContext.defaultParallelism, MONTH)
     means = _add_group_means(blocks, keys, grains, few).select(*columns)
-    return Lookup(means.hint("broadcast" if few else "merge"), [MONTH, *keys])
+    return Lookup(F.broadcast(means) if few else means, [MONTH, *keys], skewed=not few)
+
+
+def _with_salted_lookup(panel: Panel, means: Lookup) -> Panel:
+    """Add a lookup by category, with each large category's items dealt over several tasks.
+
+    The sizes come from the item axis and the salt from the item's id. So no panel row is made just
+    to be counted, and a later filter on the month still reaches the axes.
+    """
+    shops = 1 if SHOP in means.keys else max(1, panel.grid.shop_months // panel.config.score_month)
+    task_items = max(1, limits.TASK_ROWS.of(means.table.sparkSession) // shops)
+    large = (
+        panel.totals[ITEM]
+        .groupBy(MONTH, CATEGORY)
+        .count()
+        .groupBy(CATEGORY)
+        .agg(F.ceil(F.max("count") / task_items).alias("salts"))
+        .where(F.col("salts") > 1)
+    )
+    with_salts = lookup_in(materialize(large, "large-categories"), [CATEGORY])
+    salt, salts = f"category_salt_{len(panel.lookups)}", F.coalesce("salts", F.lit(1))
+    # Items without a category match nothing, so they may go anywhere.
+    own = F.when(F.isnull(CATEGORY), F.col(ITEM)).otherwise(F.pmod(F.xxhash64(ITEM), salts))
+    items = with_salts(panel.axes[ITEM]).withColumn(salt, own).drop("salts")
+    copies = with_salts(means.table).withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = Lookup(copies.drop("salts").hint("merge"), [*means.keys, salt])
+    return panel.with_axis(ITEM, items).with_lookups(salted)
 
 
 def _blocks(panel: Panel, shop_keys: Sequence[str]) -> DataFrame:

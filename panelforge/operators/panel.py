@@ -40,24 +40,32 @@ WIDE_ROW_FEATURES = 16
 
 
 class Lookup(NamedTuple):
-    """A table with one row per key, to be left-joined to the panel's rows."""
+    """A table with one row per key, to be left-joined to the panel's rows.
+
+    It is ``skewed`` if the rows must be shuffled to it and a single key may hold many of them.
+    """
 
     table: DataFrame
     keys: Sequence[str]
+    skewed: bool = False
 
     def lagged(self, lag: int, columns: Sequence[str]) -> Lookup:
         """The lookup that gives a row these columns' values of ``lag`` months earlier."""
         renamed = [f"{column} AS {lag_name(column, lag)}" for column in columns]
         others = [key for key in self.keys if key != MONTH]
         shifted = self.table.selectExpr(f"{MONTH} + {lag} AS {MONTH}", *others, *renamed)
-        return Lookup(shifted, self.keys)
+        return self._replace(table=shifted)
 
 
 def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """The rows with each table's other columns, which are null where it has no such key."""
-    for table, keys in lookups:
-        rows = rows.join(table, list(keys), "left")
-    return rows
+    joined = rows
+    for table, keys, skewed in lookups:
+        if skewed:
+            joined = salted_join(joined, table, keys, "left", key_source=rows)
+        else:
+            joined = joined.join(table, list(keys), "left")
+    return joined
 
 
 @dataclass(frozen=True)

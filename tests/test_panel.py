@@ -23,6 +23,7 @@ from panelforge.operators.trends import (
     add_trend,
     monthly_deltas,
 )
+from panelforge.queries.lags import CATEGORY_MEAN_LAGS_SQL, category_mean_lags
 from panelforge.queries.recency import PAIR_LAST_SALE_GAP_SQL, pair_last_sale_gap
 from panelforge.sources import schemas
 from panelforge.sources.tables import load_table, small_table
@@ -140,6 +141,15 @@ def test_a_pair_listed_very_often_keeps_every_row(spark, awkward_dir, set_conf):
     assert_same_rows(pair_last_sale_gap(spark, awkward_dir), expected)
 
 
+def test_a_large_category_is_shared_among_tasks(spark, awkward_dir, set_conf, capsys):
+    set_conf(limits.BROADCAST_BYTES.key, 2000)
+    set_conf(limits.TASK_ROWS.key, 10)
+    lagged = category_mean_lags(spark, awkward_dir)
+    lagged.explain()
+    assert re.search(r"hashpartitioning\([^\n]*category_salt", capsys.readouterr().out)
+    assert_same_rows(lagged, run_sql(CATEGORY_MEAN_LAGS_SQL, awkward_dir))
+
+
 @pytest.fixture(scope="module")
 def features(spark, small_dir):
     return build_features(InputPaths(small_dir).read(spark), replace(Config(), lags=(1, 4)))
