@@ -62,13 +62,15 @@ def salted_join(
     on: Sequence[str],
     how: str,
     key_source: DataFrame | None = None,
+    count_column: str | None = None,
 ) -> DataFrame:
     """Shuffle-join, spreading each hot key of ``many`` over as many tasks as its rows call for.
 
     ``how`` is ``inner`` or ``left``. Only the hot keys' rows of ``one`` are copied, once per salt.
+    If the keys have been counted before, pass those counts as ``key_source`` and ``count_column``.
     """
     on = list(on)
-    hot = _hot_keys(many if key_source is None else key_source, on)
+    hot = _hot_keys(many if key_source is None else key_source, on, count_column)
     if hot.isEmpty():
         return many.join(one.hint("merge"), on, how)
 
@@ -85,8 +87,9 @@ def salted_join(
     return many.join(one.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: list[str], count_column: str | None) -> DataFrame:
     task_rows = limits.TASK_ROWS.of(rows.sparkSession)
-    salts = rows.groupBy(*on).agg(F.ceil(F.count("*") / task_rows).alias("_salts"))
+    key_rows = F.sum(count_column) if count_column else F.count("*")
+    salts = rows.groupBy(*on).agg(F.ceil(key_rows / task_rows).alias("_salts"))
     hottest = salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
     return materialize(hottest, "hot-keys")
