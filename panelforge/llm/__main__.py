@@ -14,7 +14,8 @@ from panelforge.sources.tables import write_parquet
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and write the query's result as Parquet."""
     functions = inspect.getmembers(queries, inspect.isfunction)
-    known = {name: query for name, query in functions if query.__module__ == queries.__name__}
+    own = {name: query for name, query in functions if query.__module__ == queries.__name__}
+    known = {name: query for name, query in own.items() if not name.startswith("_")}
     parser = argparse.ArgumentParser(prog="panelforge.llm")
     parser.add_argument("query", choices=known)
     parser.add_argument("--data", required=True, help="folder that holds the tables")

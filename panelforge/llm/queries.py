@@ -13,10 +13,14 @@ from panelforge.llm.frames import in_fold
 from panelforge.llm.jaccard_join import jaccard_join
 from panelforge.llm.language_model import score_documents
 from panelforge.llm.line_dedup import drop_similar_lines
+from panelforge.llm.neighbours import find_neighbours
 from panelforge.llm.packing import cut_into_pieces, place_pieces
+from panelforge.llm.periodic_runs import collapse_runs
 from panelforge.llm.quality import fit_quality, grade_documents
 from panelforge.llm.sharding import shuffle_into_shards
 from panelforge.llm.tables import corpus_table
+from panelforge.llm.tasks import stored_result
+from panelforge.llm.token_alignment import align_tokens, group_digests
 from panelforge.llm.token_counts import length_histogram
 from panelforge.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
@@ -182,3 +186,35 @@ SELECT doc_id, len(shingles) AS n_shingles, coalesce(root, doc_id) AS component_
     coalesce(n_links, 0) AS n_links, component_id = doc_id AS kept
 FROM sets LEFT JOIN linked ON id = doc_id
 """
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's loops of four periods or more, and its words with those loops collapsed."""
+    return collapse_runs(corpus_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return find_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are."""
+    return _alignment_report(corpus_table(spark, data_dir, "documents"))
+
+
+@stored_result
+def _alignment_report(docs: DataFrame) -> DataFrame:
+    aligned = align_tokens(docs)
+    agreement = aligned.agreement(aligned.link_counts())
+    return aligned.table.select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        # No token is empty, so each group ends in exactly one link.
+        F.col("n_groups").alias("n_links"),
+        *[agreement[name].alias(name) for name in ("n_best", "count_sum")],
+        group_digests(aligned).alias("groups_sha256"),
+    )
