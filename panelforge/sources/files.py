@@ -23,6 +23,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme and from the root."""
+    store, location = _resolve(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether the path is the folder or leads into it, however the two are written."""
+    return join(qualified(spark, path), "").startswith(join(qualified(spark, folder), ""))
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When a file was last written, in milliseconds; None if it is absent."""
     store, location = _resolve(spark, path)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -39,6 +41,17 @@ CATEGORIES = schema_of(item_category_id=LONG, item_category_name=STRING)
 
 CSV_LINES = schema_of(file_name=STRING, line_no=LONG, line_text=STRING)
 ORDERS = schema_of(o_custkey=LONG, o_orderdate=TimestampNTZType())
+MODEL_NODES = schema_of(
+    tree_no=LONG,
+    node_no=LONG,
+    feature=STRING,
+    threshold=DOUBLE,
+    leaf_value=DOUBLE,
+    train_rows=LONG,
+    drawn_features=ArrayType(STRING),
+    base_value=DOUBLE,
+    in_best=BooleanType(),
+)
 
 # Each table's schema under the name that it has in a data folder.
 BY_TABLE = {
@@ -53,6 +66,7 @@ BY_TABLE = {
     "shop_csv_lines": CSV_LINES,
     "category_csv_lines": CSV_LINES,
     "orders": ORDERS,
+    "model_nodes": MODEL_NODES,
 }
 
 

@@ -15,7 +15,7 @@ from panelforge.functions.csv_fields import MISSING_MARKS
 from panelforge.session import in_parallel
 from panelforge.sources import files, schemas
 from panelforge.sources.csv_files import read_csv
-from panelforge.sources.schemas import MissingColumnsError
+from panelforge.sources.parquet_files import check_columns
 
 # RFC 4180 doubles a quote inside a field, where Spark's default is a backslash.
 CSV_DIALECT = {"header": True, "escape": '"'}
@@ -54,10 +54,10 @@ def read_table(
 ) -> DataFrame:
     """Read Parquet or headed CSV, from a file or a folder.
 
-    Columns are found by name, whatever their order or case, and cast to the declared types. The
-    undeclared ones are dropped unless ``keep_others`` is set. CSV is read by the strict rules of
-    ``read_csv``. Without a schema, all columns are kept and CSV types are inferred, which costs a
-    pass over the files.
+    Columns are found by name, whatever their order or case, and cast to the declared types. A file
+    that lacks one is named in an error. The undeclared ones are dropped unless ``keep_others`` is
+    set. CSV is read by the strict rules of ``read_csv``. Without a schema, all columns are kept and
+    CSV types are inferred, which costs a pass over the files.
     """
     path = str(path)
     if _is_csv(spark, path):
@@ -70,12 +70,8 @@ def read_table(
     if schema is None:
         return stored
 
+    check_columns(stored, path, schema)
     found = {field.name.lower(): field for field in stored.schema}
-    absent = [field.name for field in schema if field.name.lower() not in found]
-    if absent:
-        raise MissingColumnsError(
-            f"{path} lacks the column(s) {', '.join(absent)}; it has {', '.join(stored.columns)}"
-        )
     declared = [_conform(found.pop(field.name.lower()), field) for field in schema]
     others = [_column(field) for field in found.values()] if keep_others else []
     return stored.select(*declared, *others)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from panelforge import limits
 from panelforge.sources import files, schemas
+from panelforge.sources.parquet_files import ABSENT
 from panelforge.sources.scratch import scratch_folder, scratch_scope
 
 TABLE = "table"
@@ -20,15 +21,6 @@ CHECKPOINT = "checkpoint"
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Values that no sale has. The Parquet reader is told to fill them in for a column that a file
-# lacks, where it would otherwise give nulls that pass for missing values.
-ABSENT = {
-    "bigint": "-9123456789012345678L",
-    "double": "-1.23456789E-300D",
-    "date": "DATE '9876-05-04'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
-}
-
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw sales in a feed folder, as a stream with the declared schema.

@@ -21,6 +21,11 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan, as a tree of text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ by rounding."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

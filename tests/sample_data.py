@@ -65,6 +65,38 @@ def awkward_sales() -> list[tuple]:
     return rows
 
 
+def awkward_nodes() -> list[tuple]:
+    """A stored model whose trees are incomplete, damaged or unused in every way."""
+    trees = {
+        1: [
+            (1, "shop_id", 5.0, None, 60),
+            (2, "type_code", -1.0, 9.0, 10),
+            (3, "item_id", 41207.0, None, 50),
+            *[(4, None, None, -3.0, 1), (5, None, None, 0.5, 9)],
+            *[(6, None, None, 0.25, 30), (7, None, None, 25.0, 20)],
+        ],
+        2: [(1, None, None, 0.125, 60)],
+        # Splits without a known feature, a finite threshold or both children, and nodes below them.
+        3: [
+            *[(1, "item_first_sale", 0.0, None, 6), (2, "city_code", 1.0, None, 3)],
+            *[(3, "shop_id", 11.0, None, 3), (4, "Shop_ID", 1.0, 1.0, 1)],
+            *[(5, "item_cnt_month", 1.0, 2.0, 2), (6, "shop_id", math.nan, 3.0, 3)],
+            *[(7, "shop_id", 57.0, None, 4), (0, None, None, 7.0, 1), (-1, "shop_id", 0.0, 7.0, 1)],
+            *[(number, None, None, 100.0, 5) for number in range(8, 15)],
+        ],
+        # No training rows, and a value that is not finite.
+        4: [(1, "item_id", 1.0, None, 0), (2, None, None, math.inf, 0), (3, None, None, 0.5, 0)],
+        # One path as long as 64-bit numbers allow.
+        2**40: [
+            *[(2**n - 1, "item_id", float(n), 0.75, 1) for n in range(1, 64)],
+            *[(2**n - 2, None, None, n / 100, n) for n in range(2, 64)],
+        ],
+    }
+    used = [(tree, *node, ["shop_id"], 9.0, True) for tree in trees for node in trees[tree]]
+    unused = [(3, 15, None, None, 50.0, 1, [], 8.0), (0, 2, None, None, 50.0, 1, None, 0.5)]
+    return [*used, *[(*node, False) for node in unused]]
+
+
 def _numbered(files: Mapping[str, Sequence[str | None]]) -> list[tuple]:
     lines = [(name, no, text) for name in files for no, text in enumerate(files[name], start=1)]
     return [*lines, ("headless.csv", 2, "1,2,3,4,5")]
@@ -82,6 +114,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         "daily_sales": awkward_sales(),
         "score_pairs": [(number * 3 - 10, *pair) for number, pair in enumerate(pairs)],
+        "model_nodes": awkward_nodes(),
         "shops": [
             (-7, ""),
             (0, "!Яврень старый"),

@@ -5,21 +5,19 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql.types import StructType
 
 from panelforge.config import Config
 from panelforge.session import in_parallel
 from panelforge.sources import files, schemas, scratch
 from panelforge.sources.inputs import InputPaths
-from panelforge.sources.tables import (
-    MissingColumnsError,
-    read_table,
-    small_table,
-    write_csv,
-    write_parquet,
-)
-from tests.comparing import assert_same_rows
+from panelforge.sources.schemas import MissingColumnsError
+from panelforge.sources.tables import read_table, small_table, write_csv, write_parquet
+from tests.comparing import assert_same_rows, executed_plan
 
 
 def test_csv_binds_by_header_name(spark, tmp_path):
@@ -82,6 +80,34 @@ def test_a_missing_column_is_named(spark, small_dir, tmp_path):
         InputPaths(small_dir, sales=f"{small_dir}/score_pairs.parquet").read(spark)
 
 
+@pytest.mark.parametrize("damaged", range(3))
+@pytest.mark.parametrize(
+    "name, column",
+    [("daily_sales", "item_price"), ("shops", "shop_name"), ("model_nodes", "drawn_features")],
+)
+def test_any_parquet_file_without_a_column_is_named(
+    spark, awkward_dir, tmp_path, name, column, damaged
+):
+    rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
+    for number in range(3):
+        renamed = rows.rename_columns({column: "other"} if number == damaged else {})
+        pq.write_table(renamed, tmp_path / f"day {number}.parquet")
+    with pytest.raises(MissingColumnsError, match=f"day {damaged}.parquet lacks .* {column};"):
+        read_table(spark, tmp_path, schemas.BY_TABLE[name])
+
+
+def test_whole_parquet_files_pass_whatever_they_hold_and_filters_reach_them(spark, tmp_path):
+    # The first shop id is the very number that stands in for an absent column.
+    for month, name in enumerate(["SHOP_ID", "shop_id"]):
+        (tmp_path / f"month={month}").mkdir()
+        rows = pa.table({name: [-9123456789012345678, 1], "open": pa.array([None] * 2, pa.bool_())})
+        pq.write_table(rows, tmp_path / f"month={month}/rows.parquet")
+    schema = StructType.fromDDL("month int, shop_id long, open boolean")
+    found = read_table(spark, tmp_path, schema).where("shop_id > 0")
+    assert "greaterthan(shop_id,0)" in executed_plan(found).lower()
+    assert sorted(found.collect()) == [(0, 1, None), (1, 1, None)]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="daily_sales"):
         InputPaths(str(tmp_path)).read(spark)
