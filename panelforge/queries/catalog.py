@@ -16,13 +16,26 @@ from panelforge.queries import (
     panels,
     profiling,
     recency,
+    serving,
     streams,
     trends,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (cleaning, ingestion, profiling, panels, lags, trends, recency, features, models, streams)
+MODULES = (
+    cleaning,
+    ingestion,
+    profiling,
+    panels,
+    lags,
+    trends,
+    recency,
+    features,
+    models,
+    serving,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

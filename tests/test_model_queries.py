@@ -12,7 +12,8 @@ from panelforge import Boosting, Config
 from panelforge.columns import ITEM, MONTH, SHOP, TARGET
 from panelforge.model import evaluation
 from panelforge.plans import modelling
-from panelforge.queries import models
+from panelforge.plans.serving import write_extended_model
+from panelforge.queries import models, serving
 from panelforge.queries.features import FEATURE_TABLE_SQL
 from tests.comparing import run_sql
 from tests.sample_data import SHOPS, awkward_tables, sale, write_folder
@@ -104,6 +105,15 @@ def test_each_exported_tree_has_all_rows_and_26_features(spark, data_dir, table)
     assert sum(not root.in_best for root in roots) == 10
 
 
+def test_the_stored_model_is_extended_in_two_runs(spark, data_dir, monkeypatch):
+    short = partial(write_extended_model, config=Config(boosting=Boosting(max_rounds=8)))
+    monkeypatch.setattr("panelforge.plans.serving.write_extended_model", short)
+    curve = serving.resume_model_fit(spark, data_dir).toPandas()
+    assert list(curve["run_no"]) == [1] * 6 + [2] * 3
+    assert curve["train_rmse"].is_monotonic_decreasing
+    assert curve["train_rmse"][8] < 0.5 * curve["train_rmse"][0]
+
+
 def test_forecasts_keep_the_listed_shops_and_follow_popularity(spark, data_dir):
     forecasts = models.forecast_score_pairs(spark, data_dir).toPandas()
     listed = pd.read_parquet(f"{data_dir}/score_pairs.parquet")
