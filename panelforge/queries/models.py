@@ -118,6 +118,52 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.write_selection(table, scratch_folder(spark, "selection"))
 
 
+@scratch_scope()
+def select_features_by_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features by what each adds to those before it; the table is written with the first 16."""
+    table = _stored_features(spark, data_dir)
+    return modelling.write_information_selection(table, scratch_folder(spark, "selection"))
+
+
+INFORMATION_ORDER_SQL = f"""
+WITH RECURSIVE train AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, * FROM ({FEATURE_TABLE_SQL}) WHERE date_block_num <= 32
+),
+binned AS (
+    SELECT id, name, if(name = '{TARGET}', x,
+               32 * (rank() OVER (PARTITION BY name ORDER BY round(x, 9)) - 1) // n) AS bin, n
+    FROM (SELECT id, unnest({_COLUMNS}) AS name, unnest({_numbers(_COLUMNS)}) AS x FROM train),
+         (SELECT count(*) AS n FROM train)
+),
+shares AS (SELECT name, bin, count(*) / any_value(n) AS p FROM binned GROUP BY ALL),
+joint AS (
+    SELECT a.name, a.bin, b.name AS other, b.bin AS other_bin, count(*) / any_value(a.n) AS p
+    FROM binned a JOIN binned b USING (id) GROUP BY ALL
+),
+information AS MATERIALIZED (
+    SELECT joint.name, other, sum(joint.p * ln(joint.p / a.p / b.p)) AS nats
+    FROM joint JOIN shares a USING (name, bin) JOIN shares b ON (b.name, b.bin) = (other, other_bin)
+    WHERE joint.name <> '{TARGET}' GROUP BY ALL HAVING max(joint.bin) > 0
+),
+picks(picked, relevance, redundancy) AS (
+    SELECT []::VARCHAR[], 0::DOUBLE, 0::DOUBLE
+    UNION ALL
+    SELECT list_append(picked, name), relevance, redundancy
+    FROM (
+        SELECT picked, name, sum(nats) FILTER (other = '{TARGET}') AS relevance,
+               coalesce(avg(nats) FILTER (list_contains(picked, other)), 0) AS redundancy
+        FROM (SELECT picked FROM picks), information WHERE NOT list_contains(picked, name)
+        GROUP BY picked, name
+        QUALIFY relevance - redundancy >= max(relevance - redundancy) OVER () - 1e-9
+    )
+    QUALIFY name = min(name) OVER ()
+)
+SELECT picked[-1] AS feature, len(picked)::INT AS pick_no, relevance, redundancy,
+       pick_no <= 16 AS chosen
+FROM picks WHERE pick_no > 0
+"""
+
+
 @scratch_scope()
 def reduce_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The principal components that keep 95% of the variance; the reduced table is written."""
