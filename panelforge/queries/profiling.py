@@ -5,13 +5,17 @@ from __future__ import annotations
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelforge.columns import PRICE, SALES_NUMBERS, UNITS
+from panelforge.columns import CELL, PRICE, SALES_NUMBERS, UNITS
 from panelforge.operators import distributions, sketches
 from panelforge.operators.cleaning import clean
+from panelforge.operators.concordance import COUNTS, kendall_tau
+from panelforge.operators.contingency import JointCounts, categorical_associations
 from panelforge.operators.correlations import pairwise_correlations
 from panelforge.operators.overview import duplicate_rows, missing_patterns, overview
-from panelforge.plans.profile import write_date_profile, write_profile
+from panelforge.plans.profile import order_of_lines, write_date_profile, write_profile
+from panelforge.queries.ingestion import LOADED_SALES_SQL
 from panelforge.session import in_parallel
 from panelforge.sources import schemas
 from panelforge.sources.inputs import TABLE_NAMES
@@ -206,6 +210,91 @@ SALES_CORRELATIONS_SQL = " UNION ALL ".join(
 )
 
 
+def profile_kendall_tau(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall's tau-b of each pair of raw sales columns, with the counts of pairs of rows behind it.
+
+    A count that does not fit 64 bits is null here; tau is right at any size.
+    """
+    taus = kendall_tau(JointCounts.of(load_table(spark, data_dir, "daily_sales"), SALES_NUMBERS))
+    return taus.withColumns({name: F.col(name).try_cast("long") for name in COUNTS})
+
+
+# Each two rows that differ in y are counted once, at the highest bit in which their ranks differ.
+KENDALL_TAU_SQL = " UNION ALL ".join(
+    f"""(
+    WITH points AS (
+        SELECT {a} AS x, dense_rank() OVER (ORDER BY {b}) AS y FROM daily_sales
+        WHERE isfinite({a}::DOUBLE) AND isfinite({b}::DOUBLE)
+    ),
+    others AS (
+        SELECT high, count(*) FILTER (NOT high) OVER (
+                   PARTITION BY bit, y >> (bit + 1) ORDER BY x, high DESC) AS lower_left,
+               count(*) FILTER (NOT high) OVER (
+                   PARTITION BY bit, y >> (bit + 1) ORDER BY x DESC, high DESC) AS lower_right
+        FROM (SELECT *, (y >> bit) % 2 = 1 AS high FROM points, range(40) t(bit)
+              WHERE (SELECT max(y) FROM points) >> bit > 0)
+    ),
+    ties AS (
+        SELECT count(*) OVER (PARTITION BY x) - 1 AS in_x, count(*) OVER (PARTITION BY y) - 1 AS in_y
+        FROM points
+    )
+    SELECT '{a}' AS column_a, '{b}' AS column_b, row_count, concordant, discordant, tied_a, tied_b,
+           (concordant - discordant) / nullif(sqrt((pairs - tied_a) * (pairs - tied_b)), 0) AS tau_b
+    FROM (SELECT coalesce(sum(lower_left), 0)::BIGINT AS concordant,
+                 coalesce(sum(lower_right), 0)::BIGINT AS discordant FROM others WHERE high),
+         (SELECT count(*) AS row_count, count(*) * (count(*) - 1) / 2 AS pairs,
+                 coalesce(sum(in_x) // 2, 0)::BIGINT AS tied_a,
+                 coalesce(sum(in_y) // 2, 0)::BIGINT AS tied_b FROM ties)
+    )"""
+    for a, b in combinations(SALES_NUMBERS, 2)
+)
+
+
+def profile_categorical_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly month, shop and item go together in the raw sales, taken as categories."""
+    return categorical_associations(JointCounts.of(load_table(spark, data_dir, "daily_sales"), CELL))
+
+
+CATEGORICAL_ASSOCIATIONS_SQL = " UNION ALL ".join(
+    f"""(
+    WITH dense AS (
+        SELECT {a}, {b}, coalesce(seen, 0) AS observed, rows_a * rows_b / sum(seen) OVER () AS expected
+        FROM (SELECT {a}, count(*) AS rows_a FROM daily_sales GROUP BY ALL)
+        JOIN (SELECT {b}, count(*) AS rows_b FROM daily_sales GROUP BY ALL) ON true
+        LEFT JOIN (SELECT {a}, {b}, count(*) AS seen FROM daily_sales GROUP BY ALL) USING ({a}, {b})
+    )
+    SELECT '{a}' AS column_a, '{b}' AS column_b, n AS row_count, r AS levels_a, k AS levels_b,
+           chi_square, sqrt(chi_square / nullif(n * (least(r, k) - 1), 0)) AS cramers_v,
+           if(least(r, k) > 1 AND greatest(r, k) < n,
+              sqrt(greatest(chi_square / n - (r - 1) * (k - 1) / (n - 1), 0) * (n - 1)
+                   / least((r - 1) * (n - r), (k - 1) * (n - k))), NULL) AS corrected_v
+    FROM (SELECT coalesce(sum(observed), 0)::BIGINT AS n, count(DISTINCT {a}) AS r,
+                 count(DISTINCT {b}) AS k,
+                 coalesce(sum((observed - expected) ** 2 / expected), 0) AS chi_square FROM dense)
+    )"""
+    for a, b in combinations(CELL, 2)
+)
+
+
+def profile_monotonicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each column of the raw sales files rises or falls, and how often that order breaks."""
+    return order_of_lines(load_table(spark, data_dir, "sales_csv_lines"))
+
+
+MONOTONICITY_SQL = f"WITH loaded AS MATERIALIZED ({LOADED_SALES_SQL}) " + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS value_count, count(*) FILTER (x > before) AS rises,
+           count(*) FILTER (x < before) AS falls, count(*) FILTER (x = before) AS repeats,
+           CASE WHEN value_count < 2 THEN NULL WHEN rises > 0 AND falls > 0 THEN 'none'
+                WHEN rises > 0 THEN if(repeats = 0, 'strictly_', '') || 'increasing'
+                WHEN falls > 0 THEN if(repeats = 0, 'strictly_', '') || 'decreasing'
+                ELSE 'constant' END AS monotonicity
+    FROM (SELECT {name} AS x, lag({name}) OVER (ORDER BY file_name, line_no) AS before
+          FROM loaded WHERE {name} IS NOT NULL)"""
+    for name in SALES_NUMBERS
+)
+
+
 def duplicate_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales rows that come more than once; every copy counts towards the target."""
     return duplicate_rows(load_table(spark, data_dir, "daily_sales", schemas.DATED_SALES))
