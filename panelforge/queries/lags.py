@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelforge.columns import CODES
 from panelforge.operators.means import add_mean_lags, list_group_means
 from panelforge.operators.target import add_target_with_lags
+from panelforge.plans.bucketed_panel import store_panel, stored_lags
 from panelforge.queries.loading import load_axes, load_panel
 from panelforge.queries.shared_sql import (
     ENRICHED,
@@ -17,6 +18,8 @@ from panelforge.queries.shared_sql import (
     earlier_rows,
     has_keys,
 )
+from panelforge.sources.scratch import scratch_folder
+from panelforge.sources.tables import load_tables
 
 _LAGS = (1, 2, 3, 6, 12)
 
@@ -86,6 +89,18 @@ SELECT p.*, {", ".join(f"lag_{k}.item_cnt_month AS item_cnt_month_lag_{k}" for k
 """
 
 
+def bucketed_panel_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the panel by item, and take the lags of target and item mean from it without a shuffle."""
+    sales, score_pairs = load_tables(spark, data_dir, "daily_sales", "score_pairs")
+    return stored_lags(store_panel(sales, scratch_folder(spark, "panel")), score_pairs)
+
+
+TARGET_AND_ITEM_LAGS_SQL = f"""
+FROM ({TARGET_LAGS_SQL})
+JOIN ({ITEM_MEAN_LAGS_SQL}) USING (date_block_num, shop_id, item_id, score_id)
+"""
+
+
 def group_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mean sales at all eleven grains, as one lookup table."""
     return list_group_means(load_panel(spark, data_dir, "shops", "items", "categories"))
