@@ -22,7 +22,6 @@ from panelforge.operators.cleaning import clean
 from panelforge.operators.monthly import PRICE_MEASURES, in_history, monthly_totals, target_of
 from panelforge.operators.recency import NEVER
 from panelforge.sources import files
-from panelforge.sources.partitioned import PartitionedTable
 from panelforge.sources.runs import RunTable
 from panelforge.sources.schemas import DOUBLE, INT, LONG, schema_of
 from panelforge.streaming.feed import TABLE, drain_once
@@ -49,26 +48,21 @@ PAIR_MONTHS = schema_of(
 def keep_monthly_sales(sales: DataFrame, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Keep rows, net units and clipped target per month, shop and item.
 
-    Each batch's sums are added to the stored ones of the months it touches. The table is thus its
-    own state, and nothing grows in the executors' memory.
+    A batch writes the sums of just the cells that it touches, whichever months they are in. The table
+    is its own state, so nothing grows in the executors' memory.
     """
-    measures = (SALES_ROWS, NET_UNITS)
+    measures, target = (SALES_ROWS, NET_UNITS), target_of(F.col(NET_UNITS), config)
 
-    def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return (
-            stored.drop(TARGET)
-            .unionByName(arrived)
-            .groupBy(*CELL)
-            .agg(*[F.sum(name).alias(name) for name in measures])
-            .withColumn(TARGET, target_of(F.col(NET_UNITS), config))
-        )
+    def add_up(sums: DataFrame) -> DataFrame:
+        totals = sums.groupBy(*CELL).agg(*[F.sum(name).alias(name) for name in measures])
+        return totals.withColumn(TARGET, target)
 
-    table = PartitionedTable(sales.sparkSession, files.join(folder, TABLE), MONTHLY_SALES, MONTH)
+    table = RunTable(sales.sparkSession, files.join(folder, TABLE), MONTHLY_SALES, add_up)
 
-    def merge(batch: DataFrame, batch_id: int) -> bool:
-        return table.merge(f"batch-{batch_id}", monthly_totals(batch, measures), add_up)
+    def append(batch: DataFrame, batch_id: int) -> bool:
+        return table.append(batch_id, monthly_totals(batch, measures).withColumn(TARGET, target))
 
-    drain_once(clean(sales, config), folder, merge)
+    drain_once(clean(sales, config), folder, append)
     return table.read()
 
 

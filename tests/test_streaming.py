@@ -131,15 +131,19 @@ def test_a_file_without_a_column_is_named_and_counts_once_mended(spark, awkward_
         run()
     pq.write_table(whole, damaged)
     assert_same_rows(run(), run_sql(streams.MONTHLY_TARGETS_SQL, awkward_dir))
-    assert not list((tmp_path / "out/table/_merges").rglob("*.parquet"))
+    assert all(path.name.startswith("run-") for path in (tmp_path / "out/table").iterdir())
 
 
-@pytest.mark.parametrize("job", [totals.keep_pair_recency, totals.keep_price_deltas])
-def test_a_small_batch_writes_only_its_own_rows(deliver, tmp_path, job):
+@pytest.mark.parametrize(
+    "job, month",
+    [(totals.keep_pair_recency, 4), (totals.keep_price_deltas, 4), (totals.keep_monthly_sales, 3)],
+)
+def test_a_small_batch_writes_only_its_own_rows(deliver, tmp_path, job, month):
     table = tmp_path / "out/table"
     job(deliver([sale(3, 2, item, 9.0, 1.0) for item in range(5000)]), str(table.parent))
     before = set(table.rglob("*.parquet"))
-    current = job(deliver([sale(4, 2, item, 8.0, 1.0) for item in range(20)]), str(table.parent))
+    few = [sale(month, 2, item, 8.0, 1.0) for item in range(20)]
+    current = job(deliver(few), str(table.parent))
     after = set(table.rglob("*.parquet"))
     assert before < after and current.count() == 5000
     assert sum(pq.read_metadata(path).num_rows for path in after - before) == 20
