@@ -60,6 +60,6 @@ def _fit(train: DataFrame, features: list[str]) -> Column:
     if len(outcomes) < 2:
         return F.lit(outcomes[0] if outcomes else None).cast("double")
     examples = train.withColumns({"features": array_to_vector(F.array(*inputs)), "label": label})
-    model = LogisticRegression(weightCol="count", regParam=PENALTY, tol=1e-9).fit(examples)
+    model = LogisticRegression(weightCol="count", regParam=PENALTY).fit(examples)
     terms = [float(weight) * value for weight, value in zip(model.coefficients.toArray(), inputs)]
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))
