@@ -9,15 +9,27 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from panelforge.columns import SALES_NUMBERS
 from panelforge.config import DEFAULT, Config
 from panelforge.model.trees import TreeModel
 from panelforge.operators.csv_lines import number_lines
-from panelforge.plans import deliveries, ingest, modelling, scoring_month, stages
+from panelforge.operators.monotonicity import monotonicity_as_stored
+from panelforge.plans import (
+    bucketed_panel,
+    deliveries,
+    ingest,
+    modelling,
+    profile,
+    scoring_month,
+    serving,
+    stages,
+)
 from panelforge.plans.feature_table import read_feature_table, write_from_csv_files
 from panelforge.queries.catalog import all_queries
 from panelforge.session import get_session
 from panelforge.sources import files, schemas
 from panelforge.sources.inputs import TABLE_NAMES, InputPaths
+from panelforge.sources.scratch import materialize
 from panelforge.sources.tables import read_table, write_parquet
 from panelforge.streaming import intake, totals
 from panelforge.streaming.feed import read_feed
@@ -63,9 +75,13 @@ def explain(spark: SparkSession, args: Arguments, config: Config) -> None:
 
 
 def select(spark: SparkSession, args: Arguments, config: Config) -> None:
-    """Narrow a written feature table to its best set of features."""
+    """Narrow a written feature table to its best set of features, by refitting or by information."""
     table = read_feature_table(spark, args.table, config)
-    modelling.write_selection(table, args.out, config).show(SHOWN_ROWS, truncate=False)
+    if args.by_information:
+        report = modelling.write_information_selection(table, args.out, config, args.by_information)
+    else:
+        report = modelling.write_selection(table, args.out, config)
+    report.show(SHOWN_ROWS, truncate=False)
 
 
 def reduce(spark: SparkSession, args: Arguments, config: Config) -> None:
@@ -75,8 +91,52 @@ def reduce(spark: SparkSession, args: Arguments, config: Config) -> None:
 
 
 def forecast(spark: SparkSession, args: Arguments, config: Config) -> None:
-    """Write a forecast for every listed pair, with a saved model or a newly fitted one."""
-    modelling.write_forecast(_paths(args).read(spark), args.out, config, args.model)
+    """Write a forecast for every listed pair, from a table of nodes, a saved model or a new fit."""
+    if args.nodes:
+        serving.write_forecast(_paths(args).read(spark), args.nodes, args.out, config)
+    else:
+        modelling.write_forecast(_paths(args).read(spark), args.out, config, args.model)
+
+
+def explain_forecast(spark: SparkSession, args: Arguments, config: Config) -> None:
+    """Write what each feature contributes to each listed pair's forecast from a table of nodes."""
+    summary = serving.write_contributions(_paths(args).read(spark), args.nodes, args.out, config)
+    summary.orderBy("mean_absolute_contribution", ascending=False).show(SHOWN_ROWS, truncate=False)
+
+
+def continue_fit(spark: SparkSession, args: Arguments, config: Config) -> None:
+    """Add trees to a table of nodes. Run again with the same output folder, it resumes."""
+    table = materialize(read_feature_table(spark, args.table, config), "features")
+    curve = serving.write_extended_model(table, args.nodes, args.out, config, args.pause_after)
+    curve.show(config.boosting.max_rounds + 1)
+
+
+def associations(spark: SparkSession, args: Arguments, config: Config) -> None:
+    """Write Kendall's tau of the raw sales' numbers, and Cramér's V of month, shop and item."""
+    for table in profile.write_associations(read_table(spark, args.sales, schemas.SALES), args.out):
+        table.show()
+
+
+def monotonicity(spark: SparkSession, args: Arguments, config: Config) -> None:
+    """Write whether each column of raw sales files rises or falls in file order."""
+    if args.files:
+        order = profile.order_of_lines(number_lines(spark.read.text(args.files)))
+    else:
+        order = monotonicity_as_stored(read_table(spark, args.parquet, schemas.SALES), SALES_NUMBERS)
+    write_parquet(order, files.join(args.out, profile.MONOTONICITY)).show()
+
+
+def store_panel(spark: SparkSession, args: Arguments, config: Config) -> None:
+    """Store the panel of history in buckets by item."""
+    sales = read_table(spark, args.sales, schemas.SALES)
+    bucketed_panel.store_panel(sales, args.out, config, args.buckets)
+
+
+def panel_lags(spark: SparkSession, args: Arguments, config: Config) -> None:
+    """Write the configured lags of target and item mean from a stored panel, without shuffling it."""
+    pairs = read_table(spark, args.score_pairs, schemas.SCORE_PAIRS) if args.score_pairs else None
+    lags = bucketed_panel.stored_lags(bucketed_panel.panel_table(spark, args.panel), pairs, config)
+    write_parquet(lags, files.join(args.out, "lags"))
 
 
 def store_features(spark: SparkSession, args: Arguments, config: Config) -> None:
@@ -136,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(action=action)
         return own
 
-    for action in (run, features_from_csv, forecast, store_features, refresh):
+    for action in (run, features_from_csv, forecast, explain_forecast, store_features, refresh):
         own = command(action)
         own.add_argument("--data", help="folder that holds the five inputs under their usual names")
         for name, table in TABLE_NAMES.items():
@@ -147,13 +207,36 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument("--stage", action="append", choices=stages.STAGES, help="default: all")
             own.add_argument("--force", action="store_true", help="redo finished stages")
         if action is forecast:
-            own.add_argument("--model", help="folder of a saved model; default: fit a new one")
+            source = own.add_mutually_exclusive_group()
+            source.add_argument("--model", help="folder of a saved model; default: fit a new one")
+            source.add_argument("--nodes", help="a model as a table of nodes")
+        if action is explain_forecast:
+            own.add_argument("--nodes", required=True, help="a model as a table of nodes")
 
-    for action in (rank, explain, select, reduce):
+    for action in (rank, explain, select, reduce, continue_fit):
         own = command(action)
         own.add_argument("--table", required=True, help="feature table, as headed CSV")
         if action is explain:
             own.add_argument("--model", required=True, help="folder of a saved model")
+        if action is select:
+            own.add_argument("--by-information", type=int, metavar="N", help="keep N, without a fit")
+        if action is continue_fit:
+            own.add_argument("--nodes", required=True, help="the model to start from")
+            own.add_argument("--pause-after", type=int, metavar="ROUND", help="end this run there")
+
+    for action in (associations, store_panel):
+        own = command(action)
+        own.add_argument("--sales", required=True, help="the raw sales")
+        if action is store_panel:
+            own.add_argument("--buckets", type=int, help="default: by the size of the panel")
+
+    own = command(panel_lags)
+    own.add_argument("--panel", required=True, help="output folder of store-panel")
+    own.add_argument("--score-pairs", help="pairs to add as the scoring month")
+
+    source = command(monotonicity).add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="folder of headed CSV files")
+    source.add_argument("--parquet", help="Parquet file or folder")
 
     own = command(merge)
     own.add_argument("--sales", required=True, help="the delivered sales")

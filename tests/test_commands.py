@@ -5,12 +5,13 @@ from __future__ import annotations
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from panelforge import cli
 from panelforge.plans import ingest
 from panelforge.plans.feature_table import read_feature_table
-from panelforge.queries import features, panels, streams
+from panelforge.queries import features, lags, panels, profiling, streams
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_jobs import TINY_MODEL
 
@@ -75,6 +76,49 @@ def test_select_and_reduce_keep_all_rows(spark, command, finished_run, name, out
     assert len(written) == read_feature_table(spark, table).count()
 
 
+def test_select_by_information_keeps_so_many_features(command, finished_run):
+    out = command("select", "--table", finished_run / "features/table", "--by-information", 5)
+    assert 5 < len(pd.read_parquet(out / "selected").columns) <= 5 + 4
+
+
+def test_a_continued_fit_is_served_and_explained(command, finished_run, awkward_dir):
+    table, stored = finished_run / "features/table", f"{awkward_dir}/model_nodes.parquet"
+    nodes = command("continue-fit", "--table", table, "--nodes", stored) / "nodes"
+    served = command("forecast", "--data", awkward_dir, "--nodes", nodes)
+    predicted = pd.read_parquet(served / "predictions").set_index("id").sort_index()
+    written = pd.concat(pd.read_csv(part, index_col="id") for part in served.glob("forecast/*.csv"))
+    pd.testing.assert_frame_equal(written.sort_index(), predicted[["forecast"]])
+    assert 0 < predicted["forecast"].count() < len(predicted)
+
+    out = command("explain-forecast", "--data", awkward_dir, "--nodes", nodes)
+    explained = pd.read_parquet(out / "contributions").groupby("id")
+    totals = explained["contribution"].sum() + explained["baseline"].first()
+    assert list(totals) == pytest.approx(list(predicted["prediction"]))
+    assert len(pd.read_parquet(out / "contribution_summary")) == 32
+
+
+def test_associations_and_monotonicity_of_raw_sales(command, awkward_dir, tmp_path):
+    sales = f"{awkward_dir}/daily_sales.parquet"
+    out = command("associations", "--sales", sales)
+    expected = run_sql(profiling.CATEGORICAL_ASSOCIATIONS_SQL, awkward_dir)
+    assert_same_rows(pq.read_table(out / "cramers_v"), expected)
+    assert len(pd.read_parquet(out / "kendall_tau")) == 10
+
+    rows = pd.read_parquet(sales).query("abs(item_price) < inf and abs(item_cnt_day) < inf")
+    rows.to_csv(tmp_path / "sales.csv")
+    rows.to_parquet(tmp_path / "sales.parquet")
+    from_csv = command("monotonicity", "--files", tmp_path / "sales.csv")
+    from_parquet = command("monotonicity", "--parquet", tmp_path / "sales.parquet")
+    assert_same_rows(*[pq.read_table(out / "monotonicity") for out in (from_csv, from_parquet)])
+
+
+def test_lags_come_from_a_stored_panel(command, awkward_dir):
+    panel = command("store-panel", "--sales", f"{awkward_dir}/daily_sales.parquet")
+    pairs = f"{awkward_dir}/score_pairs.parquet"
+    found = pq.read_table(command("panel-lags", "--panel", panel, "--score-pairs", pairs) / "lags")
+    assert_same_rows(found, run_sql(lags.TARGET_AND_ITEM_LAGS_SQL, awkward_dir))
+
+
 def test_refresh_takes_a_new_list_of_pairs(command, awkward_dir, tmp_path):
     out, pairs = command("store-features", "--data", awkward_dir), tmp_path / "pairs.csv"
     pairs.write_text("item_id,shop_id,id\n5,2,77\n")

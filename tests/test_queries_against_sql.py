@@ -13,6 +13,7 @@ from panelforge.queries import (
     panels,
     profiling,
     recency,
+    serving,
     streams,
     trends,
 )
@@ -46,6 +47,7 @@ SQL_OF = {
     lags.shop_category_mean_lags: lags.SHOP_CATEGORY_MEAN_LAGS_SQL,
     lags.city_mean_lags: lags.CITY_MEAN_LAGS_SQL,
     lags.target_lags: lags.TARGET_LAGS_SQL,
+    lags.bucketed_panel_lags: lags.TARGET_AND_ITEM_LAGS_SQL,
     lags.group_means: lags.GROUP_MEANS_SQL,
     trends.item_price_deltas: trends.ITEM_PRICE_DELTAS_SQL,
     trends.shop_revenue_deltas: trends.SHOP_REVENUE_DELTAS_SQL,
@@ -69,12 +71,18 @@ SQL_OF = {
     profiling.profile_missing_patterns: profiling.MISSING_PATTERNS_SQL,
     profiling.profile_histograms: profiling.HISTOGRAMS_SQL,
     profiling.profile_correlations: profiling.SALES_CORRELATIONS_SQL,
+    profiling.profile_kendall_tau: profiling.KENDALL_TAU_SQL,
+    profiling.profile_categorical_associations: profiling.CATEGORICAL_ASSOCIATIONS_SQL,
+    profiling.profile_monotonicity: profiling.MONOTONICITY_SQL,
     profiling.duplicate_sales_rows: profiling.DUPLICATE_SALES_SQL,
     models.split_model_matrices: models.MODEL_MATRICES_SQL,
     models.feature_correlations: models.FEATURE_CORRELATIONS_SQL,
     models.feature_drift: models.FEATURE_DRIFT_SQL,
     models.baseline_rmse: models.BASELINE_ERRORS_SQL,
     models.screen_lag_candidates: models.LAG_CANDIDATES_SQL,
+    models.select_features_by_information: models.INFORMATION_ORDER_SQL,
+    serving.forecast_from_exported_trees: serving.STORED_FORECAST_SQL,
+    serving.explain_forecasts: serving.CONTRIBUTIONS_SQL,
     streams.stream_clean_sales: streams.CATEGORISED_SALES_SQL,
     streams.stream_monthly_sales: streams.MONTHLY_TARGETS_SQL,
     streams.stream_price_deltas: streams.LATEST_PRICE_DELTAS_SQL,
@@ -104,6 +112,8 @@ def test_awkward_tables(spark, query, awkward_dir):
     profiling.profile_sales_report,
     panels.customer_month_features,
     features.build_feature_table,
+    profiling.profile_monotonicity,
+    serving.forecast_from_exported_trees,
 )
 def test_sample_tables(spark, query, small_dir):
     check(spark, query, small_dir)
@@ -121,6 +131,10 @@ def test_sample_tables(spark, query, small_dir):
     models.screen_lag_candidates,
     streams.stream_clean_sales,
     streams.stream_price_deltas,
+    profiling.profile_kendall_tau,
+    profiling.profile_categorical_associations,
+    profiling.profile_monotonicity,
+    lags.bucketed_panel_lags,
 )
 def test_empty_tables(spark, query, empty_dir):
     check(spark, query, empty_dir)
@@ -138,6 +152,9 @@ def test_empty_tables(spark, query, empty_dir):
     lags.group_means,
     features.build_feature_table,
     models.screen_lag_candidates,
+    profiling.profile_kendall_tau,
+    profiling.profile_categorical_associations,
+    lags.bucketed_panel_lags,
 )
 def test_routes_for_huge_tables(spark, query, awkward_dir, as_if_huge):
     check(spark, query, awkward_dir)
