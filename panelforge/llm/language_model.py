@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelforge import limits
 from panelforge.llm.arrays import hash_strings, numbers, offsets_of, pack, row_sums, unpack
 from panelforge.llm.frames import id_and_text
 from panelforge.llm.key_counts import REPORTS, KeyCounter, read_answers
@@ -52,30 +51,34 @@ ENDING_BYTES = 3
 class ModelSettings:
     """The network's size and its training.
 
-    Every pass goes over all training tokens, in ``rounds`` parts. Tasks train copies of the network
-    on their shares of a part, and the copies are averaged. A small corpus is passed over again
-    until ``min_tokens`` have been seen, but at most ``max_passes`` times.
+    Each of the ``passes`` goes over all training tokens, in ``rounds`` parts, for a corpus of any
+    size. Tasks train copies of the network on about ``share_tokens`` of a part each, and the copies
+    are averaged. Of words that are equally frequent, those with the lesser hash get a symbol first.
     """
 
     words: int = 1023
     endings: int = 1024
     dimensions: int = 16
+    passes: int = 2
     rounds: int = 4
-    min_tokens: int = 1_000_000
-    max_passes: int = 3
+    share_tokens: int = 2_000_000
     seed: int = 0
 
     def __post_init__(self):
-        if min(self.endings, self.dimensions, self.rounds, self.max_passes) < 1 or self.words < 0:
+        counts = (self.endings, self.dimensions, self.passes, self.rounds, self.share_tokens)
+        if min(counts) < 1 or self.words < 0:
             raise ValueError(f"Sizes and counts must be positive in {self}")
-        if self.symbols > 4096:
-            raise ValueError("Over 4096 symbols would need more than 64 MiB of normalisers")
 
     @property
     def symbols(self) -> int:
         """The end token, the words and the endings."""
         return 1 + self.words + self.endings
 
+    @property
+    def symbol_type(self) -> type:
+        """A type that holds every symbol and its complement."""
+        return np.int16 if self.symbols <= 2**15 else np.int32
+
 
 def score_documents(
     docs: DataFrame, held_out: Column, settings: ModelSettings = ModelSettings()
@@ -91,15 +94,16 @@ def score_documents(
 
     A null or empty text is the end token alone, and long texts are read whole. Repeated rows and
     null ids count and are scored like any other. Without training rows every token is unseen and
-    both scores are 0. No documents give no rows. Other columns are ignored.
+    both scores are 0. No documents give no rows. Other columns are ignored, and so are the layout
+    of the files and the settings of the session.
     """
     encoded = _encoded(id_and_text(docs, held_out.eqNullSafe(True).alias("held_out")), settings)
     model = _train(encoded.where(~F.col("held_out")).select("doc_id", "symbols"), settings)
-    shared = docs.sparkSession.sparkContext.broadcast((vars(model), model.log_normalisers()))
+    shared = docs.sparkSession.sparkContext.broadcast((vars(model), model.normaliser_table()))
 
     def score(batch):
         network, normalisers = LogBilinear(**shared.value[0]), shared.value[1]
-        marked, offsets = unpack(batch["symbols"], np.int16)
+        marked, offsets = unpack(batch["symbols"], settings.symbol_type)
         lifts = network.log_lifts(trigrams_of(np.maximum(marked, ~marked)), normalisers)
         gain = row_sums(np.where(marked < 0, 0, lifts), offsets) / math.log(10)
         columns = dict(zip(batch.column_names, batch.columns))
@@ -175,7 +179,7 @@ class BlockTokens:
         examples = np.zeros(len(self.keys), np.int64)
         examples[self.places] = np.arange(len(self.places))
         endings = hash_strings(pc.binary_slice(self.tokens.take(examples), -ENDING_BYTES, 2**30))
-        symbols = (1 + settings.words + endings % settings.endings).astype(np.int16)
+        symbols = (1 + settings.words + endings % settings.endings).astype(settings.symbol_type)
         own = np.isin(self.keys, frequent, assume_unique=True)
         symbols[own] = 1 + np.searchsorted(frequent, self.keys[own])
         symbols[self.keys == END_KEY] = END
@@ -184,7 +188,7 @@ class BlockTokens:
 
 def _train(training: DataFrame, settings: ModelSettings) -> LogBilinear:
     def count(batch):
-        symbols = unpack(batch["symbols"], np.int16)[0]
+        symbols = unpack(batch["symbols"], settings.symbol_type)[0]
         yield vector_parts(np.bincount(symbols, minlength=settings.symbols), 1)
 
     counts = sum_vectors(map_batches(training, count, VECTOR_PARTS), settings.symbols)
@@ -192,24 +196,24 @@ def _train(training: DataFrame, settings: ModelSettings) -> LogBilinear:
         return LogBilinear.start(counts + 1, settings.dimensions, settings.seed)
     model = LogBilinear.start(counts, settings.dimensions, settings.seed)
 
-    shares = math.ceil(counts.sum() / limits.TASK_ROWS.of(training.sparkSession))
-    rounds = min(settings.rounds, shares)
-    shares = math.ceil(shares / rounds)
-    for turn in range(min(settings.max_passes, math.ceil(settings.min_tokens / counts.sum()))):
-        part = group_of(rounds, F.lit(turn), "doc_id", "symbols")
-        for number in range(rounds):
-            seed = [settings.seed, turn, number]
-            model = _averaged_round(model, training.where(part == number), shares, seed)
+    shares = math.ceil(counts.sum() / (settings.rounds * settings.share_tokens))
+    for turn in range(settings.passes):
+        for number in range(settings.rounds):
+            in_part = group_of(settings.rounds, F.lit(turn), "doc_id", "symbols") == number
+            part, seed = training.where(in_part), [settings.seed, turn, number]
+            model = _averaged_round(model, part, shares, seed, settings.symbol_type)
     return model
 
 
-def _averaged_round(model: LogBilinear, part: DataFrame, shares: int, seed: list) -> LogBilinear:
+def _averaged_round(
+    model: LogBilinear, part: DataFrame, shares: int, seed: list, symbol_type: type
+) -> LogBilinear:
     """Train a copy on each share, and average the copies by their numbers of tokens."""
     parts = min(shares, shuffle_partitions(part.sparkSession))
 
     def train(share):
         share = share.sort_by([("doc_id", "ascending"), ("symbols", "ascending")])
-        symbols = unpack(share["symbols"], np.int16)[0]
+        symbols = unpack(share["symbols"], symbol_type)[0]
         random = np.random.default_rng([*seed, share["share"][0].as_py()])
         state = model.trained(trigrams_of(symbols), random).state
         yield vector_parts(np.append(state, 1) * len(symbols), parts)

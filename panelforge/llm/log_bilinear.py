@@ -23,6 +23,9 @@ BATCH_TOKENS, GROUP_TOKENS, NOISE_SYMBOLS = 2048, 32, 16
 LEARNING_RATE = 0.2
 CONTEXTS_AT_ONCE = 256
 
+# Up to this many symbols, the normalisers of all contexts fit a broadcast of 64 MiB.
+TABLE_SYMBOLS = 4096
+
 
 class Parameters(NamedTuple):
     """Views into a flat vector of parameters."""
@@ -78,11 +81,14 @@ class LogBilinear:
             state[0] -= LEARNING_RATE * gradient / np.sqrt(state[1])
         return replace(self, state=state)
 
-    def log_normalisers(self) -> np.ndarray:
+    def normaliser_table(self) -> np.ndarray | None:
         """For every context of two symbols, the logarithm of the sum of all symbols' exp(logit).
 
         A logit is a sum of one term per position, so these sums form a product of two matrices.
+        That is a shortcut for few symbols; with more there is no table.
         """
+        if len(self.unigram) > TABLE_SYMBOLS:
+            return None
         own = self.parameters(self.state[0].astype(np.float64))
         far, near = (own.inputs @ position for position in np.split(own.positions, 2))
 
@@ -99,13 +105,27 @@ class LogBilinear:
             table[start : start + len(left)] = np.log(left @ right.T) + left_peak + right_peak.T
         return table
 
-    def log_lifts(self, trigrams: np.ndarray, log_normalisers: np.ndarray) -> np.ndarray:
+    def log_lifts(self, trigrams: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
         """The logarithm of each last symbol's normalised probability over its unigram one."""
         own = self.parameters(self.state[0])
         far, near, symbol = trigrams.T
         context = own.inputs.take(trigrams[:, :2], axis=0).reshape(-1, 2 * self.dimensions)
         logits = np.einsum("ij,ij->i", context @ own.positions, own.outputs.take(symbol, axis=0))
-        return (logits + own.biases[symbol] - log_normalisers[far, near]).astype(np.float64)
+        normalisers = self._normalisers(trigrams[:, :2]) if table is None else table[far, near]
+        return (logits + own.biases[symbol] - normalisers).astype(np.float64)
+
+    def _normalisers(self, contexts: np.ndarray) -> np.ndarray:
+        """What ``normaliser_table`` would hold, for just the contexts that occur."""
+        own, possible = self.parameters(self.state[0]), np.flatnonzero(self.unigram)
+        distinct, places = np.unique(contexts, axis=0, return_inverse=True)
+        predicted = own.inputs[distinct].reshape(len(distinct), -1) @ own.positions
+        outputs, sums = own.outputs[possible].T, []
+        biases = own.biases[possible] + np.log(self.unigram[possible]).astype(np.float32)
+        for start in range(0, len(distinct), CONTEXTS_AT_ONCE):
+            logits = predicted[start : start + CONTEXTS_AT_ONCE] @ outputs + biases
+            peak = logits.max(axis=1)
+            sums.append(peak + np.log(np.exp(logits - peak[:, None]).sum(axis=1)))
+        return np.concatenate(sums)[places]
 
 
 def trigrams_of(symbols: np.ndarray) -> np.ndarray:

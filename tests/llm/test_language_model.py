@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from panelforge import limits
 from panelforge.llm.language_model import ModelSettings, score_documents
 from panelforge.llm.log_bilinear import LogBilinear, add_contrast_gradient, trigrams_of
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, VOCABULARY, documents, words_of
 
-SMALL = ModelSettings(words=20, endings=30, rounds=2, max_passes=2)
+SMALL = ModelSettings(words=20, endings=30, rounds=2, passes=2)
 
 
 def chain(choose: random.Random, length: int) -> str:
@@ -34,12 +36,11 @@ def random_model() -> LogBilinear:
 
 
 @pytest.mark.parametrize("task_tokens", [10**6, 15_000])
-def test_counts_are_exact_and_context_helps_on_held_out_text(spark, set_conf, task_tokens):
-    set_conf(limits.TASK_ROWS.key, task_tokens)
-    choose = random.Random(4)
+def test_counts_are_exact_and_context_helps_on_held_out_text(spark, task_tokens):
+    choose, settings = random.Random(4), replace(SMALL, share_tokens=task_tokens)
     texts = [chain(choose, 100) for _ in range(201)] + [*ODD_TEXTS, chain(choose, 30_000), "unseen"]
     rows = [*enumerate(texts), (1, texts[1]), (None, "no id")]
-    scored = score_documents(documents(spark, rows), F.col("doc_id") % 5 == 0, SMALL).collect()
+    scored = score_documents(documents(spark, rows), F.col("doc_id") % 5 == 0, settings).collect()
 
     tokens = {doc_id: [*words_of(text), None] for doc_id, text in rows}
     training = [doc_id for doc_id, _ in rows if doc_id is None or doc_id % 5]
@@ -74,11 +75,37 @@ def test_no_training_rows_and_no_rows(spark):
     assert score_documents(documents(spark, []), F.lit(False), SMALL).collect() == []
 
 
-def test_each_context_is_normalised():
+def test_scores_do_not_depend_on_the_session_or_the_layout(spark):
+    choose = random.Random(2)
+    rows, scores = list(enumerate(chain(choose, 100) for _ in range(100))), []
+    for task_rows, partitions in ((10**6, 4), (500, 3)):
+        session = spark.newSession()
+        session.conf.set(limits.TASK_ROWS.key, task_rows)
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        docs, settings = documents(session, rows, partitions), replace(SMALL, share_tokens=1500)
+        scores.append(score_documents(docs, F.lit(False), settings))
+    assert_same_rows(*scores)
+
+
+def test_a_large_vocabulary_gives_every_word_its_own_symbol(spark):
+    choose = random.Random(3)
+    rare = " ".join(f"w{number}" for number in range(5000))
+    docs = documents(spark, enumerate([*[chain(choose, 300) for _ in range(201)], rare]))
+    settings = ModelSettings(words=40_000, rounds=1)
+    scored = score_documents(docs, F.col("doc_id") % 5 == 0, settings).where("held_out")
+    assert scored.agg(F.sum("score") / F.sum("base_score")).first()[0] < 0.6
+
+
+@pytest.mark.parametrize("tabulated", [True, False])
+def test_probabilities_are_those_of_a_direct_softmax(tabulated):
     model = random_model()
-    trigrams = np.indices((5, 5, 5)).reshape(3, -1).T
-    lifts = model.log_lifts(trigrams, model.log_normalisers()).reshape(25, 5)
-    assert np.exp(lifts) @ model.unigram == pytest.approx(np.ones(25), abs=1e-5)
+    trigrams, own = np.indices((5, 5, 5)).reshape(3, -1).T, model.parameters(model.state[0])
+    lifts = model.log_lifts(trigrams, model.normaliser_table() if tabulated else None)
+    for (far, near, symbol), lift in zip(trigrams, lifts):
+        predicted = np.append(own.inputs[far], own.inputs[near]) @ own.positions
+        odds = model.unigram * np.exp(own.outputs @ predicted + own.biases)
+        assert np.exp(lift) * model.unigram[symbol] == pytest.approx(odds[symbol] / odds.sum(), 1e-4)
+    assert np.exp(lifts).reshape(25, 5) @ model.unigram == pytest.approx(np.ones(25), abs=1e-5)
 
 
 def test_context_does_not_cross_the_end_of_a_text():
