@@ -5,8 +5,11 @@ out the coordinates, they are split into blocks; in at least one block, such a p
 block's proportional share of the distance. So each block gets a range join of its own, and the
 candidates are verified on the whole vectors, each in the first block that finds it.
 
-A range join orders the points along a Z-curve, cuts them into chunks of bounded size, and compares
-only chunks whose bounding boxes are in range. The lower the threshold, the less the boxes prune.
+A range join halves its block along one axis after another until the cells are small enough, and
+cuts a cell that is crowded all the same into chunks along a Z-curve. A point is sent only to the
+chunks whose bounding boxes it is in range of, and travels as its rounded coordinates. Whole vectors
+are fetched just for the points that then have a candidate. The lower the threshold, the less the
+boxes prune.
 """
 
 from __future__ import annotations
@@ -17,13 +20,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from panelforge.llm.arrays import numbers, pack_rows, unpack_rows
+from panelforge.llm.arrays import numbers, owners, pack_rows, unpack, unpack_rows
 from panelforge.llm.components import TALLIES, Tally, label_items, merge_copies
+from panelforge.llm.fitting import sigmoid
 from panelforge.llm.tasks import map_batches, map_groups, shuffle_partitions, store, stored_result
 from panelforge.llm.tiles import tiled_join
+from panelforge.operators.joins import lookup
 from panelforge.operators.ordering import number_rows
 
 # Rotated coordinates are rounded to whole multiples of 1 / SCALE. Block distances are then exact in
@@ -33,7 +38,11 @@ SCALE = 1024
 # Points of a chunk that are probed together, behind a bounding box of their own.
 LEAF_ROWS = 256
 
+CURVE_BITS = 62
+
 SPACE = ["space", "block"]
+TILE = [*SPACE, "left", "right"]
+TILE_SIDE = "space string, block int, left long, right long, chunk long"
 
 
 @stored_result
@@ -62,26 +71,40 @@ def link_embeddings(
     schema = """fingerprint binary, node long, copies long, space string, unit binary,
         rotated binary, blocks int, points array<array<int>>, curve array<long>"""
     nodes = store(map_batches(merge_copies(items, "vec_id"), join.rotate, schema), "nodes")
+    points = store(_chunked_points(nodes, chunk_rows), "points")
 
-    points = nodes.select("*", F.posexplode("curve").alias("block", "z")).select(
-        *SPACE, "z", "fingerprint", "blocks", F.get("points", F.col("block")).alias("point")
-    )
-    ranked = number_rows(points, "rank", ["z", "fingerprint"], SPACE)
-    chunk = F.expr(f"rank div {chunk_rows}").alias("chunk")
-    points = store(ranked.select(*SPACE, chunk, "fingerprint", "blocks", "point"), "points")
-
-    tile = [*SPACE, "left", "right"]
-    members = (
-        join.chunk_pairs(points)
-        .withColumn("chunk", F.explode(F.array_distinct(F.array("left", "right"))))
-        .join(points.drop("blocks", "point"), [*SPACE, "chunk"])
-        .join(nodes.drop("space", "blocks", "points", "curve").hint("merge"), "fingerprint")
-        .repartition(shuffle_partitions(embeddings.sparkSession), *tile)
-    )
-    tallies = store(map_groups(members.groupBy(*tile), join.compare, TALLIES), "tallies")
+    rounded = points.join(nodes.select("fingerprint", "rotated").hint("merge"), "fingerprint")
+    chunks = rounded.drop("blocks", "point").unionByName(join.partners(points), True)
+    schema = f"{TILE_SIDE}, fingerprints binary, rotated binary"
+    sent = map_groups(_groups(chunks, [*SPACE, "chunk"]), join.send, schema)
+    close = map_groups(_groups(sent, TILE), join.screen, f"{TILE_SIDE}, fingerprint binary")
+
+    whole = nodes.drop("space", "blocks", "points", "curve")
+    members = store(close, "candidates").join(whole.hint("merge"), "fingerprint")
+    tallies = store(map_groups(_groups(members, TILE), join.verify, TALLIES), "tallies")
     return label_items(items.select("vec_id", "fingerprint"), "vec_id", nodes, tallies)
 
 
+def _groups(rows: DataFrame, keys: list[str]) -> GroupedData:
+    """These groups are small in bytes but long in work, so their tasks must not be merged."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def _chunked_points(nodes: DataFrame, chunk_rows: int) -> DataFrame:
+    """A row per node and block. The leading bits of its place on the curve name its cell."""
+    halvings = F.greatest(F.ceil(F.log2(F.count("*") / chunk_rows)), F.lit(0)).cast("int")
+    spaces = store(nodes.groupBy("space").agg(halvings.alias("halvings")), "spaces")
+    points = (
+        lookup(nodes.drop("unit", "rotated"), spaces, ["space"])
+        .select("*", F.posexplode("curve").alias("block", "z"))
+        .withColumn("cell", F.expr(f"shiftright(z, {CURVE_BITS} - halvings)"))
+        .selectExpr(*SPACE, "cell", "z", "fingerprint", "blocks", "points[block] AS point")
+    )
+    ranked = number_rows(points, "rank", ["z", "fingerprint"], [*SPACE, "cell"])
+    chunk = F.expr(f"shiftleft(cell, 31) + rank div {chunk_rows}").alias("chunk")
+    return ranked.select(*SPACE, chunk, "fingerprint", "blocks", "point")
+
+
 def _identified(embeddings: DataFrame) -> DataFrame:
     """The vectors with the ``space`` they are compared in; no fingerprint if they cannot be."""
     vector = F.col("embedding").cast("array<double>")
@@ -123,7 +146,7 @@ class SubspaceJoin:
             gaussian = np.random.default_rng(self.seed).normal(size=(blocks * self.width, length))
             rotated = np.rint(SCALE * units @ np.linalg.qr(gaussian).Q.T).astype(np.int16)
             points = pa.FixedSizeListArray.from_arrays(rotated.ravel(), self.width)
-            curve = _z_order(rotated.reshape(-1, self.width))
+            curve = _z_order(rotated.reshape(-1, self.width), blocks)
             yield {
                 **{name: rows[name] for name in ("fingerprint", "node", "copies", "space")},
                 "unit": pack_rows(units),
@@ -133,8 +156,8 @@ class SubspaceJoin:
                 "curve": pa.FixedSizeListArray.from_arrays(curve, blocks),
             }
 
-    def chunk_pairs(self, points: DataFrame) -> DataFrame:
-        """The chunks of one space and block, ``left`` not after ``right``, that are in range."""
+    def partners(self, points: DataFrame) -> DataFrame:
+        """Each ``chunk`` with every ``partner`` in range of it, itself too, and that one's box."""
         same = [*SPACE, "blocks"]
         axes = [F.col("point")[axis] for axis in range(self.width)]
         low, high = F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
@@ -150,47 +173,95 @@ class SubspaceJoin:
             for axis in range(self.width)
         ]
         in_range = sum(gap * gap for gap in gaps) <= self.budget(F.col("blocks"))
-        ordered = F.col("left") <= F.col("right")
-        pairs = tiled_join(left, right, same).where(ordered & in_range)
-        return pairs.select(*SPACE, "left", "right")
-
-    def compare(self, tile: pa.RecordBatch) -> Iterator[dict]:
-        """Range-join two chunks, or one with itself, in one block, and verify the candidates."""
-        block, left, right = (tile[name][0].as_py() for name in ("block", "left", "right"))
+        pairs = tiled_join(left, right, same).where(in_range)
+        partner = ["right AS partner", "right_low AS low", "right_high AS high"]
+        return pairs.selectExpr(*SPACE, "left AS chunk", *partner)
+
+    def send(self, rows: pa.RecordBatch) -> Iterator[dict]:
+        """From a chunk's points and partners: for each partner, the points in range of its box."""
+        points, partners = (rows.filter(rows[name].is_valid()) for name in ("rotated", "partner"))
+        block, chunk = rows["block"][0].as_py(), rows["chunk"][0].as_py()
+        fingerprints = unpack_rows(points["fingerprint"], np.uint64)
+        rotated = unpack_rows(points["rotated"], np.int16).reshape(len(points), -1, self.width)
+        own, budget = rotated[:, block].T.astype(np.int32, "C"), self.budget(rotated.shape[1])
+        for box in partners.select(["partner", "low", "high"]).to_pylist():
+            gaps = own - np.clip(own, np.vstack(box["low"]), np.vstack(box["high"]), dtype=np.int32)
+            near = np.flatnonzero((gaps * gaps).sum(axis=0) <= budget)
+            if len(near):
+                yield {
+                    **{name: rows[name][:1] for name in (*SPACE, "chunk")},
+                    "left": [min(chunk, box["partner"])],
+                    "right": [max(chunk, box["partner"])],
+                    "fingerprints": [fingerprints[near].tobytes()],
+                    "rotated": [rotated[near].tobytes()],
+                }
+
+    def screen(self, tile: pa.RecordBatch) -> Iterator[dict]:
+        """The points, of those that two chunks have sent each other, that have a candidate."""
+        fingerprints, offsets = unpack(tile["fingerprints"], "V16")
+        rotated = unpack(tile["rotated"], np.int16)[0].reshape(len(fingerprints), -1, self.width)
+        side, has_candidate = owners(offsets), np.zeros(len(fingerprints), bool)
+        for rows, columns, _ in self._candidates(tile, numbers(tile["chunk"])[side], rotated):
+            has_candidate[rows] = has_candidate[columns] = True
+        keys = {name: tile[name].take(side[has_candidate]) for name in (*TILE, "chunk")}
+        yield {**keys, "fingerprint": fingerprints[has_candidate].tolist()}
+
+    def verify(self, tile: pa.RecordBatch) -> Iterator[dict]:
+        """Tally the candidates among a tile's whole vectors whose cosine reaches the threshold."""
         units = unpack_rows(tile["unit"], np.float64)
         rotated = unpack_rows(tile["rotated"], np.int16).reshape(len(tile), -1, self.width)
-        budget = math.floor(self.budget(rotated.shape[1]))
-        order = np.argsort(_z_order(rotated[:, block]))
-        probes, others = (order[numbers(tile["chunk"])[order] == side] for side in (left, right))
         tally = Tally(tile["fingerprint"], numbers(tile["node"]), numbers(tile["copies"]))
+        for rows, columns, found in self._candidates(tile, numbers(tile["chunk"]), rotated):
+            tally.add(rows, columns, found & (units[rows] @ units[columns].T >= self.threshold))
+        yield tally.result()
+
+    def _candidates(
+        self, tile: pa.RecordBatch, chunks: np.ndarray, rotated: np.ndarray
+    ) -> Iterator[tuple]:
+        """Range-join two chunks, or one with itself, and give the pairs as boolean matrices.
+
+        A pair counts if this block is the first to find it, and if only rounding could still put it
+        out of range over all blocks together.
+        """
+        block, left, right = (tile[name][0].as_py() for name in ("block", "left", "right"))
+        blocks = rotated.shape[1]
+        budget, whole_budget = (math.floor(n * self.budget(blocks)) for n in (1, blocks))
+        order = np.argsort(_z_order(rotated[:, block], blocks))
+        probes, others = (order[chunks[order] == side] for side in (left, right))
 
         points, rank = rotated[:, block].astype(np.float32), np.argsort(order)
+        whole = rotated.reshape(len(rotated), -1).astype(np.float32)
         for start in range(0, len(probes), LEAF_ROWS):
             rows = probes[start : start + LEAF_ROWS]
             columns = others[start:] if left == right else others
             in_box = np.clip(points[columns], points[rows].min(axis=0), points[rows].max(axis=0))
             columns = columns[((points[columns] - in_box) ** 2).sum(axis=1) <= budget]
             found = _in_range(points[rows], points[columns], budget)
-            rows, columns, found = _occupied(rows, columns, found)
             if left == right:
                 found &= rank[rows, None] < rank[columns]
-            found &= units[rows] @ units[columns].T >= self.threshold
-            for earlier in range(block):
-                rows, columns, found = _occupied(rows, columns, found)
+            rows, columns, found = _occupied(rows, columns, found)
+            found &= _in_range(whole[rows], whole[columns], whole_budget)
+            rows, columns, found = _occupied(rows, columns, found)
+            for earlier in range(block if found.size else 0):
                 found &= ~_in_range(rotated[rows, earlier], rotated[columns, earlier], budget)
-            tally.add(rows, columns, found)
-        yield tally.result()
+                rows, columns, found = _occupied(rows, columns, found)
+            yield rows, columns, found
 
 
-def _z_order(points: np.ndarray) -> np.ndarray:
-    """Each point's place on the Z-curve: the leading bits of its coordinates, interleaved."""
-    bits = SCALE.bit_length()
-    shifted = np.clip(points.astype(np.int64) + SCALE, 0, 2 * SCALE - 1)
+def _z_order(points: np.ndarray, blocks: int) -> np.ndarray:
+    """Each point's place on the Z-curve: the leading bits of its coordinates, interleaved.
+
+    A rotated coordinate is close to normal, and is first flattened so that each bit halves them.
+    """
+    width = points.shape[1]
+    bits = min(SCALE.bit_length(), CURVE_BITS // width)
+    flattened = sigmoid(1.7 * math.sqrt(blocks * width) / SCALE * points)
+    levels = np.minimum(flattened * 2**bits, 2**bits - 1).astype(np.int64)
     places = np.zeros(len(points), np.int64)
-    for level in range(min(bits, 62 // points.shape[1])):
-        for axis in shifted.T:
-            places = places << 1 | axis >> (bits - 1 - level) & 1
-    return places
+    for bit in reversed(range(bits)):
+        for axis in levels.T:
+            places = places << 1 | axis >> bit & 1
+    return places << CURVE_BITS - bits * width
 
 
 def _in_range(left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:

@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from panelforge import limits
+from panelforge.llm import embedding_dedup
 from panelforge.llm.embedding_dedup import link_embeddings
+from panelforge.llm.tasks import store
 from panelforge.llm.tiles import TILE_ROWS
 from panelforge.sources.tables import small_table
 from tests.llm.corpora import CLASHING, components
@@ -62,5 +64,26 @@ def test_odd_vectors_link_with_nothing(spark):
     assert found == [*alone, (30, 2, 30, True), (31, 2, 30, False), (31, 2, 30, False)]
 
 
+def test_a_pair_at_the_threshold_links_and_one_id_may_have_two_vectors(spark):
+    rows = [(1, [1.0, 0, 0, 0], 1), (2, [1.0, 1, 1, 1], 1), (2, [1.0, -1, -1, -1.000001], 1)]
+    found = link_embeddings(small_table(spark, rows, SCHEMA), threshold=0.5, block_dimensions=2)
+    assert sorted(found.select("vec_id", "n_links").collect()) == [(1, 1), (2, 0), (2, 1)]
+
+
+def test_whole_vectors_are_fetched_only_for_points_with_a_candidate(spark, monkeypatch):
+    matrix, sizes = np.random.default_rng(1).normal(size=(1500, 64)), {}
+    matrix[:20] = matrix[20:40] + 0.2 * matrix[:20]
+
+    def measuring(frame, purpose):
+        stored = store(frame, purpose)
+        sizes[purpose] = stored.count()
+        return stored
+
+    monkeypatch.setattr(embedding_dedup, "store", measuring)
+    table = small_table(spark, [(n, vector, 1) for n, vector in enumerate(matrix)], SCHEMA)
+    assert link_embeddings(table, chunk_rows=200).where("n_links = 1").count() == 40
+    assert sizes["candidates"] == 40
+
+
 def test_no_vectors(spark):
     assert link_embeddings(small_table(spark, [], SCHEMA)).collect() == []
