@@ -85,13 +85,12 @@ def label_items(
     items: DataFrame, id_column: str, nodes: DataFrame, tallies: DataFrame
 ) -> DataFrame:
     """Replace the items' ``fingerprint`` with ``n_links``, ``component_id`` and ``kept``."""
-    edges = tallies.where(F.col("node") != F.col("root")).select("node", "root")
     by_node = (
         nodes.select("fingerprint", "node", (F.col("copies") - 1).alias("links"))
         .union(tallies.drop("root"))
         .groupBy("fingerprint", "node")
         .agg(F.sum("links").alias("n_links"))
-        .join(connected_components(edges), "node", "left")
+        .join(components_of(tallies), "node", "left")
         .select("fingerprint", "n_links", F.coalesce("root", "node").alias("component_id"))
     )
     has_node = F.col("fingerprint").isNotNull()
@@ -104,6 +103,11 @@ def label_items(
     )
 
 
+def components_of(tallies: DataFrame) -> DataFrame:
+    """The ``connected_components`` of the links that have been tallied."""
+    return connected_components(tallies.where("node <> root").select("node", "root"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges (``node``, ``root``), each node with the least of its component, if that is less.
 

@@ -9,8 +9,10 @@ Join", 2017):
 - For two families that the index brings together, only the anchors are intersected. Every other
   member's answers are derived from its anchor's.
 
-Counting links exactly takes time in the square of the number of *different* texts in a group of
-near copies. That work is spread over tasks of bounded size, and the pairs are never written out.
+Groups need far fewer comparisons than links do. Each family first meets only its neighbour in each
+list, and families that are then known to lie in one component skip each other, so a group of near
+copies costs time in proportion to its size. Counting its links takes the square of the number of its
+*different* texts; that work is spread over tasks of bounded size, and the pairs are never written.
 """
 
 from __future__ import annotations
@@ -35,13 +37,14 @@ from panelforge.llm.arrays import (
     unpack,
     unpack_rows,
 )
-from panelforge.llm.components import TALLIES, Tally, label_items, merge_copies
+from panelforge.llm.components import TALLIES, Tally, components_of, label_items, merge_copies
 from panelforge.llm.frames import carried, restored
 from panelforge.llm.set_bounds import exact_ratio, reach
 from panelforge.llm.set_families import CHANGE, Family, form_families, overlaps
 from panelforge.llm.shingle_sets import shingle_sets
 from panelforge.llm.tasks import (
     GROUP_BYTES,
+    Kernel,
     group_count,
     group_of,
     grouped,
@@ -50,21 +53,27 @@ from panelforge.llm.tasks import (
     store,
     stored_result,
 )
+from panelforge.operators.joins import salted_join
 
 MEMBER = np.dtype([("fingerprint", "<u8", 2), ("node", "<i8"), ("copies", "<i8"), ("size", "<i8")])
 
+SIDES = ["left", "right"]
+
 FAMILIES = """family binary, count int, anchor binary, changes binary, members binary,
+    nodes array<long>,
     shingle array<long>, frequency array<long>, size array<long>, reach array<long>"""
 
 
 @stored_result
-def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose sets of shingles have at least this Jaccard similarity.
 
     Words lie between ASCII white space, with A-Z in lower case, and shingles are told apart by
     64-bit hashes. A row per document gives ``doc_id``, ``n_shingles``, ``component_id`` (the least
     id that links lead to), ``n_links`` (other documents linked directly) and ``kept`` (its id is
-    the component's).
+    the component's). Without ``count_links`` there is no ``n_links``, and the rest is the same.
 
     A text with too few words is one shingle, and long texts are read whole. A null or wordless
     text, and a row with a null id, link with nothing. A pair exactly at the threshold links.
@@ -81,16 +90,20 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
     distinct = merge_copies(sets, "doc_id").withColumn("bucket", group_of(buckets, "cohort"))
     families = map_groups(grouped(distinct, "bucket"), partial(_families, ratio), FAMILIES)
     families = store(families, "families")
-    pairs = _candidates(families, buckets)
-    for side in ("left", "right"):
-        content = F.struct("anchor", "changes", "members").alias(f"{side}_family")
-        contents = families.select(F.col("family").alias(side), content)
-        pairs = pairs.join(contents.hint("merge"), side)
-    tallies = store(map_batches(pairs, partial(_verify, ratio), TALLIES), "tallies")
+    within = families.where(F.col("count") > 1).select("family", "family")
+    unsettled = families.withColumn("component", F.lit(None).cast("long"))
+    first = _candidates(unsettled, buckets, _probe_index if count_links else _meet_neighbours)
+    first = store(first.union(within), "pairs")
+    tallies = _compared(first, families, ratio)
+    if not count_links:
+        others = _candidates(_with_components(families, tallies), buckets, _probe_index)
+        others = store(others.join(first, SIDES, "left_anti"), "pairs")
+        tallies = tallies.union(_compared(others, families, ratio))
 
     items = sets.select("doc_id", F.col("size").alias("n_shingles"), "fingerprint")
     labelled = label_items(items, "doc_id", merge_copies(items, "doc_id"), tallies)
-    return labelled.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
+    links = ["n_links"] if count_links else []
+    return labelled.select("doc_id", "n_shingles", "component_id", *links, "kept")
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -99,7 +112,7 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.75, shingle_words: in
     It is the one with the least id, and among rows with that id the one with the least text. Rows
     with a null id all stay.
     """
-    kept = jaccard_join(docs, threshold, shingle_words).where("kept")
+    kept = jaccard_join(docs, threshold, shingle_words, count_links=False).where("kept")
     rows = docs.select("doc_id", "text", F.struct(*carried(docs)).alias("row"))
     chosen = (
         rows.join(kept.hint("merge"), "doc_id", "left_semi")
@@ -140,6 +153,7 @@ def _families(ratio: tuple[int, int], sets: pa.RecordBatch) -> Iterator[dict]:
                 "anchor": [family.anchor.tobytes()],
                 "changes": [family.changes.tobytes()],
                 "members": [members[rows].tobytes()],
+                "nodes": [members["node"][rows]],
                 **_index_entries(shingles[own], frequency[own], holder, reaches),
             }
 
@@ -160,10 +174,29 @@ def _index_entries(
     return {name: [values[needed]] for name, values in entries.items()}
 
 
-def _candidates(families: DataFrame, buckets: int) -> DataFrame:
-    """The pairs of families, ``left`` not after ``right``, in which some members may link."""
+def _compared(pairs: DataFrame, families: DataFrame, ratio: tuple[int, int]) -> DataFrame:
+    """The stored ``TALLIES`` of stored pairs of families, of which one may be in very many."""
+    joined = pairs
+    for side in SIDES:
+        content = F.struct("anchor", "changes", "members").alias(f"{side}_family")
+        contents = families.select(F.col("family").alias(side), content)
+        joined = salted_join(joined, contents, [side], "inner", key_source=pairs)
+    return store(map_batches(joined, partial(_verify, ratio), TALLIES), "tallies")
+
+
+def _with_components(families: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Add the ``component`` that all of a family's members are known to be in, if there is one."""
+    members = families.select("family", F.explode("nodes").alias("node"))
+    root = F.coalesce("root", "node")
+    common = F.when(F.min(root) == F.max(root), F.min(root)).alias("component")
+    known = members.join(components_of(tallies), "node", "left").groupBy("family").agg(common)
+    return families.join(known, "family")
+
+
+def _candidates(families: DataFrame, buckets: int, probe: Kernel) -> DataFrame:
+    """The pairs of families, ``left`` before ``right``, that a probe of the index brings together."""
     entries = families.select(
-        "family", F.inline(F.arrays_zip("shingle", "frequency", "size", "reach"))
+        "family", "component", F.inline(F.arrays_zip("shingle", "frequency", "size", "reach"))
     )
     # A list that may be too long for one task is cut into slices, and every two slices meet once.
     slices = F.ceil(F.col("frequency") / limits.TASK_ROWS.of(families.sparkSession))
@@ -171,18 +204,34 @@ def _candidates(families: DataFrame, buckets: int) -> DataFrame:
     lists = (
         entries.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
         .withColumn("list", F.xxhash64("shingle", F.least(own, other), F.greatest(own, other)))
-        .select("list", "family", "size", "reach", group_of(buckets, "list").alias("bucket"))
+        .select("list", "family", "component", "size", "reach")
+        .withColumn("bucket", group_of(buckets, "list"))
     )
-    met = map_groups(grouped(lists, "bucket"), _probe_index, "left binary, right binary")
-    within = families.where(F.col("count") > 1).select("family", "family")
-    ordered = met.select(F.least("left", "right"), F.greatest("left", "right"))
-    return ordered.toDF("left", "right").distinct().union(within)
+    met = map_groups(grouped(lists, "bucket"), probe, "left binary, right binary")
+    return met.select(F.least(*SIDES), F.greatest(*SIDES)).toDF(*SIDES).distinct()
+
+
+def _meet_neighbours(entries: pa.RecordBatch) -> Iterator[dict]:
+    """Each entry with the next of its list, if they are in reach."""
+    entries = entries.sort_by([("list", "ascending"), ("family", "ascending")])
+    lists, sizes, reaches = (numbers(entries[name]) for name in ("list", "size", "reach"))
+    meet = (lists[:-1] == lists[1:]) & (sizes[:-1] <= reaches[1:]) & (sizes[1:] <= reaches[:-1])
+    left = np.flatnonzero(meet)
+    yield {"left": entries["family"].take(left), "right": entries["family"].take(left + 1)}
 
 
 def _probe_index(entries: pa.RecordBatch) -> Iterator[dict]:
-    columns = (numbers(entries[name]) for name in ("list", "size", "reach"))
-    for left, right in skip_blocks(*columns):
-        yield {"left": entries["family"].take(left), "right": entries["family"].take(right)}
+    """All entries of a list that are in reach, and not known to be of one component."""
+    known = numbers(entries["component"].dictionary_encode().indices.fill_null(-1))
+    groups = np.where(known < 0, ~np.arange(len(entries)), known)
+    _, first, list_of = np.unique(numbers(entries["list"]), return_index=True, return_inverse=True)
+    in_mixed_list = np.bincount(list_of, groups != groups[first][list_of])[list_of] > 0
+    if not in_mixed_list.any():
+        return
+    entries, groups = entries.filter(in_mixed_list), groups[in_mixed_list]
+    for pair in skip_blocks(*[numbers(entries[name]) for name in ("list", "size", "reach")]):
+        apart = groups[pair[0]] != groups[pair[1]]
+        yield {side: entries["family"].take(rows[apart]) for side, rows in zip(SIDES, pair)}
 
 
 def skip_blocks(

@@ -166,7 +166,7 @@ FROM embeddings LEFT JOIN linked ON id = vec_id
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents linked by sharing three quarters of their 5-word shingles."""
-    return jaccard_join(corpus_table(spark, data_dir, "documents"))
+    return jaccard_join(corpus_table(spark, data_dir, "documents"), count_links=False)
 
 
 JACCARD_GROUPS_SQL = rf"""
@@ -183,7 +183,7 @@ WITH RECURSIVE sets AS (
     HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
 ), {_LINKED}
 SELECT doc_id, len(shingles) AS n_shingles, coalesce(root, doc_id) AS component_id,
-    coalesce(n_links, 0) AS n_links, component_id = doc_id AS kept
+    component_id = doc_id AS kept
 FROM sets LEFT JOIN linked ON id = doc_id
 """
 

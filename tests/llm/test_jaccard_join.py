@@ -9,6 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelforge.llm import jaccard_join as join_module
 from panelforge.llm import shingle_sets
 from panelforge.llm.arrays import offsets_of
 from panelforge.llm.jaccard_join import drop_near_copies, jaccard_join, skip_blocks
@@ -61,6 +62,35 @@ def test_split_families_and_lists_lose_no_link(spark, tiny_tasks, monkeypatch):
     assert sorted(found.collect()) == all_pairs(corpus(), 80, 3)
 
 
+def test_skipping_connected_families_gives_the_same_components(spark, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "COHORT_SETS", 4)
+    found = jaccard_join(documents(spark, corpus()), count_links=False)
+    assert sorted(found.collect()) == [(*row[:3], row[4]) for row in all_pairs(corpus(), 75, 5)]
+
+
+def test_twice_the_near_copies_take_about_twice_the_comparisons(spark, monkeypatch):
+    compare, compared, choose = join_module._compared, [], random.Random(1)
+
+    def counting(pairs, *others):
+        compared[-1] += pairs.count()
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(join_module, "_compared", counting)
+    monkeypatch.setattr(shingle_sets, "COHORT_SETS", 8)
+    original = prose(choose, 200)
+    for size in (400, 800):
+        compared.append(0)
+        docs = documents(spark, [(number, f"{original} copy {number}") for number in range(size)])
+        assert jaccard_join(docs, count_links=False).where("kept").count() == 1
+    assert compared[0] < 400 and compared[1] < 2.2 * compared[0]
+
+
+def test_different_texts_under_one_id_are_compared_separately(spark):
+    rows = [(1, "a b"), (2, "a b"), (2, "c d"), (3, "c d")]
+    found = jaccard_join(documents(spark, rows)).select("doc_id", "component_id", "n_links")
+    assert sorted(found.collect()) == [(1, 1, 1), (2, 1, 1), (2, 2, 1), (3, 2, 1)]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(2, "a b"), (1, "A  b"), (1, "A  b"), (3, None), (4, ""), (None, "a b"), (None, "a b")]
     docs = documents(spark, rows)
