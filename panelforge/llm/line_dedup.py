@@ -3,13 +3,14 @@
 ``line_index`` merges repeated lines and applies the prefix, positional and length filters. The
 pairs that remain are verified here on the words themselves. A line needs only one earlier match to
 go, so each first tries one of the earliest lines of its lists; that settles a large group of near
-copies with one comparison per line, and only the unsettled lines meet all their candidates. Long
-lists are joined in tiles, so that even a word in every prefix is shared out among the tasks.
+copies with one comparison per line. The unsettled lines then try their closest candidates, more in
+each round, until one matches or none is left. Long lists are joined in tiles, so that even a word in
+every prefix is shared out among the tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.llm.frames import ascii_lower, carried, carried_column, id_and_text, restored
@@ -17,12 +18,16 @@ from panelforge.llm.line_index import BITMAP, distinct_lines, screened_entries
 from panelforge.llm.set_bounds import exact_ratio
 from panelforge.llm.tasks import spread, store, stored_result
 from panelforge.llm.tiles import tiled_join
+from panelforge.operators.joins import salted_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 LINE = ["doc_id", "line"]
 EARLIER = ["earlier_doc_id", "earlier_line"]
 
+# An unsettled line first tries this many candidates, and each round multiplies the number by it.
+CANDIDATE_GROWTH = 16
+
 
 def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Remove each line whose set of words has this Jaccard similarity with any earlier line's.
@@ -42,12 +47,12 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def without_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, length_column: str | None = None
+    docs: DataFrame, threshold: float = 0.8, length_column: str | None = None, max_loss: float = 1.0
 ) -> DataFrame:
     """``drop_similar_lines`` as a filter, which adds no columns.
 
-    Rows that lose all their words go. Where a text changes, ``length_column``, if the documents
-    have it, is set to the new number of characters.
+    Rows that lose the share ``max_loss`` of their words or more go, by default those that lose all.
+    Where a text changes, ``length_column``, if there is one, is set to the new number of characters.
     """
     changed, text = F.size("removed_lines") > 0, F.col("text")
     results = {"text": text}
@@ -55,7 +60,8 @@ def without_similar_lines(
         length = F.length(text).cast(docs.schema[length_column].dataType)
         before = carried_column(docs, length_column)
         results[length_column] = F.when(changed, length).otherwise(before)
-    kept = _shortened(docs, threshold).where(F.col("keeps_words") | ~changed)
+    had, lost = (_word_count(own) for own in (carried_column(docs, "text"), F.col("removed_text")))
+    kept = _shortened(docs, threshold).where(F.when(changed, lost < max_loss * had).otherwise(True))
     return kept.select(*restored(docs, **results))
 
 
@@ -76,7 +82,7 @@ def _shortened(docs: DataFrame, threshold: float) -> DataFrame:
             {
                 "text": F.when(F.size(removed) > 0, F.array_join(remaining, "\n")).otherwise(text),
                 "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
-                "keeps_words": F.coalesce(F.array_size("kept"), F.lit(0)) > 0,
+                "removed_text": F.array_join(F.transform(removed, lambda n: F.get(lines, n)), "\n"),
             }
         )
     )
@@ -88,9 +94,7 @@ def _kept_lines(docs: DataFrame, ratio: tuple[int, int]) -> DataFrame:
     lines = store(distinct_lines(spread(docs), ratio), "lines")
     entries = store(screened_entries(lines, ratio), "entries")
     texts = store(_line_texts(docs, entries), "line-texts")
-    settled = store(_verified(_likeliest_partners(entries, ratio), texts, ratio), "settled")
-    others = _partners(entries.join(settled, LINE, "left_anti"), entries, ratio).distinct()
-    matched = settled.union(_verified(others, texts, ratio))
+    matched = _matched_lines(entries, texts, ratio)
 
     def by_document(table: DataFrame, name: str) -> DataFrame:
         return table.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("line").alias(name))
@@ -100,6 +104,23 @@ def _kept_lines(docs: DataFrame, ratio: tuple[int, int]) -> DataFrame:
     return both.select("doc_id", kept.alias("kept"))
 
 
+def _matched_lines(entries: DataFrame, texts: DataFrame, ratio: tuple[int, int]) -> DataFrame:
+    """The lines that match an earlier one. Only a round's candidates are shuffled and verified."""
+    matched = _verified(store(_likeliest_partners(entries, ratio), "candidates"), texts, ratio)
+    unsettled, tried, most = entries.join(matched, LINE, "left_anti"), 0, CANDIDATE_GROWTH
+    closeness = F.dense_rank().over(Window.partitionBy(*LINE).orderBy("distance", *EARLIER))
+    while True:
+        ranked = _partners(unsettled, entries, ratio).withColumn("turn", closeness)
+        pairs = store(ranked.where(F.col("turn").between(tried + 1, most)).distinct(), "candidates")
+        found = _verified(pairs, texts, ratio)
+        matched = matched.union(found)
+        may_have_more = pairs.where(F.col("turn") == most).join(found, LINE, "left_anti")
+        if may_have_more.isEmpty():
+            return matched
+        unsettled = entries.join(may_have_more, LINE, "left_semi")
+        tried, most = most, most * CANDIDATE_GROWTH
+
+
 def _line_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
     wanted = entries.select(*LINE).distinct().groupBy("doc_id").agg(F.collect_list("line"))
     return (
@@ -134,10 +155,11 @@ def _partners(probes: DataFrame, entries: DataFrame, ratio: tuple[int, int]) ->
     return tiled_join(probes, earlier, ["word"]).where(passes).select(*LINE, *EARLIER, distance)
 
 
+@stored_result
 def _verified(pairs: DataFrame, texts: DataFrame, ratio: tuple[int, int]) -> DataFrame:
-    """The later line of each pair that truly matches."""
+    """The later line of each stored pair that truly matches. Many may name one earlier line."""
     compared = (
-        pairs.join(texts.toDF(*EARLIER, "earlier_text"), EARLIER)
+        salted_join(pairs, texts.toDF(*EARLIER, "earlier_text"), EARLIER, "inner")
         .join(texts, LINE)
         .select(*LINE, F.inline(F.array(F.struct(_word_set("text"), _word_set("earlier_text")))))
     )
@@ -146,6 +168,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, ratio: tuple[int, int]) -> Dat
     return compared.where(sum(ratio) * shared >= ratio[0] * sizes).select(*LINE)
 
 
+def _word_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(WORD))
+
+
 def _word_set(name: str) -> Column:
     words = F.regexp_extract_all(ascii_lower(F.col(name)), F.lit(WORD), 0)
     return F.array_distinct(words).alias(name)

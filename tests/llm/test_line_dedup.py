@@ -6,9 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from panelforge.llm import line_index
+from panelforge.llm import line_dedup, line_index
 from panelforge.llm.line_dedup import drop_similar_lines, without_similar_lines
-from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, edited, prose, words_of
+from tests.llm.corpora import CLASHING, ODD_TEXTS, VOCABULARY, documents, edited, prose, words_of
 
 
 def corpus() -> list[tuple]:
@@ -65,5 +65,20 @@ def test_as_a_filter_with_repeated_rows_and_null_ids(spark):
     ]
 
 
+def test_a_match_behind_many_closer_candidates_is_found(spark, monkeypatch):
+    # Lines this long fill their bitmaps, which then say nothing about who is closest.
+    monkeypatch.setattr(line_dedup, "CANDIDATE_GROWTH", 3)
+    choose = random.Random(5)
+    texts = [" ".join(choose.sample(VOCABULARY, 1500)) for _ in range(12)]
+    rows = list(enumerate(texts + [edited(choose, text, 230) for text in texts]))
+    assert sorted(drop_similar_lines(documents(spark, rows)).collect()) == line_by_line(rows, 80)
+
+
+def test_scraps_go_and_different_texts_under_one_id_are_one_document(spark):
+    rows = [(1, "a b c"), (2, "a b c\nd"), (3, "a b c\ne f"), (4, "a b c\ng"), (4, "h\ng")]
+    kept = without_similar_lines(documents(spark, rows), max_loss=0.75).select("doc_id", "text")
+    assert sorted(kept.collect()) == [rows[0], (3, "e f"), *rows[3:]]
+
+
 def test_no_documents(spark):
     assert drop_similar_lines(documents(spark, [])).collect() == []
