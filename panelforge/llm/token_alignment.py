@@ -1,8 +1,8 @@
 """Aligning the tokens that two tokenizers make of the same texts.
 
 Distilling one model into another, or moving embeddings to a new vocabulary, needs to know which
-tokens cover the same bytes. An A token and a B token that end at the same byte are *linked*, and the
-links cut both sequences into *groups* that spell the same bytes.
+tokens cover the same bytes. An A token and a B token that end at the same byte are *linked*, and
+the links cut both sequences into *groups* that spell the same bytes.
 
 The work inside a task is Arrow's: the lists of ids are flattened, sums of byte lengths that restart
 with each document give the tokens' ends, and a hash join on document and end gives the links. Their
@@ -30,7 +30,7 @@ from panelforge.llm.arrays import numbers, offsets_of, pack, portions, row_sums,
 from panelforge.llm.frames import id_and_text
 from panelforge.llm.spellings import load_tokenizer
 from panelforge.llm.tasks import map_texts, spread, store
-from panelforge.llm.tokenizing import DEFAULT_TOKENIZER, SHARED_BYTES
+from panelforge.llm.tokenizing import DEFAULT_TOKENIZER
 
 DEFAULT_FILES = (DEFAULT_TOKENIZER, "piece_bpe_32k.model")
 
@@ -38,6 +38,9 @@ PACKED = ["a_ids", "b_ids", "a_linked", "b_linked"]
 ALIGNED = f"doc_id long, n_a long, n_b long, n_groups long, {' binary, '.join(PACKED)} binary"
 PAIR = ["a_id", "b_id"]
 
+# Within this much text, each distinct word is encoded only once by each tokenizer.
+SHARED_BYTES = 8 * 1024 * 1024
+
 # Bytes of text, or of ids, that are worked on at a time, so that a hash table fits the CPU's cache.
 JOIN_BYTES = 128 * 1024
 
@@ -88,7 +91,8 @@ class Alignments:
     def link_counts(self) -> DataFrame:
         """How many ``links`` of the corpus join each ``a_id`` and ``b_id``.
 
-        ``is_best`` marks, for each B id, the A ids that it is linked with most often, ties included.
+        ``is_best`` marks, for each B id, the A ids that it is linked with most often, ties
+        included.
         """
         id_type = self.id_type
 
@@ -136,7 +140,7 @@ class Alignments:
 def align_tokens(
     docs: DataFrame, a_file: str | None = None, b_file: str | None = None
 ) -> Alignments:
-    """Encode a space and each whole text with two tokenizers, and link the tokens that end together.
+    """Encode a space and each whole text with two tokenizers, and link tokens that end together.
 
     Each file is a byte-level BPE of the ``tokenizers`` library or a SentencePiece model; they
     default to ``DEFAULT_FILES`` in the folder named by the environment variable ``TOKENIZER_DIR``.
