@@ -16,10 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge import limits
 from panelforge.llm.arrays import numbers
 from panelforge.llm.frames import carried, restored
-from panelforge.llm.tasks import deal, group_count, group_of, map_batches
+from panelforge.llm.tasks import deal, group_of, map_batches
 from panelforge.sources.tables import check_replaceable, small_table
 
 # A task splits a range of sources into this many ranges at most.
@@ -27,28 +26,33 @@ FAN_OUT = 64
 
 
 def shuffle_into_shards(
-    rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str] = ("doc_id",)
+    rows: DataFrame,
+    shards: int,
+    seed: int = 0,
+    key: Sequence[str] = ("doc_id",),
+    group_rows: int = 65_536,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the gapless place in the shard, to every row.
 
     The shards' row counts are at most one apart; with too few rows the last shards stay empty. The
-    result depends on the seed, the keys and the number of shuffle partitions, but not on how the
-    input is laid out. The other columns are carried along unread, whatever they hold, except that
-    the two new ones replace namesakes. Rows with equal or null keys get a slot each; which of them
-    gets which is not defined, so add a column to ``key`` where they differ.
+    result follows from the keys and the arguments, on any cluster and from any layout. A source or
+    target has up to about ``group_rows`` rows, which suits texts of a few kilobytes.
+
+    The other columns are carried along unread, whatever they hold, except that the two new ones
+    replace namesakes. Rows with equal or null keys get a slot each; which of them gets which is not
+    defined, so add a column to ``key`` where they differ.
     """
-    if shards < 1:
-        raise ValueError(f"There must be at least one shard, not {shards}")
+    if min(shards, group_rows) < 1:
+        raise ValueError("There must be at least one shard, and groups must have rows")
     spark = rows.sparkSession
-    sources = group_count(spark, rows.count(), limits.TASK_ROWS.of(spark))
+    sources = FAN_OUT * max(1, math.ceil(rows.count() / (FAN_OUT * group_rows)))
     keyed = rows.select(
         *carried(rows),
         group_of(sources, F.lit(seed), *key).alias("source"),
         F.struct(F.xxhash64(F.lit(seed), F.lit("source"), *key), *key).alias("draw"),
     )
-    source_sizes = np.zeros(sources, np.int64)
-    for source, size in keyed.groupBy("source").count().collect():
-        source_sizes[source] = size
+    source_sizes, counted = np.zeros(sources, np.int64), keyed.groupBy("source").count().toArrow()
+    source_sizes[numbers(counted["source"])] = numbers(counted["count"])
 
     total, segments = int(source_sizes.sum()), math.ceil(sources / shards)
     shard_sizes = total // shards + (np.arange(shards) < total % shards)

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from panelforge import limits
 from panelforge.llm.sharding import (
     communication_matrix,
     draw_without_replacement,
@@ -32,10 +33,13 @@ def test_every_row_is_written_once_with_its_columns(spark, tmp_path):
     assert before == after
 
 
-def test_the_order_is_uniform_and_follows_the_seed_alone(spark, tiny_tasks):
+def test_the_order_is_uniform_and_follows_the_seed_alone(spark):
     def shuffled(partitions, seed):
-        ids = spark.range(0, 4000, 1, partitions).toDF("doc_id")
-        return sorted(shuffle_into_shards(ids, 3, seed).collect())
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set(limits.TASK_ROWS.key, 10**partitions)
+        ids = session.range(0, 4000, 1, partitions).toDF("doc_id")
+        return sorted(shuffle_into_shards(ids, 3, seed, group_rows=50).collect())
 
     rows = shuffled(2, seed=1)
     assert_gapless(rows, [1334, 1333, 1333])
@@ -45,6 +49,21 @@ def test_the_order_is_uniform_and_follows_the_seed_alone(spark, tiny_tasks):
     assert len(cells) == 96 and 40 < chi_square < 125
 
 
+def test_the_places_are_those_of_one_process_that_follows_the_matrix(spark):
+    ids = spark.range(640).toDF("doc_id")
+    source = "int(pmod(xxhash64(7, doc_id), 64))"
+    rank = f"row_number() OVER (PARTITION BY {source} ORDER BY xxhash64(7, 'source', doc_id))"
+    ranked = ids.selectExpr(f"{source} AS source", f"{rank} AS rank", "doc_id")
+    rows = sorted(ranked.selectExpr("*", "xxhash64(7, 'target', source, rank) AS again").collect())
+
+    sizes = np.bincount([row.source for row in rows], minlength=64)
+    matrix = sorted(communication_matrix(spark, sizes, np.full(64, 10), seed=7).collect())
+    tickets = np.concatenate([np.repeat(targets, counts) for _, targets, counts in matrix])
+    arrived = sorted((target, row.again, row.doc_id) for target, row in zip(tickets, rows))
+    expected = [(doc_id, *divmod(place, 160)) for place, (*_, doc_id) in enumerate(arrived)]
+    assert sorted(shuffle_into_shards(ids, 4, seed=7).collect()) == sorted(expected)
+
+
 def test_fewer_rows_than_shards_and_none(spark):
     assert_gapless(shuffle_into_shards(documents(spark, [(1, ""), (2, "")]), 24).collect(), [1, 1])
     assert shuffle_into_shards(documents(spark, []), 24).collect() == []
