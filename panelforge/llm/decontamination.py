@@ -6,21 +6,20 @@ their rarity in the corpus, the necessary prefix is the single rarest one, and o
 Its offset in the window fixes where the window would start; length and positional bounds discard
 starts that do not fit the document, and the words at the others are compared exactly.
 
-The corpus is read twice, to count shingles and to probe, and its texts are never shuffled.
+The corpus is read twice, to count shingles and to probe, and its texts are never shuffled. Of a
+benchmark too large to broadcast only a Bloom filter is sent, and the words around the shingles that
+pass it go to meet the windows.
 """
 
 from __future__ import annotations
 
-import functools
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge import limits
 from panelforge.llm.frames import ascii_lower, carried, id_and_text, restored, row_key
-from panelforge.llm.tasks import group_of, spread, store, stored_result
-from panelforge.operators.joins import row_bytes
+from panelforge.llm.tasks import spread, store, stored_result
+from panelforge.operators.joins import lookup, row_bytes, salted_join
 
 # A word is a run of anything but ASCII punctuation, white space and control characters.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -70,23 +69,16 @@ def _contamination(
     corpus = spread(id_and_text(docs)).select(row_key().alias("key"), _words().alias("words"))
     windows = store(_windows(benchmark, window_words, shingle_words), "windows")
 
-    # A benchmark too large to broadcast is searched for in parts, each within the limit.
     weight = F.octet_length("window") + row_bytes(5) + F.col("length") * row_bytes(1)
     size, widths = windows.agg(F.sum(weight), F.collect_set("width")).first()
-    limit = max(1, limits.BROADCAST_BYTES.of(docs.sparkSession))
-    parts = max(1, math.ceil((size or 0) / limit))
-    occurrences = [
-        _occurrences(corpus, windows.where(group_of(parts, "window") == part), widths or [1])
-        for part in range(parts)
-    ]
-
-    found = (
-        functools.reduce(DataFrame.union, occurrences)
-        .groupBy("key", "n_words")
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("places")))).alias("hit"),
-        )
+    if (size or 0) <= limits.BROADCAST_BYTES.of(docs.sparkSession):
+        occurrences = _occurrences(corpus, windows, widths or [1])
+    else:
+        occurrences = _occurrences_by_shuffle(corpus, windows, widths, window_words)
+
+    found = occurrences.groupBy("key", "n_words").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("places")))).alias("hit"),
     )
     n_hit = F.size("hit").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= hit_percent * F.col("n_words"))
@@ -128,44 +120,91 @@ def _corpus_shingles(corpus: DataFrame, widths: list[int]) -> DataFrame:
     return places.withColumn("shingle", shingle)
 
 
-def _prefixes(corpus: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """The windows, each with the shingle that is rarest in the corpus and its offset."""
+def _window_shingles(windows: DataFrame, widths: list[int]) -> DataFrame:
+    """A row for each ``shingle`` of each window, with its ``offset`` there."""
     offset, width = F.col("offset"), F.col("width")
     shingle = F.coalesce(*[F.when(width == each, _shingle(offset, each)) for each in widths])
-    shingles = (
+    return (
         windows.withColumn("words", F.split("window", " "))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - width)))
-        .withColumn("shingle", shingle)
+        .select("item_id", "window", "length", "offset", shingle.alias("shingle"))
     )
-    wanted = F.broadcast(shingles.select("shingle").distinct())
-    counts = _corpus_shingles(corpus, widths).join(wanted, "shingle").groupBy("shingle").count()
+
+
+def _prefixes(shingles: DataFrame, in_corpus: DataFrame) -> DataFrame:
+    """The windows, each with the shingle that is rarest in the corpus and its offset."""
+    counts = store(in_corpus.groupBy("shingle").count(), "shingle-counts")
     by_rarity = F.struct(F.coalesce("count", F.lit(0)), F.col("shingle").alias("prefix"), "offset")
     return (
-        shingles.join(F.broadcast(store(counts, "shingle-counts")), "shingle", "left")
+        lookup(shingles, counts, ["shingle"])
         .groupBy("item_id", "window", "length")
         .agg(F.min(by_rarity).alias("rarest"))
         .select("item_id", "window", "length", "rarest.prefix", "rarest.offset")
     )
 
 
+def _verification(n_words: Column, skipped: Column) -> tuple[Column, Column]:
+    """Whether a window lies where its prefix puts it, and its places. ``words`` may start late."""
+    start, length = F.col("place") - F.col("offset"), F.col("length")
+    fits = (length <= n_words) & start.between(0, n_words - length)
+    contained = F.concat_ws(" ", F.slice("words", start - skipped + 1, length)) == F.col("window")
+    return F.when(fits, contained), F.sequence(start, start + length - 1).alias("places")
+
+
 @stored_result
 def _occurrences(corpus: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
     """The ``places`` of each occurrence of a window, and at least one row for every document."""
-    prefixes = F.broadcast(_prefixes(corpus, windows, widths))
-    start, length, n_words = F.col("place") - F.col("offset"), F.col("length"), F.size("words")
-    fits = (length <= n_words) & start.between(0, n_words - length)
-    contained = F.concat_ws(" ", F.slice("words", start + 1, length)) == F.col("window")
+    shingles, probes = _window_shingles(windows, widths), _corpus_shingles(corpus, widths)
+    wanted = F.broadcast(shingles.select("shingle").distinct())
+    prefixes = F.broadcast(_prefixes(shingles, probes.join(wanted, "shingle")))
+    occurs, places = _verification(F.size("words"), F.lit(0))
     return (
-        _corpus_shingles(corpus, widths)
-        .join(prefixes, (F.col("shingle") == F.col("prefix")) & F.when(fits, contained), "left")
-        .where(length.isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
-        .select(
-            "key",
-            n_words.cast("long").alias("n_words"),
-            "item_id",
-            F.sequence(start, start + length - 1).alias("places"),
-        )
+        probes.join(prefixes, (F.col("shingle") == F.col("prefix")) & occurs, "left")
+        .where(F.isnotnull("length") | _opens_document())
+        .select("key", F.size("words").cast("long").alias("n_words"), "item_id", places)
+    )
+
+
+@stored_result
+def _occurrences_by_shuffle(
+    corpus: DataFrame, windows: DataFrame, widths: list[int], window_words: int
+) -> DataFrame:
+    """``_occurrences`` without a broadcast of the windows. A common prefix is salted."""
+    shingles, probes = _window_shingles(windows, widths), _corpus_shingles(corpus, widths)
+    prefixes = store(_prefixes(shingles, _sieved(probes, shingles).where("passes")), "prefixes")
+    passes, skipped = F.col("passes"), F.greatest(F.col("place") - (window_words - 1), F.lit(0))
+    sieved = _sieved(probes, prefixes.withColumnRenamed("prefix", "shingle"))
+    hits = sieved.where(passes | _opens_document()).select(
+        "key",
+        F.size("words").cast("long").alias("n_words"),
+        "place",
+        skipped.alias("skipped"),
+        F.when(passes, F.col("shingle")).alias("prefix"),
+        F.when(passes, F.slice("words", skipped + 1, 2 * window_words - 1)).alias("words"),
     )
+    hits, (occurs, places) = store(hits, "hits"), _verification(F.col("n_words"), F.col("skipped"))
+    met = salted_join(hits.dropna(subset="prefix"), prefixes, ["prefix"], "inner")
+    found = met.where(occurs).select("key", "n_words", "item_id", places)
+    documents = hits.where(_opens_document()).select("key", "n_words")
+    return found.unionByName(documents, allowMissingColumns=True)
+
+
+def _opens_document() -> Column:
+    return F.coalesce("place", F.lit(0)) == 0
+
+
+def _sieved(probes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``passes``, which is true for every wanted ``shingle`` and for few others.
+
+    The Bloom filter is a table of 64-bit words, as many as fit a broadcast. A shingle sets three
+    bits in one of them.
+    """
+    slots = max(1, limits.BROADCAST_BYTES.of(probes.sparkSession) // row_bytes(2))
+    slot = F.pmod("shingle", F.lit(slots))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shingle >> {bit} & 63))" for bit in (40, 46, 52)))
+    bloom = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits"))
+    looked_up = probes.withColumn("slot", slot).join(F.broadcast(bloom), "slot", "left")
+    return looked_up.withColumn("passes", F.col("bits").bitwiseAND(mask) == mask)
 
 
 def _spans(places: Column) -> Column:

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelforge import limits
 from panelforge.llm.decontamination import drop_contaminated, find_contamination
@@ -46,12 +47,23 @@ def scan(text: str | None, items: list[tuple]) -> tuple:
     return len(words), len(hit), sorted(found), list(zip(starts, ends)), contaminated
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**26, 25_000])
-def test_finds_every_occurrence_in_one_part_or_several(spark, set_conf, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 25_000, 0])
+def test_two_scans_find_every_occurrence_whatever_fits_a_broadcast(
+    spark, set_conf, tiny_tasks, broadcast_bytes
+):
     set_conf(limits.BROADCAST_BYTES.key, broadcast_bytes)
-    rows, items = corpus_and_items()
-    found = find_contamination(documents(spark, rows + rows[:12]), small_table(spark, items, ITEMS))
+    (rows, items), read = corpus_and_items(), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows + rows[:12]).drop("a.b")
+    docs = docs.mapInArrow(counting, docs.schema).withColumn("a.b", F.lit("a.b"))
+    found = find_contamination(docs, small_table(spark, items, ITEMS))
     assert sorted(found.collect()) == [(doc_id, *scan(text, items)) for doc_id, text in rows]
+    assert read.value == 2 * (len(rows) + 12)
 
 
 def test_the_filter_tells_rows_apart_that_have_no_id(spark):
