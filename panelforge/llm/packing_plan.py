@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+# Exact fills are undone in this many steps, the latest first.
+UNDO_STEPS = 8
+
 
 class Pattern(NamedTuple):
     """The lengths that fill a sequence, and the number of sequences that are filled so."""
@@ -20,15 +24,38 @@ def plan_packing(counts: np.ndarray) -> list[Pattern]:
 
     From the longest down, a piece is joined with a combination that fills its gap exactly, as often
     as the counts allow. The pieces for which there is none are then packed by best fit. Those may
-    have lost their partners to others, so a second plan serves them first; the shorter plan wins.
+    have lost their partners to others. So unless the tokens could not fit fewer sequences, further
+    plans serve them first, and undo ever more of the exact fills; the earliest of the shortest
+    wins.
     """
-    order = np.flatnonzero(counts)[::-1].tolist()
+    fewest = -(-int(counts @ np.arange(len(counts))) // (len(counts) - 1))
     plans = []
-    for _ in range(2):
-        patterns, residual = _fill_exactly(counts, order)
-        plans.append(patterns + best_fit(residual))
-        order.sort(key=lambda length: -residual[length])
-    return min(plans, key=lambda plan: sum(pattern.times for pattern in plan))
+    for plan in _plans(counts):
+        plans.append(plan)
+        if sequence_count(plan) == fewest:
+            break
+    return min(plans, key=sequence_count)
+
+
+def sequence_count(plan: list[Pattern]) -> int:
+    """The number of sequences in a plan."""
+    return sum(pattern.times for pattern in plan)
+
+
+def _plans(counts: np.ndarray) -> Iterator[list[Pattern]]:
+    """Exact fills, each followed by best fit for the rest. In the last plan, all are undone."""
+    order = np.flatnonzero(counts)[::-1].tolist()
+    exact, residual = _fill_exactly(counts, order)
+    yield exact + best_fit(residual)
+    again, rest = _fill_exactly(counts, sorted(order, key=lambda length: -residual[length]))
+    yield again + best_fit(rest)
+
+    step = -(-len(exact) // UNDO_STEPS)
+    while exact:
+        for lengths, times in exact[-step:]:
+            np.add.at(residual, list(lengths), times)
+        del exact[-step:]
+        yield exact + best_fit(residual)
 
 
 def _fill_exactly(counts: np.ndarray, order: list[int]) -> tuple[list[Pattern], np.ndarray]:

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from panelforge.llm.packing import assemble_sequences, pack_documents, place_pieces
-from panelforge.llm.packing_plan import best_fit, plan_packing
+from panelforge.llm.packing_plan import best_fit, plan_packing, sequence_count
 from panelforge.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from panelforge.llm.tokenizing import DEFAULT_TOKENIZER, Encoder
 from panelforge.sources.tables import small_table
@@ -125,3 +125,17 @@ def test_exact_complements_beat_best_fit_alone():
     counts = 1000 * np.bincount([51, 27, 26, 23, 23], minlength=101)
     assert sum(pattern.times for pattern in plan_packing(counts)) == 1500
     assert sum(pattern.times for pattern in best_fit(counts)) > 1800
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 0, 1, 2, 3, 7, 1000]), min_size=1, max_size=40))
+def test_a_plan_is_never_longer_than_best_fit_alone(counts):
+    counts = np.array([0, *counts])
+    assert sequence_count(plan_packing(counts)) <= sequence_count(best_fit(counts))
+
+
+def test_exact_fills_that_starve_a_common_length_are_undone():
+    lengths = np.random.default_rng(0).lognormal(6, 0.8, 100_000).clip(1, 2048).astype(int)
+    lengths[::3] = 700
+    plan = plan_packing(np.bincount(lengths, minlength=2049))
+    assert sequence_count(plan) <= 1.005 * lengths.sum() / 2048
