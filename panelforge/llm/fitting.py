@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Callable
 
@@ -13,6 +14,8 @@ from panelforge.llm.arrays import numbers
 from panelforge.llm.frames import id_and_text
 from panelforge.llm.tasks import store
 
+log = logging.getLogger(__name__)
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, column: str, max_rows: int, max_bytes: int, seed: int = 0
@@ -64,6 +67,8 @@ def minimise(
             break
         if move @ change > 0:
             history.append((move, change))
+    else:
+        log.warning("The optimiser was stopped after %d steps, at a loss of %.6g", steps, value)
     return point
 
 

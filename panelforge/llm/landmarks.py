@@ -32,7 +32,7 @@ STRONG_EVIDENCE = 30.0
 COPY_STEMS = 12
 
 
-def marked_stems(sample: DataFrame, share: float, count: int) -> dict[str, float]:
+def marked_stems(sample: DataFrame, share: float, count: int, among: int) -> dict[str, float]:
     """Up to ``count`` stems with their evidence, from texts of which ``share`` are ``toxic``."""
     if not 0 < share < 1:
         return {}
@@ -44,7 +44,7 @@ def marked_stems(sample: DataFrame, share: float, count: int) -> dict[str, float
         .agg(toxic.alias("toxic"), (toxic / (toxic + clean)).alias("share"))
         .where((F.col("toxic") > 1) & (F.col("share") > (1 + share) / 2))
         .orderBy(F.desc("toxic"), "stem")
-        .limit(SHORTLIST)
+        .limit(among)
     )
     listed = counts.join(F.broadcast(shortlist), "stem", "left_semi")
     return independent_stems(listed.collect(), share, count)

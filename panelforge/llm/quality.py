@@ -61,10 +61,12 @@ def fit_quality(
     max_rows: int = 10_000,
     max_bytes: int = 48 * 1024 * 1024,
     penalty: float = 0.1,
+    max_steps: int = 80,
 ) -> QualityModel:
     """Fit on a sample of at most ``max_rows`` rated documents and ``max_bytes`` of their text.
 
-    ``ratings`` has ``doc_id`` and a numeric ``column``, whose distinct values are the grades.
+    ``ratings`` has ``doc_id`` and a numeric ``column``, whose distinct values are the grades. The
+    optimiser stops after ``max_steps``, and logs it if the fit was still improving then.
     """
     sample = labelled_sample(docs, ratings, column, max_rows, max_bytes)
 
@@ -77,7 +79,8 @@ def fit_quality(
     table = map_texts(spread(sample), describe, schema).toArrow().sort_by("draw")
     features, offsets = unpack(table["features"].combine_chunks(), np.int32)
     values, _ = unpack(table["values"].combine_chunks(), np.float32)
-    return fit_cumulative_link(features, values, offsets, numbers(table["label"]), penalty)
+    rated = numbers(table["label"])
+    return fit_cumulative_link(features, values, offsets, rated, penalty, max_steps)
 
 
 def grade_documents(
@@ -156,7 +159,12 @@ def _tally(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def fit_cumulative_link(
-    features: np.ndarray, values: np.ndarray, offsets: np.ndarray, rated: np.ndarray, penalty: float
+    features: np.ndarray,
+    values: np.ndarray,
+    offsets: np.ndarray,
+    rated: np.ndarray,
+    penalty: float,
+    max_steps: int,
 ) -> QualityModel:
     """Maximise the likelihood of the ratings, less ``penalty`` / 2 times the squared weights."""
     size = 2**FEATURE_BITS
@@ -186,5 +194,5 @@ def fit_cumulative_link(
     lower = np.cumsum(counts)[:-1]
     base = np.log(lower / (counts.sum() - lower))
     start = np.concatenate([np.zeros(size), base[:1], np.log(np.diff(base))])
-    best = minimise(objective, start, steps=80)
+    best = minimise(objective, start, max_steps)
     return QualityModel(best[:size], grades, thresholds_of(best[size:]))

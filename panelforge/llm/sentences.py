@@ -25,7 +25,7 @@ class Sentences:
     harmless word adds nothing.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, most_words: int = SENTENCE_WORDS):
         lines, line_offsets = split_lines(texts)
         tokens, token_offsets = _join_spelled_out(*split_words(lines))
         tokens = tokens.dictionary_encode()
@@ -38,8 +38,8 @@ class Sentences:
         opens = np.append(True, closes[token])
         opens[token_offsets] = True
         bounds = np.flatnonzero(opens)
-        cuts = (np.diff(bounds) - 1) // SENTENCE_WORDS
-        opens[np.repeat(bounds[:-1], cuts) + SENTENCE_WORDS * ranges(1, cuts)] = True
+        cuts = (np.diff(bounds) - 1) // most_words
+        opens[np.repeat(bounds[:-1], cuts) + most_words * ranges(1, cuts)] = True
         bounds = np.flatnonzero(opens)
         self.text_offsets = np.searchsorted(bounds, token_offsets[line_offsets])
 

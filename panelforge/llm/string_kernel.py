@@ -22,29 +22,31 @@ DEGREE = 3
 PORTION_BYTES = 16 * 1024
 
 
-def subsequences(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def subsequences(words: pa.Array, max_skipped: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words' sparse unit vectors: each entry's word, 24-bit subsequence and weight."""
     data, offsets = unpack(words, np.uint8)
     data, word = data.astype(np.int64), owners(offsets)
     following = offsets[word + 1] - np.arange(len(data)) - 1
-    firsts, keys = word << 26 | data << 18, []
-    for skipped in range(MAX_SKIPPED + 1):
+    firsts, keys = word << 32 | data << 24, []
+    for skipped in range(max_skipped + 1):
         start = np.flatnonzero(following >= skipped + 2)
-        ends = firsts[start] | data[start + skipped + 2] << 2 | skipped
-        keys += [ends | data[start + middle] << 10 for middle in range(1, skipped + 2)]
+        ends = firsts[start] | data[start + skipped + 2] << 8 | skipped
+        keys += [ends | data[start + middle] << 16 for middle in range(1, skipped + 2)]
     keys = np.sort(np.concatenate(keys))
-    starts = np.flatnonzero(run_starts(keys >> 2))
-    weights = np.add.reduceat((DECAY ** np.arange(4))[keys & 3], starts)
-    word, code = keys[starts] >> 26, keys[starts] >> 2 & 0xFFFFFF
+    starts = np.flatnonzero(run_starts(keys >> 8))
+    weights = np.add.reduceat((DECAY ** np.arange(256))[keys & 255], starts)
+    word, code = keys[starts] >> 32, keys[starts] >> 8 & 0xFFFFFF
     return word, code, (weights / np.sqrt(np.bincount(word, weights**2))[word]).astype(np.float32)
 
 
 class LandmarkKernel:
     """The kernel between any words and a fixed list of landmarks."""
 
-    def __init__(self, landmarks: list[str]):
-        self.count = len(landmarks)
-        landmark, code, weight = subsequences(pa.array(landmarks, pa.string()))
+    def __init__(self, landmarks: list[str], max_skipped: int = MAX_SKIPPED):
+        if not 0 <= max_skipped < 256:
+            raise ValueError("A subsequence can skip 0 to 255 bytes")
+        self.count, self.max_skipped = len(landmarks), max_skipped
+        landmark, code, weight = subsequences(pa.array(landmarks, pa.string()), max_skipped)
         order = np.argsort(code, kind="stable")
         self.landmark, self.weight = landmark[order], weight[order]
         codes, lengths = np.unique(code, return_counts=True)
@@ -56,7 +58,7 @@ class LandmarkKernel:
 
     def matrix(self, words: pa.Array) -> np.ndarray:
         """The kernel's values, a row per word and a column per landmark."""
-        word, code, weight = subsequences(words)
+        word, code, weight = subsequences(words, self.max_skipped)
         lists = self.list_of[code]
         lengths = self.lengths[lists]
         entries = ranges(self.starts[lists], lengths)

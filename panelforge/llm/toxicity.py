@@ -29,9 +29,9 @@ from pyspark.sql.types import DoubleType
 from panelforge.llm.arrays import numbers, offsets_of, portions, row_sums
 from panelforge.llm.fitting import labelled_sample, minimise, sigmoid
 from panelforge.llm.frames import carried, restored
-from panelforge.llm.landmarks import STRONG_EVIDENCE, marked_stems
-from panelforge.llm.sentences import BEGIN, END, Sentences
-from panelforge.llm.string_kernel import LandmarkKernel
+from panelforge.llm.landmarks import SHORTLIST, STRONG_EVIDENCE, marked_stems
+from panelforge.llm.sentences import BEGIN, END, SENTENCE_WORDS, Sentences
+from panelforge.llm.string_kernel import MAX_SKIPPED, LandmarkKernel
 from panelforge.llm.tasks import map_texts, spread
 from panelforge.sources.scratch import scratch_scope
 
@@ -56,15 +56,21 @@ class ToxicityModel:
     bias: float = 0.0
     slope: float = 1.0
     shift: float = 0.0
+    sentence_words: int = SENTENCE_WORDS
+    max_skipped: int = MAX_SKIPPED
+
+    def kernel(self) -> LandmarkKernel:
+        """The kernel between any words and the landmarks."""
+        return LandmarkKernel(self.landmarks, self.max_skipped)
 
     def sentence_margins(self, sentences: Sentences) -> np.ndarray:
         """The machine's decision value for each sentence."""
-        by_word = LandmarkKernel(self.landmarks).weighted_sums(sentences.vocabulary, self.weights)
+        by_word = self.kernel().weighted_sums(sentences.vocabulary, self.weights)
         return self.bias + row_sums(by_word[sentences.words], sentences.offsets)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        sentences = Sentences(texts)
+        sentences = Sentences(texts, self.sentence_words)
         filled = np.flatnonzero(np.diff(sentences.text_offsets))
         worst = np.full(len(texts), self.bias)
         margins = self.sentence_margins(sentences)
@@ -81,29 +87,43 @@ def fit_toxicity(
     landmarks: int = 256,
     rounds: int = 3,
     cost: float = 10.0,
+    shortlist: int = SHORTLIST,
+    sentence_words: int = SENTENCE_WORDS,
+    max_skipped: int = MAX_SKIPPED,
 ) -> ToxicityModel:
     """Fit on a sample of at most ``max_rows`` labelled texts and ``max_bytes`` of them.
 
     ``labels`` has ``doc_id`` and a numeric ``column`` that is positive for toxic texts. Without any
     evidence, as with no labels or one class, every text gets the toxic share of the sample.
+
+    Landmarks are chosen among the ``shortlist`` stems that most toxic texts have. A stretch without
+    a full stop counts as sentences of ``sentence_words``, and a subsequence skips up to
+    ``max_skipped`` bytes. Larger values of these cost time, and none leaves any text unread.
     """
     with scratch_scope():
         sample = labelled_sample(docs, labels, column, max_rows, max_bytes)
         toxic = (F.col("label") > 0).alias("toxic")
         sample = spread(sample).select("draw", toxic, F.make_valid_utf8("text").alias("text"))
         share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-        stems = marked_stems(sample, share, landmarks // 2)
+        stems = marked_stems(sample, share, landmarks // 2, shortlist)
         if not stems:
             share = np.clip(share, 1e-9, 1 - 1e-9)
             return ToxicityModel([], np.zeros(0), shift=np.log(share / (1 - share)))
-        return _alternate(partial(_worst_sentences, sample), stems, landmarks, rounds, cost)
+        first = ToxicityModel(list(stems), np.sqrt(list(stems.values())))
+        first = replace(first, sentence_words=sentence_words, max_skipped=max_skipped)
+        return _alternate(partial(_worst_sentences, sample), first, stems, landmarks, rounds, cost)
 
 
 def _alternate(
-    find_worst: Callable, stems: dict[str, float], landmarks: int, rounds: int, cost: float
+    find_worst: Callable,
+    model: ToxicityModel,
+    stems: dict[str, float],
+    landmarks: int,
+    rounds: int,
+    cost: float,
 ) -> ToxicityModel:
     """Pick each text's worst sentence and fit the machine on those, in turns; then calibrate."""
-    model, clean = ToxicityModel(list(stems), np.sqrt(list(stems.values()))), set()
+    clean = set()
     # A stem with strong evidence counts as a toxic sentence, even if it is no text's worst.
     certain = [(stem,) for stem, evidence in stems.items() if evidence >= STRONG_EVIDENCE]
     for _ in range(rounds):
@@ -112,7 +132,8 @@ def _alternate(
         toxic = [*compress(worst, is_toxic), *certain * DISGUISES]
         toxic += list(_disguised(model, toxic))
         decoys = _decoys(model, sorted(clean), (landmarks - len(stems)) // rounds)
-        model = fit_machine(toxic, sorted(clean), model.landmarks + decoys, cost)
+        widened = replace(model, landmarks=model.landmarks + decoys)
+        model = fit_machine(toxic, sorted(clean), widened, cost)
     is_toxic, margins, _ = find_worst(model)
     # Beyond the machine's margin of 1, more insults make a text no more certainly toxic.
     slope, shift = _calibration(np.minimum(margins, 1), is_toxic)
@@ -145,7 +166,7 @@ def _with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _disguised(model: ToxicityModel, sentences: list[tuple]) -> Iterator[tuple]:
     """Copies of the sentences with a letter inserted into the worst word, to learn that too."""
-    choose, kernel = random.Random(0), LandmarkKernel(model.landmarks)
+    choose, kernel = random.Random(0), model.kernel()
     for words in filter(None, sentences):
         at = kernel.weighted_sums(pa.array(words), model.weights).argmax()
         for _ in range(DISGUISES):
@@ -156,7 +177,7 @@ def _disguised(model: ToxicityModel, sentences: list[tuple]) -> Iterator[tuple]:
 
 def _worst_of_texts(model: ToxicityModel, texts: pa.Array) -> dict:
     """The ``margin`` and the ``words`` of each text's worst sentence."""
-    sentences = Sentences(texts)
+    sentences = Sentences(texts, model.sentence_words)
     margins, bounds = model.sentence_margins(sentences), sentences.text_offsets
     worst = [a + margins[a:b].argmax() if a < b else None for a, b in zip(bounds, bounds[1:])]
     return {
@@ -184,17 +205,17 @@ def _decoys(model: ToxicityModel, clean: list[tuple], count: int) -> list[str]:
     """The words of clean sentences that mislead the model most, to become landmarks too."""
     seen = Counter(word for sentence in clean for word in sentence if word not in model.landmarks)
     words = pa.array(list(seen), pa.string())
-    harm = LandmarkKernel(model.landmarks).weighted_sums(words, model.weights)
+    harm = model.kernel().weighted_sums(words, model.weights)
     harm *= np.array(list(seen.values())) ** 0.25
     return words.take(np.argsort(-harm, kind="stable")[:count]).to_pylist()
 
 
 def fit_machine(
-    toxic: list[tuple], clean: list[tuple], landmarks: list[str], cost: float
+    toxic: list[tuple], clean: list[tuple], model: ToxicityModel, cost: float
 ) -> ToxicityModel:
     """Minimise the squared hinge loss of labelled sentences in the landmarks' Nyström features."""
-    kernel = LandmarkKernel(landmarks)
-    values, vectors = np.linalg.eigh(kernel.matrix(pa.array(landmarks)).astype(np.float64))
+    kernel = model.kernel()
+    values, vectors = np.linalg.eigh(kernel.matrix(pa.array(model.landmarks)).astype(np.float64))
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
     sentences = pa.array([*toxic, *clean], pa.list_(pa.string()))
@@ -210,7 +231,7 @@ def fit_machine(
         return normal @ normal / 2 + cost * slack @ slack, normal - 2 * cost * slack @ features
 
     best = minimise(objective, np.zeros(features.shape[1]))
-    return ToxicityModel(landmarks, whitening @ best[:-1], best[-1])
+    return replace(model, weights=whitening @ best[:-1], bias=best[-1])
 
 
 def _calibration(margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:

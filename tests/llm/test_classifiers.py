@@ -12,9 +12,21 @@ import pytest
 
 from panelforge.llm import string_kernel
 from panelforge.llm.landmarks import count_stems, independent_stems
-from panelforge.llm.quality import fit_quality, grade_documents
+from panelforge.llm.quality import (
+    FEATURE_BITS,
+    QualityModel,
+    fit_cumulative_link,
+    fit_quality,
+    grade_documents,
+)
 from panelforge.llm.sentences import Sentences
-from panelforge.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from panelforge.llm.toxicity import (
+    ToxicityModel,
+    drop_toxic,
+    fit_machine,
+    fit_toxicity,
+    score_toxicity,
+)
 from panelforge.sources.tables import small_table
 from tests.llm.corpora import CLASHING, ODD_TEXTS, VOCABULARY, documents, edited, prose
 
@@ -140,3 +152,48 @@ def test_the_kernel_equals_the_enumeration_of_subsequences():
     found = string_kernel.LandmarkKernel(words).matrix(pa.array([*words, "ab"]))
     assert found[:-1] == pytest.approx(np.array(cosines) ** string_kernel.DEGREE, abs=1e-5)
     assert not found[-1].any()
+
+
+def test_the_ordinal_fit_equals_plain_descent_on_the_likelihood():
+    draw = np.random.default_rng(0)
+    inputs = draw.normal(size=(120, 3)).astype(np.float32)
+    grades = np.digitize(inputs @ [1, -2, 0] + draw.logistic(size=120), [-2, 0, 1.5])
+
+    def loss(point: np.ndarray) -> float:
+        at_most = 1 / (1 + np.exp((inputs @ point[:3])[:, None] - point[3:]))
+        chances = np.diff(at_most, prepend=0, append=1)[np.arange(120), grades]
+        return -np.log(chances).sum() + 0.05 * point[:3] @ point[:3]
+
+    point = np.array([0.0, 0, 0, -1, 0, 1])
+    for _ in range(500):
+        point -= [0.01 * (loss(point + h) - loss(point - h)) / 2e-5 for h in 1e-5 * np.eye(6)]
+    sparse = np.tile(np.arange(3), 120), inputs.ravel(), 3 * np.arange(121)
+    model = fit_cumulative_link(*sparse, grades, penalty=0.1, max_steps=80)
+    assert [*model.weights[:3], *model.thresholds] == pytest.approx(point, abs=2e-3)
+
+
+def test_with_every_word_a_landmark_the_machine_is_the_exact_kernel_machine():
+    choose = random.Random(4)
+    words = [f"^^{word}$" for word in [*INSULTS, *choose.sample(VOCABULARY, 12)]]
+    toxic = [(choose.choice(words[:3]), *choose.sample(words[3:], 3)) for _ in range(15)]
+    clean = [tuple(choose.sample(words[2:], 4)) for _ in range(25)]
+    model = fit_machine(toxic, clean, ToxicityModel(words, np.zeros(15), max_skipped=5), cost=1.0)
+
+    bags = np.array([np.isin(words, sentence) for sentence in toxic + clean], float)
+    gram = bags @ model.kernel().matrix(pa.array(words)) @ bags.T
+    signs, margins = np.repeat([1, -1], [15, 25]), np.zeros(40)
+    for _ in range(20):
+        support = np.flatnonzero(signs * margins < 1)
+        system = np.ones((len(support) + 1,) * 2)
+        system[:-1, :-1], system[-1, -1] = gram[support][:, support] + np.eye(len(support)) / 2, 0
+        *weights, bias = np.linalg.solve(system, np.append(signs[support], 0))
+        margins = gram[:, support] @ weights + bias
+    scores = model.scores(pa.array(map(" ".join, toxic + clean)))
+    assert scores == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-3)
+
+
+def test_a_figure_exactly_at_the_threshold_selects_or_rejects(spark):
+    docs = documents(spark, [(1, "ba")])
+    undecided = QualityModel(np.zeros(2**FEATURE_BITS), np.array([0, 1]), np.zeros(1))
+    assert grade_documents(docs, undecided, 1).collect() == [(1, 0.5, 0.5, True)]
+    assert drop_toxic(docs, ToxicityModel([], np.zeros(0)), threshold=0.5).collect() == []

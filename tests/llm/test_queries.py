@@ -52,3 +52,14 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir, query, right)
     labels = corpus_table(spark, medium_dir, "labels")
     held_out = query(spark, medium_dir).where("held_out").join(labels, "doc_id")
     assert held_out.agg(F.avg(F.expr(right).cast("int"))).first()[0] > 0.92
+
+
+def test_lines_lengths_and_scores_of_a_tiny_folder(spark, tmp_path):
+    folder = write_folder(spark, tmp_path, [(n, "a b\nb a") for n in range(-9, 31)], [], [])
+    texts = queries.line_dedup(spark, folder).orderBy("doc_id").select("text")
+    assert texts.collect() == [("a b",)] + [("",)] * 39
+    assert queries.token_length_histogram(spark, folder).first()[:2] == (5, 40)
+    held_out = {n: zlib.crc32(str(n).encode()) % 10 == 0 for n in range(-9, 31)}
+    scores = queries.lm_scores(spark, folder).collect()
+    assert {row.doc_id: row.held_out for row in scores} == held_out
+    assert {row.train_tokens for row in scores} == {5 * (40 - sum(held_out.values()))}
