@@ -24,31 +24,46 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Drop the documents that a classifier, fitted on the folder's labelled documents, rejects.
 
     It is the classifier of the query ``toxicity_scores``, whose held-out rows tell how good it is.
+    A long text is as toxic as its worst sentence, a score at the threshold rejects, and repeated
+    rows stay or go together.
     """
     labels = corpus_table(spark, sf_dir, "labels").where(~in_fold(2, of=4))
     return drop_toxic(docs, fit_toxicity(corpus_table(spark, sf_dir, "documents"), labels))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that nearly repeat an earlier one, and documents that so lose all their words.
+    """Drop lines that nearly repeat an earlier one, and the scraps that this leaves of near copies.
 
-    A column ``n_chars`` is brought up to date where the text changes.
+    Stripped of the lines that it shares with its original, a copy would look new to the next stage.
+    So a document that loses three quarters of its words, or exactly that, goes here. Long lines are
+    compared whole, and repeated rows count as one document and all stay. A column ``n_chars`` is
+    brought up to date where the text changes.
     """
-    return without_similar_lines(docs, length_column="n_chars")
+    return without_similar_lines(docs, length_column="n_chars", max_loss=0.75)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Long texts are compared whole, a pair at the threshold links, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop the documents of which a twentieth, or more, is quoted from the benchmark.
+
+    Long texts are searched whole, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and give each piece with its ids and its place in a sequence."""
+    """Encode the documents, and give each piece with its ids and its place in a sequence.
+
+    Only texts longer than a sequence are cut, and an empty one is the end token alone. Ids decide
+    among pieces of one length, and every repeated row is packed.
+    """
     packed = pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
