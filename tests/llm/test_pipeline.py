@@ -29,6 +29,11 @@ def test_each_stage_removes_its_case_and_clean_documents_arrive_whole(spark, tmp
         302: clean[2].replace("\n", " "),
         303: f"{prose(choose, 50)} {item}",
     }
+    for number in range(400, 410):
+        lines = [prose(choose, 25) for _ in range(10)]
+        clean[number] = "\n".join(lines)
+        lines[number % 10] = prose(choose, 25)
+        planted[number + 100] = "\n".join(lines)
     rows = [*clean.items(), *toxic.items(), *planted.items(), (5, clean[5])]
     labels = [(number, int(number in toxic)) for number in [*range(120), *range(200, 230)]]
     folder = write_folder(spark, tmp_path, rows, labels, [(1, item)])
