@@ -89,8 +89,9 @@ class Hashing:
     def family(self, dimensions: int) -> Family:
         """The directions for vectors of that length, and the threshold that goes with them.
 
-        Directions are orthogonal where they can be, which makes the count vary less than a binomial.
-        So the threshold is read off random differences at the radius; it depends on no data.
+        Directions are orthogonal where they can be, which makes the count vary less than a
+        binomial. So the threshold is read off random differences at the radius; it depends on no
+        data.
         """
         draw, lifted = np.random.default_rng(self.seed), dimensions + 1
         width = min(lifted, self.projections)

@@ -11,8 +11,9 @@ Join", 2017):
 
 Groups need far fewer comparisons than links do. Each family first meets only its neighbour in each
 list, and families that are then known to lie in one component skip each other, so a group of near
-copies costs time in proportion to its size. Counting its links takes the square of the number of its
-*different* texts; that work is spread over tasks of bounded size, and the pairs are never written.
+copies costs time in proportion to its size. Counting its links takes the square of the number of
+its *different* texts; that work is spread over tasks of bounded size, and the pairs are never
+written.
 """
 
 from __future__ import annotations
@@ -194,7 +195,7 @@ def _with_components(families: DataFrame, tallies: DataFrame) -> DataFrame:
 
 
 def _candidates(families: DataFrame, buckets: int, probe: Kernel) -> DataFrame:
-    """The pairs of families, ``left`` before ``right``, that a probe of the index brings together."""
+    """The pairs of families, ``left`` before ``right``, that meet in a probe of the index."""
     entries = families.select(
         "family", "component", F.inline(F.arrays_zip("shingle", "frequency", "size", "reach"))
     )

@@ -4,8 +4,8 @@
 pairs that remain are verified here on the words themselves. A line needs only one earlier match to
 go, so each first tries one of the earliest lines of its lists; that settles a large group of near
 copies with one comparison per line. The unsettled lines then try their closest candidates, more in
-each round, until one matches or none is left. Long lists are joined in tiles, so that even a word in
-every prefix is shared out among the tasks.
+each round, until one matches or none is left. Long lists are joined in tiles, so that even a word
+in every prefix is shared out among the tasks.
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ def without_similar_lines(
     """``drop_similar_lines`` as a filter, which adds no columns.
 
     Rows that lose the share ``max_loss`` of their words or more go, by default those that lose all.
-    Where a text changes, ``length_column``, if there is one, is set to the new number of characters.
+    Where a text changes, ``length_column``, if there is one, is set to the new number of
+    characters.
     """
     changed, text = F.size("removed_lines") > 0, F.col("text")
     results = {"text": text}

@@ -60,10 +60,10 @@ def find_neighbours(
     gets k rows whenever there are that many candidates, and else all of them. The result follows
     from the rows and the arguments, whatever the cluster or the layout of the files.
 
-    A row takes no part if its id or vector is null, or if the vector is empty, zero, or holds a null
-    or non-finite number. Vectors of different lengths are not compared. Repeated rows count once;
-    different vectors under one id count, and as queries are ranked, separately. Without vectors or
-    queries there are no rows.
+    A row takes no part if its id or vector is null, or if the vector is empty, zero, or holds a
+    null or non-finite number. Vectors of different lengths are not compared. Repeated rows count
+    once; different vectors under one id count, and as queries are ranked, separately. Without
+    vectors or queries there are no rows.
     """
     if k < 1 or segment_rows < 1:
         raise ValueError("Expected at least one neighbour, and segments with rows")
@@ -131,7 +131,7 @@ def _findable(vectors: DataFrame, most: int) -> DataFrame:
 
 
 def _segmented(vectors: DataFrame, segment_rows: int) -> DataFrame:
-    """Add ``segment``, one for all copies, and ``wave``. Counts by norm take the place of a sort."""
+    """Add ``segment``, one for all copies, and ``wave``. Counts by norm replace a sort."""
     band = ["dimensions", "band"]
     banded = vectors.withColumn("band", F.rint(-BANDS_PER_OCTAVE * F.log2("norm")).cast("int"))
     before = F.sum("count").over(Window.partitionBy("dimensions").orderBy("band")) - F.col("count")

@@ -34,8 +34,9 @@ def collapse_runs(docs: DataFrame, min_length: int = 6, min_exponent: int = 4) -
 
     Words lie between ASCII white space, are compared with their case, and are numbered from 0. A
     run is a stretch in which words ``period`` apart are equal, for no smaller period, and which no
-    neighbouring word extends. It counts if it has ``min_length`` words and ``min_exponent`` periods.
-    Runs may overlap and nest; a word is dropped if any of them holds it after its first period.
+    neighbouring word extends. It counts if it has ``min_length`` words and ``min_exponent``
+    periods. Runs may overlap and nest; a word is dropped if any of them holds it after its first
+    period.
 
     A row per document gives ``doc_id``, ``n_words``, ``n_dropped``, the ``runs`` by start and then
     period, and ``collapsed``, the other words joined by single spaces.

@@ -50,8 +50,8 @@ class ByteLevelTokenizer:
 class PieceTokenizer:
     """A SentencePiece model, which puts a space before a text by itself.
 
-    Unless some piece spans two words, texts are cut at lone spaces and each distinct word is encoded
-    once, which gives the same ids in a third of the time.
+    Unless some piece spans two words, texts are cut at lone spaces and each distinct word is
+    encoded once, which gives the same ids in a third of the time.
     """
 
     def __init__(self, definition: bytes):

@@ -104,7 +104,8 @@ def test_probabilities_are_those_of_a_direct_softmax(tabulated):
     for (far, near, symbol), lift in zip(trigrams, lifts):
         predicted = np.append(own.inputs[far], own.inputs[near]) @ own.positions
         odds = model.unigram * np.exp(own.outputs @ predicted + own.biases)
-        assert np.exp(lift) * model.unigram[symbol] == pytest.approx(odds[symbol] / odds.sum(), 1e-4)
+        expected = pytest.approx(odds[symbol] / odds.sum(), rel=1e-4)
+        assert np.exp(lift) * model.unigram[symbol] == expected
     assert np.exp(lifts).reshape(25, 5) @ model.unigram == pytest.approx(np.ones(25), abs=1e-5)
 
 
