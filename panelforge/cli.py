@@ -75,7 +75,7 @@ def explain(spark: SparkSession, args: Arguments, config: Config) -> None:
 
 
 def select(spark: SparkSession, args: Arguments, config: Config) -> None:
-    """Narrow a written feature table to its best set of features, by refitting or by information."""
+    """Narrow a written feature table to its best features, by refitting or by information."""
     table = read_feature_table(spark, args.table, config)
     if args.by_information:
         report = modelling.write_information_selection(table, args.out, config, args.by_information)
@@ -122,7 +122,8 @@ def monotonicity(spark: SparkSession, args: Arguments, config: Config) -> None:
     if args.files:
         order = profile.order_of_lines(number_lines(spark.read.text(args.files)))
     else:
-        order = monotonicity_as_stored(read_table(spark, args.parquet, schemas.SALES), SALES_NUMBERS)
+        sales = read_table(spark, args.parquet, schemas.SALES)
+        order = monotonicity_as_stored(sales, SALES_NUMBERS)
     write_parquet(order, files.join(args.out, profile.MONOTONICITY)).show()
 
 
@@ -133,7 +134,7 @@ def store_panel(spark: SparkSession, args: Arguments, config: Config) -> None:
 
 
 def panel_lags(spark: SparkSession, args: Arguments, config: Config) -> None:
-    """Write the configured lags of target and item mean from a stored panel, without shuffling it."""
+    """Write the lags of target and item mean from a stored panel, without shuffling it."""
     pairs = read_table(spark, args.score_pairs, schemas.SCORE_PAIRS) if args.score_pairs else None
     lags = bucketed_panel.stored_lags(bucketed_panel.panel_table(spark, args.panel), pairs, config)
     write_parquet(lags, files.join(args.out, "lags"))
@@ -219,7 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
         if action is explain:
             own.add_argument("--model", required=True, help="folder of a saved model")
         if action is select:
-            own.add_argument("--by-information", type=int, metavar="N", help="keep N, without a fit")
+            own.add_argument("--by-information", type=int, metavar="N", help="keep N; fit nothing")
         if action is continue_fit:
             own.add_argument("--nodes", required=True, help="the model to start from")
             own.add_argument("--pause-after", type=int, metavar="ROUND", help="end this run there")

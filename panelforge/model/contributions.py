@@ -1,4 +1,4 @@
-"""Why a row gets its prediction: one contribution per feature, read off the paths through the trees.
+"""Why a row gets its prediction: one contribution per feature, read off its paths in the trees.
 
 A node's *value* is what a tree is expected to add for a row that has come this far: the mean of the
 leaves below, weighted by their training rows. Each split on a path credits its feature with the

@@ -43,9 +43,9 @@ class Pick(NamedTuple):
 def rank_by_information(rows: DataFrame, features: Sequence[str], bins: int = 32) -> list[Pick]:
     """Pick features one by one, each time the one with the highest relevance less redundancy.
 
-    Information is in nats, a null feature counts as -1, and each value of the target is a bin of its
-    own. Ties go to the first name. A feature that fills a single bin is left out, and so all are if
-    there are no rows. The rows are read twice.
+    Information is in nats, a null feature counts as -1, and each value of the target is a bin of
+    its own. Ties go to the first name. A feature that fills a single bin is left out, and so all
+    are if there are no rows. The rows are read twice.
     """
     starts = {name: own for name, own in bin_starts(rows, features, bins).items() if len(own) > 1}
     if not starts:
@@ -58,7 +58,8 @@ def rank_by_information(rows: DataFrame, features: Sequence[str], bins: int = 32
         tied = [n for n in remaining if scores[n] >= scores[remaining].max() - TIE]
         best = min(tied, key=names.__getitem__)
         picked.append(best)
-        picks.append(Pick(names[best], len(picked), float(relevance[best]), float(redundancy[best])))
+        figures = float(relevance[best]), float(redundancy[best])
+        picks.append(Pick(names[best], len(picked), *figures))
     return picks
 
 

@@ -1,7 +1,7 @@
 """How often each two values occur together, and how strongly that ties two columns of categories.
 
-Counting is the only pass over the rows, and collapses a hot combination before the shuffle. Only the
-combinations that occur are ever listed, so two columns may each have millions of categories.
+Counting is the only pass over the rows, and collapses a hot combination before the shuffle. Only
+the combinations that occur are ever listed, so two columns may each have millions of categories.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def wide(count: str) -> Column:
 
 @dataclass(frozen=True)
 class JointCounts:
-    """Stored ``cells``: for each numbered ``pair`` of columns, the ``rows`` with each two values."""
+    """Stored ``cells``: by numbered ``pair`` of columns, the ``rows`` with each two values."""
 
     cells: DataFrame
     pairs: dict[int, tuple[str, str]]
@@ -39,7 +39,8 @@ class JointCounts:
         """Count all pairs of two or more numeric columns, over the rows with both values finite."""
         pairs, cells = dict(enumerate(combinations(columns, 2))), []
         for number, (a, b) in pairs.items():
-            fields = zip(("pair", *X, *Y), (F.lit(number), *exact_key(rows, a), *exact_key(rows, b)))
+            values = (F.lit(number), *exact_key(rows, a), *exact_key(rows, b))
+            fields = zip(("pair", *X, *Y), values)
             cells.append(F.struct(*[value.alias(name) for name, value in fields]))
         present = rows.select(F.inline(F.array(*cells))).where("x IS NOT NULL AND y IS NOT NULL")
         counts = present.groupBy("pair", *X, *Y).agg(F.count("*").alias("rows"))

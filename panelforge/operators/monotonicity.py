@@ -51,7 +51,8 @@ def _placed(rows: DataFrame, columns: Sequence[str], place: list) -> DataFrame:
 
 def _describe(placed: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark, stretches = placed.sparkSession, materialize(_stretches(placed, columns), "stretches")
-    ranges = stretches.repartitionByRange(limits.task_count(spark, stretches.count()), NAME, "start")
+    tasks = limits.task_count(spark, stretches.count())
+    ranges = stretches.repartitionByRange(tasks, NAME, "start")
     by_range = _joined(ranges.withColumn("range", F.spark_partition_id()), [NAME, "range"])
 
     values, rises, falls = F.col("value_count"), F.col("rises"), F.col("falls")

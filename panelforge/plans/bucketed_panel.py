@@ -1,7 +1,7 @@
 """The panel of history, stored by item, for trying lags again and again without a shuffle.
 
-A shop and item's series and an item's months across shops both lie within one bucket. An item has at
-most one row per shop and month however much it sells, so the buckets are even.
+A shop and item's series and an item's months across shops both lie within one bucket. An item has
+at most one row per shop and month however much it sells, so the buckets are even.
 """
 
 from __future__ import annotations

@@ -90,7 +90,7 @@ SELECT p.*, {", ".join(f"lag_{k}.item_cnt_month AS item_cnt_month_lag_{k}" for k
 
 
 def bucketed_panel_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the panel by item, and take the lags of target and item mean from it without a shuffle."""
+    """Store the panel by item, then lag its target and item mean without shuffling it."""
     sales, score_pairs = load_tables(spark, data_dir, "daily_sales", "score_pairs")
     return stored_lags(store_panel(sales, scratch_folder(spark, "panel")), score_pairs)
 

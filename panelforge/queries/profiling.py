@@ -211,7 +211,7 @@ SALES_CORRELATIONS_SQL = " UNION ALL ".join(
 
 
 def profile_kendall_tau(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kendall's tau-b of each pair of raw sales columns, with the counts of pairs of rows behind it.
+    """Kendall's tau-b of each pair of raw sales columns, with the counts behind it.
 
     A count that does not fit 64 bits is null here; tau is right at any size.
     """
@@ -235,7 +235,8 @@ KENDALL_TAU_SQL = " UNION ALL ".join(
               WHERE (SELECT max(y) FROM points) >> bit > 0)
     ),
     ties AS (
-        SELECT count(*) OVER (PARTITION BY x) - 1 AS in_x, count(*) OVER (PARTITION BY y) - 1 AS in_y
+        SELECT count(*) OVER (PARTITION BY x) - 1 AS in_x,
+               count(*) OVER (PARTITION BY y) - 1 AS in_y
         FROM points
     )
     SELECT '{a}' AS column_a, '{b}' AS column_b, row_count, concordant, discordant, tied_a, tied_b,
@@ -252,13 +253,15 @@ KENDALL_TAU_SQL = " UNION ALL ".join(
 
 def profile_categorical_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly month, shop and item go together in the raw sales, taken as categories."""
-    return categorical_associations(JointCounts.of(load_table(spark, data_dir, "daily_sales"), CELL))
+    sales = load_table(spark, data_dir, "daily_sales")
+    return categorical_associations(JointCounts.of(sales, CELL))
 
 
 CATEGORICAL_ASSOCIATIONS_SQL = " UNION ALL ".join(
     f"""(
     WITH dense AS (
-        SELECT {a}, {b}, coalesce(seen, 0) AS observed, rows_a * rows_b / sum(seen) OVER () AS expected
+        SELECT {a}, {b}, coalesce(seen, 0) AS observed,
+               rows_a * rows_b / sum(seen) OVER () AS expected
         FROM (SELECT {a}, count(*) AS rows_a FROM daily_sales GROUP BY ALL)
         JOIN (SELECT {b}, count(*) AS rows_b FROM daily_sales GROUP BY ALL) ON true
         LEFT JOIN (SELECT {a}, {b}, count(*) AS seen FROM daily_sales GROUP BY ALL) USING ({a}, {b})
@@ -277,7 +280,7 @@ CATEGORICAL_ASSOCIATIONS_SQL = " UNION ALL ".join(
 
 
 def profile_monotonicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each column of the raw sales files rises or falls, and how often that order breaks."""
+    """Whether each column of the raw sales files rises or falls, and how often that breaks."""
     return order_of_lines(load_table(spark, data_dir, "sales_csv_lines"))
 
 

@@ -62,12 +62,13 @@ class BucketedTable:
     def gather(self, stored: DataFrame, others: DataFrame) -> DataFrame:
         """Other rows with the table's columns, and the ``stored`` rows that have their keys.
 
-        Only the others are shuffled, and the result is still partitioned by the key, which that of a
-        union would not be. A key's rows are joined as one list, so their number must be bounded.
+        Only the others are shuffled, and the result is still partitioned by the key, which that of
+        a union would not be. A key's rows are joined as one list, so their number must be bounded.
         """
         rest = F.collect_list(F.struct(*[name for name in self.schema.names if name != self.key]))
         own = stored.groupBy(self.key).agg(rest.alias("own"))
-        added = others.repartition(self.buckets(), self.key).groupBy(self.key).agg(rest.alias("new"))
+        in_buckets = others.repartition(self.buckets(), self.key)
+        added = in_buckets.groupBy(self.key).agg(rest.alias("new"))
         both = F.inline(F.concat("new", F.coalesce("own", F.array())))
         return added.join(own.hint("merge"), self.key, "left").select(self.key, both)
 

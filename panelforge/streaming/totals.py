@@ -48,8 +48,8 @@ PAIR_MONTHS = schema_of(
 def keep_monthly_sales(sales: DataFrame, folder: str, config: Config = DEFAULT) -> DataFrame:
     """Keep rows, net units and clipped target per month, shop and item.
 
-    A batch writes the sums of just the cells that it touches, whichever months they are in. The table
-    is its own state, so nothing grows in the executors' memory.
+    A batch writes the sums of just the cells that it touches, whichever months they are in. The
+    table is its own state, so nothing grows in the executors' memory.
     """
     measures, target = (SALES_ROWS, NET_UNITS), target_of(F.col(NET_UNITS), config)
 

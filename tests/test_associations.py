@@ -76,7 +76,7 @@ def test_tau_equals_all_pairs_with_ties_and_missing_values(spark, either_size, s
 
 def test_both_measures_are_exact_for_trillions_of_rows(spark):
     many = 10**12
-    cells = [(0, float(x), 0, float(y), 0, many * (1 + 2 * (x == y))) for x in (0, 1) for y in (0, 1)]
+    cells = [(0, x, 0, y, 0, many * (1 + 2 * (x == y))) for x in (0.0, 1.0) for y in (0.0, 1.0)]
     counts = JointCounts(small_table(spark, cells, CELLS), {0: ("a", "b")})
     tied = 4 * many * (4 * many - 1)
     assert kendall_tau(counts).first()[2:] == (8 * many, 9 * many**2, many**2, tied, tied, 0.5)
@@ -87,7 +87,8 @@ def test_both_measures_are_exact_for_trillions_of_rows(spark):
 def test_cramers_v_equals_that_of_the_dense_table(spark, either_size):
     draw = np.random.default_rng(2)
     a = np.where(draw.random(900) < 0.35, 0, draw.integers(60, size=900))
-    table = pd.DataFrame({"a": a, "renumbered": 2**60 - a, "b": (a + draw.integers(3, size=900)) % 9})
+    b = (a + draw.integers(3, size=900)) % 9
+    table = pd.DataFrame({"a": a, "renumbered": 2**60 - a, "b": b})
     found = categorical_associations(JointCounts.of(spark.createDataFrame(table), list(table)))
     for row in found.collect():
         observed = pd.crosstab(table[row.column_a], table[row.column_b]).to_numpy()

@@ -55,7 +55,8 @@ def test_the_order_equals_pandas_and_a_duplicate_is_not_chosen(spark, table, eit
             if name not in picked
         }
         picked.append(max(figures, key=lambda name: round(figures[name][0] - figures[name][1], 9)))
-        assert row == pytest.approx((picked[-1], len(picked), *figures[picked[-1]], len(picked) < 3))
+        expected = (picked[-1], len(picked), *figures[picked[-1]], len(picked) < 3)
+        assert row == pytest.approx(expected)
     assert picked[:2] == ["strong", "weak"]
 
     written = pd.read_parquet(tmp_path / modelling.SELECTED).sort_values("item_id")
