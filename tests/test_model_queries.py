@@ -106,7 +106,9 @@ def test_each_exported_tree_has_all_rows_and_26_features(spark, data_dir, table)
 
 
 def test_the_stored_model_is_extended_in_two_runs(spark, data_dir, monkeypatch):
-    short = partial(write_extended_model, config=Config(boosting=Boosting(max_rounds=8)))
+    # The stored model errs most on fewer rows than a leaf of the usual size could set apart.
+    config = Config(boosting=Boosting(max_rounds=8, min_leaf_rows=20))
+    short = partial(write_extended_model, config=config)
     monkeypatch.setattr("panelforge.plans.serving.write_extended_model", short)
     curve = serving.resume_model_fit(spark, data_dir).toPandas()
     assert list(curve["run_no"]) == [1] * 6 + [2] * 3
