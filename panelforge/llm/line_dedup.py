@@ -47,13 +47,18 @@ def drop_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def without_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, length_column: str | None = None, max_loss: float = 1.0
+    docs: DataFrame,
+    threshold: float = 0.8,
+    length_column: str | None = None,
+    max_loss: float = 1.0,
+    boilerplate_words: int = 0,
 ) -> DataFrame:
     """``drop_similar_lines`` as a filter, which adds no columns.
 
-    Rows that lose the share ``max_loss`` of their words or more go, by default those that lose all.
-    Where a text changes, ``length_column``, if there is one, is set to the new number of
-    characters.
+    Rows that lose all their words go. So do the scraps of copies: rows that lose the share
+    ``max_loss`` of their words or more, if that is over ``boilerplate_words``. A line that a text
+    repeats exactly counts once in this. Where a text changes, ``length_column``, if there is one,
+    is set to the new number of characters.
     """
     changed, text = F.size("removed_lines") > 0, F.col("text")
     results = {"text": text}
@@ -61,8 +66,10 @@ def without_similar_lines(
         length = F.length(text).cast(docs.schema[length_column].dataType)
         before = carried_column(docs, length_column)
         results[length_column] = F.when(changed, length).otherwise(before)
-    had, lost = (_word_count(own) for own in (carried_column(docs, "text"), F.col("removed_text")))
-    kept = _shortened(docs, threshold).where(F.when(changed, lost < max_loss * had).otherwise(True))
+    left, lost = _word_count(text), _word_count(F.col("lost_text"))
+    is_scrap = (lost > boilerplate_words) & (lost >= max_loss * (lost + left))
+    stays = F.when(changed, text.rlike(WORD) & ~is_scrap).otherwise(True)
+    kept = _shortened(docs, threshold).where(stays)
     return kept.select(*restored(docs, **results))
 
 
@@ -83,7 +90,7 @@ def _shortened(docs: DataFrame, threshold: float) -> DataFrame:
             {
                 "text": F.when(F.size(removed) > 0, F.array_join(remaining, "\n")).otherwise(text),
                 "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
-                "removed_text": F.array_join(F.transform(removed, lambda n: F.get(lines, n)), "\n"),
+                "lost_text": F.array_join(F.array_except(lines, remaining), "\n"),
             }
         )
     )

@@ -82,3 +82,19 @@ def test_scraps_go_and_different_texts_under_one_id_are_one_document(spark):
 
 def test_no_documents(spark):
     assert drop_similar_lines(documents(spark, [])).collect() == []
+
+
+def test_only_the_scraps_of_copies_go(spark):
+    header, body, refrain = "h1 h2 h3 h4 h5", "b1 b2 b3 b4 b5 b6", "r1 r2 r3"
+    texts = [
+        f"{header}\n{body}",
+        f"{header}\nshort",
+        f"{body}\none quarter",
+        f"{body}\nover a quarter",
+        "\n".join([refrain] * 9),
+        f"{header}\n ",
+    ]
+    docs = documents(spark, enumerate(texts))
+    kept = without_similar_lines(docs, max_loss=0.75, boilerplate_words=5)
+    expected = {0: texts[0], 1: "short", 3: "over a quarter", 4: refrain}
+    assert dict(kept.select("doc_id", "text").collect()) == expected
