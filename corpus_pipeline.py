@@ -35,11 +35,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop lines that nearly repeat an earlier one, and the scraps that this leaves of near copies.
 
     Stripped of the lines that it shares with its original, a copy would look new to the next stage.
-    So a document that loses three quarters of its words, or exactly that, goes here. Long lines are
-    compared whole, and repeated rows count as one document and all stay. A column ``n_chars`` is
-    brought up to date where the text changes.
+    So a document goes here if it loses all its words, or over 50 that are at least three quarters
+    of them. A short text under a common header stays, as does one that only repeats itself. Long
+    lines are compared whole, and repeated rows count as one document and all stay. A column
+    ``n_chars`` is brought up to date where the text changes.
     """
-    return without_similar_lines(docs, length_column="n_chars", max_loss=0.75)
+    return without_similar_lines(docs, length_column="n_chars", max_loss=0.75, boilerplate_words=50)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
