@@ -28,6 +28,7 @@ def test_each_stage_removes_its_case_and_clean_documents_arrive_whole(spark, tmp
         301: f"{edited(choose, clean[1].splitlines()[0], 1)}\n{fresh}",
         302: clean[2].replace("\n", " "),
         303: f"{prose(choose, 50)} {item}",
+        304: f"{clean[3].splitlines()[0]}\na short note",
     }
     for number in range(400, 410):
         lines = [prose(choose, 25) for _ in range(10)]
@@ -44,7 +45,7 @@ def test_each_stage_removes_its_case_and_clean_documents_arrive_whole(spark, tmp
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
     texts = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
-    assert texts == clean | {150: "", 301: fresh}
+    assert texts == clean | {150: "", 301: fresh, 304: "a short note"}
 
 
 def test_every_stage_takes_empty_tables_and_keeps_the_columns(spark, tmp_path):
