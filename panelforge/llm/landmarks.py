@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.arrays import numbers, offsets_of, owners, pack, run_starts
-from panelforge.llm.sentences import BEGIN, Sentences
+from panelforge.llm.sentences import BEGIN, END, Sentences
 from panelforge.llm.tasks import PORTION_BYTES, map_texts, store
 
-# A stem is the first so many characters of a word; the last length stands for whole words.
+# A stem is the first so many characters of a longer word, or else a whole word with its end mark.
+# So a harmless word does not speak for the insults that begin with it.
 STEM_LENGTHS = (4, 5, 6, 7, 32)
 
 # The stems in most toxic texts, of which the landmarks are chosen.
@@ -54,9 +55,10 @@ def count_stems(texts: pa.RecordBatch) -> Iterator[dict]:
     """For each stem, how many clean texts have it, and the ``draw`` of each toxic one that does."""
     sentences, toxic, draws = Sentences(texts["text"]), numbers(texts["toxic"]), texts["draw"]
     text = owners(sentences.offsets[sentences.text_offsets])
-    length = numbers(pc.utf8_length(sentences.vocabulary)) - len(BEGIN)
+    length = numbers(pc.utf8_length(sentences.vocabulary)) - len(BEGIN + END)
     for shorter, limit in zip((0, *STEM_LENGTHS), STEM_LENGTHS):
         stems = pc.utf8_slice_codeunits(sentences.vocabulary, 0, len(BEGIN) + limit)
+        stems = pc.if_else(length > limit, stems, sentences.vocabulary)
         stems, new = stems.dictionary_encode(), (length > shorter)[sentences.words]
         stem = numbers(stems.indices).astype(np.int64)[sentences.words[new]]
         pairs = np.sort(stem << 32 | text[new])
@@ -71,6 +73,11 @@ def count_stems(texts: pa.RecordBatch) -> Iterator[dict]:
         }
 
 
+def strong_evidence(evidence: Iterable[float]) -> float:
+    """The evidence that counts as strong; it is less where even the best stem has little."""
+    return min(STRONG_EVIDENCE, max(2 * MIN_EVIDENCE, max(evidence, default=0) / 3))
+
+
 def independent_stems(counts: Iterable[tuple], share: float, count: int) -> dict[str, float]:
     """The best stems, without the harmless words of a toxic text that has many near copies.
 
@@ -90,7 +97,8 @@ def independent_stems(counts: Iterable[tuple], share: float, count: int) -> dict
         return 2 * sum(seen * math.log(seen / (total * usual)) for seen, usual in cells if seen)
 
     ranked = sorted(holders, key=lambda stem: (-evidence(stem), -len(stem), stem))
-    strong = {stem: holders[stem] for stem in ranked if evidence(stem) >= STRONG_EVIDENCE}
+    enough = strong_evidence(map(evidence, ranked))
+    strong = {stem: holders[stem] for stem in ranked if evidence(stem) >= enough}
 
     def from_copies(own: set) -> bool:
         alike = (other for other in strong.values() if len(own & other) >= 0.8 * len(own | other))

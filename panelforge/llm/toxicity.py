@@ -7,6 +7,8 @@ that resemble them. A text is as toxic as its worst sentence.
 Labels may be given to single sentences or to whole documents. All sentences of a clean text are
 clean. Of a toxic text, the sentence that the current model finds worst is taken as toxic, and the
 fit is repeated (Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002).
+If that sentence is no worse than those of clean texts, the label may be wrong or the insult still
+unknown; learning it would mark harmless words, so the text sits that turn out.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from pyspark.sql.types import DoubleType
 from panelforge.llm.arrays import numbers, offsets_of, portions, row_sums
 from panelforge.llm.fitting import labelled_sample, minimise, sigmoid
 from panelforge.llm.frames import carried, restored
-from panelforge.llm.landmarks import SHORTLIST, STRONG_EVIDENCE, marked_stems
+from panelforge.llm.landmarks import SHORTLIST, marked_stems, strong_evidence
 from panelforge.llm.sentences import BEGIN, END, SENTENCE_WORDS, Sentences
 from panelforge.llm.string_kernel import MAX_SKIPPED, LandmarkKernel
 from panelforge.llm.tasks import map_texts, spread
@@ -44,6 +46,11 @@ SHARED_BYTES = 12 * 1024 * 1024
 # Disguised copies of each toxic sentence that are added to the training rows.
 DISGUISES = 3
 
+# To be learnt as toxic, a sentence must be worse than the worst of this share of the clean texts,
+# and by this part of the way from there to the median toxic text.
+WITNESS_QUANTILE = 0.9
+WITNESS_LEAD = 0.1
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -86,7 +93,7 @@ def fit_toxicity(
     max_bytes: int = 48 * 1024 * 1024,
     landmarks: int = 256,
     rounds: int = 3,
-    cost: float = 10.0,
+    cost: float = 2.0,
     shortlist: int = SHORTLIST,
     sentence_words: int = SENTENCE_WORDS,
     max_skipped: int = MAX_SKIPPED,
@@ -123,16 +130,19 @@ def _alternate(
     cost: float,
 ) -> ToxicityModel:
     """Pick each text's worst sentence and fit the machine on those, in turns; then calibrate."""
-    clean = set()
+    clean, room = set(), (landmarks - len(stems)) // rounds
     # A stem with strong evidence counts as a toxic sentence, even if it is no text's worst.
-    certain = [(stem,) for stem, evidence in stems.items() if evidence >= STRONG_EVIDENCE]
+    enough = strong_evidence(stems.values())
+    certain = [(stem,) for stem, evidence in stems.items() if evidence >= enough]
     for _ in range(rounds):
-        is_toxic, _, worst = find_worst(model)
+        is_toxic, margins, worst = find_worst(model)
         clean.update(compress(worst, ~is_toxic))
-        toxic = [*compress(worst, is_toxic), *certain * DISGUISES]
+        witnesses = _witnesses(model, set(compress(worst, _stand_out(margins, is_toxic))), clean)
+        toxic = witnesses + certain * DISGUISES
         toxic += list(_disguised(model, toxic))
-        decoys = _decoys(model, sorted(clean), (landmarks - len(stems)) // rounds)
-        widened = replace(model, landmarks=model.landmarks + decoys)
+        added = _insults(model, witnesses, room // 2)
+        added += _decoys(model, sorted(clean), room - len(added))
+        widened = replace(model, landmarks=list(dict.fromkeys(model.landmarks + added)))
         model = fit_machine(toxic, sorted(clean), widened, cost)
     is_toxic, margins, _ = find_worst(model)
     # Beyond the machine's margin of 1, more insults make a text no more certainly toxic.
@@ -164,11 +174,30 @@ def _with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return spread(docs).select(*carried(docs), score(text).alias("score"))
 
 
+def _stand_out(margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which texts are labelled toxic and have a sentence clearly worse than clean texts do."""
+    usual = np.quantile(margins[~toxic], WITNESS_QUANTILE)
+    return toxic & (margins > usual + WITNESS_LEAD * (np.median(margins[toxic]) - usual))
+
+
+def _witnesses(model: ToxicityModel, suspects: set[tuple], clean: set[tuple]) -> list[tuple]:
+    """The suspect sentences, but for those whose worst word is more common in clean ones."""
+    in_suspects, in_clean = Counter(chain(*suspects)), Counter(chain(*clean))
+    places = _worst_places(model, sorted(suspects))
+    return [words for words, at in places if in_suspects[words[at]] >= in_clean[words[at]]]
+
+
+def _worst_places(model: ToxicityModel, sentences: list[tuple]) -> Iterator[tuple[tuple, int]]:
+    """Each sentence that has words, with the place of its worst one."""
+    kernel = model.kernel()
+    for words in filter(None, sentences):
+        yield words, kernel.weighted_sums(pa.array(words), model.weights).argmax()
+
+
 def _disguised(model: ToxicityModel, sentences: list[tuple]) -> Iterator[tuple]:
     """Copies of the sentences with a letter inserted into the worst word, to learn that too."""
-    choose, kernel = random.Random(0), model.kernel()
-    for words in filter(None, sentences):
-        at = kernel.weighted_sums(pa.array(words), model.weights).argmax()
+    choose = random.Random(0)
+    for words, at in _worst_places(model, sentences):
         for _ in range(DISGUISES):
             cut = choose.randint(len(BEGIN), len(words[at]) - len(END))
             word = words[at][:cut] + choose.choice(string.ascii_lowercase) + words[at][cut:]
@@ -201,6 +230,12 @@ def _worst_sentences(
     return numbers(found["toxic"]), numbers(found["margin"]), words
 
 
+def _insults(model: ToxicityModel, toxic: list[tuple], count: int) -> list[str]:
+    """The words that are most often the worst of a toxic sentence, to become landmarks too."""
+    seen = Counter(words[at] for words, at in _worst_places(model, toxic))
+    return [word for word, _ in seen.most_common() if word not in model.landmarks][:count]
+
+
 def _decoys(model: ToxicityModel, clean: list[tuple], count: int) -> list[str]:
     """The words of clean sentences that mislead the model most, to become landmarks too."""
     seen = Counter(word for sentence in clean for word in sentence if word not in model.landmarks)

@@ -21,6 +21,7 @@ from panelforge.llm.quality import (
 )
 from panelforge.llm.sentences import Sentences
 from panelforge.llm.toxicity import (
+    THRESHOLD,
     ToxicityModel,
     drop_toxic,
     fit_machine,
@@ -28,7 +29,7 @@ from panelforge.llm.toxicity import (
     score_toxicity,
 )
 from panelforge.sources.tables import small_table
-from tests.llm.corpora import CLASHING, ODD_TEXTS, VOCABULARY, documents, edited, prose
+from tests.llm.corpora import CLASHING, ODD_TEXTS, SYLLABLES, VOCABULARY, documents, edited, prose
 
 # Insults and spam words made up for these tests.
 INSULTS = ["grumpwit", "dolthead", "snarfle"]
@@ -108,6 +109,33 @@ def test_held_out_insults_are_caught_also_in_disguise(spark, toxicity_model):
     assert sorted(kept.collect()) == [(*row, *CLASHING) for row in enumerate(clean)]
 
 
+def test_wrong_labels_and_a_harmless_stem_spoil_neither_recall_nor_precision(spark):
+    choose = random.Random(5)
+    # Made up for this test: "grump" is harmless, and the words that go on from it are insults.
+    insults = [*INSULTS[1:] * 6, *[f"grump{ending}" for ending in SYLLABLES]]
+
+    def text(toxic: bool) -> str:
+        return paragraph(choose, choose.choice(insults if toxic else ["grump", None, None]))
+
+    rows = [(number, text(number % 6 == 0)) for number in range(1200)]
+    labels = [(number, int(number % 6 == 0 or number % 50 == 1)) for number in range(400)]
+    labels = small_table(spark, labels, "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, rows[:400]), labels)
+
+    rejected = model.scores(pa.array([text for _, text in rows[400:]])) >= THRESHOLD
+    toxic = np.arange(400, 1200) % 6 == 0
+    assert rejected[toxic].mean() >= 0.9 and toxic[rejected].mean() >= 0.9
+
+
+def test_a_word_does_not_count_for_the_stem_that_it_spells():
+    texts = {"text": ["grump", "grumpba", "grumpke"], "toxic": [False, True, True]}
+    counts = count_stems(pa.record_batch({**texts, "draw": [0, 1, 2]}))
+    rows = [row for part in counts for row in pa.table(part).to_pylist()]
+    found = {row["stem"]: (row["clean"], len(row["holders"]) // 8) for row in rows}
+    assert len(found) == len(rows)
+    assert [found[stem] for stem in ("^^grum", "^^grump", "^^grump$")] == [(1, 2), (0, 2), (1, 0)]
+
+
 def test_near_copies_of_a_toxic_text_do_not_mark_its_harmless_words():
     choose = random.Random(3)
     copied = " ".join(choose.sample(VOCABULARY, 80))

@@ -54,6 +54,15 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir, query, right)
     assert held_out.agg(F.avg(F.expr(right).cast("int"))).first()[0] > 0.92
 
 
+def test_held_out_toxic_texts_are_found_with_few_false_alarms(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(corpus_table(spark, folder, "labels"), "doc_id")
+    counts = judged.selectExpr("sum(toxic * predicted)", "sum(toxic)", "sum(predicted)")
+    caught, toxic, rejected = counts.first()
+    assert caught >= 0.9 * toxic and caught >= 0.9 * rejected
+
+
 def test_lines_lengths_and_scores_of_a_tiny_folder(spark, tmp_path):
     folder = write_folder(spark, tmp_path, [(n, "a b\nb a") for n in range(-9, 31)], [], [])
     texts = queries.line_dedup(spark, folder).orderBy("doc_id").select("text")
