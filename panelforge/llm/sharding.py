@@ -5,6 +5,11 @@ a uniformly random permutation, the numbers of rows that go from each source to
 a multivariate hypergeometric law. So the shuffle draws that matrix, permutes each source, sends its
 rows off in the drawn numbers, and permutes each target. It needs no global sort, and no task holds
 a whole shard.
+
+A source is permuted by dealing its rows at random to *parts* of bounded size, and ordering each
+part by a random *draw*. What a part sends to one target is then a *run* of consecutive draws. The
+keys alone tell where the runs begin and end, so a row can look up its target where it lies, and its
+text crosses the network once.
 """
 
 from __future__ import annotations
@@ -16,13 +21,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge.llm.arrays import numbers
+from panelforge.llm.arrays import numbers, offsets_of
 from panelforge.llm.frames import carried, restored
-from panelforge.llm.tasks import deal, group_of, map_batches
-from panelforge.sources.tables import check_replaceable, small_table
+from panelforge.llm.tasks import deal, group_of, map_batches, store
+from panelforge.operators.joins import fits_broadcast
+from panelforge.sources.tables import check_replaceable
 
-# A task splits a range of sources into this many ranges at most.
-FAN_OUT = 64
+# The lines of the matrix. Were they to grow with the rows, as its columns do, so would the runs
+# of every part, until each had a single row.
+SOURCES = 64
 
 
 def shuffle_into_shards(
@@ -35,8 +42,9 @@ def shuffle_into_shards(
     """Add ``shard``, from 0, and ``slot``, the gapless place in the shard, to every row.
 
     The shards' row counts are at most one apart; with too few rows the last shards stay empty. The
-    result follows from the keys and the arguments, on any cluster and from any layout. A source or
-    target has up to about ``group_rows`` rows, which suits texts of a few kilobytes.
+    result follows from the keys and the arguments, on any cluster and from any layout. A part or
+    target has up to about ``group_rows`` rows, which suits texts of a few kilobytes. The keys are
+    read three times before the rows are, so store the rows first if they are costly.
 
     The other columns are carried along unread, whatever they hold, except that the two new ones
     replace namesakes. Rows with equal or null keys get a slot each; which of them gets which is not
@@ -44,36 +52,31 @@ def shuffle_into_shards(
     """
     if min(shards, group_rows) < 1:
         raise ValueError("There must be at least one shard, and groups must have rows")
-    spark = rows.sparkSession
-    sources = FAN_OUT * max(1, math.ceil(rows.count() / (FAN_OUT * group_rows)))
+    parts = SOURCES * max(1, math.ceil(rows.count() / (SOURCES * group_rows)))
+    lot = F.xxhash64(F.lit(seed), F.lit("source"), *key).alias("lot")
     keyed = rows.select(
         *carried(rows),
-        group_of(sources, F.lit(seed), *key).alias("source"),
-        F.struct(F.xxhash64(F.lit(seed), F.lit("source"), *key), *key).alias("draw"),
+        group_of(parts, F.lit(seed), *key).alias("part"),
+        F.struct(lot, F.struct(*key).alias("key")).alias("draw"),
     )
-    source_sizes, counted = np.zeros(sources, np.int64), keyed.groupBy("source").count().toArrow()
-    source_sizes[numbers(counted["source"])] = numbers(counted["count"])
+    part_sizes = np.zeros((SOURCES, parts // SOURCES), np.int64)
+    counted = keyed.groupBy("part").count().toArrow()
+    part_sizes.flat[numbers(counted["part"])] = numbers(counted["count"])
 
-    total, segments = int(source_sizes.sum()), math.ceil(sources / shards)
+    total, segments = int(part_sizes.sum()), math.ceil(parts / shards)
     shard_sizes = total // shards + (np.arange(shards) < total % shards)
     target_sizes = np.diff(shard_sizes[:, None] * np.arange(segments + 1) // segments).ravel()
-    matrix = communication_matrix(spark, source_sizes, target_sizes, seed)
-    runs = F.zip_with("targets", "counts", lambda to, count: F.array_repeat(to, count.cast("int")))
-    tickets = deal(matrix, "source").select("source", F.flatten(runs).alias("tickets"))
-
-    sent = (
-        deal(keyed, "source")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("source").orderBy("draw")))
-        .join(tickets.hint("merge"), "source")
-        .withColumn("target", F.element_at("tickets", F.col("rank")))
-        .drop("tickets", "draw")
-    )
-    again = F.xxhash64(F.lit(seed), F.lit("target"), "source", "rank")
-    place = F.row_number().over(Window.partitionBy("target").orderBy(again, "source", "rank")) - 1
+    matrix = communication_matrix(rows.sparkSession, part_sizes.sum(axis=1), target_sizes, seed)
+    sent = _addressed(keyed, _runs(matrix, part_sizes))
+
+    in_run = F.row_number().over(Window.partitionBy("target", "part").orderBy("draw")) - 1
+    arrived = deal(sent, "target").withColumn("rank", F.col("first") + in_run)
+    again = F.xxhash64(F.lit(seed), F.lit("target"), "part", "rank")
+    place = F.row_number().over(Window.partitionBy("target").orderBy(again, "part", "rank")) - 1
     shard = F.expr(f"target div {segments}").cast("int")
     shard_size = F.lit(total // shards) + (shard < total % shards).cast("long")
     start = F.call_function("div", shard_size * (F.col("target") % segments), F.lit(segments))
-    return deal(sent, "target").select(*restored(rows, shard=shard, slot=start + place))
+    return arrived.select(*restored(rows, shard=shard, slot=start + place))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -88,34 +91,18 @@ def communication_matrix(
 ) -> DataFrame:
     """A random matrix with these margins: per ``source``, its ``targets`` and their ``counts``.
 
-    The targets' places are divided among ranges of sources, and each range's among narrower ones,
-    so the matrix is drawn in parallel and never lies in one place.
+    Each source draws from the places that those before it have left, so one line is held at a time.
     """
-    schema = "source int, sizes array<long>, targets array<int>, counts array<long>"
-
-    def divide(batch):
-        for row, first in enumerate(numbers(batch["source"])):
-            sizes, targets, left = (
-                numbers(batch[name][row].values) for name in ("sizes", "targets", "counts")
-            )
-            random = np.random.default_rng([seed % 2**64, first, len(sizes)])
-            step = math.ceil(len(sizes) / FAN_OUT)
-            for start in range(0, len(sizes), step):
-                own = sizes[start : start + step]
-                counts = draw_without_replacement(random, left, own.sum())
-                left = left - counts
-                yield {
-                    "source": [first + start],
-                    "sizes": [own],
-                    "targets": [targets[counts > 0]],
-                    "counts": [counts[counts > 0]],
-                }
-
-    whole = (0, source_sizes.tolist(), list(range(len(target_sizes))), target_sizes.tolist())
-    ranges, width = map_batches(small_table(spark, [whole], schema), divide, schema), FAN_OUT
-    while width < len(source_sizes):
-        ranges, width = map_batches(ranges.repartition(width), divide, schema), width * FAN_OUT
-    return ranges.drop("sizes")
+
+    def draw(_):
+        random, left = np.random.default_rng(seed % 2**64), target_sizes
+        for source, size in enumerate(source_sizes):
+            counts = draw_without_replacement(random, left, size)
+            left, targets = left - counts, np.flatnonzero(counts)
+            yield {"source": [source], "targets": [targets.tolist()], "counts": [counts[targets]]}
+
+    schema = "source int, targets array<int>, counts array<long>"
+    return map_batches(spark.range(1, numPartitions=1), draw, schema)
 
 
 def draw_without_replacement(random: np.random.Generator, urn: np.ndarray, size: int) -> np.ndarray:
@@ -129,3 +116,49 @@ def draw_without_replacement(random: np.random.Generator, urn: np.ndarray, size:
         pool = urn - drawn if missing > 0 else drawn
         drawn = drawn + np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
     return drawn
+
+
+def _runs(matrix: DataFrame, part_sizes: np.ndarray) -> DataFrame:
+    """The ranks in a ``part``, from ``first`` to ``last``, of the rows that go to a ``target``."""
+
+    def cut(batch):
+        for row, source in enumerate(numbers(batch["source"])):
+            targets, counts = (numbers(batch[name][row].values) for name in ("targets", "counts"))
+            target_starts, part_starts = offsets_of(counts), offsets_of(part_sizes[source])
+            cuts = np.union1d(target_starts, part_starts)
+            part = np.searchsorted(part_starts, cuts[:-1], "right") - 1
+            yield {
+                "part": source * part_sizes.shape[1] + part,
+                "target": targets[np.searchsorted(target_starts, cuts[:-1], "right") - 1],
+                "first": cuts[:-1] - part_starts[part] + 1,
+                "last": cuts[1:] - part_starts[part],
+            }
+
+    return map_batches(deal(matrix, "source"), cut, "part int, target int, first int, last int")
+
+
+def _addressed(keyed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give each row the ``target`` and the ``first`` rank of its run, if possible where it lies.
+
+    The rows themselves are ranked, and so move once more, if the runs are too many to broadcast or
+    if one ends between rows with equal draws.
+    """
+    keys = _ranked_in_runs(keyed.select("part", "draw"), runs)
+    ends = F.min("draw.lot").alias("low"), F.max("draw.lot").alias("high")
+    spans = store(keys.groupBy("part", "target", "first").agg(*ends), "spans")
+    touches = F.lag("high").over(Window.partitionBy("part").orderBy("first")) == F.col("low")
+    if fits_broadcast(spans) and spans.select(touches.alias("touches")).where("touches").isEmpty():
+        in_span = F.col("draw.lot").between(F.col("low"), F.col("high"))
+        found = keyed.join(F.broadcast(spans), "part").where(in_span)
+    else:
+        found = _ranked_in_runs(keyed, runs)
+    return found.select(*keyed.columns, "target", "first")
+
+
+def _ranked_in_runs(keyed: DataFrame, runs: DataFrame) -> DataFrame:
+    return (
+        deal(keyed, "part")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("part").orderBy("draw")))
+        .join(deal(runs, "part").hint("merge"), "part")
+        .where(F.col("rank").between(F.col("first"), F.col("last")))
+    )

@@ -15,6 +15,7 @@ from panelforge.llm.sharding import (
     shuffle_into_shards,
     write_shards,
 )
+from tests.comparing import executed_plan
 from tests.llm.corpora import ODD_TEXTS, documents
 
 
@@ -64,6 +65,35 @@ def test_the_places_are_those_of_one_process_that_follows_the_matrix(spark):
     assert sorted(shuffle_into_shards(ids, 4, seed=7).collect()) == sorted(expected)
 
 
+def test_a_source_of_several_parts_sends_what_the_matrix_says(spark):
+    # 192 parts make sources of three, and each of the 192 shards is one target.
+    sharded = shuffle_into_shards(spark.range(1920).toDF("doc_id"), 192, seed=3, group_rows=10)
+    sent = Counter(sharded.selectExpr("pmod(xxhash64(3, doc_id), 192) div 3", "shard").collect())
+    sizes = np.bincount([source for source, _ in sent.elements()], minlength=64)
+    matrix = communication_matrix(spark, sizes, np.full(192, 10), seed=3).collect()
+    assert sent == {(source, to): count for source, *line in matrix for to, count in zip(*line)}
+
+
+def test_texts_move_once_and_get_the_same_places_without_a_broadcast(spark, set_conf):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', id % 7) AS text")
+    direct = shuffle_into_shards(docs, 5, group_rows=20)
+    plan = executed_plan(direct)
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+
+    set_conf(limits.BROADCAST_BYTES.key, 0)
+    ranked = shuffle_into_shards(docs, 5, group_rows=20)
+    assert "Broadcast" not in executed_plan(ranked)
+    assert sorted(direct.collect()) == sorted(ranked.collect())
+
+
+@pytest.mark.parametrize("key", ["id div 2", "if(id % 3 = 0, NULL, id)", "greatest(id, 1)"])
+def test_rows_with_one_key_get_a_slot_each_wherever_a_run_ends(spark, key):
+    rows = spark.range(30_000).selectExpr(f"{key} AS lot", "id AS first")
+    sharded = shuffle_into_shards(rows, 4, key=["lot"]).collect()
+    assert_gapless(sharded, [7500] * 4)
+    assert sorted(row.first for row in sharded) == list(range(30_000))
+
+
 def test_fewer_rows_than_shards_and_none(spark):
     assert_gapless(shuffle_into_shards(documents(spark, [(1, ""), (2, "")]), 24).collect(), [1, 1])
     assert shuffle_into_shards(documents(spark, []), 24).collect() == []
