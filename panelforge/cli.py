@@ -104,6 +104,12 @@ def explain_forecast(spark: SparkSession, args: Arguments, config: Config) -> No
     summary.orderBy("mean_absolute_contribution", ascending=False).show(SHOWN_ROWS, truncate=False)
 
 
+def dependence(spark: SparkSession, args: Arguments, config: Config) -> None:
+    """Write how the mean forecast from a table of nodes changes with each feature's value."""
+    summary = serving.write_dependence(_paths(args).read(spark), args.nodes, args.out, config)
+    summary.orderBy("spread", ascending=False).show(SHOWN_ROWS, truncate=False)
+
+
 def continue_fit(spark: SparkSession, args: Arguments, config: Config) -> None:
     """Add trees to a table of nodes. Run again with the same output folder, it resumes."""
     table = materialize(read_feature_table(spark, args.table, config), "features")
@@ -197,7 +203,8 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(action=action)
         return own
 
-    for action in (run, features_from_csv, forecast, explain_forecast, store_features, refresh):
+    explanations = (explain_forecast, dependence)
+    for action in (run, features_from_csv, forecast, *explanations, store_features, refresh):
         own = command(action)
         own.add_argument("--data", help="folder that holds the five inputs under their usual names")
         for name, table in TABLE_NAMES.items():
@@ -211,7 +218,7 @@ def build_parser() -> argparse.ArgumentParser:
             source = own.add_mutually_exclusive_group()
             source.add_argument("--model", help="folder of a saved model; default: fit a new one")
             source.add_argument("--nodes", help="a model as a table of nodes")
-        if action is explain_forecast:
+        if action in explanations:
             own.add_argument("--nodes", required=True, help="a model as a table of nodes")
 
     for action in (rank, explain, select, reduce, continue_fit):

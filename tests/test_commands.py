@@ -97,6 +97,16 @@ def test_a_continued_fit_is_served_and_explained(command, finished_run, awkward_
     assert len(pd.read_parquet(out / "contribution_summary")) == 32
 
 
+def test_dependence_has_a_curve_over_all_pairs_for_each_feature(command, awkward_dir):
+    nodes = f"{awkward_dir}/model_nodes.parquet"
+    out = command("dependence", "--data", awkward_dir, "--nodes", nodes)
+    pairs = pd.read_parquet(f"{awkward_dir}/score_pairs.parquet")
+    curves = pd.read_parquet(out / "dependence").groupby("feature")
+    assert list(curves["row_count"].sum()) == [len(pairs)] * 32
+    swing = pd.read_parquet(out / "dependence_summary").set_index("feature")["swing"]
+    assert swing["item_id"] > 0 == swing["delta_price_lag"]
+
+
 def test_associations_and_monotonicity_of_raw_sales(command, awkward_dir, tmp_path):
     sales = f"{awkward_dir}/daily_sales.parquet"
     out = command("associations", "--sales", sales)

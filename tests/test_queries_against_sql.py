@@ -83,6 +83,7 @@ SQL_OF = {
     models.select_features_by_information: models.INFORMATION_ORDER_SQL,
     serving.forecast_from_exported_trees: serving.STORED_FORECAST_SQL,
     serving.explain_forecasts: serving.CONTRIBUTIONS_SQL,
+    serving.forecast_dependence: serving.PARTIAL_DEPENDENCE_SQL,
     streams.stream_clean_sales: streams.CATEGORISED_SALES_SQL,
     streams.stream_monthly_sales: streams.MONTHLY_TARGETS_SQL,
     streams.stream_price_deltas: streams.LATEST_PRICE_DELTAS_SQL,
