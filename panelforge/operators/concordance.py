@@ -27,6 +27,9 @@ COUNTS = ("concordant", "discordant", "tied_a", "tied_b")
 
 STRIP = "pair int, x double, x_whole long, y double, y_whole long, rows long, found decimal(38, 0)"
 
+# A strip is held and sorted in Python, which cannot spill, so a cell counts as this many rows.
+CELL_WEIGHT = 8
+
 
 @scratch_scope()
 def kendall_tau(counts: JointCounts) -> DataFrame:
@@ -80,4 +83,4 @@ def _strip_count(spark: SparkSession, cells: int) -> int:
     """The square root keeps the grid of strips well below the cells, so that the steps end."""
     if cells <= limits.SMALL_TABLE_ROWS.of(spark):
         return 1
-    return max(1, min(limits.task_count(spark, cells), math.isqrt(cells) // 4))
+    return max(1, min(limits.task_count(spark, CELL_WEIGHT * cells), math.isqrt(cells) // 4))
