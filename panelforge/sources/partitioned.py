@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -16,6 +17,10 @@ from panelforge.sources.tables import check_replaceable, read_if_written
 # Takes the stored rows of the touched partitions and the changes; gives those partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Partitions that a task writes side by side; only with more does it have to sort its rows.
+OPEN_FILES = 48
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -30,10 +35,13 @@ class PartitionedTable:
         """The stored rows; none before the first write."""
         return read_if_written(self.spark, self.path, self.schema)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Start the table afresh with these rows."""
+    def replace_all(self, rows: DataFrame, gather: bool = True) -> None:
+        """Start the table afresh with these rows.
+
+        Without ``gather`` no row is shuffled, and each task writes a file in every partition.
+        """
         check_replaceable(self.spark, self.path, f"{self.partition_column}=*")
-        self._write(rows, "static")
+        self._write(rows, "static", gather)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in, and leave all others untouched."""
@@ -89,9 +97,25 @@ class PartitionedTable:
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staged))
             files.touch(self.spark, files.join(self._applied, marker))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_column)
-        balanced.write.option("partitionOverwriteMode", overwrite_mode).parquet(
-            self.path, mode="overwrite", partitionBy=self.partition_column
-        )
+    def _write(self, rows: DataFrame, overwrite_mode: str, gather: bool = True) -> None:
+        rows = rows.select(*self.schema.names)
+        if gather:
+            # Rebalancing gives each partition few files, yet splits a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_column)
+        with _unsorted_writes(self.spark):
+            rows.write.option("partitionOverwriteMode", overwrite_mode).parquet(
+                self.path, mode="overwrite", partitionBy=self.partition_column
+            )
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Stream rows into their partitions' files, unless the session has a setting of its own."""
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
