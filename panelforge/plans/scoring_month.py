@@ -40,7 +40,8 @@ def store_features(inputs: Inputs, folder: str, config: Config = DEFAULT) -> Non
     totals = monthly_totals(clean(inputs.sales, config), ALL_MEASURES)
     stored_totals = write_parquet(totals, files.join(folder, SALES_TOTALS))
     table = monthly_feature_table(totals.sparkSession, folder, config)
-    table.replace_all(_features(stored_totals, inputs, config))
+    # Shuffled, these wide rows would take many times the room that they do in Parquet.
+    table.replace_all(_features(stored_totals, inputs, config), gather=False)
 
 
 @scratch_scope()
