@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.columns import TARGET
-from panelforge.model.matrices import as_numbers, feature_array
+from panelforge.functions.batches import tables_of
+from panelforge.model.bins import COUNTED_ROWS, count_numbers
+from panelforge.model.matrices import as_numbers
 from panelforge.operators.ordering import totals_before
 from panelforge.sources.scratch import materialize, scratch_scope
 
@@ -68,8 +70,7 @@ def bin_starts(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str,
 
     A value's bin is the share of the rows with a smaller value, in whole steps of 1 / ``bins``.
     """
-    values = rows.select(F.posexplode(feature_array(features)).alias("position", "value"))
-    counts = materialize(values.groupBy("position", "value").count(), "value-counts")
+    counts = count_numbers(rows, features)
     rounded = counts.groupBy("position", F.round("value", DECIMALS).alias("rounded")).agg(
         F.sum("count").alias("count"), F.min("value").alias("value")
     )
@@ -107,6 +108,7 @@ def _joint_counts(rows: DataFrame, starts: Mapping[str, Sequence[float]]) -> Dat
     """
     edges = [np.array(own[1:]) for own in starts.values()]
     width, pairs = max(map(len, starts.values())), list(combinations(range(len(edges)), 2))
+    narrow = np.min_scalar_type(width * width)
 
     def counted(i, j, x, y, counts) -> pa.RecordBatch:
         columns = np.broadcast_arrays(i, j, x, y.astype(float), counts)
@@ -114,9 +116,12 @@ def _joint_counts(rows: DataFrame, starts: Mapping[str, Sequence[float]]) -> Dat
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((len(pairs), width * width), np.int64)
-        for batch in batches:
+        for batch in tables_of(batches, COUNTED_ROWS):
             *features, target = (column.to_numpy() for column in batch.columns)
-            binned = [np.searchsorted(own, values, "right") for own, values in zip(edges, features)]
+            binned = [
+                np.searchsorted(own, values, "right").astype(narrow)
+                for own, values in zip(edges, features)
+            ]
             shifted = [own * width for own in binned]
             for table, (i, j) in zip(tables, pairs):
                 table += np.bincount(shifted[i] + binned[j], minlength=len(table))
