@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.config import DEFAULT, Config
 from panelforge.model.matrices import as_numbers, feature_names, split_name
+from panelforge.session import batches_by_rows
+from panelforge.sources.scratch import materialize
+
+SUMMARIES = """split_name string, feature string,
+    n double, total double, squares double, least double, most double"""
 
 
 def mean_shifts(table: DataFrame, config: Config = DEFAULT) -> DataFrame:
@@ -15,15 +24,9 @@ def mean_shifts(table: DataFrame, config: Config = DEFAULT) -> DataFrame:
     The scoring rows come from a list and not from the month's sales, so they can differ from every
     month that the model has seen. A shift is null for a feature that is constant in training.
     """
-    names = feature_names(table)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.avg(name).alias("mean"),
-            F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias("spread"),
-        )
-        for name in names
-    ]
+    n, total, whole = F.col("n"), F.col("total"), Window.partitionBy("split_name", "feature")
+    distance = total / n - F.sum(total).over(whole) / F.sum(n).over(whole)
+    spread = F.sqrt(F.sum(F.col("squares") + n * F.col("distance") ** 2) / F.sum(n))
 
     def of(split: str, statistic: str) -> Column:
         return F.max(F.when(F.col("split_name") == split, F.col(statistic)))
@@ -32,13 +35,47 @@ def mean_shifts(table: DataFrame, config: Config = DEFAULT) -> DataFrame:
         return (of(split, "mean") - of("train", "mean")) / of("train", "spread")
 
     return (
-        table.select(split_name(config), *as_numbers(names))
-        .groupBy("split_name")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("split_name", F.inline("summaries"))
+        _task_summaries(table, feature_names(table), config)
+        .withColumn("distance", distance)
+        .groupBy("split_name", "feature")
+        .agg(
+            (F.sum(total) / F.sum(n)).alias("mean"),
+            F.when(F.min("least") < F.max("most"), spread).alias("spread"),
+        )
         .groupBy("feature")
         .agg(
             *[of(split, "mean").alias(f"{split}_mean") for split in ("train", "valid", "test")],
             *[shift(split).alias(f"{split}_shift") for split in ("valid", "test")],
         )
     )
+
+
+def _task_summaries(table: DataFrame, names: Sequence[str], config: Config) -> DataFrame:
+    """``SUMMARIES`` per task, split and feature; ``squares`` are measured from the task's own mean.
+
+    Four SQL aggregates for each feature would be more than Spark generates code for.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}
+        for batch in batches:
+            splits = batch.column(0).dictionary_encode()
+            values = np.stack([column.to_numpy() for column in batch.columns[1:]])
+            for code, split in enumerate(splits.dictionary.to_pylist()):
+                chosen = splits.indices.to_numpy() == code
+                own = values if chosen.all() else values.compress(chosen, axis=1)
+                n, total, squares, least, most = found.get(split, (0.0, 0.0, 0.0, np.nan, -np.inf))
+                added, sums = own.shape[1], own.sum(1)
+                if n:
+                    squares += (sums / added - total / n) ** 2 * (n * added / (n + added))
+                squares += np.square(own - (sums / added)[:, None]).sum(1)
+                # As in SQL, NaN is greater than any number.
+                least, most = np.fmin(least, np.fmin.reduce(own, 1)), np.maximum(most, own.max(1))
+                found[split] = (n + added, total + sums, squares, least, most)
+        for split, (n, *others) in found.items():
+            columns = [[split] * len(names), list(names), np.full(len(names), n), *others]
+            yield pa.record_batch(columns, [field.split()[0] for field in SUMMARIES.split(",")])
+
+    numbers = table.select(split_name(config), *as_numbers(names))
+    with batches_by_rows(table.sparkSession):
+        return materialize(numbers.mapInArrow(summarize, SUMMARIES), "summaries")
